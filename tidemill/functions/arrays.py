@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,21 @@ def reshape(values: Column, rows: int, columns: int) -> Column:
 def argmax(values: Column) -> Column:
     """The index, from 0, of the first largest element."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
+def constant_array(values: Iterable[float]) -> Column:
+    """An array of doubles, handed to Spark in one call rather than one per element."""
+    elements = ", ".join(f"'{float(value)!r}'" for value in values)
+    return F.expr(f"array({elements})").cast("array<double>")
+
+
+def dot(values: Column, weights: Iterable[float]) -> Column:
+    """The weighted sum of an array's elements."""
+    products = F.zip_with(values, constant_array(weights), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def standardise(values: Column, centre: Iterable[float], scale: Iterable[float]) -> Column:
+    """``(value - centre) / scale`` for every element."""
+    centred = F.zip_with(values, constant_array(centre), lambda value, mean: value - mean)
+    return F.zip_with(centred, constant_array(scale), lambda value, deviation: value / deviation)

@@ -58,11 +58,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a column list such as ``"id bigint, name string"``."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def to_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    """Tuples as one Arrow batch."""
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A table of model-sized results, built without starting a Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_batches([to_batch(rows, arrow_schema(columns))]), columns)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
