@@ -1 +1,4 @@
-"""Clustering of points: k-means, density clusters, and single and complete linkage."""
+"""Clustering: k-means in any dimension, and density clusters and single and complete linkage in the plane.
+
+Points are rows ``(id, x, y)`` with a unique 64-bit id and finite coordinates. Distance is Euclidean.
+"""
