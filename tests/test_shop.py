@@ -83,21 +83,12 @@ QUERIES = [
     (shop_reports.period_orders_summary, shop_sql.PERIOD_ORDERS_SUMMARY),
     (shop_reports.order_status_shares, shop_sql.ORDER_STATUS_SHARES),
     (shop_reports.customer_signups, shop_sql.CUSTOMER_SIGNUPS),
+    (shop_load.order_etl, shop_sql.ROWS_LOADED),
     (shop_load.order_lines_table, shop_sql.ORDER_LINES),
     (shop_load.orders_merge_delivery, shop_sql.MERGED_ORDER_VERSIONS),
 ]
 each_query = pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
 
-LOADED_TABLES = {
-    "customers": shop_sql.CLEAN_CUSTOMERS,
-    "orders": shop_sql.CLEAN_ORDERS,
-    "products": shop_sql.CLEAN_PRODUCTS,
-    "order_items": shop_sql.CLEAN_ORDER_ITEMS,
-    "customer_orders": shop_sql.CUSTOMER_ORDER_SUMMARY,
-    "product_sales": shop_sql.PRODUCT_SALES_SUMMARY,
-    "daily_orders": shop_sql.DAILY_ORDERS_SUMMARY,
-}
-
 
 @pytest.fixture(scope="module")
 def odd(spark, tmp_path_factory):
@@ -161,20 +152,15 @@ def test_load_replaces_what_the_tables_held(spark, tiny, odd, tmp_path, caplog):
     shop_load.load_shop(spark, export(spark, tiny, tmp_path / "first"), target)
     with caplog.at_level("INFO", logger="tidemill"):
         counts = shop_load.load_shop(spark, export(spark, odd, tmp_path / "second"), target)
-    for name, sql in LOADED_TABLES.items():
+    for name, sql in shop_sql.LOADED_TABLES.items():
         assert_matches_sql(FolderStore(spark, target).read(name), odd, sql)
-    assert_rows(counts, sorted((name, run_sql(odd, sql).num_rows) for name, sql in LOADED_TABLES.items()))
+    assert_matches_sql(counts, odd, shop_sql.ROWS_LOADED)
     assert "orphan_product" in caplog.text
 
 
-def test_load_counts_rows(spark, small):
-    expected = sorted((name, run_sql(small, sql).num_rows) for name, sql in LOADED_TABLES.items())
-    assert_rows(shop_load.order_etl(spark, small), expected)
-
-
 def test_load_of_empty_exports(spark, tmp_path):
     folder = write_tables(tmp_path, **{name: [] for name in ODD_SHOP})
-    assert_rows(shop_load.order_etl(spark, folder), sorted((name, 0) for name in LOADED_TABLES))
+    assert_rows(shop_load.order_etl(spark, folder), sorted((name, 0) for name in shop_sql.LOADED_TABLES))
 
 
 def test_merging_a_delivery_again_changes_nothing(spark, odd, tmp_path):

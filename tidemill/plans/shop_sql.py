@@ -173,3 +173,17 @@ SELECT v.order_id, v.line_no, v.customer_id, v.order_status, v.created_at,
         AS outcome
 FROM order_versions v LEFT JOIN held ON held.order_id = v.order_id WHERE v.order_id IS NOT NULL
 """
+
+LOADED_TABLES = {
+    "customers": CLEAN_CUSTOMERS,
+    "orders": CLEAN_ORDERS,
+    "products": CLEAN_PRODUCTS,
+    "order_items": CLEAN_ORDER_ITEMS,
+    "customer_orders": CUSTOMER_ORDER_SUMMARY,
+    "product_sales": PRODUCT_SALES_SUMMARY,
+    "daily_orders": DAILY_ORDERS_SUMMARY,
+}
+
+ROWS_LOADED = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in LOADED_TABLES.items()
+)
