@@ -3,10 +3,14 @@
 import hashlib
 import math
 import os
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,3 +88,21 @@ def held_out(keys, seed, share=0.25):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stop_after_write(store, table, when=True):
+    """Expect a stream to fail right after it has appended a batch to ``table``."""
+    if not when:
+        yield
+        return
+    append = store.append
+
+    def append_and_fail(name, *arguments):
+        written = append(name, *arguments)
+        if name == table:
+            raise RuntimeError("stopped for the test")
+        return written
+
+    with patch.object(store, "append", append_and_fail), pytest.raises(StreamingQueryException, match="stopped"):
+        yield

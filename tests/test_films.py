@@ -33,7 +33,7 @@ def odd(spark, tmp_path_factory):
         (1001, "", None, INF, NAN),
         (1002, None, "", 50.0, None),
         (1003, "#hash", "It is on. A b c", None, -INF),
-        (1004, "﻿Été \U0001f600\x00", "L'été, l'ÉTÉ; ete e-mail x_1 ²³ ￮фильм \U00010437\U00010437", 8.0, 1.0),
+        (1004, "\ufeffÉté \U0001f600\x00", "L'été, l'ÉTÉ; ete e-mail x_1 ²³ \uffeeфильм \U00010437\U00010437", 8.0, 1.0),
         (1005, '\\"', "film_id,title,overview,vote_count,vote_average", 0.0, 0.0),
         (1006, "\r", " ", 8.0, 1.0),
     ]

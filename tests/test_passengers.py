@@ -12,7 +12,7 @@ ODD_PASSENGERS = [
     (1, 0, 3, "male", 20.0, 0, 0, 7.0, "b", None, "S"),
     (2, 1, 3, "female", NAN, 2**31 - 1, 5, -1.0, "", "", " S"),
     (3, 1, 3, "", 41.0, None, 0, INF, "\U0001f600", "é", "s"),
-    (4, 0, 3, None, None, 1, 1, -0.0, "￮", "e", None),
+    (4, 0, 3, None, None, 1, 1, -0.0, "\uffee", "e", None),
     (5, None, 1, "Female", 90.0, 0, 0, 900.0, "b", None, "S"),
     (6, 2, None, "male", -INF, 0, 0, 0.0, "new", None, "S"),
     (7, 1, 3, "female", 30.0, 1, 0, 0.0, None, 'a "b",\nc', "S"),
@@ -89,11 +89,11 @@ def test_sex_matters_most(spark, small):
 
 def test_forest_from_counts_agrees_with_forest_from_rows(xor, monkeypatch):
     features, train, test = ["a", "b", "noise", "constant"], xor.where("fold = 0"), xor.where("fold = 1")
-    from_counts = forest.fit_forest(train, features, "y", trees=40, max_depth=8, seed=0)
+    from_counts = forest.fit_forest(train, features, "y", trees=600, max_depth=8, seed=0)
     monkeypatch.setattr(forest, "MAX_CELLS", 10)
-    from_rows = forest.fit_forest(train, features, "y", trees=40, max_depth=8, seed=0)
+    from_rows = forest.fit_forest(train, features, "y", trees=600, max_depth=8, seed=0)
     assert isinstance(from_counts, forest.CellForest) and isinstance(from_rows, TreeModel)
-    assert from_counts.importances == pytest.approx(from_rows.importances, abs=0.1)
+    assert from_counts.importances == pytest.approx(from_rows.importances, abs=0.05)
     assert from_counts.importances[3] == 0
     for model in (from_counts, from_rows):
         assert model.score(test).where("prediction = y").count() >= 950

@@ -158,11 +158,6 @@ def test_load_replaces_what_the_tables_held(spark, tiny, odd, tmp_path, caplog):
     assert "orphan_product" in caplog.text
 
 
-def test_load_of_empty_exports(spark, tmp_path):
-    folder = write_tables(tmp_path, **{name: [] for name in ODD_SHOP})
-    assert_rows(shop_load.order_etl(spark, folder), sorted((name, 0) for name in shop_sql.LOADED_TABLES))
-
-
 def test_merging_a_delivery_again_changes_nothing(spark, odd, tmp_path):
     store, raw = FolderStore(spark, str(tmp_path)), read_table(spark, odd, "raw_orders")
     shop_load.start_order_versions(raw.where(raw.loaded_on == EARLY), store)

@@ -41,7 +41,7 @@ def _chart(percentile: int, length: int) -> str:
         )
         SELECT {percentile} AS percentile,
             (row_number() OVER (ORDER BY round(score, 9) DESC NULLS LAST, film_id))::INT AS place, *
-        FROM scored QUALIFY place <= {length}
+        FROM scored ORDER BY 2 LIMIT {length}
     )"""
 
 

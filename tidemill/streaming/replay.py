@@ -20,13 +20,13 @@ def stream_folder(spark: SparkSession, path: str, table: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay_table(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
+def replay_table(spark: SparkSession, source: str, table: str, batches: int = 3) -> DataFrame:
     """An input table as a stream of about ``batches`` batches.
 
     A table of many files is streamed where it lies. One of too few files is first dealt into more.
     """
-    stored = read_table(spark, folder, table)
-    path, files = table_path(folder, table), len(stored.inputFiles())
+    stored = read_table(spark, source, table)
+    path, files = table_path(source, table), len(stored.inputFiles())
     if files < batches:
         path = scratch_path(spark, f"{table}-replay")
         files = batches * math.ceil(max(1, estimated_bytes(stored)) / BYTES_PER_TASK)
