@@ -5,7 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import INF, NAN, assert_matches_sql, read_rows, rows_of, run_sql, write_tables
-from tidemill.operators import similarity
+from tidemill.operators import chunk_scores, similarity
 from tidemill.plans import films, films_sql
 
 SEARCHES = [
@@ -48,8 +48,9 @@ def folder(request):
 @pytest.fixture
 def small_chunks(spark, monkeypatch, no_broadcast):
     """Shrink every limit, so that a few hundred films take the paths meant for millions."""
-    for name, value in {"HEAD": 2, "CHUNK": 7, "PROBES_PER_TASK": 20, "SCORES_AT_ONCE": 50}.items():
+    for name, value in {"HEAD": 2, "CHUNK": 7, "PROBES_PER_TASK": 20, "FEW_QUERIES": 3}.items():
         monkeypatch.setattr(similarity, name, value)
+    monkeypatch.setattr(chunk_scores, "SCORES_AT_ONCE", 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

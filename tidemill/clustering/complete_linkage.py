@@ -28,7 +28,7 @@ from tidemill.clustering.merging import (
 )
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordering import number_rows, number_within, top_rows_per_group
-from tidemill.operators.partitioning import shuffle_width
+from tidemill.operators.partitioning import distribute
 from tidemill.workspace import materialize, small_table
 
 # A task holds the distances among this many clusters: 32 MB.
@@ -70,8 +70,7 @@ def _merge_tile(wanted: int, angle: float, clusters: pa.Table) -> pa.Table:
 
 def _per_group(clusters: DataFrame, keys: list[str], work: partial, *extra: str) -> DataFrame:
     columns = [f"group {clusters.schema['group'].dataType.simpleString()}", "node bigint", "component bigint", *extra]
-    groups = clusters.repartition(shuffle_width(clusters.sparkSession), *keys).groupBy(*keys)
-    return groups.applyInArrow(lambda table: work(table), ", ".join(columns))
+    return distribute(clusters, *keys).groupBy(*keys).applyInArrow(lambda table: work(table), ", ".join(columns))
 
 
 def _as_clusters(points: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from tidemill.clustering.grid import bounding_box, cell_index, length, visit_nei
 from tidemill.operators.joins import lookup_join
 from tidemill.workspace import materialize
 
-MAX_COMPARISONS = 128 * 128
+MAX_COMPARISONS = 512 * 512
 # A power of two, so that finer cells nest exactly.
-SPLIT = 8
+SPLIT = 16
 
 LINK_ORDER = ("distance", "low_id", "high_id")
 _PATCH = ("owner", "cx", "cy")
@@ -33,7 +33,9 @@ def _patches(points: DataFrame, side: float) -> DataFrame:
         for at, slant in enumerate((x + y, x - y, y - x, -x - y))
         for axis in "xy"
     ]
-    return with_cell(points, side).groupBy(*_PATCH).agg(F.count("*").alias("n"), *bounding_box(), *corners)
+    patches = with_cell(points, side).groupBy(*_PATCH).agg(F.count("*").alias("n"), *bounding_box(), *corners)
+    # Copies of one position cannot be split, but are compared as one point.
+    return patches.withColumn("n", F.expr("if(x0 = x1 AND y0 = y1, 1, n)"))
 
 
 def _gap() -> Column:
@@ -63,20 +65,20 @@ def _contenders(pairs: DataFrame, limit: Column) -> DataFrame:
         )
     )
     best = bounded.groupBy("a", "b").agg(F.min("known").alias("best"))
-    return bounded.join(best, ["a", "b"]).where(F.col("gap") <= F.col("best"))
+    return materialize(bounded.join(best, ["a", "b"]).where(F.col("gap") <= F.col("best")))
 
 
 def _points_of(pairs: DataFrame, points: DataFrame, side: float) -> DataFrame:
-    """The points in the patches of ``pairs``, one per position."""
+    """The points in the patches of ``pairs``."""
     keys = F.array(*(F.xxhash64(*(f"{patch}_{name}" for name in _PATCH)) for patch in "pq"))
     wanted = pairs.select(F.explode(keys).alias("patch")).distinct()
     located = with_cell(points, side).withColumn("patch", F.xxhash64(*_PATCH))
-    inside = lookup_join(located, wanted, "patch", "left_semi", row_id="id")
-    return materialize(inside.groupBy("owner", "x", "y").agg(F.min("id").alias("id")))
+    return lookup_join(located, wanted, "patch", "left_semi", row_id="id").select("owner", "id", "x", "y")
 
 
 def _expand(pairs: DataFrame, parts: DataFrame, cx: Column, cy: Column) -> DataFrame:
     """Replace both patches of each pair by the ``parts`` that lie in them, as the structs ``p`` and ``q``."""
+    parts = materialize(parts)
     for patch in "pq":
         names = [f"{patch}_{name}" for name in _PATCH]
         pairs = pairs.join(parts.select("owner", cx, cy, F.struct("*")).toDF(*names, patch), names)
@@ -93,17 +95,16 @@ def _search(points: DataFrame, radius: float, side: float, *, closest: bool) ->
         if not closest:
             links.append(pairs.where(F.col("best") <= radius).select("a", "b"))
             pairs = pairs.where(F.col("best") > radius)
-        points = _points_of(pairs, points, side)
         if pairs.where(F.col("comparisons") > MAX_COMPARISONS).isEmpty():
             break
-        side /= SPLIT
-        parents = (cell_index(F.col(axis), SPLIT) for axis in ("cx", "cy"))
-        pairs = _contenders(_expand(pairs, _patches(points, side), *parents), limit)
+        finer, side = _patches(_points_of(pairs, points, side), side / SPLIT), side / SPLIT
+        pairs = _contenders(_expand(pairs, finer, *(cell_index(F.col(axis), SPLIT) for axis in ("cx", "cy"))), limit)
 
+    sites = _points_of(pairs, points, side).groupBy("owner", "x", "y").agg(F.min("id").alias("id"))
     distance = length(F.col("p.x") - F.col("q.x"), F.col("p.y") - F.col("q.y"))
     order = zip((distance, F.least("p.id", "q.id"), F.greatest("p.id", "q.id")), LINK_ORDER, strict=True)
     compared = (
-        _expand(pairs, points, cell_index(F.col("x"), side), cell_index(F.col("y"), side))
+        _expand(pairs, sites, cell_index(F.col("x"), side), cell_index(F.col("y"), side))
         .where(distance <= limit)
         .groupBy("a", "b")
         .agg(F.min(F.struct(*(value.alias(name) for value, name in order))).alias("link"))

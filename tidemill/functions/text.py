@@ -36,8 +36,12 @@ def _replace(text: Column, old: str, new: str) -> Column:
 
 def split_lines(text: Column, line_break: str = LINE_END) -> Column:
     """The lines of a text without their breaks. A break at the very end adds no line."""
-    pieces = F.split(text, line_break)
-    return F.slice(pieces, 1, F.array_size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
+
+    def without_empty_end(pieces: Column) -> Column:
+        return F.slice(pieces, 1, F.array_size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
+
+    # Passing the pieces through a one-element array has the text split once, not once per mention.
+    return F.transform(F.array(F.split(text, line_break)), without_empty_end)[0]
 
 
 def csv_fields(line: Column) -> Column:
@@ -69,8 +73,7 @@ def valid_email(text: Column) -> Column:
 
 def one_of(text: Column, allowed: Collection[str], otherwise: str) -> Column:
     """The lower-cased text if it is one of ``allowed``, else ``otherwise``. Nothing is trimmed."""
-    lowered = F.lower(text)
-    return F.when(lowered.isin(*allowed), lowered).otherwise(otherwise)
+    return F.coalesce(_look_up(F.lower(text), {value: value for value in allowed}), F.lit(otherwise))
 
 
 def strip_footnotes(name: Column) -> Column:
@@ -80,10 +83,11 @@ def strip_footnotes(name: Column) -> Column:
 
 def recode(value: Column, mapping: Mapping[str, str]) -> Column:
     """Replace whole values by ``mapping``; other values pass through."""
-    if not mapping:
-        return value
-    lookup = F.create_map(*(F.lit(part) for pair in mapping.items() for part in pair))
-    return F.coalesce(F.try_element_at(lookup, value), value)
+    return F.coalesce(_look_up(value, mapping), value) if mapping else value
+
+
+def _look_up(value: Column, mapping: Mapping[str, str]) -> Column:
+    return F.try_element_at(F.create_map(*(F.lit(part) for pair in mapping.items() for part in pair)), value)
 
 
 def fixed_point(value: Column, decimals: int) -> Column:

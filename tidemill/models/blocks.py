@@ -34,15 +34,22 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).ravel())
 
 
+def _to_arrays(column: pa.Array) -> np.ndarray | tuple[np.ndarray, ...]:
+    if pa.types.is_map(column.type):
+        rows = np.repeat(np.arange(len(column), dtype=np.int32), np.diff(column.offsets))
+        return rows, column.keys.to_numpy(), column.items.to_numpy()
+    return to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
+
+
 def _to_block(batch: pa.RecordBatch) -> Block:
-    return {
-        name: to_matrix(column) if pa.types.is_nested(column.type) else column.to_numpy(zero_copy_only=False)
-        for name, column in zip(batch.schema.names, batch.columns, strict=True)
-    }
+    return dict(zip(batch.schema.names, map(_to_arrays, batch.columns), strict=True))
 
 
 def map_blocks(df: DataFrame, work: Callable[[Iterator[Block]], Iterator[T]]) -> RDD[T]:
-    """Apply ``work`` to each partition's rows, in order, as blocks of named arrays. Array columns are matrices."""
+    """Apply ``work`` to each partition's rows, in order, as blocks of named arrays.
+
+    An array column becomes a matrix, and a map column a sparse one: the row, key and value of every entry.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(_to_block(batch) for batch in batches if batch.num_rows):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.models.logistic import with_decision
-from tidemill.workspace import shared_folder, small_table
+from tidemill.workspace import run_folder, small_table
 
 NODES = "node_id int, feature_index int, threshold double, n bigint, positives bigint, entropy double, prediction int"
 
@@ -42,7 +42,7 @@ class TreeModel:
 def fit_trees(estimator: Estimator, train: DataFrame, features: Column, label: str) -> TreeModel:
     """Fit one of MLlib's tree classifiers on rows that must not be empty."""
     # Boosting cuts its growing lineage with checkpoints, but only if the context has a folder for them.
-    shared_folder(train.sparkSession)
+    run_folder(train.sparkSession)
     labels = F.col(label).cast("double").alias("label", metadata=BINARY_LABEL)
     return TreeModel(estimator.fit(train.select(array_to_vector(features).alias("features"), labels)), features)
 

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.partitioning import estimated_bytes, fits_broadcast, shuffle_width
+from tidemill.operators.partitioning import fits_broadcast, input_bytes, shuffle_width
 
 PROBE_BYTES_PER_TASK = 256 << 10
+MIN_PROBE_FRACTION = 1e-4
 
 
 def hot_keys(df: DataFrame, key: str) -> dict:
@@ -19,9 +20,9 @@ def hot_keys(df: DataFrame, key: str) -> dict:
     result is bounded by the cluster and not by the data. It steers placement only and never changes a result.
     """
     parts = 2 * shuffle_width(df.sparkSession)
-    keys = df.select(key)
-    fraction = min(1.0, parts * PROBE_BYTES_PER_TASK / max(1, estimated_bytes(keys)))
-    counts = keys.sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("n"), F.grouping_id().alias("total"))
+    fraction = min(1.0, max(MIN_PROBE_FRACTION, parts * PROBE_BYTES_PER_TASK / max(1, input_bytes(df))))
+    sample = df.select(key).sample(fraction, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping_id().alias("total"))
     largest = counts.orderBy(F.desc("total"), F.desc("n")).take(parts + 1)
     splits = {row[0]: math.ceil(parts * row["n"] / largest[0]["n"]) for row in largest[1:]}
     return {value: 4 * n for value, n in splits.items() if n > 1}

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-BYTES_PER_TASK = 64 << 20
+SMALL_TASK_BYTES = 1 << 20
+FULL_TASK_BYTES = 64 << 20
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimiser's size estimate: close for file scans, generous after joins."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(df: DataFrame) -> int:
+    """The total size of the tables that ``df`` is computed from."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's own limit for broadcast joins."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the optimiser's cautious size estimate for ``df`` is within the session's limit for broadcast joins."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def cores(spark: SparkSession) -> int:
@@ -25,16 +26,22 @@ def cores(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks share the output of a shuffle."""
+    """How many tasks share the output of a large shuffle."""
     return max(cores(spark), spark._jconf.numShufflePartitions())
 
 
-def task_count(scan: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> int:
-    """Enough tasks for a file scan's rows to keep every core busy and every task small."""
-    return max(cores(scan.sparkSession), math.ceil(estimated_bytes(scan) / bytes_per_task))
+def task_count(df: DataFrame) -> int:
+    """Tasks for costly work on ``df``: one per core at least, and up to :func:`shuffle_width` as its input grows."""
+    spark = df.sparkSession
+    return max(cores(spark), min(shuffle_width(spark), input_bytes(df) // SMALL_TASK_BYTES))
+
+
+def distribute(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` before costly work per key, which Spark would judge by its bytes and give too few tasks."""
+    return df.repartition(task_count(df), *keys)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input over all cores before costly per-row work. A large one is already split, and stays put."""
+    """Deal a small input over all cores before costly work per row. A large one is already split, and stays put."""
     slots = cores(df.sparkSession)
-    return df.repartition(slots, *keys) if estimated_bytes(df) < slots * BYTES_PER_TASK else df
+    return df.repartition(slots, *keys) if input_bytes(df) < slots * FULL_TASK_BYTES else df

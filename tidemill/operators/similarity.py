@@ -12,215 +12,185 @@ no document is dropped for being common. Documents with the same vector are sear
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import STOP_WORDS
+from tidemill.operators.chunk_scores import SCORES, STEPS, TASK, score_chunks
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordering import number_within, top_rows_per_group
-from tidemill.operators.partitioning import shuffle_width, spread
-from tidemill.operators.tfidf import fit_vocabulary, term_counts, unit_vectors
+from tidemill.operators.partitioning import distribute, spread
+from tidemill.operators.tfidf import fit_vocabulary, term_counts, term_weights, unit_vectors
 from tidemill.workspace import concurrently, materialize
 
 # The first chunk of a term is short, because every document of the term is compared with it.
 HEAD = 32
 CHUNK = 512
 PROBES_PER_TASK = 4096
-SCORES_AT_ONCE = 1 << 18
+# Up to this many queries are answered by one join with the corpus, without building an index.
+FEW_QUERIES = 500
 
-# Similarities are compared after rounding to nine decimals, so that the order of additions cannot decide a tie.
-STEPS = 1e9
 SLACK = 2 / STEPS
 
-_TASK = ("term", "chunk", "block")
-
-
-def _rounded(similarity: Column | str) -> Column:
-    return F.rint(F.lit(STEPS) * (F.col(similarity) if isinstance(similarity, str) else similarity))
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges ``start, start + 1, ...``, one range after another."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
-def _score(k: int | None, rows: pa.RecordBatch, task: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Score the probes of some whole tasks against their chunks. In each task the chunk's rows come first."""
-    doc, weight = rows["doc"].to_numpy(), rows["weight"].to_numpy()
-    floor = rows["floor"].to_numpy(zero_copy_only=False)
-    in_chunk = np.isnan(floor)
-    first, width = np.searchsorted(task, task), np.bincount(task, in_chunk).astype(int)[task]
-
-    # The rest of the tails, as an index from (task, term) to the entries of the chunks.
-    sizes, values = rows["terms"].value_lengths().to_numpy(), rows["weights"].flatten().to_numpy()
-    owner, starts = np.repeat(np.arange(len(doc)), sizes), np.cumsum(sizes) - sizes
-    codes = pa.array(task[owner] * len(owner) + rows["terms"].flatten().dictionary_encode().indices.to_numpy())
-    key = codes.dictionary_encode().indices.to_numpy()
-    indexed = np.flatnonzero(in_chunk[owner])
-    indexed, matches = indexed[np.argsort(key[indexed])], np.bincount(key[indexed], minlength=len(key))
-    match_starts = np.cumsum(matches) - matches
-
-    probes = np.flatnonzero(~in_chunk)
-    probes = probes[np.argsort(-width[probes], kind="stable")]
-    while len(probes):
-        columns = np.arange(width[probes[0]])
-        now, probes = np.split(probes, [max(1, SCORES_AT_ONCE // len(columns))])
-        partners = np.minimum(first[now, None] + columns, len(doc) - 1)
-        scores = weight[now, None] * weight[partners] * (columns < width[now, None])
-
-        asked = _ranges(starts[now], sizes[now])
-        hits = matches[key[asked]]
-        found = indexed[_ranges(match_starts[key[asked]], hits)]
-        origin = np.repeat(np.arange(len(now)) * len(columns) - first[now], sizes[now])
-        products = np.repeat(values[asked], hits) * values[found]
-        scores += np.bincount(np.repeat(origin, hits) + owner[found], products, scores.size).reshape(scores.shape)
-
-        keep = (scores > 0) & (scores >= floor[now, None])
-        if k is not None and len(crowded := np.flatnonzero(keep.sum(axis=1) > k)):
-            merit = np.rint(scores[crowded] * STEPS) * len(columns) - columns
-            keep[crowded] &= merit >= np.partition(merit, -k, axis=1)[:, -k, None]
-        row, column = np.nonzero(keep)
-        yield pa.record_batch({"doc": doc[now[row]], "other": doc[partners[row, column]], "similarity": scores[keep]})
-
-
-def _score_partition(k: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted Arrow batches so that none ends within a task, and score them."""
-    rest = []
-    for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        changes = np.logical_or.reduce([np.diff(rows[name].to_numpy()) != 0 for name in _TASK])
-        task = np.append(0, np.cumsum(changes))
-        whole = int(np.searchsorted(task, task[-1]))
-        if whole:
-            yield from _score(k, rows.slice(0, whole), task[:whole])
-        rest = [rows.slice(whole)]
-    for rows in rest:
-        yield from _score(k, rows, np.zeros(rows.num_rows, dtype=int))
+
+def _rounded_similarity() -> Column:
+    return F.rint(F.col("similarity") * STEPS)
+
+
+def _counts_and_vocabulary(texts: DataFrame, stop_words: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    counts = term_counts(spread(texts, "id"), ["id"], "text", stop_words)
+    vocabulary = fit_vocabulary(counts, texts.count()).withColumn("number", F.monotonically_increasing_id())
+    return counts, materialize(vocabulary)
+
+
+def _vectors(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Each text's ``terms`` and ``weights``, rarest first, and a 128-bit ``fingerprint`` of both.
+
+    A term that no other text has counts in the vector's length and is then left out, so texts that differ only in
+    such terms are copies too.
+    """
+    counts, vocabulary = _counts_and_vocabulary(texts, stop_words)
+    halves = (F.xxhash64(F.lit(half), "terms", "weights") for half in (0, 1))
+    return (
+        unit_vectors(counts, ["id"], vocabulary, ["df", "number"])
+        .select("id", F.filter("vector", lambda entry: entry["df"] > 1).alias("shared"))
+        .select("id", F.col("shared.number").alias("terms"), F.col("shared.weight").alias("weights"))
+        .withColumn("fingerprint", F.concat_ws(":", *halves))
+    )
+
+
+def _postings(vectors: DataFrame) -> DataFrame:
+    """One row per vector and term, with its reach, and its chunk and block among the term's rows."""
+    tail = F.slice("weights", F.col("at") + 1, F.size("weights"))
+    reach = F.sqrt(F.aggregate(tail, F.lit(0.0), lambda total, weight: total + weight * weight))
+    entries = vectors.select("doc", "weights", F.posexplode("terms").alias("at", "term"))
+    ranked = number_within(entries.withColumn("reach", reach).drop("weights"), "term", [F.desc("reach"), "doc"], "rank")
+    rank = F.col("rank")
+    return ranked.withColumns({"chunk": F.floor((rank - HEAD) / CHUNK) + 1, "block": F.floor(rank / PROBES_PER_TASK)})
+
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    """Each vector's best ``k`` partners. Of the scores of one pair at several terms, the largest is the cosine."""
+    pairs = scores.groupBy("doc", "other").agg(F.max("similarity").alias("similarity"))
+    return top_rows_per_group(pairs, "doc", [_rounded_similarity().desc(), "other"], k)
 
 
 @dataclass(frozen=True)
 class SimilarityIndex:
-    """The stored tables that searches run on. A ``doc`` is the lowest id among the documents with one vector."""
+    """The stored tables that searches run on. A ``doc`` is the lowest id among the ``members`` with one vector."""
 
     members: DataFrame
-    vectors: DataFrame
     postings: DataFrame
+    vectors: DataFrame
 
     @classmethod
-    def build(
-        cls,
-        documents: DataFrame,
-        key: str,
-        text: str,
-        stop_words: Collection[str] = STOP_WORDS,
-        is_query: Column | None = None,
-    ) -> SimilarityIndex:
-        """Index all documents. With ``is_query``, only those documents can be searched for, at a lower price."""
-        asks = F.lit(True) if is_query is None else is_query.eqNullSafe(True)
-        texts = spread(documents.select(F.col(key).alias("id"), asks.alias("asks"), text), "id")
-        counts = term_counts(texts, ["id", "asks"], text, stop_words)
-        vocabulary = fit_vocabulary(counts, documents.count()).withColumn("shared", F.col("df") > 1)
-        if is_query is not None:
-            asked = counts.where("asks").select("term", F.lit(True).alias("asked")).distinct()
-            vocabulary = vocabulary.join(asked, "term", "left").withColumn("shared", F.col("shared") & F.col("asked"))
-        # A term that cannot be shared with a query still counts in a vector's length, but needs no number.
-        numbered = materialize(vocabulary.withColumn("number", F.when(F.col("shared"), F.monotonically_increasing_id())))
-
-        useful = F.filter("vector", lambda entry: entry["number"].isNotNull())
-        vectors = materialize(
-            unit_vectors(counts, ["id", "asks"], numbered, ["df", "number"])
-            .select("id", "asks", useful.alias("useful"))
-            .select("id", "asks", F.col("useful.number").alias("terms"), F.col("useful.weight").alias("weights"))
-            .withColumn("print", F.concat_ws(":", *(F.xxhash64(F.lit(half), "terms", "weights") for half in (0, 1))))
-        )
-        distinct = materialize(
-            vectors.repartition(shuffle_width(documents.sparkSession), "id")
-            .groupBy("print")
-            .agg(F.min("id").alias("doc"), F.max("asks").alias("asks"), *(F.first(n).alias(n) for n in ("terms", "weights")))
-        )
-        members = lookup_join(vectors.select("id", "asks", "print"), distinct.select("print", "doc"), "print", row_id="id")
-        return cls(members.drop("print"), distinct.select("doc", "terms", "weights"), _postings(distinct))
+    def build(cls, texts: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> SimilarityIndex:
+        """Index rows ``(id, text)``."""
+        every = materialize(_vectors(texts, stop_words))
+        one_copy = (F.first(name).alias(name) for name in ("terms", "weights"))
+        vectors = materialize(spread(every.groupBy("fingerprint").agg(F.min("id").alias("doc"), *one_copy), "doc"))
+        members = lookup_join(every, vectors.select("fingerprint", "doc"), "fingerprint", row_id="id")
+        steps = partial(materialize, members.select("id", "doc")), partial(_postings, vectors)
+        return cls(*concurrently(texts.sparkSession, *steps), vectors.drop("fingerprint"))
 
     def pairs(self, threshold: float) -> DataFrame:
         """Rows ``(id, other_id, similarity)`` with ``id < other_id``: every pair at or above a positive threshold."""
-        probes = self._probes(self.postings.withColumn("floor", F.lit(threshold - SLACK)), first_chunk=0)
+        probes = self._probes(self.postings.withColumn("floor", F.lit(threshold - SLACK)))
         # Of two documents, the one later in the term's order finds the other.
-        found = (
-            self._compare(probes.where(F.col("chunk") <= F.col("own_chunk")), None)
+        tasks = self._chunk_tasks(probes.where(F.col("chunk") <= F.col("own_chunk")))
+        found = materialize(
+            self._score(self._head_tasks(threshold - SLACK).unionByName(tasks), None)
             .groupBy(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other"))
             .agg(F.max("similarity").alias("similarity"))
-            .where(_rounded("similarity") >= round(threshold * STEPS))
+            .where(_rounded_similarity() >= round(threshold * STEPS))
         )
-        members, found = concurrently(found.sparkSession, lambda: materialize(self.members), lambda: materialize(found))
-        firsts = lookup_join(members.select("id", "doc"), found, "doc", row_id="id")
-        both = lookup_join(firsts, members.select("id", "doc").toDF("other_id", "other"), "other", row_id="id")
+        firsts = lookup_join(self.members, found, "doc", row_id="id")
+        both = lookup_join(firsts, self.members.toDF("other_id", "other"), "other", row_id="id")
         return both.where((F.col("doc") != F.col("other")) | (F.col("id") < F.col("other_id"))).select(
             F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"), "similarity"
         )
 
-    def neighbours(self, k: int, exact_from: float = 0.0) -> DataFrame:
-        """Rows ``(id, place, other_id, similarity)``: each query's ``k`` most similar others, the lower id on ties.
+    def neighbours(self, k: int, exact_from: float = 0.0, queries: DataFrame | None = None) -> DataFrame:
+        """Rows ``(id, place, other_id, similarity)``: the ``k`` most similar other texts, the lower id first on ties.
 
-        No neighbour with a similarity of at least ``exact_from`` is missed. Weaker ones are kept as far as the first
-        chunks turn them up, which costs time linear in the corpus. Every similarity returned is the true one.
+        ``queries`` are the ids to search for; by default all. No neighbour with a similarity of at least
+        ``exact_from`` is missed. Weaker ones are kept as far as the terms' first chunks turn them up, which costs time
+        linear in the corpus. Every similarity returned is the true one.
         """
-        asking = self.postings.where("asks")
-        # One more than asked for, because a vector also finds itself.
-        heads = asking.withColumns({"chunk": F.lit(0), "floor": F.lit(0.0)})
-        known = materialize(_best(self._compare(heads, k + 1), k + 1))
+        # One more than asked for, because a vector also finds itself. A vector has few rows here, so a single
+        # shuffle can serve both steps of the ranking.
+        heads = self._score(self._head_tasks(0.0), k + 1).repartition("doc")
+        known = materialize(_best(heads, k + 1))
+
+        askers, postings = self.members, self.postings
+        if queries is not None:
+            askers = askers.join(queries, "id", "left_semi")
+            postings = postings.join(askers.select("doc").distinct(), "doc")
         last = known.where(F.col("place") == k + 1).select("doc", "similarity")
         floor = F.greatest("similarity", F.lit(exact_from)) - SLACK
-        floors = asking.where(F.col("group_rows") > HEAD).join(last, "doc", "left").withColumn("floor", floor)
-        rest = self._compare(materialize(self._probes(floors, first_chunk=1)), k + 1)
-        best = _best(known.drop("place").unionByName(rest), k + 1)
-        return self._per_member(materialize(self._rescored(best) if exact_from else best), k)
-
-    def _probes(self, postings: DataFrame, first_chunk: int) -> DataFrame:
-        """Each posting once for every chunk of its term that could give it a score of ``floor``."""
-        chunks = self.postings.where(F.col("leads") & (F.col("chunk") >= first_chunk))
-        bounds = chunks.select("term", "chunk", F.col("reach").alias("longest"))
-        offers = lookup_join(
-            postings.withColumnRenamed("chunk", "own_chunk"), bounds, "term", row_id="doc", probe=self.postings
+        probes = self._probes(postings.join(last, "doc", "left").withColumn("floor", floor))
+        rest = self._score(self._chunk_tasks(probes), k + 1)
+        best = materialize(_best(known.drop("place").unionByName(rest), k + 1))
+        return self._per_member(askers, materialize(self._rescored(best)) if exact_from else best, k)
+
+    def _head_tasks(self, floor: float) -> DataFrame:
+        """Every posting asks its term's first chunk, which is repeated for each block of the term."""
+        is_head, last_block = F.col("chunk") == 0, F.floor((F.col("group_rows") - 1) / PROBES_PER_TASK)
+        blocks = F.sequence("block", F.when(is_head, last_block).otherwise(F.col("block")))
+        return self.postings.withColumn("sent_to", F.explode(blocks)).select(
+            "term",
+            F.lit(0).alias("chunk"),
+            F.col("sent_to").alias("block"),
+            "doc",
+            "at",
+            F.when(F.col("sent_to") == F.col("block"), floor).alias("floor"),
+            is_head.alias("indexed"),
         )
+
+    def _probes(self, postings: DataFrame) -> DataFrame:
+        """Each posting once for every later chunk of its term that could give it a score of ``floor``."""
+        chunks = self.postings.where(F.col("rank") % CHUNK == HEAD)
+        bounds = chunks.select("term", "chunk", F.col("reach").alias("longest"))
+        crowded = postings.where(F.col("group_rows") > HEAD).withColumnRenamed("chunk", "own_chunk")
+        offers = lookup_join(crowded, materialize(bounds), "term", row_id="doc", probe=self.postings)
         return offers.where(F.col("reach") * F.col("longest") >= F.col("floor"))
 
-    def _compare(self, probes: DataFrame, k: int | None) -> DataFrame:
-        """Rows ``(doc, other, similarity)``: the scores of tails, at most ``k`` per probe, that attain its floor."""
-        chunks = self.postings.drop("block").join(probes.select(*_TASK).distinct(), ["term", "chunk"])
-        rows = probes.select(*_TASK, "doc", "at", "floor").unionByName(
-            chunks.select(*_TASK, "doc", "at"), allowMissingColumns=True
-        )
+    def _chunk_tasks(self, probes: DataFrame) -> DataFrame:
+        """The probes, together with the rows of the chunks that they ask."""
+        asking = materialize(probes.select(*TASK, "doc", "at", "floor", F.lit(False).alias("indexed")))
+        asked = self.postings.drop("block").join(asking.select(*TASK).distinct(), ["term", "chunk"])
+        chunks = asked.select(*TASK, "doc", "at", F.lit(True).alias("indexed"))
+        return asking.unionByName(chunks, allowMissingColumns=True)
+
+    def _score(self, tasks: DataFrame, k: int | None) -> DataFrame:
+        """Attach the tails and score them: rows ``(doc, other, similarity)``, at most ``k`` per probe."""
         rest = {name: F.slice(name, F.col("at") + 2, F.size(name)) for name in ("terms", "weights")}
-        return (
-            rows.join(self.vectors, "doc")
-            .withColumns({"weight": F.get("weights", "at"), **rest})
-            .repartition(shuffle_width(probes.sparkSession), *_TASK)
-            .sortWithinPartitions(*_TASK, F.col("floor").isNotNull(), "doc")
-            .mapInArrow(partial(_score_partition, k), "doc bigint, other bigint, similarity double")
-        )
+        tails = tasks.join(self.vectors, "doc").withColumns({"weight": F.get("weights", "at"), **rest})
+        ordered = distribute(tails, *TASK).sortWithinPartitions(*TASK, F.desc("indexed"), "doc")
+        return ordered.mapInArrow(partial(score_chunks, k), SCORES)
 
     def _rescored(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their whole cosine, for those that were not met at their rarest shared term."""
-        others = self.vectors.select(F.col("doc").alias("other"), F.map_from_arrays("terms", "weights").alias("theirs"))
-        both = lookup_join(materialize(pairs), others, "other", row_id="doc").join(self.vectors, "doc")
-        cosine = """aggregate(
-            array_intersect(terms, map_keys(theirs)),
-            0D,
-            (total, term) -> total + theirs[term] * weights[int(array_position(terms, term)) - 1]
-        )"""
-        return both.select("doc", "other", F.expr(cosine).alias("similarity"))
-
-    def _per_member(self, best: DataFrame, k: int) -> DataFrame:
-        """Turn the neighbours of vectors into those of documents. Only a vector's first few ids can be listed."""
-        members = materialize(self.members)
-        leaders = top_rows_per_group(members, "doc", ["id"], k + 1).select("doc", "id").toDF("other", "other_id")
-        entry = F.struct((-_rounded("similarity")).alias("order"), "other_id", "similarity")
+        others = self.vectors.select("doc", "terms", "weights").toDF("other", "other_terms", "other_weights")
+        both = lookup_join(spread(pairs, "doc"), others, "other", row_id="doc").join(self.vectors, "doc")
+
+        def weight_of(term: Column, side: str) -> Column:
+            return F.element_at(f"{side}weights", F.array_position(f"{side}terms", term).cast("int"))
+
+        def add_product(total: Column, term: Column) -> Column:
+            return total + weight_of(term, "") * weight_of(term, "other_")
+
+        cosine = F.aggregate(F.array_intersect("terms", "other_terms"), F.lit(0.0), add_product)
+        return both.select("doc", "other", cosine.alias("similarity"))
+
+    def _per_member(self, askers: DataFrame, best: DataFrame, k: int) -> DataFrame:
+        """Turn the neighbours of vectors into those of texts. Only a vector's first few ids can ever be listed."""
+        leaders = top_rows_per_group(self.members, "doc", ["id"], k + 1).select("doc", "id").toDF("other", "other_id")
+        entry = F.struct((-_rounded_similarity()).alias("order"), "other_id", "similarity")
         lists = (
             lookup_join(best, leaders, "other", row_id="doc")
             .groupBy("doc")
@@ -228,29 +198,24 @@ class SimilarityIndex:
         )
         without_self = F.slice(F.filter("list", lambda each: each["other_id"] != F.col("id")), 1, k)
         return (
-            lookup_join(members.where("asks"), lists, "doc", row_id="id")
+            lookup_join(askers, lists, "doc", row_id="id")
             .select("id", F.posexplode(without_self))
             .select("id", (F.col("pos") + 1).alias("place"), "col.other_id", "col.similarity")
         )
 
 
-def _postings(vectors: DataFrame) -> DataFrame:
-    """One row per vector and term, with its reach and its chunk among the term's rows."""
-    tail = F.slice("weights", F.col("at") + 1, F.size("weights"))
-    reach = F.sqrt(F.aggregate(tail, F.lit(0.0), lambda total, weight: total + weight * weight))
-    entries = spread(vectors, "doc").select("doc", "asks", "weights", F.posexplode("terms").alias("at", "term"))
-    narrow = materialize(entries.select("term", "doc", "asks", "at", reach.alias("reach")))
-    rank = F.col("rank")
-    return number_within(narrow, "term", [F.desc("reach"), "doc"], "rank").withColumns(
-        {
-            "chunk": F.floor((rank + CHUNK - HEAD) / CHUNK),
-            "leads": (rank == 0) | ((rank - HEAD) % CHUNK == 0),
-            "block": F.floor(rank / PROBES_PER_TASK),
-        }
+def neighbours_of(texts: DataFrame, queries: DataFrame, k: int, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+    """:meth:`SimilarityIndex.neighbours` for the different ids in ``queries``, by the cheaper way for their number."""
+    if queries.count() > FEW_QUERIES:
+        return SimilarityIndex.build(texts, stop_words).neighbours(k, queries=queries)
+    counts, vocabulary = _counts_and_vocabulary(texts, stop_words)
+    asked = materialize(term_weights(counts.join(F.broadcast(queries), "id", "left_semi"), ["id"], vocabulary))
+    offered = term_weights(counts, ["id"], vocabulary).toDF("other_id", "term", "other_weight")
+    cosines = (
+        lookup_join(offered, asked, "term", row_id="other_id", probe=counts)
+        .where(F.col("id") != F.col("other_id"))
+        .groupBy("id", "other_id")
+        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
     )
-
-
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    """Each vector's best ``k`` partners. Of the scores of one pair at several terms, the largest is the cosine."""
-    pairs = scores.groupBy("doc", "other").agg(F.max("similarity").alias("similarity"))
-    return top_rows_per_group(pairs, "doc", [_rounded("similarity").desc(), "other"], k)
+    best = top_rows_per_group(cosines, "id", [_rounded_similarity().desc(), "other_id"], k)
+    return best.select("id", "place", "other_id", "similarity")

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import STOP_WORDS, terms
 from tidemill.operators.joins import lookup_join
+from tidemill.operators.partitioning import distribute
 from tidemill.workspace import materialize
 
 
 def term_counts(
     documents: DataFrame, keys: Sequence[str], text: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """Rows ``(keys..., term, count)``, computed once. Runs in each text's sorted terms are counted without a shuffle."""
+    """Rows ``(keys..., term, count)``, computed once. Each text's sorted terms are counted without a shuffle."""
     runs = """transform(
         _starts,
         (start, run) -> struct(_terms[start] AS term, coalesce(get(_starts, run + 1), size(_terms)) - start AS count)
@@ -44,7 +45,7 @@ def unit_vectors(counts: DataFrame, keys: Sequence[str], vocabulary: DataFrame,
     A vector is an array of structs, sorted by the vocabulary's ``fields`` and ending in ``weight``. Equal texts get
     weights that are equal to the last bit.
     """
-    weighted = lookup_join(counts, vocabulary, "term", row_id=F.struct(*keys))
+    weighted = distribute(lookup_join(counts, vocabulary, "term", row_id=F.struct(*keys)), *keys)
     entry = F.struct(*fields, (F.col("count") * F.col("idf")).alias("weight"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, each: total + each["weight"] * each["weight"])
     scaled = F.zip_with(

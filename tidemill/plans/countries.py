@@ -18,7 +18,7 @@ from tidemill.sources.files import read_files, write_files
 from tidemill.sources.reports import scan_reports
 from tidemill.sources.store import TableStore, open_store, scratch_store
 from tidemill.sources.tables import read_table
-from tidemill.workspace import concurrently, scratch_path
+from tidemill.workspace import cached, concurrently, scratch_path
 
 # Spellings in the energy and output reports, and how the ranking spells the same countries.
 ENERGY_NAMES = {"Republic of Tavor": "South Tavor", "United Cantons of Merovane": "United Cantons"}
@@ -166,11 +166,9 @@ def read_report_folder(spark: SparkSession, source: str) -> DataFrame:
 def run_country_study(spark: SparkSession, source: str, target: str | TableStore) -> DataFrame:
     """Study a folder of report files. Stores the panel, two summaries and the answers, and returns the answers."""
     store = open_store(spark, target)
-    reports = read_report_folder(spark, source).persist()
-    try:
+    reports = read_report_folder(spark, source)
+    with cached(reports):
         panel = store.replace("country_panel", build_panel(reports))
-    finally:
-        reports.unpersist()
     answers, *_ = concurrently(
         spark,
         lambda: store.replace("country_study", study_answers(panel)),
@@ -180,29 +178,33 @@ def run_country_study(spark: SparkSession, source: str, target: str | TableStore
     return answers
 
 
+def _reports(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "country_reports"), "edition_id")
+
+
 def energy_report_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every country line of every energy report; numbers that cannot be read are null."""
-    return energy_rows(read_table(spark, folder, "country_reports"))
+    return energy_rows(_reports(spark, folder))
 
 
 def gdp_report_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every output report, reduced to the years 2006 to 2015."""
-    return gdp_rows(read_table(spark, folder, "country_reports"))
+    return gdp_rows(_reports(spark, folder))
 
 
 def ranking_report_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every research ranking, with its rank and citation counts."""
-    return ranking_rows(read_table(spark, folder, "country_reports"))
+    return ranking_rows(_reports(spark, folder))
 
 
 def country_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Each edition's 15 best-ranked countries, joined by cleaned name to their energy and output figures."""
-    return build_panel(read_table(spark, folder, "country_reports"))
+    return build_panel(_reports(spark, folder))
 
 
 def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The leading countries that the panel loses, and the report that lacks them: the names still to reconcile."""
-    reports = read_table(spark, folder, "country_reports")
+    reports = _reports(spark, folder)
     leading = ranking_rows(reports).where(F.col("rank") <= LEADING_COUNTRIES)
     wanted = leading.select("edition_id", "rank", "country", F.explode(F.lit(["energy", "gdp"])).alias("missing_from"))
     energy, gdp = (
@@ -224,7 +226,7 @@ def continent_population(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_study(spark: SparkSession, folder: str) -> DataFrame:
     """The whole study, run on the stored reports written out as files: one row of answers per edition."""
-    reports = spread(read_table(spark, folder, "country_reports").where(F.col("kind").isin(*KINDS)), "edition_id")
+    reports = _reports(spark, folder).where(F.col("kind").isin(*KINDS))
     name = F.format_string("%d-%s.csv", "edition_id", "kind")
     files = scratch_path(spark, "country-reports")
     write_files(reports.select(name.alias("name"), F.col("file_text").alias("content")), files)

@@ -15,7 +15,7 @@ from tidemill.operators.ordering import number_rows, top_rows
 from tidemill.operators.partitioning import spread
 from tidemill.operators.quantiles import quantiles
 from tidemill.operators.sampling import sample_rows
-from tidemill.operators.similarity import SimilarityIndex
+from tidemill.operators.similarity import SimilarityIndex, neighbours_of
 from tidemill.operators.tfidf import fit_vocabulary, term_counts, term_weights
 from tidemill.sources.csv import read_csv, write_csv
 from tidemill.sources.tables import SCHEMAS, read_table
@@ -47,6 +47,10 @@ def rating_charts(films: DataFrame, charts: Mapping[int, int]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(chart, charts, minimums))
 
 
+def _plots(films: DataFrame) -> DataFrame:
+    return films.select("film_id", "overview").toDF("id", "text")
+
+
 def _titled(neighbours: DataFrame, films: DataFrame) -> DataFrame:
     named = materialize(neighbours.toDF("film_id", "place", "similar_film_id", "similarity"))
     titles = films.select("film_id", "title").toDF("similar_film_id", "similar_title")
@@ -56,16 +60,16 @@ def _titled(neighbours: DataFrame, films: DataFrame) -> DataFrame:
 
 def similar_films(films: DataFrame, length: int = 10, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """For every film, the ``length`` others whose plots are most alike."""
-    return _titled(SimilarityIndex.build(films, "film_id", "overview", stop_words).neighbours(length), films)
+    return _titled(SimilarityIndex.build(_plots(films), stop_words).neighbours(length), films)
 
 
 def similar_to_titles(
     films: DataFrame, titles: Sequence[str], length: int = 15, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """:func:`similar_films` for every film that has exactly one of the ``titles``."""
-    requested = F.col("title").isin(*titles)
-    index = SimilarityIndex.build(films, "film_id", "overview", stop_words, is_query=requested)
-    found = _titled(index.neighbours(length), films).join(films.where(requested).select("film_id", "title"), "film_id")
+    requested = films.where(F.col("title").isin(*titles)).select("film_id", "title")
+    neighbours = neighbours_of(_plots(films), requested.select(F.col("film_id").alias("id")), length, stop_words)
+    found = _titled(neighbours, films).join(requested, "film_id")
     return found.select("film_id", "place", "title", "similar_film_id", "similar_title", "similarity")
 
 
@@ -97,13 +101,13 @@ def film_recommendations_approx(
     spark: SparkSession, folder: str, length: int = 10, exact_from: float = 0.3
 ) -> DataFrame:
     """A cheaper :func:`film_recommendations`: recall is complete from a similarity of 0.3, and best effort below."""
-    neighbours = SimilarityIndex.build(_films(spark, folder), "film_id", "overview").neighbours(length, exact_from)
+    neighbours = SimilarityIndex.build(_plots(_films(spark, folder))).neighbours(length, exact_from)
     return neighbours.toDF("film_id", "place", "similar_film_id", "similarity")
 
 
 def film_similar_pairs(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Every pair of films whose plots have a cosine similarity of at least ``threshold``."""
-    pairs = SimilarityIndex.build(_films(spark, folder), "film_id", "overview").pairs(threshold)
+    pairs = SimilarityIndex.build(_plots(_films(spark, folder))).pairs(threshold)
     return pairs.toDF("film_id", "other_film_id", "similarity")
 
 

@@ -138,6 +138,16 @@ class Shop:
         return clean(self.checked(table), table)
 
 
+class CleanShop(Shop):
+    """Tables that were cleaned earlier, and need no second look."""
+
+    def repaired(self, table: str) -> DataFrame:
+        """The table as it is."""
+        return self.winners[table]
+
+    cleaned = repaired
+
+
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of every customer. A broken email or time becomes null and the customer stays."""
     return Shop.read(spark, folder, "customers").cleaned("customers")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.partitioning import spread
-from tidemill.plans.shop_cleaning import TABLES, Shop, choose_versions, clean, precedence, quality_report
-from tidemill.plans.shop_reports import order_lines, sales_per_customer, sales_per_day, sales_per_product
+from tidemill.plans.shop_cleaning import TABLES, CleanShop, Shop, choose_versions, clean, precedence, quality_report
+from tidemill.plans.shop_reports import order_lines, order_totals, sales_per_customer, sales_per_day, sales_per_product
 from tidemill.reporting import report, row_counts
 from tidemill.sources.csv import read_csv, write_csv
 from tidemill.sources.store import FolderStore, TableStore, open_store, scratch_store
 from tidemill.sources.tables import SCHEMAS, read_table
-from tidemill.workspace import concurrently, materialize, scratch_path
+from tidemill.workspace import cached, concurrently, materialize, scratch_path
 
 REPORTS = {"customer_orders": sales_per_customer, "product_sales": sales_per_product, "daily_orders": sales_per_day}
 
@@ -42,15 +42,13 @@ def load_shop(spark: SparkSession, source: str, target: str | TableStore) -> Dat
 
     winners = for_each(TABLES, read_winners)
     shop = Shop(winners, scans=winners)
-    checked = {table: shop.checked(table).persist() for table in TABLES}
-    try:
+    checked = {table: shop.checked(table) for table in TABLES}
+    with cached(checked["orders"], checked["order_items"]):
         stored = for_each(TABLES, lambda table: store.replace(table, clean(checked[table], table)))
         report("violations", quality_report(checked))
-    finally:
-        for rows in checked.values():
-            rows.unpersist()
-    cleaned = Shop(stored, scans=stored)
-    reports = for_each(REPORTS, lambda name: store.replace(name, REPORTS[name](cleaned)))
+    cleaned = CleanShop(stored, scans=stored)
+    with cached(order_totals(cleaned)):
+        reports = for_each(REPORTS, lambda name: store.replace(name, REPORTS[name](cleaned)))
     return report("rows_loaded", row_counts(stored | reports))
 
 

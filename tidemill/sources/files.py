@@ -35,8 +35,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """Rows ``(name, content)`` for the non-empty files in ``folder`` whose names match the glob ``pattern``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     # Spark reckons several megabytes for opening a file, which would leave a task only a few small ones.
-    tasks = task_count(files, bytes_per_task=1 << 20)
-    return files.select(F.substring_index("path", "/", -1).alias("name"), "content").coalesce(tasks)
+    return files.select(F.substring_index("path", "/", -1).alias("name"), "content").coalesce(task_count(files))
 
 
 def empty_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import lookup_join
-from tidemill.operators.partitioning import task_count
+from tidemill.operators.partitioning import spread, task_count
 from tidemill.sources.files import write_files
 from tidemill.workspace import materialize, scratch_path
 
@@ -124,6 +124,7 @@ def paint_pictures(pictures: DataFrame) -> DataFrame:
     def paint(images: pa.Array, marks: pa.Array) -> pa.Array:
         return pa.array([_paint(i.as_py(), m.as_py()) for i, m in zip(images, marks, strict=True)], pa.binary())
 
-    stored = materialize(decoded.coalesce(task_count(files, bytes_per_task=1 << 20)))
-    joined = lookup_join(named.drop("content"), stored, "name", "left", row_id=F.struct(*named.drop("content").columns))
+    stored = materialize(decoded.coalesce(task_count(files)))
+    wanted = named.drop("content")
+    joined = lookup_join(spread(wanted, *wanted.columns), stored, "name", "left", row_id=F.struct(*wanted.columns))
     return joined.withColumn("content", paint("image", "marks")).select(pictures.columns)

@@ -34,11 +34,11 @@ def scan_reports(
             F.array_remove(body, "").alias("_body"),
         )
         .select(*kept, "_body", F.array(*field_numbers).alias("_wanted"))
-        .select(*kept, "_wanted", F.posexplode("_body").alias("position", "_line"))
-        .select(*kept, "_wanted", (F.col("position") + 1).alias("position"), csv_fields(F.col("_line")).alias("_all"))
+        # Splitting inside the generator keeps later filters from repeating the split for each field they mention.
+        .select(*kept, "_wanted", F.posexplode(F.transform("_body", csv_fields)).alias("position", "_fields"))
         .select(
             *kept,
-            "position",
-            *(unquote(F.get("_all", F.get("_wanted", at))).alias(name) for at, name in enumerate(columns)),
+            (F.col("position") + 1).alias("position"),
+            *(unquote(F.get("_fields", F.get("_wanted", at))).alias(name) for at, name in enumerate(columns)),
         )
     )

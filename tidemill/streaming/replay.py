@@ -8,9 +8,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.operators.partitioning import BYTES_PER_TASK, estimated_bytes
+from tidemill.operators.partitioning import FULL_TASK_BYTES, input_bytes
 from tidemill.sources.tables import SCHEMAS, read_table, table_path
-from tidemill.workspace import scratch_path
+from tidemill.workspace import scratch_path, short_lived_tables
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -29,7 +29,7 @@ def replay_table(spark: SparkSession, source: str, table: str, batches: int = 3)
     path, files = table_path(source, table), len(stored.inputFiles())
     if files < batches:
         path = scratch_path(spark, f"{table}-replay")
-        files = batches * math.ceil(max(1, estimated_bytes(stored)) / BYTES_PER_TASK)
+        files = batches * math.ceil(max(1, input_bytes(stored)) / FULL_TASK_BYTES)
         stored.repartition(files).write.parquet(path)
     return stream_folder(spark, path, table, math.ceil(files / batches))
 
@@ -44,5 +44,10 @@ def start_batches(
 
     After a stop the last batch may come again under the same id, so ``handle`` must number its writes by it.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()

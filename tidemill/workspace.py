@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,23 +22,9 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tidemill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+_run_folders: dict[str, str] = {}
+_run_folders_lock = threading.Lock()
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -44,18 +34,68 @@ def hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    return (folder or Path(tempfile.gettempdir()).as_uri()).rstrip("/")
+
+
+def run_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the shared folder, made on first use and removed when it ends."""
+    context = spark.sparkContext
+    with _run_folders_lock:
+        if context.applicationId not in _run_folders:
+            file_system, folder = hadoop_path(spark, f"{shared_folder(spark)}/tidemill-{uuid.uuid4().hex}")
+            file_system.mkdirs(folder)
+            file_system.deleteOnExit(folder)
+            _run_folders[context.applicationId] = folder.toString()
+            if context.getCheckpointDir() is None:
+                context.setCheckpointDir(folder.toString())
+        return _run_folders[context.applicationId]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path in :func:`run_folder`."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a new Parquet table in the shared folder and return that table.
+    """Compute ``df`` once into a new Parquet table in :func:`run_folder` and return that table.
 
-    This cuts lineage, fixes generated ids, and gives the optimiser a measured size to choose joins by. The
-    table is removed when the application ends.
+    This cuts lineage, fixes generated ids, and gives the optimiser a measured size to choose joins by.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "step")
+    path = scratch_path(df.sparkSession, "step")
+    _short_lived.get([]).append(path)
     df.write.parquet(path)
-    file_system, written = hadoop_path(spark, path)
-    file_system.deleteOnExit(written)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materialises within the block, so an endless stream does not pile them up."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in made:
+            file_system, table = hadoop_path(spark, path)
+            file_system.delete(table, True)
+
+
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Keep tables on the executors within the block. They keep their lineage, so losing an executor loses nothing."""
+    for table in tables:
+        table.persist()
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -75,7 +115,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so one fills the cores that another leaves idle."""
-    shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
