@@ -149,8 +149,8 @@ def test_an_empty_cluster_keeps_its_centroid(spark, folders):
 @pytest.mark.parametrize("layout", ["small", "cities"])
 def test_every_restart_follows_from_its_start(spark, folders, layout, tmp_path):
     ids, xy = points(folders[layout])
-    store, located = FolderStore(spark, str(tmp_path)), settlements.located(read_table(spark, folders[layout], "house_tracts"))
-    rows = rows_of(settlements.best_of_restarts(located, store))
+    store, tracts = FolderStore(spark, str(tmp_path)), read_table(spark, folders[layout], "house_tracts")
+    rows = rows_of(settlements.best_of_restarts(settlements.located(tracts), store))
     runs = [rows[at : at + 4] for at in range(0, 400, 4)]
     for run in runs:
         starts = xy[np.searchsorted(ids, [row[2] for row in run])]

@@ -44,7 +44,7 @@ ODD_REPORTS = [
             end="\r\n",
         ),
     ),
-    (1, "gdp", gdp('"2015",x,"Country Name",2006,2006', '9,,"Tavor, Rep.",3,77', ',,"Istrel, Free Rep."', "1,,Ardavia,2")),
+    (1, "gdp", gdp('2015,,"Country Name",2006,2006', '9,,"Tavor, Rep.",3,77', ',,"Istrel, Free Rep."', "1,,Ardavia,2")),
     (1, "ranking", ranking("Istrel,r,1,2.0,0,5", "", "South Tavor,r,1,4,10,5", "Nowhere", ",r", "Ardavia,r,1,1,,1")),
     (2, "energy", "too\nshort\n"),
     (2, "gdp", None),

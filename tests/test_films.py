@@ -28,12 +28,13 @@ def odd(spark, tmp_path_factory):
     plots = [" ".join(["film", *(f"w{n}" for n in random.zipf(1.4, random.integers(1, 14)))]) for _ in range(150)]
     plots += ["Plot to follow."] * 70 + [f"film w1 w2 only{n}" for n in range(30)] + ["w1 w1", "w1", "W1 the"]
     rows = [(n - 9, f"T{n % 40}", plot, float(n % 9), n % 7 / 2) for n, plot in enumerate(random.permutation(plots))]
+    scripts = "L'été, l'ÉTÉ; ete e-mail x_1 ²³ \uffeeфильм \U00010437\U00010437"
     rows += [
         (2**62, ' "Quoted", \\ ', "line\r\nbreak\rand\nmore\t\\", NAN, 9.0),
         (1001, "", None, INF, NAN),
         (1002, None, "", 50.0, None),
         (1003, "#hash", "It is on. A b c", None, -INF),
-        (1004, "\ufeffÉté \U0001f600\x00", "L'été, l'ÉTÉ; ete e-mail x_1 ²³ \uffeeфильм \U00010437\U00010437", 8.0, 1.0),
+        (1004, "\ufeffÉté \U0001f600\x00", scripts, 8.0, 1.0),
         (1005, '\\"', "film_id,title,overview,vote_count,vote_average", 0.0, 0.0),
         (1006, "\r", " ", 8.0, 1.0),
     ]

@@ -117,6 +117,7 @@ def test_approximate_quartiles_have_bounded_rank_error(spark, folder):
             assert values[first - 1] <= found <= values[last - 1] if n else found is None
 
 
+# The next three tests hold known gradients, predictions and descent results for seeded standard normal inputs.
 def test_known_cost_gradient(spark):
     random = np.random.RandomState(2020)
     x, y, intercept, weight = random.randn(10), random.randn(10), random.randn(), random.randn(1)

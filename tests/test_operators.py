@@ -88,6 +88,10 @@ def test_quantiles_are_exact(spark, values):
     np.testing.assert_allclose(found["v"], np.quantile(values, probabilities), rtol=1e-12)
 
 
+def test_a_quantile_at_a_whole_position_is_that_value(spark):
+    assert quantiles.quantiles(spark.range(91), ["id"], [0.7]) == {"id": [63.0]}
+
+
 @pytest.mark.parametrize(("rows", "share"), [(0, 0.25), (1, 0.25), (30, 0.1), (7, 0.0), (7, 1.0), (50_001, 0.25)])
 def test_split_holds_out_exactly_the_lowest_digests(spark, rows, share):
     split = split_rows(spark.range(rows), ["id"], 5, share)
@@ -123,7 +127,7 @@ def test_metrics_with_zero_denominators(spark):
 
 def test_models_skip_nulls_and_get_bounded_batches(spark):
     texts = spark.range(0, 11, numPartitions=1).selectExpr("id", "if(id % 3 = 0, null, string(id)) AS text")
-    answer = apply_model(lambda: lambda batch: [f"{text} of {len(batch)}" for text in batch], F.col("text"), "string", 4)
+    answer = apply_model(lambda: lambda batch: [f"{one} of {len(batch)}" for one in batch], F.col("text"), "string", 4)
     expected = [None, "1 of 4", "2 of 4", None, "4 of 4", "5 of 4", None, "7 of 3", "8 of 3", None, "10 of 3"]
     assert [row[1] for row in rows_of(texts.select("id", answer))] == expected
     assert rows_of(texts.where("id = 0").select(answer)) == [(None,)]

@@ -136,6 +136,15 @@ def test_order_estimates_are_close(spark, small):
     assert all(abs(a[2] - e[2]) <= max(2, 0.05 * e[2]) for a, e in zip(actual, expected, strict=True))
 
 
+def test_order_estimate_ignores_repeats_and_row_order(spark, tmp_path):
+    estimates = set()
+    for rows, files in ((50_000, 1), (130_000, 1), (130_000, 5)):
+        items = spark.range(rows, 0, -1, files).selectExpr("id % 50000 AS order_id", "1L AS product_id")
+        items.write.parquet(f"{tmp_path}/{rows}-{files}/raw_order_items.parquet")
+        estimates.add(shop_reports.product_orders_approx(spark, f"{tmp_path}/{rows}-{files}").first()["approx_orders"])
+    assert list(estimates) == [pytest.approx(50_000, rel=0.05)]
+
+
 def test_product_without_orders_is_estimated_at_zero(spark, tmp_path):
     folder = write_tables(tmp_path, raw_order_items=[(1, 1, None, 5), (2, 2, 7, 6), (3, 3, 7, 6), (4, 4, 7, None)])
     assert_rows(shop_reports.product_orders_approx(spark, folder), [(5, 1, 0), (6, 2, 1)])

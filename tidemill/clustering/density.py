@@ -86,6 +86,5 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     )
     roles = cores.withColumn("role", F.lit("core")).union(borders.withColumn("role", F.lit("border")))
     labelled = lookup_join(points, roles.withColumnRenamed("node", "unit"), "unit", "left", row_id="id")
-    return labelled.select(
-        "id", F.coalesce("role", F.lit("noise")).alias("role"), F.coalesce("component", F.lit(NOISE)).alias("cluster_id")
-    )
+    role, cluster = F.coalesce("role", F.lit("noise")), F.coalesce("component", F.lit(NOISE))
+    return labelled.select("id", role.alias("role"), cluster.alias("cluster_id"))

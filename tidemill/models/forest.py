@@ -216,8 +216,10 @@ def cross_validate_forests(
                 yield pa.record_batch([*constants, cell[tested], n[tested], ones[tested], sums], schema=schema)
 
     ends = sorted({*sizes, *range(0, max(sizes), TREES_PER_TASK)})
-    tasks = [(int(fold), *span) for fold in np.unique(counts["fold"]) for span in pairwise(ends)]
-    work = small_table(spark, tasks, "fold int, first_tree int, last_tree int").repartition(max(1, len(tasks)))
+    spans = product(np.unique(counts["fold"]).tolist(), pairwise(ends))
+    tasks = [(number, fold, *span) for number, (fold, span) in enumerate(spans)]
+    listed = small_table(spark, tasks, "task int, fold int, first_tree int, last_tree int")
+    work = listed.repartitionById(max(1, len(tasks)), "task").drop("task")
     says_one = F.col("votes") / F.col("trees") > 0.5
     correct = F.when(says_one, F.col("ones")).when(~says_one, F.col("n") - F.col("ones")).otherwise(0)
     return (

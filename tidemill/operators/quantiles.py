@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from fractions import Fraction
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -107,11 +108,13 @@ def quantiles(
     """
     values = finite_values(df, columns)
     extents = extents_of(values) if extents is None else extents
-    positions = {name: [p * (extent.n - 1) for p in probabilities] for name, extent in extents.items()}
+    # Fractions keep a position such as 0.7 * 90 whole, so that it yields a value of the column and not a neighbour.
+    shares = [Fraction(str(p)) for p in probabilities]
+    positions = {name: [share * (extent.n - 1) for share in shares] for name, extent in extents.items()}
     ranks = {name: {*map(math.floor, wanted), *map(math.ceil, wanted)} for name, wanted in positions.items()}
     found = values_at(values, extents, ranks)
 
-    def interpolate(name: str, position: float) -> float:
+    def interpolate(name: str, position: Fraction) -> float:
         lower, upper, share = found[name, math.floor(position)], found[name, math.ceil(position)], position % 1
         return lower if lower == upper else lower * (1 - share) + upper * share
 

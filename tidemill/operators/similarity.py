@@ -63,14 +63,17 @@ def _vectors(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     )
 
 
+def _chunk_of(rank: Column) -> Column:
+    return F.floor((rank - HEAD) / CHUNK) + 1
+
+
 def _postings(vectors: DataFrame) -> DataFrame:
     """One row per vector and term, with its reach, and its chunk and block among the term's rows."""
     tail = F.slice("weights", F.col("at") + 1, F.size("weights"))
     reach = F.sqrt(F.aggregate(tail, F.lit(0.0), lambda total, weight: total + weight * weight))
     entries = vectors.select("doc", "weights", F.posexplode("terms").alias("at", "term"))
     ranked = number_within(entries.withColumn("reach", reach).drop("weights"), "term", [F.desc("reach"), "doc"], "rank")
-    rank = F.col("rank")
-    return ranked.withColumns({"chunk": F.floor((rank - HEAD) / CHUNK) + 1, "block": F.floor(rank / PROBES_PER_TASK)})
+    return ranked.withColumns({"chunk": _chunk_of(F.col("rank")), "block": F.floor(F.col("rank") / PROBES_PER_TASK)})
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
@@ -99,11 +102,11 @@ class SimilarityIndex:
 
     def pairs(self, threshold: float) -> DataFrame:
         """Rows ``(id, other_id, similarity)`` with ``id < other_id``: every pair at or above a positive threshold."""
-        probes = self._probes(self.postings.withColumn("floor", F.lit(threshold - SLACK)))
+        floor = F.lit(threshold - SLACK)
         # Of two documents, the one later in the term's order finds the other.
-        tasks = self._chunk_tasks(probes.where(F.col("chunk") <= F.col("own_chunk")))
+        probes = self._probes(self.postings, floor).where(F.col("chunk") <= F.col("own_chunk"))
         found = materialize(
-            self._score(self._head_tasks(threshold - SLACK).unionByName(tasks), None)
+            self._score(self._head_tasks(floor).unionByName(self._chunk_tasks(probes)), None)
             .groupBy(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other"))
             .agg(F.max("similarity").alias("similarity"))
             .where(_rounded_similarity() >= round(threshold * STEPS))
@@ -114,34 +117,41 @@ class SimilarityIndex:
             F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"), "similarity"
         )
 
-    def neighbours(self, k: int, exact_from: float = 0.0, queries: DataFrame | None = None) -> DataFrame:
+    def neighbours(self, k: int, queries: DataFrame | None = None) -> DataFrame:
         """Rows ``(id, place, other_id, similarity)``: the ``k`` most similar other texts, the lower id first on ties.
 
-        ``queries`` are the ids to search for; by default all. No neighbour with a similarity of at least
-        ``exact_from`` is missed. Weaker ones are kept as far as the terms' first chunks turn them up, which costs time
-        linear in the corpus. Every similarity returned is the true one.
+        ``queries`` are the ids to search for; by default all. The terms' first chunks give every vector ``k`` fair
+        neighbours, and the weakest of those is the score that any other chunk has to promise.
         """
         # One more than asked for, because a vector also finds itself. A vector has few rows here, so a single
         # shuffle can serve both steps of the ranking.
-        heads = self._score(self._head_tasks(0.0), k + 1).repartition("doc")
-        known = materialize(_best(heads, k + 1))
-
+        known = materialize(_best(self._score(self._head_tasks(F.lit(0.0)), k + 1).repartition("doc"), k + 1))
         askers, postings = self.members, self.postings
         if queries is not None:
             askers = askers.join(queries, "id", "left_semi")
             postings = postings.join(askers.select("doc").distinct(), "doc")
-        last = known.where(F.col("place") == k + 1).select("doc", "similarity")
-        floor = F.greatest("similarity", F.lit(exact_from)) - SLACK
-        probes = self._probes(postings.join(last, "doc", "left").withColumn("floor", floor))
-        rest = self._score(self._chunk_tasks(probes), k + 1)
-        best = materialize(_best(known.drop("place").unionByName(rest), k + 1))
-        return self._per_member(askers, materialize(self._rescored(best)) if exact_from else best, k)
-
-    def _head_tasks(self, floor: float) -> DataFrame:
-        """Every posting asks its term's first chunk, which is repeated for each block of the term."""
+        weakest = known.where(F.col("place") == k + 1).select("doc", "similarity")
+        probes = self._probes(postings.join(weakest, "doc", "left"), F.coalesce("similarity", F.lit(0.0)) - SLACK)
+        scores = known.drop("place").unionByName(self._score(self._chunk_tasks(probes), k + 1))
+        return self._per_member(askers, materialize(_best(scores, k + 1)), k)
+
+    def strong_neighbours(self, k: int, exact_from: float) -> DataFrame:
+        """A cheaper :meth:`neighbours` that misses none with a similarity of at least ``exact_from``.
+
+        It makes one sweep, in which common terms are hardly touched. Lists are filled up with what the first chunks
+        of a text's rarest terms offer. Every similarity returned is the true one.
+        """
+        floor = F.lit(exact_from - SLACK)
+        heads = self._head_tasks(F.when(F.col("at") < k, 0.0).when(F.col("reach") >= floor, floor))
+        scores = self._score(heads.unionByName(self._chunk_tasks(self._probes(self.postings, floor))), k + 1)
+        return self._per_member(self.members, materialize(self._rescored(materialize(_best(scores, k + 1)))), k)
+
+    def _head_tasks(self, floor: Column) -> DataFrame:
+        """Every posting with a ``floor`` asks its term's first chunk, which is repeated for each block of the term."""
         is_head, last_block = F.col("chunk") == 0, F.floor((F.col("group_rows") - 1) / PROBES_PER_TASK)
         blocks = F.sequence("block", F.when(is_head, last_block).otherwise(F.col("block")))
-        return self.postings.withColumn("sent_to", F.explode(blocks)).select(
+        sent = self.postings.where(is_head | floor.isNotNull()).withColumn("sent_to", F.explode(blocks))
+        return sent.select(
             "term",
             F.lit(0).alias("chunk"),
             F.col("sent_to").alias("block"),
@@ -151,13 +161,26 @@ class SimilarityIndex:
             is_head.alias("indexed"),
         )
 
-    def _probes(self, postings: DataFrame) -> DataFrame:
-        """Each posting once for every later chunk of its term that could give it a score of ``floor``."""
-        chunks = self.postings.where(F.col("rank") % CHUNK == HEAD)
-        bounds = chunks.select("term", "chunk", F.col("reach").alias("longest"))
+    def _probes(self, postings: DataFrame, floor: Column) -> DataFrame:
+        """Each posting once for every later chunk of its term that could give it a score of ``floor``.
+
+        Chunks are judged in runs that lengthen geometrically, so a posting faces a few dozen bounds at most.
+        """
+        chunk = F.col("chunk")
+        run = F.greatest(F.pow(2, F.floor(F.log2(chunk)) - 2), F.lit(1)).cast("bigint")
+        runs = self.postings.where((F.col("rank") % CHUNK == HEAD) & (chunk % run == 0)).select(
+            "term",
+            chunk.alias("first"),
+            F.least(chunk + run - 1, _chunk_of(F.col("group_rows") - 1)).alias("last"),
+            F.col("reach").alias("longest"),
+        )
         crowded = postings.where(F.col("group_rows") > HEAD).withColumnRenamed("chunk", "own_chunk")
-        offers = lookup_join(crowded, materialize(bounds), "term", row_id="doc", probe=self.postings)
-        return offers.where(F.col("reach") * F.col("longest") >= F.col("floor"))
+        return (
+            lookup_join(crowded, materialize(runs), "term", row_id="doc", probe=self.postings)
+            .withColumn("floor", floor)
+            .where(F.col("reach") * F.col("longest") >= F.col("floor"))
+            .withColumn("chunk", F.explode(F.sequence("first", "last")))
+        )
 
     def _chunk_tasks(self, probes: DataFrame) -> DataFrame:
         """The probes, together with the rows of the chunks that they ask."""

@@ -101,7 +101,7 @@ def film_recommendations_approx(
     spark: SparkSession, folder: str, length: int = 10, exact_from: float = 0.3
 ) -> DataFrame:
     """A cheaper :func:`film_recommendations`: recall is complete from a similarity of 0.3, and best effort below."""
-    neighbours = SimilarityIndex.build(_plots(_films(spark, folder))).neighbours(length, exact_from)
+    neighbours = SimilarityIndex.build(_plots(_films(spark, folder))).strong_neighbours(length, exact_from)
     return neighbours.toDF("film_id", "place", "similar_film_id", "similarity")
 
 

@@ -102,8 +102,8 @@ def compare_clusterings(points: DataFrame, store: TableStore) -> DataFrame:
         "kmeans_fit": by_kmeans,
     }
     results = zip(methods, concurrently(spark, *methods.values()), strict=True)
-    named = (_by_tract(labels).select(F.lit(name).alias("method"), "tract_id", "cluster_id") for name, labels in results)
-    stored = store.replace("cluster_labels", reduce(DataFrame.unionByName, named))
+    named = (labels.select(F.lit(name).alias("method"), "id", "cluster_id") for name, labels in results)
+    stored = store.replace("cluster_labels", _by_tract(reduce(DataFrame.unionByName, named)))
 
     clusters = (
         stored.join(_by_tract(points), "tract_id")
@@ -180,7 +180,7 @@ def single_linkage(spark: SparkSession, folder: str, clusters: int = CLUSTERS) -
 def complete_linkage_by_survey(spark: SparkSession, folder: str, clusters: int = CLUSTERS) -> DataFrame:
     """Exact complete-linkage clusters among the located tracts that share a ``survey_id``."""
     points = _points(spark, folder, "survey_id").dropna(subset="survey_id").withColumnRenamed("survey_id", "group")
-    return complete_linkage(points, clusters).select("id", "group", "cluster_id").toDF("tract_id", "survey_id", "cluster_id")
+    return _by_tract(complete_linkage(points, clusters).select("id", F.col("group").alias("survey_id"), "cluster_id"))
 
 
 def complete_linkage_exact(spark: SparkSession, folder: str, clusters: int = CLUSTERS) -> DataFrame:

@@ -19,7 +19,7 @@ from tidemill.sources.tables import read_table
 
 GRAINS = ("month", "season", "year")
 
-# 2**13 registers give a standard error near 1%, and small sets are held exactly.
+# A sketch of the 2**13 lowest hashes has a standard error near 1%, and holds smaller sets exactly.
 SKETCH_BITS = 13
 
 
@@ -228,7 +228,9 @@ def customer_signups(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_orders_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, straight from the raw items: its lines, and an estimate of how many orders it is in."""
-    orders = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", SKETCH_BITS))
+    sketch = F.theta_sketch_agg("order_id", SKETCH_BITS)
+    # The union trims the sketch to its nominal size, after which row order and repeats no longer affect it.
+    orders = F.theta_sketch_estimate(F.theta_union(sketch, sketch, SKETCH_BITS))
     return (
         read_table(spark, folder, "raw_order_items")
         .where(F.col("product_id").isNotNull())
