@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, rows_of, run_sql, write_tables
 from tidemill.plans import shop_cleaning, shop_load, shop_reports, shop_sql
-from tidemill.plans.shop_cleaning import TABLES, Shop
+from tidemill.plans.shop_cleaning import TABLES, CleaningOptions, Shop
 from tidemill.sources.csv import write_csv
 from tidemill.sources.store import FolderStore
 from tidemill.sources.tables import read_table
@@ -124,7 +124,7 @@ def test_incomplete_customers_and_products_can_be_kept(spark, odd):
 def test_cascade_drops_the_items_of_dropped_orders(spark, odd):
     raw = {table: read_table(spark, odd, f"raw_{table}") for table in TABLES}
     kept = {row[0] for row in rows_of(Shop.from_raw(raw).cleaned("order_items"))}
-    cascaded = {row[0] for row in rows_of(Shop.from_raw(raw, cascade=True).cleaned("order_items"))}
+    cascaded = {row[0] for row in rows_of(Shop.from_raw(raw, CleaningOptions(cascade=True)).cleaned("order_items"))}
     assert kept - cascaded == {6, 11}
 
 
@@ -167,6 +167,23 @@ def test_load_replaces_what_the_tables_held(spark, tiny, odd, tmp_path, caplog):
     assert "orphan_product" in caplog.text
 
 
+def test_load_of_plain_exports_with_their_own_time_format(spark, tmp_path):
+    exports = {
+        "raw_customers/a.csv": "Email,customer_id,x,country,created_at\r\na@x.example,1,,UA,10/03/2024 02:30\r\n,1,,,",
+        "raw_orders/a.csv": "order_id,customer_id,order_status,created_at\n7,1,completed,11/03/2024 09:00\n",
+        "raw_products/b.csv": "product_id,product_name,category,price\n5,later file and longer,,9\n",
+        "raw_products/a.csv": "product_id,product_name,category,price\n5,pen,,2\n5,later line,,8\n",
+        "raw_order_items/a.csv": "order_item_id,order_id,product_id,quantity\n1,7,5,3\n1,7,5,4\n2,7,5,many\n",
+    }
+    for name, text in exports.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    store, options = FolderStore(spark, f"{tmp_path}/tables"), CleaningOptions("dd/MM/yyyy HH:mm", undated_wins=False)
+    shop_load.load_shop(spark, str(tmp_path), store, options)
+    assert_rows(store.read("customers"), [(1, "a@x.example", "UA", datetime(2024, 3, 10, 2, 30))])
+    assert_rows(store.read("daily_orders"), [(date(2024, 3, 11), 1, 3.0, 6.0)])
+
+
 def test_merging_a_delivery_again_changes_nothing(spark, odd, tmp_path):
     store, raw = FolderStore(spark, str(tmp_path)), read_table(spark, odd, "raw_orders")
     shop_load.start_order_versions(raw.where(raw.loaded_on == EARLY), store)

@@ -1,4 +1,6 @@
+import os
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +13,7 @@ from tidemill.plans import shop_sql
 from tidemill.plans.shop_load import load_shop
 from tidemill.sources.csv import read_csv
 from tidemill.sources.store import DatabaseStore, FolderStore
-from tidemill.workspace import materialize, shared_folder
+from tidemill.workspace import materialize, shared_folder, short_lived_tables
 
 
 @pytest.fixture
@@ -81,6 +83,19 @@ def test_csv_with_windows_line_ends_and_inferred_types(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path), None)) == [(1, 'a, "b"'), (2, None)]
 
 
+def test_a_missing_csv_column_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n1\n")
+    with pytest.raises(ValueError, match="price"):
+        read_csv(spark, str(tmp_path), "n int, price double")
+
+
+def test_only_the_tables_of_the_block_are_short_lived(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_tables(spark):
+        passing = materialize(spark.range(1))
+    assert [os.path.exists(urlparse(table.inputFiles()[0]).path) for table in (lasting, passing)] == [True, False]
+
+
 def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in materialize(spark.range(1)).inputFiles()[0]
 

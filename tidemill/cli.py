@@ -53,19 +53,35 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _required(job: Callable) -> list[str]:
+    _, *parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a name, '=' and a Python literal") from None
+
+
 def _parser() -> argparse.ArgumentParser:
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument(
+        "--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="set an optional parameter"
+    )
     parser = argparse.ArgumentParser(prog="tidemill", description="From raw tables to reports and models.")
-    parser.add_argument("--master", help="the Spark master; by default the one that spark-submit was given")
+    parser.add_argument("--master", help="the Spark master; by default the one that Spark is configured with")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
-    query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")
+    query = commands.add_parser("query", parents=[settings], help="Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("folder")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="a Python literal")
     query.add_argument("--target", help="store the result in this folder or jdbc: address")
     for command, job in JOBS.items():
-        arguments = commands.add_parser(command, help=_summary(job), description=inspect.getdoc(job))
-        for name in list(inspect.signature(job).parameters)[1:]:
+        arguments = commands.add_parser(command, parents=[settings], help=_summary(job), description=job.__doc__)
+        for name in _required(job):
             if name in LOADER_ARGUMENTS:
                 arguments.add_argument(name, type=pkgutil.resolve_name, help="a loader, as package.module:function")
             else:
@@ -74,12 +90,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.command in JOBS:
-        job = JOBS[arguments.command]
-        return job(spark, *(getattr(arguments, name) for name in list(inspect.signature(job).parameters)[1:]))
-    settings = {name: ast.literal_eval(value) for name, _, value in (each.partition("=") for each in arguments.set)}
-    result = find_queries()[arguments.name](spark, arguments.folder, **settings)
-    return open_store(spark, arguments.target).replace(arguments.name, result) if arguments.target else result
+    job = JOBS.get(arguments.command) or find_queries()[arguments.name]
+    result = job(spark, *(getattr(arguments, name) for name in _required(job)), **dict(arguments.set))
+    if arguments.command == "query" and arguments.target:
+        return open_store(spark, arguments.target).replace(arguments.name, result)
+    return result
 
 
 def main(argv: Sequence[str] | None = None) -> None:

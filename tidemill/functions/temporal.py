@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def strict_timestamp(text: Column) -> Column:
-    """A zone-less time if the text is exactly ``yyyy-MM-dd HH:mm:ss`` and on the calendar, else null."""
-    return F.when(text.rlike(TIME_LAYOUT), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
+    """A zone-less time if the text has exactly the Spark datetime ``pattern`` and is on the calendar, else null.
+
+    The default is ``yyyy-MM-dd HH:mm:ss``.
+    """
+    if pattern is None:
+        return F.when(text.rlike(TIME_LAYOUT), text.try_cast("timestamp_ntz"))
+    # try_to_timestamp would pass through the session's zone and move the times that daylight saving skips.
+    return F.from_csv(text, "time timestamp_ntz", {"timestampNTZFormat": pattern, "sep": "\x01"})["time"]
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

@@ -163,17 +163,27 @@ def read_report_folder(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def run_country_study(spark: SparkSession, source: str, target: str | TableStore) -> DataFrame:
-    """Study a folder of report files. Stores the panel, two summaries and the answers, and returns the answers."""
+def run_country_study(
+    spark: SparkSession,
+    source: str,
+    target: str | TableStore,
+    energy_names: Mapping[str, str] = ENERGY_NAMES,
+    gdp_names: Mapping[str, str] = GDP_NAMES,
+    continents: Mapping[str, str] = CONTINENTS,
+) -> DataFrame:
+    """Study a folder of report files; store the panel, two summaries and the answers, and return the answers.
+
+    The files are named ``<edition>-energy.csv``, ``<edition>-gdp.csv`` and ``<edition>-ranking.csv``.
+    """
     store = open_store(spark, target)
     reports = read_report_folder(spark, source)
     with cached(reports):
-        panel = store.replace("country_panel", build_panel(reports))
+        panel = store.replace("country_panel", build_panel(reports, LEADING_COUNTRIES, energy_names, gdp_names))
     answers, *_ = concurrently(
         spark,
         lambda: store.replace("country_study", study_answers(panel)),
         lambda: store.replace("country_average_gdp", average_gdp(panel)),
-        lambda: store.replace("continent_population", population_by_continent(panel)),
+        lambda: store.replace("continent_population", population_by_continent(panel, continents)),
     )
     return answers
 

@@ -114,9 +114,9 @@ def tune_forest(
 
 def run_survival_prediction(spark: SparkSession, labelled: str, unlabelled: str, target: str | TableStore) -> DataFrame:
     """Predict survival from two CSV inputs, of which the unlabelled one has no ``survived`` column."""
-    schema = SCHEMAS["passengers"]
-    known = read_csv(spark, labelled, schema, keep_empty_text=True)
-    unknown = read_csv(spark, unlabelled, schema.replace("survived int, ", ""), keep_empty_text=True)
+    schema, unused = SCHEMAS["passengers"], ["ticket", "cabin", "embarked"]
+    known = read_csv(spark, labelled, schema, optional=unused, keep_empty_text=True)
+    unknown = read_csv(spark, unlabelled, schema, optional=["survived", *unused], keep_empty_text=True).drop("survived")
     passengers = materialize(known.unionByName(unknown, allowMissingColumns=True))
     return predict_survival(passengers, open_store(spark, target))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.numeric import non_negative
-from tidemill.functions.temporal import strict_timestamp
+from tidemill.functions.temporal import parse_timestamp
 from tidemill.functions.text import one_of, valid_email
 from tidemill.operators.cleaning import Rule, apply_rules, count_violations, earliest, keep_winner, missing_id, newest
 from tidemill.operators.joins import flag_parent, orphans
@@ -40,16 +40,35 @@ def key_of(table: str) -> str:
     return COLUMNS[table][0]
 
 
-def precedence(table: str) -> Column:
+@dataclass(frozen=True)
+class CleaningOptions:
+    """Choices that a shop may make differently.
+
+    ``time_format`` is a Spark datetime pattern for ``created_at``. With ``undated_wins`` a version without a readable
+    time counts as the newest. Foreign keys are checked against the raw parents, so an item outlives an order that
+    cleaning drops, unless ``cascade`` is set.
+    """
+
+    time_format: str | None = None
+    undated_wins: bool = True
+    cascade: bool = False
+
+
+DEFAULT_OPTIONS = CleaningOptions()
+
+
+def precedence(table: str, options: CleaningOptions = DEFAULT_OPTIONS) -> Column:
     """Which of an id's versions wins in this table."""
-    return newest("created_at", "line_no") if "created_at" in COLUMNS[table] else earliest("line_no")
+    if "created_at" in COLUMNS[table]:
+        return newest("created_at", "line_no", undated_wins=options.undated_wins)
+    return earliest("line_no")
 
 
-def choose_versions(raw: DataFrame, table: str) -> DataFrame:
+def choose_versions(raw: DataFrame, table: str, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The winning raw row of every id, with its time parsed and the number of ``versions``."""
     if "created_at" in COLUMNS[table]:
-        raw = raw.withColumn("created_at", strict_timestamp(F.col("created_at")))
-    return keep_winner(raw.select("line_no", *COLUMNS[table]), key_of(table), precedence(table))
+        raw = raw.withColumn("created_at", parse_timestamp(F.col("created_at"), options.time_format))
+    return keep_winner(raw.select("line_no", *COLUMNS[table]), key_of(table), precedence(table, options))
 
 
 def value_rules(table: str) -> list[Rule]:
@@ -69,11 +88,6 @@ def value_rules(table: str) -> list[Rule]:
     ]
 
 
-def repair(winners: DataFrame, table: str) -> DataFrame:
-    """Apply every rule that needs no other table."""
-    return apply_rules(winners, [missing_id(COLUMNS[table]), *value_rules(table)])
-
-
 def all_rules(table: str) -> list[Rule]:
     """The table's rules in order, for rows whose foreign keys :meth:`Shop.checked` has looked up."""
     foreign_keys = [
@@ -99,20 +113,16 @@ def quality_report(checked: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Shop:
-    """The four tables with one version chosen per id.
-
-    ``scans`` are cheap tables with the same spread of keys, used to find hot keys. Foreign keys are checked
-    against the raw parents, so an item outlives an order that cleaning drops, unless ``cascade`` is set.
-    """
+    """The tables with one version chosen per id, and ``scans``: cheap tables with the same keys, such as raw ones."""
 
     winners: Mapping[str, DataFrame]
     scans: Mapping[str, DataFrame]
-    cascade: bool = False
+    options: CleaningOptions = DEFAULT_OPTIONS
 
     @classmethod
-    def from_raw(cls, raw: Mapping[str, DataFrame], *, cascade: bool = False) -> Shop:
+    def from_raw(cls, raw: Mapping[str, DataFrame], options: CleaningOptions = DEFAULT_OPTIONS) -> Shop:
         """Choose versions from raw tables keyed ``customers``, ``orders``, ``products`` and ``order_items``."""
-        return cls({table: choose_versions(rows, table) for table, rows in raw.items()}, raw, cascade)
+        return cls({table: choose_versions(rows, table, options) for table, rows in raw.items()}, raw, options)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, *tables: str) -> Shop:
@@ -121,13 +131,14 @@ class Shop:
 
     def repaired(self, table: str) -> DataFrame:
         """The table cleaned but for its foreign keys, for callers whose own inner joins enforce them."""
-        return repair(self.winners[table], table).select(*COLUMNS[table])
+        rules = [missing_id(COLUMNS[table]), *value_rules(table)]
+        return apply_rules(self.winners[table], rules).select(*COLUMNS[table])
 
     def checked(self, table: str) -> DataFrame:
         """The winners, each flagged with whether its parents exist."""
         rows = self.winners[table]
         for parent in PARENTS[table]:
-            known = self.cleaned(parent) if self.cascade else self.scans[parent]
+            known = self.cleaned(parent) if self.options.cascade else self.scans[parent]
             rows = flag_parent(
                 rows, known, key_of(parent), f"in_{parent}", row_id=key_of(table), probe=self.scans[table]
             )

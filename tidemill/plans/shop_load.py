@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.partitioning import spread
-from tidemill.plans.shop_cleaning import TABLES, CleanShop, Shop, choose_versions, clean, precedence, quality_report
+from tidemill.plans.shop_cleaning import (
+    DEFAULT_OPTIONS,
+    TABLES,
+    CleaningOptions,
+    CleanShop,
+    Shop,
+    choose_versions,
+    clean,
+    precedence,
+    quality_report,
+)
 from tidemill.plans.shop_reports import order_lines, order_totals, sales_per_customer, sales_per_day, sales_per_product
 from tidemill.reporting import report, row_counts
 from tidemill.sources.csv import read_csv, write_csv
 from tidemill.sources.store import FolderStore, TableStore, open_store, scratch_store
 from tidemill.sources.tables import SCHEMAS, read_table
-from tidemill.workspace import cached, concurrently, materialize, scratch_path
+from tidemill.workspace import cached, for_each, materialize, scratch_path
 
 REPORTS = {"customer_orders": sales_per_customer, "product_sales": sales_per_product, "daily_orders": sales_per_day}
 
@@ -23,8 +32,17 @@ ORDER_VERSIONS = "order_versions"
 DELIVERY_START = datetime.date(2024, 10, 1)
 
 
-def load_shop(spark: SparkSession, source: str, target: str | TableStore) -> DataFrame:
-    """Read the four CSV exports, clean them, build three reports and replace these seven tables in ``target``.
+def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """One raw table from the CSV files in ``<source>/raw_<table>``. Without ``line_no``, file order stands for it."""
+    name, holds_text = f"raw_{table}", table != "order_items"
+    layout = {"optional": ["loaded_on"], "position": "line_no", "multiline": holds_text, "keep_empty_text": True}
+    return read_csv(spark, f"{source}/{name}", SCHEMAS[name], **layout)
+
+
+def load_shop(
+    spark: SparkSession, source: str, target: str | TableStore, options: CleaningOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Read four CSV exports, clean them, build three reports and replace these seven tables.
 
     ``source`` holds the folders ``raw_customers``, ``raw_orders``, ``raw_products`` and ``raw_order_items``.
     ``target`` is a folder or a ``jdbc:`` address. Violations per rule are logged, and the rows per stored table
@@ -33,22 +51,17 @@ def load_shop(spark: SparkSession, source: str, target: str | TableStore) -> Dat
     store = open_store(spark, target)
 
     def read_winners(table: str) -> DataFrame:
-        schema = SCHEMAS[f"raw_{table}"]
-        raw = read_csv(spark, f"{source}/raw_{table}", schema, multiline="string" in schema, keep_empty_text=True)
-        return materialize(choose_versions(raw, table))
-
-    def for_each(names, step) -> dict[str, DataFrame]:
-        return dict(zip(names, concurrently(spark, *(partial(step, name) for name in names)), strict=True))
+        return materialize(choose_versions(read_export(spark, source, table), table, options))
 
-    winners = for_each(TABLES, read_winners)
-    shop = Shop(winners, scans=winners)
+    winners = for_each(spark, TABLES, read_winners)
+    shop = Shop(winners, scans=winners, options=options)
     checked = {table: shop.checked(table) for table in TABLES}
     with cached(checked["orders"], checked["order_items"]):
-        stored = for_each(TABLES, lambda table: store.replace(table, clean(checked[table], table)))
+        stored = for_each(spark, TABLES, lambda table: store.replace(table, clean(checked[table], table)))
         report("violations", quality_report(checked))
     cleaned = CleanShop(stored, scans=stored)
     with cached(order_totals(cleaned)):
-        reports = for_each(REPORTS, lambda name: store.replace(name, REPORTS[name](cleaned)))
+        reports = for_each(spark, REPORTS, lambda name: store.replace(name, REPORTS[name](cleaned)))
     return report("rows_loaded", row_counts(stored | reports))
 
 
@@ -94,7 +107,7 @@ def order_etl(spark: SparkSession, folder: str) -> DataFrame:
     def export(name: str) -> None:
         write_csv(spread(read_table(spark, folder, name), "line_no"), f"{exports}/{name}")
 
-    concurrently(spark, *(partial(export, f"raw_{table}") for table in TABLES))
+    for_each(spark, [f"raw_{table}" for table in TABLES], export)
     return load_shop(spark, exports, scratch_store(spark, "shop"))
 
 

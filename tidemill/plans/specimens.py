@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
@@ -96,9 +96,8 @@ def compare_tree_models(specimens: DataFrame, store: TableStore) -> DataFrame:
     if not split.train_size:
         store.replace("tree_nodes", small_table(spark, [], NODES))
         return small_table(spark, [], "model string, split string, n bigint, correct bigint, accuracy double")
-    estimators = tree_estimators()
-    fits = (partial(fit_trees, each, _training(split), F.col("features"), "malignant") for each in estimators.values())
-    models = dict(zip(estimators, concurrently(spark, *fits), strict=True))
+    estimators, train, features = tree_estimators(), _training(split), F.col("features")
+    models = for_each(spark, estimators, lambda name: fit_trees(estimators[name], train, features, "malignant"))
     store.replace("tree_nodes", node_table(models["tree"], split.train, "malignant"))
 
     def add_prediction(rows: DataFrame, name: str) -> DataFrame:

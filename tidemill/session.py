@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streams and iterative jobs repeat more plans than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemill.functions.arrays import has_nulls
+from tidemill.operators.ordering import number_rows
+from tidemill.workspace import materialize
 
 DIALECT = {
     "header": True,
@@ -30,35 +34,55 @@ def read_csv(
     path: str,
     schema: str | None,
     *,
+    optional: Collection[str] = (),
+    position: str | None = None,
     multiline: bool = True,
     keep_empty_text: bool = False,
 ) -> DataFrame:
-    """Read CSV files with headers. A value that does not fit its type becomes null.
+    """Read CSV files that all have the same header. A value that does not fit its type becomes null.
 
-    Every header must match the declared ``schema``; pass ``None`` to infer types with an extra pass. Turn
-    ``multiline`` off where no field can hold a line break, so large files are split among tasks.
+    The declared columns are found by name, in any order and case, and others are ignored. A missing one is an error,
+    unless it is ``optional`` and so null, or the ``position``, which then numbers the rows from 1 in the order of
+    file names and lines. Without a ``schema``, types are inferred by an extra pass.
+
+    Turn ``multiline`` off where no field can hold a line break, so that large files are split among tasks.
     ``keep_empty_text`` reads ``""`` as empty text rather than null.
     """
     reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, inferSchema=schema is None)
     if keep_empty_text:
         # Spark turns every field equal to the null marker into null, so the marker must not be empty.
         reader = reader.option("nullValue", uuid.uuid4().hex)
-    return reader.csv(path, schema=schema)
+    if schema is None:
+        return reader.csv(path)
+
+    header = [name.lower() for name in reader.csv(path).columns]
+    types = {column.name.lower(): column.dataType for column in StructType.fromDDL(schema)}
+    absent = set(types) - set(header)
+    if required := absent - {*optional, position}:
+        raise ValueError(f"{path} lacks the columns {sorted(required)}")
+    rows = reader.csv(path, StructType([StructField(name, types.get(name, StringType())) for name in header]))
+    rows = rows.withColumns({name: F.lit(None).cast(types[name]) for name in absent})
+    if position in absent:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        rows = number_rows(materialize(rows.withColumn("_place", place)), ["_place"], position, start=1)
+    return rows.select(*types)
 
 
 def _element_names(vector: str, width: int) -> list[str]:
     return [f"{vector}_{index}" for index in range(width)]
 
 
+def _as_line(scalars: list[str], vector: str) -> Column:
+    elements = F.coalesce(F.col(vector).cast("array<string>"), F.array())
+    return F.array_join(F.concat(F.array(*(F.col(name).cast("string") for name in scalars)), elements), ",", "")
+
+
 def write_vector_csv(df: DataFrame, vector: str, width: int, folder: str) -> None:
     """Write numeric columns followed by one field per element of ``vector``, however many a row has."""
     scalars = [name for name in df.columns if name != vector]
-    fields = F.concat(
-        F.array(*(F.col(name).cast("string") for name in scalars)),
-        F.coalesce(F.col(vector).cast("array<string>"), F.array()),
-    )
-    header = ",".join([*scalars, *_element_names(vector, width)])
-    df.select(F.array_join(fields, ",", "").alias(header)).write.options(header=True, sep="\t").csv(folder)
+    lines = df.select(_as_line(scalars, vector).alias(",".join([*scalars, *_element_names(vector, width)])))
+    # Each finished line passes as a single field; under another separator its commas need no quotes.
+    lines.write.options(header=True, sep="\t").csv(folder)
 
 
 def read_vector_csv(
@@ -74,7 +98,6 @@ def read_vector_csv(
     wide = spark.read.options(**DIALECT, columnNameOfCorruptRecord="malformed_line").csv(path, schema=schema)
     names = wide.columns[: -width - 1]
     rows = wide.selectExpr(*names, f"array({', '.join(elements)}) AS {vector}", "malformed_line")
-    as_text = F.concat(F.array(*(F.col(name).cast("string") for name in names)), F.col(vector).cast("array<string>"))
-    incomplete_line = F.when(has_nulls(F.col(vector)), F.array_join(as_text, ",", ""))
+    incomplete_line = F.when(has_nulls(F.col(vector)), _as_line(names, vector))
     checked = rows.withColumn("malformed_line", F.coalesce("malformed_line", incomplete_line))
     return checked.withColumn(vector, F.when(F.col("malformed_line").isNull(), F.col(vector)))

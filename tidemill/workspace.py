@@ -5,10 +5,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -118,3 +119,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, names: Collection[str], step: Callable[[str], T]) -> dict[str, T]:
+    """Run ``step(name)`` for all names :func:`concurrently`, and return the results by name."""
+    return dict(zip(names, concurrently(spark, *(partial(step, name) for name in names)), strict=True))
