@@ -75,3 +75,10 @@ def test_arrival_order_and_restart_change_nothing(spark, tmp_path, table, revers
         else:
             run(FolderStore(spark, f"{tmp_path}/store"))
     assert_matches_sql(read(FolderStore(spark, f"{tmp_path}/store")), folder, sql)
+
+
+def test_a_stream_refuses_a_table_that_another_job_wrote(spark, tmp_path):
+    store = FolderStore(spark, f"{tmp_path}/store")
+    store.replace("customers", spark.range(1))
+    with pytest.raises(FileExistsError):
+        shop.maintain_customers(stream_folder(spark, str(tmp_path), "raw_customers", files_per_batch=1), store)

@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[settings], help="Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("folder")
-    query.add_argument("--target", help="store the result in this folder or jdbc: address")
+    query.add_argument("--target", help="store the result, and any side tables, in this folder or jdbc: address")
     for command, job in JOBS.items():
         arguments = commands.add_parser(command, parents=[settings], help=_summary(job), description=job.__doc__)
         for name in _required(job):
@@ -91,10 +91,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS.get(arguments.command) or find_queries()[arguments.name]
-    result = job(spark, *(getattr(arguments, name) for name in _required(job)), **dict(arguments.set))
-    if arguments.command == "query" and arguments.target:
-        return open_store(spark, arguments.target).replace(arguments.name, result)
-    return result
+    settings, target = dict(arguments.set), arguments.target if arguments.command == "query" else None
+    if target and "target" in inspect.signature(job).parameters:
+        settings["target"] = target
+    result = job(spark, *(getattr(arguments, name) for name in _required(job)), **settings)
+    return open_store(spark, target).replace(arguments.name, result) if target else result
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -44,7 +44,7 @@ def rename_nodes(df: DataFrame, column: str, components: DataFrame, *, row_id: s
     return joined.withColumn(column, F.coalesce("_name", column)).select(df.columns)
 
 
-def contract(edges: DataFrame, components: DataFrame) -> DataFrame:
+def edges_between(edges: DataFrame, components: DataFrame) -> DataFrame:
     """The edges between different components."""
     half_renamed = materialize(rename_nodes(edges, "a", components, row_id="b").distinct())
     return rename_nodes(half_renamed, "b", components, row_id="a").where(F.col("a") != F.col("b"))
@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, contractions = materialize(edges.select("a", "b")), []
     while edges.count() > EDGES_PER_TASK:
         contractions.append(materialize(_leaders(edges, seed=len(contractions))))
-        between = contract(edges, contractions[-1])
+        between = edges_between(edges, contractions[-1])
         edges = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     components = materialize(edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))

@@ -8,13 +8,15 @@ islands, and Kruskal's rule is applied to those.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.clustering.complete_linkage import complete_linkage
-from tidemill.clustering.components import connected_components, contract, rename_nodes
+from tidemill.clustering.components import connected_components, edges_between, rename_nodes
 from tidemill.clustering.grid import bounding_box, cell_index, visit_neighbours, with_cell
 from tidemill.clustering.links import LINK_ORDER, closest_links
 from tidemill.operators.joins import lookup_join
@@ -68,6 +70,22 @@ def _islands(points: DataFrame, extent: float, clusters: int) -> tuple[DataFrame
     return materialize(owned.where(same_cell).select("id", "x", "y", "owner")), islands[level], 4 * side
 
 
+def _joining_edges(edges: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The edges, in order, whose ends no earlier edges connect."""
+    parent = {}
+
+    def root(node: int) -> int:
+        while node in parent:
+            parent[node] = parent.get(parent[node], parent[node])
+            node = parent[node]
+        return node
+
+    for a, b in edges:
+        if root(a) != root(b):
+            parent[root(a)] = root(b)
+            yield a, b
+
+
 def _first_merges(links: DataFrame, merges: int) -> DataFrame:
     """Edges whose components are those after Kruskal's first ``merges`` merges, or after all that there are.
 
@@ -83,21 +101,12 @@ def _first_merges(links: DataFrame, merges: int) -> DataFrame:
             links = shorter
         else:
             accepted.append(components.toDF("a", "b"))
-            links = materialize(contract(ranked.where(F.col("rank") >= size // 2).drop("rank"), components))
+            links = materialize(edges_between(ranked.where(F.col("rank") >= size // 2).drop("rank"), components))
             merges -= made
 
-    parent, chosen = {}, []
-
-    def root(node: int) -> int:
-        while node in parent:
-            parent[node] = node = parent.get(parent[node], parent[node])
-        return node
-
-    for a, b in links.orderBy(*LINK_ORDER).select("a", "b").take(MAX_SORTED_LINKS) if merges else ():
-        if len(chosen) < merges and root(a) != root(b):
-            parent[root(a)] = root(b)
-            chosen.append((a, b))
-    return reduce(DataFrame.unionByName, accepted, small_table(links.sparkSession, chosen, "a bigint, b bigint"))
+    ordered = links.orderBy(*LINK_ORDER).select("a", "b").take(MAX_SORTED_LINKS) if merges else []
+    last = small_table(links.sparkSession, islice(_joining_edges(ordered), merges), "a bigint, b bigint")
+    return reduce(DataFrame.unionByName, accepted, last)
 
 
 def _owned_points(points: DataFrame, clusters: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 A pass sends the current parameters to the tasks, each task reduces its own blocks, and the results are merged up
 a tree. Blocks keep their lineage, so those of a lost executor are simply read again.
+
+They are an RDD because only an RDD caches ready-made arrays and merges up a tree.
 """
 
 from __future__ import annotations

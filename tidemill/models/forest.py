@@ -185,6 +185,26 @@ def fit_forest(
     return CellForest(cell, [tree for tree, _ in grown], max_depth, importances.tolist())
 
 
+def _fold_votes(
+    counts: dict, features: int, fold: int, trees: range, depths: Sequence[int], seed: int
+) -> Iterator[list]:
+    """Grow some trees without one fold, and give the columns of ``VOTES`` for its cells at each depth.
+
+    The votes are null if no other fold has rows.
+    """
+    held_out = counts["fold"] == fold
+    test, train = ([counts[name][rows] for name in ("cell", "n", "ones")] for rows in (held_out, ~held_out))
+    votes = np.full((len(depths), held_out.sum()), np.nan)
+    if not held_out.all():
+        cells, place = np.unique(train[0], return_inverse=True)
+        pooled = _unpack(cells, features), np.bincount(place, train[1]), np.bincount(place, train[2])
+        bins = _unpack(test[0], features)
+        votes = sum(_walk(_grow(*pooled, depths[-1], [seed, fold, number])[0], bins, depths) for number in trees)
+    for depth, column in zip(depths, votes, strict=True):
+        constants = [np.full(len(column), value, np.int32) for value in (fold, trees.stop, depth)]
+        yield [*constants, *test, pa.array(column, from_pandas=True)]
+
+
 def cross_validate_forests(
     train: DataFrame, features: Sequence[str], label: str, sizes: Sequence[int], depths: Sequence[int], seed: int
 ) -> DataFrame:
@@ -199,31 +219,20 @@ def cross_validate_forests(
         return _cross_validate_rows(train, features, label, sizes, depths, seed)
     counts, width, depths, schema = counted[1], len(features), sorted(depths), arrow_schema(VOTES)
     shared = spark.sparkContext.broadcast(counts)
+    ends = sorted({*sizes, *range(0, max(sizes), TREES_PER_TASK)})
+    tasks = [(fold, range(*span)) for fold in np.unique(counts["fold"]).tolist() for span in pairwise(ends)]
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, fold, n, ones = (shared.value[name] for name in ("cell", "fold", "n", "ones"))
-        for held_out, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
-            tested = fold == held_out
-            cells, at = np.unique(cell[~tested], return_inverse=True)
-            training = _unpack(cells, width), np.bincount(at, n[~tested]), np.bincount(at, ones[~tested])
-            grown = (_grow(*training, depths[-1], [seed, held_out, number])[0] for number in range(start, end))
-            bins, votes = _unpack(cell[tested], width), np.full((len(depths), tested.sum()), np.nan)
-            if len(cells):
-                votes = sum(_walk(tree, bins, depths) for tree in grown)
-            for depth, column in zip(depths, votes, strict=True):
-                constants = [np.full(len(column), value, np.int32) for value in (held_out, end, depth)]
-                sums = pa.array(column, from_pandas=True)
-                yield pa.record_batch([*constants, cell[tested], n[tested], ones[tested], sums], schema=schema)
+        for batch in batches:
+            for task in batch["id"].to_pylist():
+                for columns in _fold_votes(shared.value, width, *tasks[task], depths, seed):
+                    yield pa.record_batch(columns, schema=schema)
 
-    ends = sorted({*sizes, *range(0, max(sizes), TREES_PER_TASK)})
-    spans = product(np.unique(counts["fold"]).tolist(), pairwise(ends))
-    tasks = [(number, fold, *span) for number, (fold, span) in enumerate(spans)]
-    listed = small_table(spark, tasks, "task int, fold int, first_tree int, last_tree int")
-    work = listed.repartitionById(max(1, len(tasks)), "task").drop("task")
     says_one = F.col("votes") / F.col("trees") > 0.5
     correct = F.when(says_one, F.col("ones")).when(~says_one, F.col("n") - F.col("ones")).otherwise(0)
     return (
-        work.mapInArrow(vote, VOTES)
+        spark.range(len(tasks), numPartitions=max(1, len(tasks)))
+        .mapInArrow(vote, VOTES)
         .withColumn("trees", F.explode(F.lit(list(sizes))))
         .where(F.col("last_tree") <= F.col("trees"))
         .groupBy("trees", "max_depth", "fold", "cell", "n", "ones")

@@ -63,6 +63,24 @@ def _per_class(label: Column, results: dict) -> Column:
     return F.coalesce(*(F.when(label == value, result) for value, result in results.items()), F.lit(None))
 
 
+def _prefix_counts(df: DataFrame, stratum: Column, digest: Column, length: int) -> dict[Any, dict[str, int]]:
+    """Per class, the rows under each digest prefix, in order. Callers leave at most ``DIGITS_PER_PASS`` digits open."""
+    counts = df.groupBy(stratum.alias("_class"), F.substring(digest, 1, length)).count().toArrow()
+    histograms = defaultdict(dict)
+    for value, prefix, n in sorted(zip(*counts.to_pydict().values(), strict=True)):
+        histograms[value][prefix] = n
+    return histograms
+
+
+def _locate(histogram: dict[str, int], rank: int) -> tuple[str, int]:
+    """The prefix that holds the row of this rank (from 1), and the row's rank within it."""
+    for prefix, n in histogram.items():
+        if rank <= n:
+            return prefix, rank
+        rank -= n
+    raise RuntimeError("the table changed while it was being split")
+
+
 def split_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -80,29 +98,25 @@ def split_rows(
     digest = seeded_digest(seed, *keys)
     stratum = F.col(label) if label else F.lit(0)
     df = df.where(stratum.isin(*classes))
-    sizes, cutoffs, missing = {}, {}, {}
-    prefixes, length = dict.fromkeys(classes, ""), 0
-    while prefixes:
-        length += DIGITS_PER_PASS
-        undecided = df.where(digest.startswith(_per_class(stratum, prefixes))) if sizes else df
-        counts = undecided.groupBy(stratum.alias("_class"), F.substring(digest, 1, length)).count().collect()
-        histograms = defaultdict(list)
-        for value, prefix, n in sorted(counts):
-            histograms[value].append((prefix, n))
-        prefixes = {}
-        for value, histogram in histograms.items():
-            sizes.setdefault(value, sum(n for _, n in histogram))
-            missing.setdefault(value, _test_size(sizes[value], test_share))
-            for prefix, n in histogram:
-                if missing[value] <= n:
-                    break
-                missing[value] -= n
-            if missing[value] == n or length >= DIGEST_LENGTH:
+    histograms = _prefix_counts(df, stratum, digest, DIGITS_PER_PASS)
+    sizes = {value: sum(histogram.values()) for value, histogram in histograms.items()}
+    test_sizes = {value: _test_size(n, test_share) for value, n in sizes.items()}
+
+    cutoffs, ranks, length = {}, {value: n for value, n in test_sizes.items() if n}, DIGITS_PER_PASS
+    while ranks:
+        prefixes, wanted, ranks = {}, ranks, {}
+        for value, rank in wanted.items():
+            prefix, rank_within = _locate(histograms[value], rank)
+            if rank_within == histograms[value][prefix] or length >= DIGEST_LENGTH:
                 cutoffs[value] = prefix.ljust(DIGEST_LENGTH, "f")
-            elif missing[value]:
-                prefixes[value] = prefix
+            else:
+                prefixes[value], ranks[value] = prefix, rank_within
+        if prefixes:
+            length += DIGITS_PER_PASS
+            undecided = df.where(digest.startswith(_per_class(stratum, prefixes)))
+            histograms = _prefix_counts(undecided, stratum, digest, length)
+
     rows = df.withColumn("split", F.when(digest <= _per_class(stratum, cutoffs), TEST).otherwise(TRAIN))
-    test_sizes = {value: _test_size(n, test_share) for value, n in sizes.items()}
     return Split(rows, {value: n - test_sizes[value] for value, n in sizes.items()}, test_sizes)
 
 

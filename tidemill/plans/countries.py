@@ -16,7 +16,7 @@ from tidemill.functions.text import recode, strip_footnotes
 from tidemill.operators.partitioning import spread
 from tidemill.sources.files import read_files, write_files
 from tidemill.sources.reports import scan_reports
-from tidemill.sources.store import TableStore, open_store, scratch_store
+from tidemill.sources.store import Target, open_store
 from tidemill.sources.tables import read_table
 from tidemill.workspace import cached, concurrently, scratch_path
 
@@ -166,7 +166,7 @@ def read_report_folder(spark: SparkSession, source: str) -> DataFrame:
 def run_country_study(
     spark: SparkSession,
     source: str,
-    target: str | TableStore,
+    target: Target,
     energy_names: Mapping[str, str] = ENERGY_NAMES,
     gdp_names: Mapping[str, str] = GDP_NAMES,
     continents: Mapping[str, str] = CONTINENTS,
@@ -234,10 +234,10 @@ def continent_population(spark: SparkSession, folder: str) -> DataFrame:
     return population_by_continent(country_panel(spark, folder))
 
 
-def country_study(spark: SparkSession, folder: str) -> DataFrame:
+def country_study(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """The whole study, run on the stored reports written out as files: one row of answers per edition."""
     reports = _reports(spark, folder).where(F.col("kind").isin(*KINDS))
     name = F.format_string("%d-%s.csv", "edition_id", "kind")
     files = scratch_path(spark, "country-reports")
     write_files(reports.select(name.alias("name"), F.col("file_text").alias("content")), files)
-    return run_country_study(spark, files, scratch_store(spark, "country-study"))
+    return run_country_study(spark, files, target)

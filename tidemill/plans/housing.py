@@ -13,7 +13,7 @@ from tidemill.operators.features import fit_standard_scaling
 from tidemill.operators.metrics import regression_scores
 from tidemill.operators.profiling import correlations, describe, describe_approx
 from tidemill.operators.sampling import TRAIN, split_rows
-from tidemill.sources.store import TableStore, scratch_store
+from tidemill.sources.store import TableStore, Target, open_store
 from tidemill.sources.tables import read_table
 from tidemill.workspace import small_table
 
@@ -82,14 +82,14 @@ def _tracts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "house_tracts")
 
 
-def house_value_regression(spark: SparkSession, folder: str) -> DataFrame:
+def house_value_regression(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """The regression study on all 13 features: does gradient descent reach the least-squares fit?"""
-    return regression_study(_tracts(spark, folder), scratch_store(spark, "regression"))
+    return regression_study(_tracts(spark, folder), open_store(spark, target))
 
 
-def rooms_value_regression(spark: SparkSession, folder: str) -> DataFrame:
+def rooms_value_regression(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """The regression study on the number of rooms alone: the baseline that the full model has to beat."""
-    store = scratch_store(spark, "regression")
+    store = open_store(spark, target)
     return regression_study(_tracts(spark, folder), store, ["rooms"], rate=0.01, tolerance=1e-8)
 
 

@@ -18,7 +18,7 @@ from tidemill.operators.profiling import column_profile, frequencies, label_rate
 from tidemill.operators.sampling import TEST, TRAIN, assign_folds
 from tidemill.reporting import report
 from tidemill.sources.csv import read_csv, write_csv
-from tidemill.sources.store import TableStore, open_store, scratch_store
+from tidemill.sources.store import TableStore, Target, open_store
 from tidemill.sources.tables import SCHEMAS, read_table
 from tidemill.workspace import concurrently, materialize, scratch_path, small_table
 
@@ -112,7 +112,7 @@ def tune_forest(
     return ranked.withColumn("is_best", F.col("place") == 1).drop("place")
 
 
-def run_survival_prediction(spark: SparkSession, labelled: str, unlabelled: str, target: str | TableStore) -> DataFrame:
+def run_survival_prediction(spark: SparkSession, labelled: str, unlabelled: str, target: Target) -> DataFrame:
     """Predict survival from two CSV inputs, of which the unlabelled one has no ``survived`` column."""
     schema, unused = SCHEMAS["passengers"], ["ticket", "cabin", "embarked"]
     known = read_csv(spark, labelled, schema, optional=unused, keep_empty_text=True)
@@ -125,7 +125,7 @@ def _passengers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "passengers")
 
 
-def survival_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def survival_prediction(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """The whole survival job, run on a CSV export of the labelled and of the unlabelled passengers."""
     passengers, exports = _passengers(spark, folder), scratch_path(spark, "passenger-exports")
     labelled, unlabelled = f"{exports}/labelled", f"{exports}/unlabelled"
@@ -134,7 +134,7 @@ def survival_prediction(spark: SparkSession, folder: str) -> DataFrame:
         lambda: write_csv(passengers.where(is_training()), labelled),
         lambda: write_csv(passengers.where(~is_training()).drop("survived"), unlabelled),
     )
-    return run_survival_prediction(spark, labelled, unlabelled, scratch_store(spark, "survival"))
+    return run_survival_prediction(spark, labelled, unlabelled, target)
 
 
 def passenger_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tidemill.clustering.single_linkage import single_linkage_clusters
 from tidemill.functions.arrays import constant_array
 from tidemill.functions.numeric import all_finite, sum_or_zero
 from tidemill.reporting import report
-from tidemill.sources.store import TableStore, scratch_store
+from tidemill.sources.store import TableStore, Target, open_store
 from tidemill.sources.tables import read_table
 from tidemill.workspace import concurrently, materialize, small_table
 
@@ -145,9 +145,11 @@ def kmeans_lloyd(spark: SparkSession, folder: str, centroids: Centroids | None =
     return small_table(spark, rows, columns)
 
 
-def kmeans_restarts(spark: SparkSession, folder: str, clusters: int = 4, starts: int = 100) -> DataFrame:
+def kmeans_restarts(
+    spark: SparkSession, folder: str, clusters: int = 4, starts: int = 100, target: Target = None
+) -> DataFrame:
     """K-means from many random starts, with the run of the lowest cost marked."""
-    return best_of_restarts(_points(spark, folder), scratch_store(spark, "kmeans"), clusters, starts)
+    return best_of_restarts(_points(spark, folder), open_store(spark, target), clusters, starts)
 
 
 def kmeans_fit(spark: SparkSession, folder: str, clusters: int = CLUSTERS) -> DataFrame:
@@ -193,6 +195,6 @@ def complete_linkage_approx(spark: SparkSession, folder: str, clusters: int = CL
     return _by_tract(approximate_complete_linkage(_points(spark, folder), clusters))
 
 
-def clustering_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def clustering_comparison(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """Complete linkage, single linkage, density clusters and k-means side by side: sizes, noise and inertia."""
-    return compare_clusterings(_points(spark, folder), scratch_store(spark, "clusterings"))
+    return compare_clusterings(_points(spark, folder), open_store(spark, target))

@@ -22,7 +22,7 @@ from tidemill.plans.shop_cleaning import (
 from tidemill.plans.shop_reports import order_lines, order_totals, sales_per_customer, sales_per_day, sales_per_product
 from tidemill.reporting import report, row_counts
 from tidemill.sources.csv import read_csv, write_csv
-from tidemill.sources.store import FolderStore, TableStore, open_store, scratch_store
+from tidemill.sources.store import FolderStore, TableStore, Target, open_store, scratch_store
 from tidemill.sources.tables import SCHEMAS, read_table
 from tidemill.workspace import cached, for_each, materialize, scratch_path
 
@@ -40,7 +40,7 @@ def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def load_shop(
-    spark: SparkSession, source: str, target: str | TableStore, options: CleaningOptions = DEFAULT_OPTIONS
+    spark: SparkSession, source: str, target: Target, options: CleaningOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Read four CSV exports, clean them, build three reports and replace these seven tables.
 
@@ -100,7 +100,7 @@ def merge_delivery(delivery: DataFrame, store: FolderStore) -> DataFrame:
     return store.read(ORDER_VERSIONS)
 
 
-def order_etl(spark: SparkSession, folder: str) -> DataFrame:
+def order_etl(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """The full shop load, run on a CSV export of the four raw tables: rows per stored table."""
     exports = scratch_path(spark, "shop-exports")
 
@@ -108,17 +108,17 @@ def order_etl(spark: SparkSession, folder: str) -> DataFrame:
         write_csv(spread(read_table(spark, folder, name), "line_no"), f"{exports}/{name}")
 
     for_each(spark, [f"raw_{table}" for table in TABLES], export)
-    return load_shop(spark, exports, scratch_store(spark, "shop"))
+    return load_shop(spark, exports, target)
 
 
-def order_lines_table(spark: SparkSession, folder: str) -> DataFrame:
+def order_lines_table(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """Store and return the joined customer, order, item and product rows behind the sales reports."""
-    return store_order_lines(Shop.read(spark, folder), scratch_store(spark, "order-lines"))
+    return store_order_lines(Shop.read(spark, folder), open_store(spark, target))
 
 
 def orders_merge_delivery(spark: SparkSession, folder: str, start: datetime.date = DELIVERY_START) -> DataFrame:
     """Store the orders loaded before ``start``, merge the later ones in, and tell what happened to each order."""
     raw_orders = read_table(spark, folder, "raw_orders")
-    store = scratch_store(spark, "order-versions")
+    store = scratch_store(spark)
     start_order_versions(raw_orders.where(F.col("loaded_on") < start), store)
     return merge_delivery(raw_orders.where(F.col("loaded_on") >= start), store)

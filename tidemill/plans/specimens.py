@@ -21,9 +21,9 @@ from tidemill.operators.metrics import accuracy, binary_metrics, confusion_matri
 from tidemill.operators.partitioning import spread
 from tidemill.operators.sampling import Split, assign_folds, split_rows, split_stratified
 from tidemill.reporting import log, report
-from tidemill.sources.store import TableStore, scratch_store
+from tidemill.sources.store import TableStore, Target, open_store
 from tidemill.sources.tables import read_table
-from tidemill.workspace import concurrently, materialize, small_table
+from tidemill.workspace import for_each, materialize, small_table
 
 MEASUREMENTS = 30
 SIZES = ("cell_length", "cell_width", "core_length", "core_width")
@@ -229,6 +229,6 @@ def gradient_boosting_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_trees(_specimens(spark, folder), tree_estimators()["boosting"])
 
 
-def tree_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def tree_model_comparison(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
     """Training and test accuracy of a tree, a forest and two boosters on the same split."""
-    return compare_tree_models(_specimens(spark, folder), scratch_store(spark, "tree-study"))
+    return compare_tree_models(_specimens(spark, folder), open_store(spark, target))

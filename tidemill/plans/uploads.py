@@ -165,11 +165,13 @@ def person_annotations(spark: SparkSession, folder: str, detector: Loader = dige
     return annotations_of(with_boxes(entries_of(_uploads(spark, folder)), detector), person_marks(F.col("boxes")))
 
 
-def person_filter_archives(spark: SparkSession, folder: str, detector: Loader = digest_detector) -> DataFrame:
+def person_filter_archives(
+    spark: SparkSession, folder: str, detector: Loader = digest_detector, target: str | None = None
+) -> DataFrame:
     """The whole person filter, run on the stored uploads written out as ZIP files."""
     uploads, files = _uploads(spark, folder), scratch_path(spark, "uploads")
     write_files(uploads.select(name_for_id(F.col("upload_id"), ".zip"), "zip_bytes").toDF("name", "content"), files)
-    return run_person_filter(spark, files, scratch_path(spark, "person-filter"), detector)
+    return run_person_filter(spark, files, target or scratch_path(spark, "person-filter"), detector)
 
 
 def render_annotated_images(

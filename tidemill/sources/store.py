@@ -180,13 +180,16 @@ def _rename_statement(url: str, old: str, new: str) -> str:
     return f"ALTER TABLE {old} RENAME TO {new}"
 
 
-def open_store(spark: SparkSession, target: str | TableStore) -> TableStore:
-    """The store for a ``jdbc:`` address or a folder. A store is passed through."""
-    if not isinstance(target, str):
-        return target
-    return DatabaseStore(spark, target) if target.startswith("jdbc:") else FolderStore(spark, target)
+Target = str | TableStore | None
+
 
+def scratch_store(spark: SparkSession) -> FolderStore:
+    """An empty store that lasts as long as the application."""
+    return FolderStore(spark, scratch_path(spark, "tables"))
 
-def scratch_store(spark: SparkSession, purpose: str) -> FolderStore:
-    """An empty store in the shared folder, for a run that was given no target."""
-    return FolderStore(spark, scratch_path(spark, purpose))
+
+def open_store(spark: SparkSession, target: Target) -> TableStore:
+    """The store for a ``jdbc:`` address or a folder, or a scratch store for ``None``. A store is passed through."""
+    if not isinstance(target, str):
+        return target or scratch_store(spark)
+    return DatabaseStore(spark, target) if target.startswith("jdbc:") else FolderStore(spark, target)

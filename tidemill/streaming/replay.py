@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators.partitioning import FULL_TASK_BYTES, input_bytes
+from tidemill.sources.store import FolderStore
 from tidemill.sources.tables import SCHEMAS, read_table, table_path
-from tidemill.workspace import scratch_path, short_lived_tables
+from tidemill.workspace import hadoop_path, scratch_path, short_lived_tables
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -37,13 +38,20 @@ def replay_table(spark: SparkSession, source: str, table: str, batches: int = 3)
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    progress: str,
+    store: FolderStore,
+    table: str,
     trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)`` for every batch, keeping offsets and state in the folder ``progress``.
+    """Call ``handle(batch, batch_id)`` for every batch of the stream that maintains ``table``.
 
-    After a stop the last batch may come again under the same id, so ``handle`` must number its writes by it.
+    Offsets and state are kept in the store. After a stop the last batch may come again under the same id, so
+    ``handle`` must number its writes by it.
     """
+    progress = f"{store.root}/_progress/{table}"
+    file_system, path = hadoop_path(store.spark, progress)
+    # A new stream would take the numbered writes of another job for its own, and skip its first batches.
+    if store.exists(table) and not file_system.exists(path):
+        raise FileExistsError(f"{table!r} in {store.root} was not written by this stream")
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with short_lived_tables(batch.sparkSession):

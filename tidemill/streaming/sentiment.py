@@ -29,11 +29,11 @@ def maintain_sentiment(
         store.replace("confusion_matrix", matrix, batch_id)
 
     scores = score_snippets(snippets_of(review_files), model)
-    return start_batches(scores, record, f"{store.root}/_progress/sentiment", trigger)
+    return start_batches(scores, record, store, "scored_snippets", trigger)
 
 
 def sentiment_scoring_stream(spark: SparkSession, folder: str, model: Loader = word_count_sentiment) -> DataFrame:
     """Stream the review files through a ready-made model and return its confusion matrix."""
-    store = scratch_store(spark, "sentiment-stream")
+    store = scratch_store(spark)
     maintain_sentiment(replay_table(spark, folder, "review_files"), model, store).awaitTermination()
     return store.read("confusion_matrix")

@@ -37,7 +37,7 @@ def maintain_customers(
         # The state is saved only if the batch is computed in full, even when its write is a repeat.
         store.upsert("customers", materialize(batch), "customer_id", batch_id)
 
-    return start_batches(changed, upsert, f"{store.root}/_progress/customers", trigger)
+    return start_batches(changed, upsert, store, "customers", trigger)
 
 
 def daily_totals(store: FolderStore) -> RunningTotals:
@@ -75,7 +75,7 @@ def maintain_daily_orders(
         )
         report.update(arrived, batch_id)
 
-    return start_batches(raw_orders, update, f"{store.root}/_progress/daily_orders", trigger)
+    return start_batches(raw_orders, update, store, "daily_orders", trigger)
 
 
 def product_totals(store: FolderStore) -> RunningTotals:
@@ -117,19 +117,19 @@ def maintain_product_sales(
         )
         report.update(arrived, batch_id)
 
-    return start_batches(raw_items, update, f"{store.root}/_progress/product_sales", trigger)
+    return start_batches(raw_items, update, store, "product_sales", trigger)
 
 
 def customers_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw customers into the cleaned customer table and return it, with each id's number of rows."""
-    store = scratch_store(spark, "customers-stream")
+    store = scratch_store(spark)
     maintain_customers(replay_table(spark, folder, "raw_customers"), store).awaitTermination()
     return store.read("customers")
 
 
 def daily_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream new, changed and late orders into the daily sales report and return it."""
-    store = scratch_store(spark, "daily-orders-stream")
+    store = scratch_store(spark)
     shop = Shop.read(spark, folder, "customers", "products", "order_items")
     maintain_daily_orders(replay_table(spark, folder, "raw_orders"), shop, store).awaitTermination()
     return daily_totals(store).read()
@@ -137,7 +137,7 @@ def daily_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream order items, repeats included, into the product sales report and return it."""
-    store = scratch_store(spark, "product-sales-stream")
+    store = scratch_store(spark)
     shop = Shop.read(spark, folder, "customers", "orders", "products")
     maintain_product_sales(replay_table(spark, folder, "raw_order_items"), shop, store).awaitTermination()
     return product_totals(store).read().drop("items")

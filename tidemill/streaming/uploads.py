@@ -57,11 +57,11 @@ def maintain_person_filter(
             lambda: store.replace("daily_uploads", totals, batch_id),
         )
 
-    return start_batches(uploads, process, f"{store.root}/_progress/person_filter", trigger)
+    return start_batches(uploads, process, store, "annotations", trigger)
 
 
 def person_filter_stream(spark: SparkSession, folder: str, detector: Loader = digest_detector) -> DataFrame:
     """Stream the uploads through the person filter and return, per day, what came in and what was kept."""
-    store = scratch_store(spark, "person-filter-stream")
+    store = scratch_store(spark)
     maintain_person_filter(replay_table(spark, folder, "image_uploads"), detector, store).awaitTermination()
     return store.read("daily_uploads")
