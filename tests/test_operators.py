@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import held_out, physical_plan, rows_of
 from tidemill.models.blocks import add_up, map_blocks
 from tidemill.models.moments import moments_of
-from tidemill.operators import quantiles
+from tidemill.operators import cleaning, quantiles, sampling
 from tidemill.operators.cleaning import keep_winner, newest
 from tidemill.operators.inference import apply_model
-from tidemill.operators.joins import hot_keys, lookup_join
+from tidemill.operators.joins import hot_keys, lookup_join, only_needed
 from tidemill.operators.metrics import binary_metrics, regression_scores
 from tidemill.operators.ordering import number_rows, number_within, top_rows_per_group
 from tidemill.operators.sampling import assign_folds, sample_rows, split_rows, split_stratified
@@ -51,6 +51,22 @@ def test_small_lookups_are_broadcast_and_large_ones_are_not(spark, skewed):
         assert ("BroadcastHashJoin" in plan) == broadcast
 
 
+def test_a_large_lookup_is_cut_to_the_keys_of_few_facts(spark):
+    large, few = spark.range(5_000_000), spark.range(3)
+    assert rows_of(only_needed(large, few, "id")) == [(0,), (1,), (2,)]
+    assert only_needed(large, large, "id") is large and only_needed(few, few, "id") is few
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_copies_are_dropped_without_a_shuffle_while_few_keys_repeat(spark, skewed, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(cleaning, "MAX_REPEATED_KEYS", limit)
+    skewed.dropna().selectExpr("if(id < 90, -id, k) AS k").selectExpr("k", "-k AS v").write.parquet(f"{tmp_path}/t")
+    scan = spark.read.parquet(f"{tmp_path}/t")
+    once = cleaning.drop_copies(scan, "k")
+    assert rows_of(once) == rows_of(scan.distinct())
+    assert ("Exchange hashpartitioning" in physical_plan(once)) == (limit == 0)
+
+
 def test_numbering_across_many_ranges(skewed, fixed_partitions):
     numbered = number_rows(skewed, [F.desc("id")], "place", start=1)
     assert numbered.where("place = 30000 - id").count() == 30_000 and len(numbered.inputFiles()) > 1
@@ -93,7 +109,8 @@ def test_a_quantile_at_a_whole_position_is_that_value(spark):
 
 
 @pytest.mark.parametrize(("rows", "share"), [(0, 0.25), (1, 0.25), (30, 0.1), (7, 0.0), (7, 1.0), (50_001, 0.25)])
-def test_split_holds_out_exactly_the_lowest_digests(spark, rows, share):
+def test_split_holds_out_exactly_the_lowest_digests(spark, rows, share, monkeypatch):
+    monkeypatch.setattr(sampling, "SET_ASIDE_FROM", 5)
     split = split_rows(spark.range(rows), ["id"], 5, share)
     assert {row[0] for row in rows_of(split.test)} == held_out(range(rows), 5, share)
     assert split.train_size == split.train.count() == rows - math.ceil(rows * share)

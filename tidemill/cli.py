@@ -102,8 +102,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, query in sorted(find_queries().items()):
-            print(f"{name:30}{_summary(query)}")
+        print("\n".join(f"{name:30}{_summary(query)}" for name, query in sorted(find_queries().items())))
         return
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)

@@ -8,7 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.workspace import materialize
+
 VERSIONS = "versions"
+MAX_REPEATED_KEYS = 4_000_000
 
 
 def newest(time: str, position: str, *, undated_wins: bool = True) -> Column:
@@ -34,6 +37,21 @@ def keep_winner(df: DataFrame, key: str, precedence: Column, count_as: str = VER
     return df.groupBy(key).agg(*chosen, F.count("*").alias(count_as))
 
 
+def drop_copies(scan: DataFrame, key: str) -> DataFrame:
+    """One row per non-null key of a Parquet scan in which rows with the same key are copies.
+
+    Repeats are found from the key column alone, so large payloads are not shuffled. Only if over
+    ``MAX_REPEATED_KEYS`` keys repeat is the table deduplicated in the usual way.
+    """
+    address = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    keys = scan.groupBy(key).agg(F.min(address).alias("_chosen"), F.count("*").alias(VERSIONS))
+    repeated = materialize(keys.where(F.col(VERSIONS) > 1).drop(VERSIONS))
+    if repeated.count() > MAX_REPEATED_KEYS:
+        return scan.dropDuplicates([key])
+    marked = scan.withColumn("_address", address).join(F.broadcast(repeated), key, "left")
+    return marked.where(F.col("_address") == F.coalesce("_chosen", "_address")).select(scan.columns)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A named check. Rows that fail it are dropped, repaired or, with neither set, only counted."""

@@ -65,6 +65,14 @@ def _parts_per_key(key: Column, hot: dict) -> Column:
     return parts.otherwise(1)
 
 
+def only_needed(lookup: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Cut a large ``lookup`` down to the keys of few ``facts`` as it is scanned, so that it is never shuffled whole."""
+    keys = facts.select(key)
+    if fits_broadcast(keys) and not fits_broadcast(lookup):
+        return lookup.join(F.broadcast(keys), key, "left_semi")
+    return lookup
+
+
 def flag_parent(
     child: DataFrame, parent: DataFrame, key: str, flag: str, *, row_id: str, probe: DataFrame | None = None
 ) -> DataFrame:

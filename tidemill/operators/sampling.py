@@ -21,10 +21,13 @@ from tidemill.functions.numeric import add_all
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordering import number_rows, number_within, top_rows
 from tidemill.operators.quantiles import extents_of, values_at
+from tidemill.workspace import materialize
 
 TRAIN, TEST = "train", "test"
 DIGITS_PER_PASS = 3
 DIGEST_LENGTH = 32
+# So many undecided rows will need several more passes, which then read a copy of them instead of the table.
+SET_ASIDE_FROM = 1000
 
 
 @dataclass(frozen=True)
@@ -63,9 +66,9 @@ def _per_class(label: Column, results: dict) -> Column:
     return F.coalesce(*(F.when(label == value, result) for value, result in results.items()), F.lit(None))
 
 
-def _prefix_counts(df: DataFrame, stratum: Column, digest: Column, length: int) -> dict[Any, dict[str, int]]:
+def _prefix_counts(digests: DataFrame, length: int) -> dict[Any, dict[str, int]]:
     """Per class, the rows under each digest prefix, in order. Callers leave at most ``DIGITS_PER_PASS`` digits open."""
-    counts = df.groupBy(stratum.alias("_class"), F.substring(digest, 1, length)).count().toArrow()
+    counts = digests.groupBy("class", F.substring("digest", 1, length)).count().toArrow()
     histograms = defaultdict(dict)
     for value, prefix, n in sorted(zip(*counts.to_pydict().values(), strict=True)):
         histograms[value][prefix] = n
@@ -81,6 +84,26 @@ def _locate(histogram: dict[str, int], rank: int) -> tuple[str, int]:
     raise RuntimeError("the table changed while it was being split")
 
 
+def _digests_at(digests: DataFrame, histograms: dict, ranks: dict[Any, int]) -> dict[Any, str]:
+    """Per class, a digest that exactly ``rank`` of its rows do not exceed, starting from its first histogram."""
+    cutoffs, length = {}, DIGITS_PER_PASS
+    while True:
+        prefixes, open_ranks = {}, {}
+        for value, rank in ranks.items():
+            prefix, rank_within = _locate(histograms[value], rank)
+            if rank_within == histograms[value][prefix] or length >= DIGEST_LENGTH:
+                cutoffs[value] = prefix.ljust(DIGEST_LENGTH, "f")
+            else:
+                prefixes[value], open_ranks[value] = prefix, rank_within
+        if not prefixes:
+            return cutoffs
+        digests = digests.where(F.col("digest").startswith(_per_class(F.col("class"), prefixes)))
+        if max(histograms[value][prefix] for value, prefix in prefixes.items()) > SET_ASIDE_FROM:
+            digests = materialize(digests)
+        ranks, length = open_ranks, length + DIGITS_PER_PASS
+        histograms = _prefix_counts(digests, length)
+
+
 def split_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -98,24 +121,11 @@ def split_rows(
     digest = seeded_digest(seed, *keys)
     stratum = F.col(label) if label else F.lit(0)
     df = df.where(stratum.isin(*classes))
-    histograms = _prefix_counts(df, stratum, digest, DIGITS_PER_PASS)
+    digests = df.select(stratum.alias("class"), digest.alias("digest"))
+    histograms = _prefix_counts(digests, DIGITS_PER_PASS)
     sizes = {value: sum(histogram.values()) for value, histogram in histograms.items()}
     test_sizes = {value: _test_size(n, test_share) for value, n in sizes.items()}
-
-    cutoffs, ranks, length = {}, {value: n for value, n in test_sizes.items() if n}, DIGITS_PER_PASS
-    while ranks:
-        prefixes, wanted, ranks = {}, ranks, {}
-        for value, rank in wanted.items():
-            prefix, rank_within = _locate(histograms[value], rank)
-            if rank_within == histograms[value][prefix] or length >= DIGEST_LENGTH:
-                cutoffs[value] = prefix.ljust(DIGEST_LENGTH, "f")
-            else:
-                prefixes[value], ranks[value] = prefix, rank_within
-        if prefixes:
-            length += DIGITS_PER_PASS
-            undecided = df.where(digest.startswith(_per_class(stratum, prefixes)))
-            histograms = _prefix_counts(undecided, stratum, digest, length)
-
+    cutoffs = _digests_at(digests, histograms, {value: n for value, n in test_sizes.items() if n})
     rows = df.withColumn("split", F.when(digest <= _per_class(stratum, cutoffs), TEST).otherwise(TRAIN))
     return Split(rows, {value: n - test_sizes[value] for value, n in sizes.items()}, test_sizes)
 

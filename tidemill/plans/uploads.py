@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import fixed_point
 from tidemill.models.stand_ins import digest_detector
+from tidemill.operators.cleaning import drop_copies
 from tidemill.operators.inference import Loader, apply_model
 from tidemill.operators.partitioning import spread
 from tidemill.sources.archives import pack, unpack
@@ -140,8 +141,8 @@ def annotated_archives(inspected: DataFrame, painter: Loader | None = None) -> D
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload once: a retried one repeats its whole row."""
-    uploads = read_table(spark, folder, "image_uploads").select("upload_id", "zip_bytes")
-    return spread(uploads.dropDuplicates(["upload_id"]), "upload_id")
+    uploads = drop_copies(read_table(spark, folder, "image_uploads"), "upload_id")
+    return spread(uploads.select("upload_id", "zip_bytes"), "upload_id")
 
 
 def archive_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,12 @@ def id_from_name(name: Column) -> Column:
     return F.coalesce(F.regexp_extract(name, r"\Aid-(-?\d+)\.\w+\z", 1).try_cast("bigint"), F.xxhash64(name))
 
 
+def _uri(spark: SparkSession, folder: str) -> str:
+    """An existing folder's full address behind any mount table, for tasks that reach it without Hadoop."""
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.resolvePath(path).toString()
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
@@ -40,7 +46,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 def empty_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     """The names of the zero-length files that :func:`read_files` passes over."""
-    uri = hadoop_path(spark, folder)[1].toString()
+    uri = _uri(spark, folder)
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_folder(uri)
@@ -59,7 +65,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     """
     file_system, target = hadoop_path(files.sparkSession, folder)
     file_system.mkdirs(target)
-    uri = target.toString()
+    uri = _uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         destination, root = _open_folder(uri)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators.cleaning import apply_rules
-from tidemill.operators.joins import flag_parent, lookup_join
+from tidemill.operators.joins import flag_parent, lookup_join, only_needed
 from tidemill.plans.shop_cleaning import COLUMNS, Shop, choose_versions, key_of, precedence, value_rules
 from tidemill.plans.shop_reports import completed_orders, is_completed, order_date, order_totals
 from tidemill.sources.store import FolderStore, scratch_store
@@ -58,14 +58,15 @@ def maintain_daily_orders(
     raw_orders: DataFrame, shop: Shop, store: FolderStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep :func:`daily_totals` current. The customers, products and items of ``shop`` stand still."""
-    totals = materialize(order_totals(shop))
+    totals = materialize(order_totals(shop)).withColumn("has_items", F.lit(True))
     report = daily_totals(store)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         orders = materialize(_leading_versions(batch, "orders"))
-        known = flag_parent(orders, shop.scans["customers"], "customer_id", "has_customer", row_id="order_id")
+        customers = only_needed(shop.scans["customers"].select("customer_id"), orders, "customer_id")
+        known = flag_parent(orders, customers, "customer_id", "has_customer", row_id="order_id")
         counts = is_completed() & F.col("has_customer") & F.col("has_items")
-        arrived = known.join(totals.withColumn("has_items", F.lit(True)), "order_id", "left").select(
+        arrived = known.join(only_needed(totals, orders, "order_id"), "order_id", "left").select(
             "order_id",
             "line_no",
             "created_at",
@@ -106,8 +107,10 @@ def maintain_product_sales(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         items = materialize(_leading_versions(batch, "order_items"))
-        sold = lookup_join(items, sales, "order_id", "left", row_id="line_no")
-        arrived = lookup_join(sold, products, "product_id", "left", row_id="line_no", probe=items).select(
+        joined = items
+        for key, lookup in (("order_id", sales), ("product_id", products)):
+            joined = lookup_join(joined, only_needed(lookup, items, key), key, "left", row_id="line_no", probe=items)
+        arrived = joined.select(
             "order_item_id",
             "line_no",
             F.when(F.col("is_sale") & F.col("product_name").isNotNull(), F.col("product_id")).alias("product_id"),

@@ -23,7 +23,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple, str] = {}
 _run_folders_lock = threading.Lock()
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
@@ -46,15 +46,16 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the shared folder, made on first use and removed when it ends."""
     context = spark.sparkContext
+    run = context.applicationId, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _run_folders_lock:
-        if context.applicationId not in _run_folders:
+        if run not in _run_folders:
             file_system, folder = hadoop_path(spark, f"{shared_folder(spark)}/tidemill-{uuid.uuid4().hex}")
             file_system.mkdirs(folder)
             file_system.deleteOnExit(folder)
-            _run_folders[context.applicationId] = folder.toString()
+            _run_folders[run] = folder.toString()
             if context.getCheckpointDir() is None:
                 context.setCheckpointDir(folder.toString())
-        return _run_folders[context.applicationId]
+        return _run_folders[run]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
