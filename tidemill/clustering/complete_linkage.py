@@ -134,6 +134,12 @@ def complete_linkage(points: DataFrame, clusters: int) -> DataFrame:
     return labels.toDF("group", "id", "cluster_id")
 
 
+def complete_linkage_of_all(points: DataFrame, clusters: int) -> DataFrame:
+    """Rows ``(id, cluster_id)``: :func:`complete_linkage` with all points in one group."""
+    # Stored first, or the optimiser would see that the key is constant and turn joins on it into nested loops.
+    return complete_linkage(materialize(points.withColumn("group", F.lit(0))), clusters).drop("group")
+
+
 def _summary_cells(points: DataFrame) -> tuple[pa.Table, float]:
     """The occupied cells, at most ``MAX_SUMMARY_CELLS``, of as fine a grid as that allows, and their side."""
     x0, x1, y0, y1 = points.agg(*bounding_box()).first()

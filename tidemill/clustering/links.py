@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemill.clustering.grid import bounding_box, cell_index, length, visit_neighbours, with_cell
 from tidemill.operators.joins import lookup_join
+from tidemill.operators.partitioning import spread
 from tidemill.workspace import materialize
 
 MAX_COMPARISONS = 512 * 512
@@ -27,6 +28,7 @@ _PATCH = ("owner", "cx", "cy")
 
 
 def _patches(points: DataFrame, side: float) -> DataFrame:
+    """Each patch's size, box, and the four points that lie farthest towards its corners."""
     x, y = F.col("x"), F.col("y")
     corners = [
         F.min_by(axis, slant).alias(f"{axis}_{at}")
@@ -39,11 +41,13 @@ def _patches(points: DataFrame, side: float) -> DataFrame:
 
 
 def _gap() -> Column:
+    """The distance between the boxes of the patches ``p`` and ``q``."""
     dx, dy = (F.expr(f"greatest(p.{axis}0 - q.{axis}1, q.{axis}0 - p.{axis}1, 0)") for axis in "xy")
     return length(dx, dy)
 
 
 def _corner_distance() -> Column:
+    """The shortest distance between a corner point of ``p`` and one of ``q``."""
     squares = (
         " + ".join(f"(p.{axis}_{i} - q.{axis}_{j}) * (p.{axis}_{i} - q.{axis}_{j})" for axis in "xy")
         for i in range(4)
@@ -78,7 +82,7 @@ def _points_of(pairs: DataFrame, points: DataFrame, side: float) -> DataFrame:
 
 def _expand(pairs: DataFrame, parts: DataFrame, cx: Column, cy: Column) -> DataFrame:
     """Replace both patches of each pair by the ``parts`` that lie in them, as the structs ``p`` and ``q``."""
-    parts = materialize(parts)
+    parts, pairs = materialize(parts), spread(pairs, *pairs.columns)
     for patch in "pq":
         names = [f"{patch}_{name}" for name in _PATCH]
         pairs = pairs.join(parts.select("owner", cx, cy, F.struct("*")).toDF(*names, patch), names)
@@ -86,6 +90,7 @@ def _expand(pairs: DataFrame, parts: DataFrame, cx: Column, cy: Column) -> DataF
 
 
 def _search(points: DataFrame, radius: float, side: float, *, closest: bool) -> DataFrame:
+    """Links within ``radius``. Unless the ``closest`` pair is wanted, any pair within it settles two owners."""
     patches = materialize(_patches(points, side))
     visitors = visit_neighbours(patches.select("cx", "cy", F.struct("*").alias("p")), math.ceil(radius / side))
     pairs = visitors.join(patches.select("cx", "cy", F.struct("*").alias("q")), ["cx", "cy"])

@@ -15,7 +15,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.clustering.complete_linkage import complete_linkage
+from tidemill.clustering.complete_linkage import complete_linkage_of_all
 from tidemill.clustering.components import connected_components, edges_between, rename_nodes
 from tidemill.clustering.grid import bounding_box, cell_index, visit_neighbours, with_cell
 from tidemill.clustering.links import LINK_ORDER, closest_links
@@ -114,7 +114,7 @@ def _owned_points(points: DataFrame, clusters: int) -> DataFrame:
     *box, positions = points.agg(*bounding_box(), F.approx_count_distinct(F.xxhash64("x", "y"))).first()
     if positions <= 2 * clusters + 10 and points.select("x", "y").distinct().count() <= clusters:
         # Only copies are merged then, and every linkage merges those in the same order.
-        return complete_linkage(points.withColumn("group", F.lit(0)), clusters).withColumnRenamed("cluster_id", "owner")
+        return complete_linkage_of_all(points, clusters).withColumnRenamed("cluster_id", "owner")
 
     points, owners, radius = _islands(points, max(box[1] - box[0], box[3] - box[2]), clusters)
     # The next coarser grid had too few islands, which puts the cut below six sides. Many islands get there by

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.clustering.complete_linkage import approximate_complete_linkage, complete_linkage
+from tidemill.clustering.complete_linkage import approximate_complete_linkage, complete_linkage, complete_linkage_of_all
 from tidemill.clustering.density import density_clusters
 from tidemill.clustering.kmeans import Run, fit_kmeans, lloyd, nearest_centroid, point_blocks, start_points
 from tidemill.clustering.single_linkage import single_linkage_clusters
@@ -187,7 +187,7 @@ def complete_linkage_by_survey(spark: SparkSession, folder: str, clusters: int =
 
 def complete_linkage_exact(spark: SparkSession, folder: str, clusters: int = CLUSTERS) -> DataFrame:
     """Exact complete-linkage clusters of all located tracts together."""
-    return _by_tract(complete_linkage(_points(spark, folder).withColumn("group", F.lit(0)), clusters).drop("group"))
+    return _by_tract(complete_linkage_of_all(_points(spark, folder), clusters))
 
 
 def complete_linkage_approx(spark: SparkSession, folder: str, clusters: int = CLUSTERS) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 from pathlib import Path
 from typing import TypeVar
@@ -76,7 +76,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that this thread materialises within the block, so an endless stream does not pile them up."""
+    """Remove the tables materialised within the block when it ends, so that a long session does not pile them up."""
     made: list[str] = []
     outer = _short_lived.set(made)
     try:
@@ -118,7 +118,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
