@@ -68,14 +68,31 @@ def _chunk_of(rank: Column) -> Column:
 
 
 def _postings(vectors: DataFrame) -> DataFrame:
-    """One row per vector and term, with its reach, and its chunk and block among the term's rows."""
+    """One row per vector and term, with its weight and reach, and its chunk and block among the term's rows."""
     tail = F.slice("weights", F.col("at") + 1, F.size("weights"))
     reach = F.sqrt(F.aggregate(tail, F.lit(0.0), lambda total, weight: total + weight * weight))
     entries = vectors.select("doc", "weights", F.posexplode("terms").alias("at", "term"))
-    ranked = number_within(entries.withColumn("reach", reach).drop("weights"), "term", [F.desc("reach"), "doc"], "rank")
+    narrow = entries.withColumns({"weight": F.get("weights", "at"), "reach": reach}).drop("weights")
+    ranked = number_within(narrow, "term", [F.desc("reach"), "doc"], "rank")
     return ranked.withColumns({"chunk": _chunk_of(F.col("rank")), "block": F.floor(F.col("rank") / PROBES_PER_TASK)})
 
 
+def _head_tasks(postings: DataFrame, floor: Column) -> DataFrame:
+    """Every posting with a ``floor`` asks its term's first chunk, which is repeated for each block of the term."""
+    is_head, last_block = F.col("chunk") == 0, F.floor((F.col("group_rows") - 1) / PROBES_PER_TASK)
+    blocks = F.sequence("block", F.when(is_head, last_block).otherwise(F.col("block")))
+    sent = postings.where(is_head | floor.isNotNull()).withColumn("sent_to", F.explode(blocks))
+    return sent.select(
+        "term",
+        F.lit(0).alias("chunk"),
+        F.col("sent_to").alias("block"),
+        "doc",
+        "at",
+        F.when(F.col("sent_to") == F.col("block"), floor).alias("floor"),
+        is_head.alias("indexed"),
+    )
+
+
 def _best(scores: DataFrame, k: int) -> DataFrame:
     """Each vector's best ``k`` partners. Of the scores of one pair at several terms, the largest is the cosine."""
     pairs = scores.groupBy("doc", "other").agg(F.max("similarity").alias("similarity"))
@@ -106,7 +123,7 @@ class SimilarityIndex:
         # Of two documents, the one later in the term's order finds the other.
         probes = self._probes(self.postings, floor).where(F.col("chunk") <= F.col("own_chunk"))
         found = materialize(
-            self._score(self._head_tasks(floor).unionByName(self._chunk_tasks(probes)), None)
+            self._score(_head_tasks(self.postings, floor).unionByName(self._chunk_tasks(probes)), None)
             .groupBy(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other"))
             .agg(F.max("similarity").alias("similarity"))
             .where(_rounded_similarity() >= round(threshold * STEPS))
@@ -123,15 +140,16 @@ class SimilarityIndex:
         ``queries`` are the ids to search for; by default all. The terms' first chunks give every vector ``k`` fair
         neighbours, and the weakest of those is the score that any other chunk has to promise.
         """
-        # One more than asked for, because a vector also finds itself. A vector has few rows here, so a single
-        # shuffle can serve both steps of the ranking.
-        known = materialize(_best(self._score(self._head_tasks(F.lit(0.0)), k + 1).repartition("doc"), k + 1))
-        askers, postings = self.members, self.postings
+        askers, asking = self.members, self.postings
         if queries is not None:
             askers = askers.join(queries, "id", "left_semi")
-            postings = postings.join(askers.select("doc").distinct(), "doc")
+            asking = asking.join(askers.select("doc").distinct(), "doc")
+        # One more than asked for, because a vector also finds itself.
+        heads = _head_tasks(self.postings.join(self._assured(asking, k + 1), "doc", "left"), F.col("assured"))
+        # A vector has few rows here, so a single shuffle can serve both steps of the ranking.
+        known = materialize(_best(self._score(heads, k + 1).repartition("doc"), k + 1))
         weakest = known.where(F.col("place") == k + 1).select("doc", "similarity")
-        probes = self._probes(postings.join(weakest, "doc", "left"), F.coalesce("similarity", F.lit(0.0)) - SLACK)
+        probes = self._probes(asking.join(weakest, "doc", "left"), F.coalesce("similarity", F.lit(0.0)) - SLACK)
         scores = known.drop("place").unionByName(self._score(self._chunk_tasks(probes), k + 1))
         return self._per_member(askers, materialize(_best(scores, k + 1)), k)
 
@@ -142,24 +160,18 @@ class SimilarityIndex:
         of a text's rarest terms offer. Every similarity returned is the true one.
         """
         floor = F.lit(exact_from - SLACK)
-        heads = self._head_tasks(F.when(F.col("at") < k, 0.0).when(F.col("reach") >= floor, floor))
+        heads = _head_tasks(self.postings, F.when(F.col("at") < k, 0.0).when(F.col("reach") >= floor, floor))
         scores = self._score(heads.unionByName(self._chunk_tasks(self._probes(self.postings, floor))), k + 1)
         return self._per_member(self.members, materialize(self._rescored(materialize(_best(scores, k + 1)))), k)
 
-    def _head_tasks(self, floor: Column) -> DataFrame:
-        """Every posting with a ``floor`` asks its term's first chunk, which is repeated for each block of the term."""
-        is_head, last_block = F.col("chunk") == 0, F.floor((F.col("group_rows") - 1) / PROBES_PER_TASK)
-        blocks = F.sequence("block", F.when(is_head, last_block).otherwise(F.col("block")))
-        sent = self.postings.where(is_head | floor.isNotNull()).withColumn("sent_to", F.explode(blocks))
-        return sent.select(
-            "term",
-            F.lit(0).alias("chunk"),
-            F.col("sent_to").alias("block"),
-            "doc",
-            "at",
-            F.when(F.col("sent_to") == F.col("block"), floor).alias("floor"),
-            is_head.alias("indexed"),
-        )
+    def _assured(self, asking: DataFrame, k: int) -> DataFrame:
+        """Per vector, a score that ``k`` rows of one first chunk attain through that term's weights alone."""
+        heads = self.postings.where((F.col("chunk") == 0) & (F.col("group_rows") >= k))
+        heaviest = top_rows_per_group(heads, "term", [F.desc("weight")], k).where(F.col("place") == k)
+        offers = heaviest.select("term", F.col("weight").alias("offer"))
+        joined = lookup_join(asking, offers, "term", "left", row_id="doc", probe=self.postings)
+        score = F.max(F.col("weight") * F.coalesce("offer", F.lit(0.0)))
+        return materialize(joined.groupBy("doc").agg((score - SLACK).alias("assured")))
 
     def _probes(self, postings: DataFrame, floor: Column) -> DataFrame:
         """Each posting once for every later chunk of its term that could give it a score of ``floor``.
