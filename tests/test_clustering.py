@@ -198,3 +198,10 @@ def test_comparison_agrees_with_the_stored_labels(spark, tiny, tmp_path):
         expected.append((method, len(xy), len(clusters), len(xy) - sum(sizes), max(sizes), inertia))
     assert_rows(summary, expected)
     assert store.read("elbow_curve").count() == 10
+
+
+@pytest.mark.parametrize("query", [settlements.elbow_curve, settlements.complete_linkage_approx])
+def test_coordinates_that_overflow_are_refused_at_once(spark, tmp_path, query):
+    folder = write_tables(tmp_path, house_tracts=[(1, 1, 1.7e308, 0.0), (2, 1, -1.7e308, 0.0)])
+    with pytest.raises(OverflowError):
+        query(spark, folder)

@@ -106,6 +106,12 @@ def test_every_tract_is_estimated(spark, folder):
     assert_rows(housing.linear_batch_predict(spark, folder), sorted(expected), 1e-8)
 
 
+def test_values_that_overflow_are_refused_at_once(spark, tmp_path):
+    rows = [{"tract_id": n, "rooms": 1e200 * n, TARGET: 1.0} for n in range(3)]
+    with pytest.raises(OverflowError):
+        housing.linear_descent_history(spark, write_tables(tmp_path, house_tracts=rows))
+
+
 def test_approximate_quartiles_have_bounded_rank_error(spark, folder):
     rows, summary = read_rows(folder, "house_tracts"), rows_of(housing.numeric_describe_approx(spark, folder))
     assert [row[0] for row in summary] == sorted(NUMERIC_COLUMNS)

@@ -144,11 +144,13 @@ def _summary_cells(points: DataFrame) -> tuple[pa.Table, float]:
     """The occupied cells, at most ``MAX_SUMMARY_CELLS``, of as fine a grid as that allows, and their side."""
     x0, x1, y0, y1 = points.agg(*bounding_box()).first()
     widest, occupied = (0.0 if x0 is None else max(x1 - x0, y1 - y0)) or 1.0, 1
-    sample = [F.min("id").alias("id"), F.min_by("x", "id").alias("x"), F.min_by("y", "id").alias("y")]
+    if math.isinf(widest * widest):
+        raise OverflowError("some coordinates are too large to square")
+    first = [F.min("id").alias("id"), F.min_by("x", "id").alias("x"), F.min_by("y", "id").alias("y")]
     # The points of one cell touch at most (parts + 1) ** 2 cells of the next grid.
     while widest and (parts := math.isqrt(MAX_SUMMARY_CELLS // occupied) - 1) > 1:
         side = widest / parts
-        cells = with_cell(points, side).groupBy("cx", "cy").agg(*bounding_box(), *sample).toArrow().sort_by("id")
+        cells = with_cell(points, side).groupBy("cx", "cy").agg(*bounding_box(), *first).toArrow().sort_by("id")
         x0, x1, y0, y1 = (cells[name].to_numpy() for name in ("x0", "x1", "y0", "y1"))
         widest, occupied = float(np.maximum(x1 - x0, y1 - y0).max(initial=0.0)), cells.num_rows
     return cells, side

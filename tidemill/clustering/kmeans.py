@@ -168,6 +168,8 @@ def fit_kmeans(blocks: RDD[Block], cluster_counts: Sequence[int], starts: int =
         if not pending:
             break
         measured, pending = _measure(blocks, pending), {}
+        if not np.isfinite([run.inertia for run in measured.values()]).all():
+            raise OverflowError("some coordinates are too large to square")
         runs |= measured
         for name, run in measured.items():
             means, empty = run.means, np.flatnonzero(run.sizes == 0)

@@ -44,7 +44,11 @@ def _merge(first: tuple, second: tuple) -> tuple:
 def merge_moments(parts: RDD[tuple]) -> Moments | None:
     """The moments of all rows from those of their blocks; ``None`` without rows."""
     merged = merge_all(parts, _merge)
-    return None if merged is None else Moments(*merged)
+    if merged is None:
+        return None
+    if not np.isfinite(merged[-1]).all():
+        raise OverflowError("some values are too large to square")
+    return Moments(*merged)
 
 
 def moments_of(df: DataFrame, values: Column) -> Moments | None:

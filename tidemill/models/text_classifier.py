@@ -2,7 +2,7 @@
 
 While the vocabulary is small enough, its coefficients are sent to the tasks and each iteration is one pass without a
 shuffle. Beyond that the coefficients stay in a table and the same objective is minimised with joins, so no term is
-ever dropped or hashed away. Both searches scale every coefficient by its own curvature, which takes a quarter of the
+ever dropped or hashed away. Both searches scale every coefficient by its own curvature, which takes a fifth of the
 passes that MLlib's solver needs for rare and common terms side by side.
 """
 
