@@ -160,6 +160,16 @@ def test_scores_are_accurate_on_held_out_rows(spark, small, query):
     assert len(np.unique(np.column_stack([x, chances]), axis=0)) == len(np.unique(x, axis=0))
 
 
+def test_forest_ignores_storage_order_and_held_out_rows(spark, tiny, tmp_path):
+    train = [row for row in rows_of(specimens.random_forest_scores(spark, tiny)) if row[1] == "train"]
+    rows = read_rows(tiny, "specimens")[::-1]
+    for row in rows:
+        if row["malignant"] in (0, 1) and row["specimen_id"] not in {kept[0] for kept in train}:
+            row["malignant"] = 1 - row["malignant"]
+    changed = rows_of(specimens.random_forest_scores(spark, write_tables(tmp_path, specimens=rows)))
+    assert [row for row in changed if row[1] == "train"] == train
+
+
 def test_tree_models_are_compared_on_one_split(spark, small, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     rows = rows_of(specimens.compare_tree_models(read_table(spark, small, "specimens"), store))

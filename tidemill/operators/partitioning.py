@@ -37,11 +37,17 @@ def task_count(df: DataFrame) -> int:
 
 
 def distribute(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` before costly work per key, which Spark would judge by its bytes and give too few tasks."""
+    """Shuffle by ``keys`` before costly work per key, which Spark would size by its bytes and give too few tasks."""
     return df.repartition(task_count(df), *keys)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input over all cores before costly work per row. A large one is already split, and stays put."""
+    """Deal a small input over all cores before costly work per row. A large one is already split, and stays put.
+
+    The dealt rows are sorted by ``keys``. MLlib ties its random draws and running predictions to a row's place, so a
+    partition that is computed again after a failure has to come back in the same order.
+    """
     slots = cores(df.sparkSession)
-    return df.repartition(slots, *keys) if input_bytes(df) < slots * FULL_TASK_BYTES else df
+    if input_bytes(df) >= slots * FULL_TASK_BYTES:
+        return df
+    return df.repartition(slots, *keys).sortWithinPartitions(*keys)
