@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, rows_of, run_sql, write_tables
+from tidemill.operators import joins
 from tidemill.plans import shop_cleaning, shop_load, shop_reports, shop_sql
 from tidemill.plans.shop_cleaning import TABLES, CleaningOptions, Shop
 from tidemill.sources.csv import write_csv
@@ -168,6 +169,7 @@ def test_load_replaces_what_the_tables_held(spark, tiny, odd, tmp_path, caplog):
 
 
 def test_load_of_plain_exports_with_their_own_time_format(spark, tmp_path):
+    # The address is made up for the test.
     exports = {
         "raw_customers/a.csv": "Email,customer_id,x,country,created_at\r\na@x.example,1,,UA,10/03/2024 02:30\r\n,1,,,",
         "raw_orders/a.csv": "order_id,customer_id,order_status,created_at\n7,1,completed,11/03/2024 09:00\n",
@@ -184,6 +186,11 @@ def test_load_of_plain_exports_with_their_own_time_format(spark, tmp_path):
     assert_rows(store.read("daily_orders"), [(date(2024, 3, 11), 1, 3.0, 6.0)])
 
 
+def test_a_small_delivery_is_merged_into_a_large_table(spark, odd, monkeypatch):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df: len(df.columns) == 1)
+    assert_matches_sql(shop_load.orders_merge_delivery(spark, odd), odd, shop_sql.MERGED_ORDER_VERSIONS)
+
+
 def test_merging_a_delivery_again_changes_nothing(spark, odd, tmp_path):
     store, raw = FolderStore(spark, str(tmp_path)), read_table(spark, odd, "raw_orders")
     shop_load.start_order_versions(raw.where(raw.loaded_on == EARLY), store)

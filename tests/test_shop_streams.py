@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, write_tables
 from tests.test_shop import ODD_SHOP
+from tidemill.operators import joins
 from tidemill.plans import shop_sql
 from tidemill.plans.shop_cleaning import Shop
 from tidemill.sources.store import FolderStore
@@ -55,6 +56,12 @@ def test_stream_equals_batch(spark, small, query, sql):
     assert_matches_sql(query(spark, small), small, sql)
 
 
+@pytest.mark.parametrize(("query", "sql"), QUERIES[1:], ids=["daily", "products"])
+def test_stream_equals_batch_when_only_the_batches_can_be_broadcast(spark, tiny, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df: len(df.columns) == 1)
+    assert_matches_sql(query(spark, tiny), tiny, sql)
+
+
 @pytest.mark.parametrize("table", JOBS)
 @pytest.mark.parametrize(("reverse", "after_write"), [(False, False), (True, True)])
 def test_arrival_order_and_restart_change_nothing(spark, tmp_path, table, reverse, after_write):

@@ -47,6 +47,7 @@ def _outlines(clusters: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _finish_group(wanted: int, clusters: pa.Table) -> pa.Table:
+    """Merge all of one group's clusters down to ``wanted``."""
     ids, points, starts = _outlines(clusters)
     roots = cut(farthest_distances(points, starts), wanted)
     return pa.table({"group": clusters["group"], "node": ids, "component": ids[roots]})
@@ -69,11 +70,13 @@ def _merge_tile(wanted: int, angle: float, clusters: pa.Table) -> pa.Table:
 
 
 def _per_group(clusters: DataFrame, keys: list[str], work: partial, *extra: str) -> DataFrame:
+    """Apply ``work`` to the clusters of each key. It tells each ``node`` the ``component`` that it now belongs to."""
     columns = [f"group {clusters.schema['group'].dataType.simpleString()}", "node bigint", "component bigint", *extra]
     return distribute(clusters, *keys).groupBy(*keys).applyInArrow(lambda table: work(table), ", ".join(columns))
 
 
 def _as_clusters(points: DataFrame) -> DataFrame:
+    """Every point as a cluster of its own. An ``outline`` lists x and y of each corner in turn."""
     return points.select("group", "id", F.array("x", "y").alias("outline"))
 
 
@@ -157,6 +160,7 @@ def _summary_cells(points: DataFrame) -> tuple[pa.Table, float]:
 
 
 def _cluster_cells(cells: pa.Table, clusters: int, slack: float) -> np.ndarray:
+    """A label per cell. Two cells count as being as far apart as their boxes allow."""
     across_x, across_y = (np.subtract.outer(cells[f"{a}1"].to_numpy(), cells[f"{a}0"].to_numpy()) for a in "xy")
     spans = np.hypot(np.maximum(across_x, across_x.T), np.maximum(across_y, across_y.T))
 

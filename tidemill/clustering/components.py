@@ -17,6 +17,7 @@ from tidemill.functions.hashing import seeded_hash
 from tidemill.operators.joins import lookup_join
 from tidemill.workspace import materialize
 
+# The most edges that one task is given: 4 MB.
 EDGES_PER_TASK = 250_000
 
 

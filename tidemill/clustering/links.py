@@ -19,6 +19,7 @@ from tidemill.operators.joins import lookup_join
 from tidemill.operators.partitioning import spread
 from tidemill.workspace import materialize
 
+# Two patches are compared point by point only if that takes no more than this.
 MAX_COMPARISONS = 512 * 512
 # A power of two, so that finer cells nest exactly.
 SPLIT = 16

@@ -24,7 +24,9 @@ from tidemill.operators.ordering import number_rows
 from tidemill.workspace import materialize, small_table
 
 GRIDS_PER_PASS = 7
+# Up to this many islands are linked at the full distance at once.
 FEW_ISLANDS = 500
+# At most this many links are ever gathered in one place.
 MAX_SORTED_LINKS = 100_000
 
 

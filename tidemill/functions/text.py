@@ -7,12 +7,14 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Word characters are Unicode letters, Unicode numbers and the underscore. A valid address is name@host.ending.
 WORD = r"\p{L}\p{N}_"
 EMAIL = rf"\A[{WORD}.-]+@[{WORD}.-]+\.[{WORD}]+\z"
 
 # Function words that say nothing about a text's subject.
 STOP_WORDS = ("an", "and", "for", "in", "is", "it", "of", "on", "that", "the", "to", "with")
 
+# The line ends of report files, and every character that ends a line of free text.
 LINE_END = r"\r?\n"
 ANY_LINE_BREAK = r"\r\n|[\n\x0B\f\r\x1C-\x1E\x85\u2028\u2029]"
 

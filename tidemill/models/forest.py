@@ -32,6 +32,7 @@ from tidemill.workspace import arrow_schema, materialize, small_table
 
 BIN_BITS = 5
 BINS = 1 << BIN_BITS
+# The largest table of counts that is sent to the tasks: 14 MB.
 MAX_CELLS = 500_000
 TREES_PER_TASK = 50
 

@@ -26,6 +26,7 @@ from tidemill.operators.sampling import TEST, TRAIN, Split
 from tidemill.operators.tfidf import fit_vocabulary, term_counts, term_weights
 from tidemill.workspace import materialize
 
+# The most coefficients that are sent to the tasks: 16 MB.
 MAX_BROADCAST_TERMS = 1 << 21
 MIN_DOCUMENTS = 2
 MAX_ITERATIONS = 1000

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemill.workspace import materialize
 
 VERSIONS = "versions"
+# The most repeated keys that are broadcast: 64 MB for 64-bit keys.
 MAX_REPEATED_KEYS = 4_000_000
 
 

@@ -39,6 +39,10 @@ CONTINENTS = {
     "Halvane": "Sudreach",
 }
 
+# The lines that frame the table in a report file.
+ENERGY_FRAME = {"preamble": 17, "footer": 38}
+GDP_FRAME = {"preamble": 4, "footer": 0}
+
 KINDS = ("energy", "gdp", "ranking")
 GDP_YEARS = {f"gdp_{year}": str(year) for year in range(2006, 2016)}
 CITATION_COUNTS = {
@@ -58,7 +62,7 @@ def _files(reports: DataFrame, kind: str) -> DataFrame:
 def energy_rows(reports: DataFrame, names: Mapping[str, str] = ENERGY_NAMES) -> DataFrame:
     """The lines of the energy reports, with supply in gigajoules and country names cleaned."""
     fields = {"country": 2, "energy_supply": 3, "energy_per_capita": 4, "renewable_share": 5}
-    return scan_reports(_files(reports, "energy"), "file_text", fields, preamble=17, footer=38).withColumns(
+    return scan_reports(_files(reports, "energy"), "file_text", fields, **ENERGY_FRAME).withColumns(
         {
             "country": recode(strip_footnotes(F.col("country")), names),
             "energy_supply": to_number(F.col("energy_supply")) * GIGAJOULES_PER_PETAJOULE,
@@ -70,7 +74,7 @@ def energy_rows(reports: DataFrame, names: Mapping[str, str] = ENERGY_NAMES) ->
 
 def gdp_rows(reports: DataFrame, names: Mapping[str, str] = GDP_NAMES) -> DataFrame:
     """The lines of the output reports for the years 2006 to 2015, wherever each file has those columns."""
-    rows = scan_reports(_files(reports, "gdp"), "file_text", {"country": "Country Name", **GDP_YEARS}, preamble=4)
+    rows = scan_reports(_files(reports, "gdp"), "file_text", {"country": "Country Name", **GDP_YEARS}, **GDP_FRAME)
     numbers = {name: to_number(F.col(name)) for name in GDP_YEARS}
     return rows.withColumns({"country": recode(F.col("country"), names), **numbers})
 

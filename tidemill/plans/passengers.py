@@ -24,10 +24,12 @@ from tidemill.workspace import concurrently, materialize, scratch_path, small_ta
 
 FEATURES = ("pclass", "sex", "age", "family_size", "fare")
 OUTCOMES = (0, 1)
+SEED = 0
+
+# The forest that predicts, and the sizes and depths that tuning tries.
 TREES, MAX_DEPTH = 300, 10
 GRID_TREES = (20, 50, 200, 300, 500)
 GRID_DEPTHS = (3, 5, 10, 15, 20)
-SEED = 0
 
 
 def is_training() -> Column:

@@ -24,10 +24,13 @@ Centroids = Sequence[Sequence[float]]
 POSITION = ("x", "y")
 CLUSTERS = 5
 ELBOW_RANGE = range(1, 11)
-RADIUS, MIN_POINTS = 0.5, 4
-QUADRANTS = ((-3000, 3000), (3000, 3000), (-3000, -3000), (3000, -3000))
 SEED = 42
 
+# A core point has this many points, itself included, within this distance.
+MIN_POINTS, RADIUS = 4, 0.5
+# Default centroids for labelling: one in each quarter of the map.
+QUADRANTS = ((-3000, 3000), (3000, 3000), (-3000, -3000), (3000, -3000))
+
 
 def located(tracts: DataFrame, *others: str) -> DataFrame:
     """The tracts with a known position, as points."""

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.joins import only_needed
 from tidemill.operators.partitioning import spread
 from tidemill.plans.shop_cleaning import (
     DEFAULT_OPTIONS,
@@ -91,7 +92,7 @@ def merge_delivery(delivery: DataFrame, store: FolderStore) -> DataFrame:
     is_new = F.col("held").isNull()
     changes = (
         _order_versions(delivery)
-        .join(held, "order_id", "left")
+        .join(only_needed(held, delivery, "order_id"), "order_id", "left")
         .where(is_new | (precedence("orders") > F.col("held")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
         .drop("held")

@@ -22,10 +22,11 @@ IMAGE_SIGNATURES = (b"\x89PNG", b"\xff\xd8\xff")
 
 BOXES = "array<struct<class_id: int, confidence: double, x1: double, y1: double, x2: double, y2: double>>"
 CORNERS = ("x1", "y1", "x2", "y2")
-PERSON, MIN_CONFIDENCE = 0, 0.5
-CAPTION_RISE = 5
 IMAGES_PER_BATCH = 64
 
+# The detector's class for a person, the confidence that a box must exceed, and the caption's height above its box.
+PERSON, MIN_CONFIDENCE, CAPTION_RISE = 0, 0.5, 5
+
 
 def entries_of(uploads: DataFrame) -> DataFrame:
     """Unpack uploads and give every row a ``status``.

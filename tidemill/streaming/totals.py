@@ -58,6 +58,7 @@ class RunningTotals:
         return f"{self.name}_ledger"
 
     def _new_leaders(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The arrived versions that beat all earlier ones of their key, each with the one it displaces."""
         started = self.store.exists(self._ledger, before=batch_id)
         ledger = self.store.read(self._ledger, before=batch_id) if started else arrived.limit(0)
         leaders = (
@@ -73,6 +74,7 @@ class RunningTotals:
         return arrived.join(leaders, self.key, "left").where(takes_lead).drop("held")
 
     def _recount(self, groups: DataFrame, held: DataFrame) -> DataFrame:
+        """The figures of every version that still counts in ``groups``, and a zero for groups left empty."""
         ledger = self.store.read(self._ledger)
         displaced = ledger.where(F.col("displaced_group").isNotNull()).select(
             F.col("displaced_version").alias(self.version)
