@@ -12,6 +12,7 @@ from contextvars import ContextVar, copy_context
 from functools import partial
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,6 +27,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _run_folders: dict[tuple, str] = {}
 _run_folders_lock = threading.Lock()
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -71,7 +73,28 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "step")
     _short_lived.get([]).append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, table = hadoop_path(spark, path)
+    file_system.delete(table, True)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and nothing reads any more. Any other table is left alone."""
+    for table in tables:
+        if table in _stored_at:
+            _remove(table.sparkSession, _stored_at.pop(table))
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One step of an iteration: materialise ``new``, then :func:`discard` the ``old`` table it was computed from."""
+    stored = materialize(new)
+    discard(old)
+    return stored
 
 
 @contextmanager
@@ -84,8 +107,17 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(outer)
         for path in made:
-            file_system, table = hadoop_path(spark, path)
-            file_system.delete(table, True)
+            _remove(spark, path)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and remove the tables that it materialised on the way."""
+    outer = _short_lived.get([])
+    with short_lived_tables(spark):
+        result = materialize(build())
+        _short_lived.get().remove(_stored_at[result])
+        outer.append(_stored_at[result])
+    return result
 
 
 @contextmanager
