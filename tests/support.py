@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemill.operators import partitioning
 from tidemill.sources.tables import SCHEMAS, table_path
 
 NAN = float("nan")
@@ -106,3 +107,25 @@ def stop_after_write(store, table, when=True):
 
     with patch.object(store, "append", append_and_fail), pytest.raises(StreamingQueryException, match="stopped"):
         yield
+
+
+@contextmanager
+def settings(spark, **values):
+    """Change ``spark.sql.*`` settings, written with underscores for dots, within the block."""
+    changed = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def another_cluster(spark):
+    """A wider shuffle, other file splits and batches, fewer cores, and no input small enough to be dealt anew."""
+    other = {"shuffle_partitions": 23, "files_maxPartitionBytes": "8k", "execution_arrow_maxRecordsPerBatch": 50}
+    with settings(spark, **other), patch.multiple(partitioning, FULL_TASK_BYTES=1, cores=lambda _: 3):
+        yield

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_TASK_BYTES = 1 << 20
 FULL_TASK_BYTES = 64 << 20
+LAYOUT_ROWS, MIN_LAYOUT_PARTITIONS = 100_000, 4
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -42,12 +45,18 @@ def distribute(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input over all cores before costly work per row. A large one is already split, and stays put.
-
-    The dealt rows are sorted by ``keys``. MLlib ties its random draws and running predictions to a row's place, so a
-    partition that is computed again after a failure has to come back in the same order.
-    """
+    """Deal a small input over all cores before costly work per row. A large one is already split, and stays put."""
     slots = cores(df.sparkSession)
     if input_bytes(df) >= slots * FULL_TASK_BYTES:
         return df
     return df.repartition(slots, *keys).sortWithinPartitions(*keys)
+
+
+def fixed_layout(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Give each of the ``rows`` a place that follows from the keys alone, not from the files or the cluster.
+
+    MLlib ties its random draws to a row's place. With this layout a seeded model is the same wherever it is fitted,
+    and a partition that is computed again after a failure comes back in the same order.
+    """
+    partitions = max(MIN_LAYOUT_PARTITIONS, math.ceil(rows / LAYOUT_ROWS))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -65,14 +65,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *folders_by: str, rows_per_file: int = 0) -> DataFrame:
     """Compute ``df`` once into a new Parquet table in :func:`run_folder` and return that table.
 
-    This cuts lineage, fixes generated ids, and gives the optimiser a measured size to choose joins by.
+    This cuts lineage, fixes generated ids, and gives the optimiser a measured size to choose joins by. A filter on
+    the columns ``folders_by`` then reads only the files that it needs.
     """
     path = scratch_path(df.sparkSession, "step")
     _short_lived.get([]).append(path)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=list(folders_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _stored_at[stored] = path
     return stored
@@ -147,9 +148,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_batches([to_batch(rows, arrow_schema(columns))]), columns)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *steps: Callable[[], T], at_once: int | None = None) -> list[T]:
     """Run independent Spark actions side by side, so one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
