@@ -2,6 +2,7 @@ import os
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
@@ -12,13 +13,14 @@ from tests.test_shop import export
 from tidemill.plans import shop_sql
 from tidemill.plans.shop_load import load_shop
 from tidemill.sources.csv import read_csv
+from tidemill.sources.log_store import LogStore
 from tidemill.sources.store import DatabaseStore, FolderStore
-from tidemill.workspace import materialize, shared_folder, short_lived_tables
+from tidemill.workspace import discard, materialize, materialize_result, shared_folder, short_lived_tables
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return FolderStore(spark, str(tmp_path), compact_after=2)
+    return LogStore(spark, str(tmp_path), compact_after=2)
 
 
 @pytest.fixture
@@ -28,13 +30,41 @@ def database(spark, tmp_path):
     return f"jdbc:derby:memory:{tmp_path.name};create=true"
 
 
-def test_a_failed_write_leaves_the_old_table(spark, store):
+@pytest.mark.parametrize("kind", [FolderStore, LogStore])
+def test_a_failed_write_leaves_the_old_table(spark, tmp_path, kind):
+    store = kind(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        store.read("t")
     store.replace("t", spark.range(3))
     with pytest.raises(PySparkException):
         store.replace("t", spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
     assert rows_of(store.read("t")) == [(0,), (1,), (2,)]
-    store.replace("t", spark.range(1))
-    assert rows_of(store.read("t")) == [(0,)] and len(store.superseded("t")) == 1
+    store.replace("t", store.read("t").where("id = 0"))
+    assert rows_of(store.read("t")) == [(0,)]
+
+
+def test_plain_readers_see_only_the_current_rows(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    for rows in (5, 3, 2):
+        store.replace("t", spark.range(rows))
+        assert pq.read_table(tmp_path / "t").num_rows == spark.read.parquet(f"{tmp_path}/t").count() == rows
+    assert [spark.read.parquet(path).count() for path in store.superseded("t")] == [5, 3]
+
+
+def test_a_stop_between_the_two_renames_loses_nothing(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    store.replace("t", spark.range(3))
+    store.set_aside("t", f"{tmp_path}/t")
+    assert store.read("t").count() == 3
+    assert store.replace("t", spark.range(1)).count() == store.read("t").count() == 1
+
+
+def test_a_foreign_folder_is_never_replaced(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "letter.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        FolderStore(spark, str(tmp_path)).replace("t", spark.range(1))
+    assert (tmp_path / "t" / "letter.txt").read_text() == "mine"
 
 
 def test_a_numbered_write_happens_once(spark, store):
@@ -44,16 +74,15 @@ def test_a_numbered_write_happens_once(spark, store):
     assert not store.exists("t", before=0)
 
 
-def test_upserts_overlay_and_are_compacted(spark, store):
-    for number in range(5):
-        store.upsert("t", spark.range(number, number + 2).withColumn("v", F.lit(number)), "id")
+def test_upserts_and_appends_are_merged_into_few_folders(spark, store):
+    for number in range(9):
+        rows = spark.range(number, number + 2, numPartitions=1).withColumn("v", F.lit(number))
+        store.upsert("t", rows, "id")
+        store.append("a", rows)
         assert rows_of(store.read("t")) == [(key, min(key, number)) for key in range(number + 2)]
-    assert len(store.superseded("t")) == 3
-
-
-def test_a_missing_table_is_reported(store):
-    with pytest.raises(FileNotFoundError):
-        store.read("t")
+    assert (store.read("a").count(), store.read("a", before=8).count()) == (18, 16)
+    for name in ("t", "a"):
+        assert len({file.rpartition("/")[0] for file in store.read(name).inputFiles()}) == 2 and store.superseded(name)
 
 
 def test_shop_is_loaded_into_a_database(spark, tiny, database, tmp_path):
@@ -96,6 +125,20 @@ def test_only_the_tables_of_the_block_are_short_lived(spark):
     assert [os.path.exists(urlparse(table.inputFiles()[0]).path) for table in (lasting, passing)] == [True, False]
 
 
+def test_only_finished_intermediate_tables_are_freed(spark, tmp_path):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(2)))
+        return steps[0].where("id = 1")
+
+    result, freed = materialize_result(spark, build), materialize(spark.range(1))
+    foreign = FolderStore(spark, str(tmp_path)).replace("t", result)
+    discard(freed, foreign)
+    present = [os.path.exists(urlparse(table.inputFiles()[0]).path) for table in (steps[0], result, freed, foreign)]
+    assert present == [False, True, False, True] and rows_of(result) == [(1,)]
+
+
 def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in materialize(spark.range(1)).inputFiles()[0]
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemill.workspace import materialize
 
@@ -34,8 +35,12 @@ def keep_winner(df: DataFrame, key: str, precedence: Column, count_as: str = VER
     The column ``count_as`` counts the key's rows. As an aggregation this reduces a much-repeated key before the
     shuffle, and it works on streams too.
     """
-    chosen = (F.max_by(name, precedence).alias(name) for name in df.columns if name != key)
-    return df.groupBy(key).agg(*chosen, F.count("*").alias(count_as))
+    others, versions = df.drop(key).columns, F.count("*").alias(count_as)
+    if isinstance(df.select(precedence).schema[0].dataType, StructType):
+        winners = df.groupBy(key).agg(F.max_by(F.struct(*others), precedence).alias("_winner"), versions)
+        return winners.select(key, "_winner.*", count_as)
+    # With a plain number as precedence, separate columns can be pruned and, if all are numbers, aggregated by hash.
+    return df.groupBy(key).agg(*(F.max_by(name, precedence).alias(name) for name in others), versions)
 
 
 def drop_copies(scan: DataFrame, key: str) -> DataFrame:

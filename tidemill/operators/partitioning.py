@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SMALL_TASK_BYTES = 1 << 20
 FULL_TASK_BYTES = 64 << 20
-LAYOUT_ROWS, MIN_LAYOUT_PARTITIONS = 100_000, 4
+LAYOUT_ROWS = 100_000
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -52,11 +52,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(slots, *keys).sortWithinPartitions(*keys)
 
 
-def fixed_layout(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+def fixed_layout(df: DataFrame, rows: int, *keys: str, min_partitions: int = 4) -> DataFrame:
     """Give each of the ``rows`` a place that follows from the keys alone, not from the files or the cluster.
 
     MLlib ties its random draws to a row's place. With this layout a seeded model is the same wherever it is fitted,
     and a partition that is computed again after a failure comes back in the same order.
     """
-    partitions = max(MIN_LAYOUT_PARTITIONS, math.ceil(rows / LAYOUT_ROWS))
+    partitions = max(min_partitions, math.ceil(rows / LAYOUT_ROWS))
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)

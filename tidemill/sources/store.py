@@ -1,19 +1,16 @@
 """Where jobs put their tables: a folder of Parquet files or an existing database.
 
-In both, a reader sees a table as it was before a write or after it, never in between.
+In both, a reader never sees a part of a write or a mix of two.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Mapping
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemill.operators.cleaning import keep_winner
 from tidemill.workspace import hadoop_path, materialize, scratch_path
 
 
@@ -27,99 +24,75 @@ class TableStore(Protocol):
         """The table's current rows."""
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    key: str | None
-    path: str
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write a new table, whose ``_SUCCESS`` file appears last."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
 class FolderStore:
-    """Parquet tables under ``root``, for one writer at a time.
+    """Plain Parquet tables at ``<root>/<name>``, which any reader can open, for one writer at a time.
 
-    Every write goes to a new numbered subfolder and counts only once Spark has marked it complete, so a job
-    can stop anywhere and nothing is ever overwritten. A write that is given a ``number``, such as a stream's
-    batch id, happens once: repeating it returns what was stored the first time.
+    A new version is written aside and renamed into place when it is complete. The version before it is not deleted
+    but kept under ``<root>/_superseded``. If a job stops between those two renames, :meth:`read` still finds that one.
     """
 
-    WRITE_NAME = re.compile(r"(\d+)-[0-9a-f]+-(replace|append|upsert)(?:-(\w+))?")
-
-    def __init__(self, spark: SparkSession, root: str, *, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.compact_after = compact_after
 
-    def replace(self, name: str, df: DataFrame, number: int | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the table's whole content and return the stored table."""
-        return self._write(name, df, "replace", number)
-
-    def append(self, name: str, df: DataFrame, number: int | None = None) -> DataFrame:
-        """Add rows to the table and return them as stored."""
-        return self._write(name, df, "append", number)
+        return self.spark.read.schema(df.schema).parquet(self.publish(name, lambda path: write_parquet(df, path)))
 
-    def upsert(self, name: str, changes: DataFrame, key: str, number: int | None = None) -> None:
-        """Insert or replace rows by their non-null ``key``, of which ``changes`` has one row each.
+    def publish(self, name: str, fill: Callable[[str], object]) -> str:
+        """Have ``fill`` create a new folder, make that the whole content of ``name``, and return its path.
 
-        Only the changes are written. After ``compact_after`` such writes the table is written whole again, which
-        keeps reads short.
+        A folder that the store did not publish is never touched.
         """
-        current = self._current(name)
-        number = self._next_number(name) if number is None else number
-        if not current:
-            self.replace(name, changes, number)
-        elif len(current) > self.compact_after:
-            self.replace(name, _overlay(self.read(name), changes, key), number)
-        else:
-            self._write(name, changes.withColumn("_write", F.lit(number).cast("bigint")), f"upsert-{key}", number)
-
-    def exists(self, name: str, before: int | None = None) -> bool:
-        """Whether the table has a complete write, numbered below ``before`` if that is given."""
-        return bool(self._current(name, before))
-
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        """The table's current rows, or those it had before the write with that number."""
-        writes = self._current(name, before)
-        if not writes:
+        path, staged = f"{self.root}/{name}", f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+        file_system, receipt = hadoop_path(self.spark, f"{self.root}/_published/{name}")
+        replaces = self._exists(path)
+        if replaces and not file_system.exists(receipt):
+            raise FileExistsError(f"{path} was not written by this store")
+        fill(staged)
+        file_system.mkdirs(receipt)
+        if replaces:
+            self.set_aside(name, path)
+        self._move(staged, path)
+        self.spark.catalog.refreshByPath(path)
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        """The table's current rows."""
+        path = f"{self.root}/{name}"
+        versions = [path] if self._exists(path) else self.superseded(name)
+        if not versions:
             raise FileNotFoundError(f"no table {name!r} in {self.root}")
-        rows = self.spark.read.parquet(*(write.path for write in writes if write.kind != "upsert"))
-        upserts = [write for write in writes if write.kind == "upsert"]
-        if not upserts:
-            return rows
-        key = upserts[-1].key
-        changes = self.spark.read.parquet(*(write.path for write in upserts))
-        return _overlay(rows, keep_winner(changes, key, F.col("_write"), count_as="_writes"), key)
+        return self.spark.read.parquet(versions[-1])
 
     def superseded(self, name: str) -> list[str]:
-        """The table's folders that are no longer read, for a retention job to remove."""
-        current = self._current(name)
-        return [write.path for write in self._complete(name) if write not in current]
-
-    def _write(self, name: str, df: DataFrame, kind: str, number: int | None) -> DataFrame:
-        done = {write.number: write.path for write in self._complete(name)}
-        number = max(done, default=-1) + 1 if number is None else number
-        if number not in done:
-            done[number] = f"{self.root}/{name}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}"
-            df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(done[number])
-        return self.spark.read.schema(df.schema).parquet(done[number])
-
-    def _next_number(self, name: str) -> int:
-        return max((write.number for write in self._complete(name)), default=-1) + 1
-
-    def _complete(self, name: str) -> list[_Write]:
-        file_system, markers = hadoop_path(self.spark, f"{self.root}/{name}/*/_SUCCESS")
-        folders = [status.getPath().getParent().toString() for status in file_system.globStatus(markers) or []]
-        named = ((self.WRITE_NAME.fullmatch(folder.rpartition("/")[2]), folder) for folder in folders)
-        return sorted(_Write(int(match[1]), match[2], match[3], folder) for match, folder in named if match)
-
-    def _current(self, name: str, before: int | None = None) -> list[_Write]:
-        writes = [write for write in self._complete(name) if before is None or write.number < before]
-        last_replace = max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[last_replace:]
-
-
-def _overlay(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    untouched = rows.join(changes.select(key), key, "left_anti")
-    return changes.select(rows.columns).unionByName(untouched)
+        """The table's earlier versions, oldest first, for a retention job to remove."""
+        return self.find(f"_superseded/{name}/[0-9]*")
+
+    def set_aside(self, name: str, path: str) -> None:
+        """Keep the folder ``path`` as the newest of the table's :meth:`superseded` versions."""
+        number = max((int(folder.rpartition("/")[2]) + 1 for folder in self.superseded(name)), default=0)
+        self._move(path, f"{self.root}/_superseded/{name}/{number:010d}")
+
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths below the root that match a glob."""
+        file_system, glob = hadoop_path(self.spark, f"{self.root}/{pattern}")
+        return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+
+    def _exists(self, path: str) -> bool:
+        file_system, location = hadoop_path(self.spark, path)
+        return file_system.exists(location)
+
+    def _move(self, old: str, new: str) -> None:
+        (file_system, source), (_, destination) = hadoop_path(self.spark, old), hadoop_path(self.spark, new)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not rename {old} to {new}")
 
 
 class DatabaseStore:

@@ -32,6 +32,7 @@ SCHEMAS = {
     "films": "film_id bigint, title string, overview string, vote_count double, vote_average double",
     "review_files": "file_id bigint, file_name string, file_bytes binary",
     "image_uploads": "upload_id bigint, sent_at timestamp_ntz, file_name string, zip_bytes binary",
+    "encoder_weights": "encoder_id bigint, layer string, row_no int, weights array<float>",
 }
 
 
