@@ -7,6 +7,7 @@ from tidemill.operators import joins
 from tidemill.plans import shop_cleaning, shop_load, shop_reports, shop_sql
 from tidemill.plans.shop_cleaning import TABLES, CleaningOptions, Shop
 from tidemill.sources.csv import write_csv
+from tidemill.sources.log_store import LogStore
 from tidemill.sources.store import FolderStore
 from tidemill.sources.tables import read_table
 
@@ -84,6 +85,7 @@ QUERIES = [
     (shop_reports.period_orders_summary, shop_sql.PERIOD_ORDERS_SUMMARY),
     (shop_reports.order_status_shares, shop_sql.ORDER_STATUS_SHARES),
     (shop_reports.customer_signups, shop_sql.CUSTOMER_SIGNUPS),
+    (shop_reports.customer_retention, shop_sql.CUSTOMER_RETENTION),
     (shop_load.order_etl, shop_sql.ROWS_LOADED),
     (shop_load.order_lines_table, shop_sql.ORDER_LINES),
     (shop_load.orders_merge_delivery, shop_sql.MERGED_ORDER_VERSIONS),
@@ -116,6 +118,32 @@ def test_customer_summary_by_hand(spark, odd):
     )
 
 
+def test_quality_report_by_hand(spark, odd):
+    report = {}
+    for table, rule, n in rows_of(shop_cleaning.order_quality_report(spark, odd)):
+        report.setdefault(table, {})[rule] = n
+    common = {"duplicate_key": 1, "missing_id": 1}
+    assert report == {
+        "customers": {"rows_in": 12, "duplicate_key": 2, "missing_id": 1, "rows_out": 9}
+        | {"invalid_email": 3, "missing_email": 6, "invalid_date": 6},
+        "products": {"rows_in": 7, **common, "negative_price": 1, "rows_out": 5},
+        "orders": {"rows_in": 11, "duplicate_key": 2, "missing_id": 2, "rows_out": 6}
+        | {"orphan_customer": 1, "invalid_date": 1, "invalid_status": 1},
+        "order_items": {"rows_in": 14, **common, "orphan_order": 2, "orphan_product": 1, "rows_out": 9}
+        | {"negative_quantity": 1},
+    }
+
+
+def test_retention_by_hand(spark, tmp_path):
+    bought = [(1, "2023-12-31 23:59:59"), (1, "2024-01-01 00:00:00"), (1, "2024-01-20 08:00:00"), (3, "bad")]
+    bought += [(2, "2023-12-01 00:00:00"), (3, "2023-12-05 00:00:00"), (3, "2024-03-05 00:00:00")]
+    orders = [(at, at, customer, "completed", time) for at, (customer, time) in enumerate(bought)]
+    returned = (99, 99, 2, "returned", "2023-01-01 00:00:00")
+    folder = write_tables(tmp_path, raw_orders=[*orders, returned], raw_customers=[(n, n) for n in (1, 2, 3)])
+    months = [(0, 3, 3, 1.0, 1), (1, 3, 1, 1 / 3, 1), (3, 3, 1, 1 / 3, 1)]
+    assert_rows(shop_reports.customer_retention(spark, folder), [(date(2023, 12, 1), *month) for month in months])
+
+
 def test_incomplete_customers_and_products_can_be_kept(spark, odd):
     shop = Shop.read(spark, odd)
     assert [row[0] for row in rows_of(shop_reports.sales_per_customer(shop, keep_incomplete=True))] == [1, 2, 3, 4]
@@ -163,7 +191,7 @@ def test_load_replaces_what_the_tables_held(spark, tiny, odd, tmp_path, caplog):
     with caplog.at_level("INFO", logger="tidemill"):
         counts = shop_load.load_shop(spark, export(spark, odd, tmp_path / "second"), target)
     for name, sql in shop_sql.LOADED_TABLES.items():
-        assert_matches_sql(FolderStore(spark, target).read(name), odd, sql)
+        assert_matches_sql(spark.read.parquet(f"{target}/{name}"), odd, sql)
     assert_matches_sql(counts, odd, shop_sql.ROWS_LOADED)
     assert "orphan_product" in caplog.text
 
@@ -181,7 +209,8 @@ def test_load_of_plain_exports_with_their_own_time_format(spark, tmp_path):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
     store, options = FolderStore(spark, f"{tmp_path}/tables"), CleaningOptions("dd/MM/yyyy HH:mm", undated_wins=False)
-    shop_load.load_shop(spark, str(tmp_path), store, options)
+    paths = {table: f"{tmp_path}/raw_{table}" + "/a.csv" * (table != "products") for table in TABLES}
+    shop_load.load_shop(spark, paths, store, options, multiline=["customers"])
     assert_rows(store.read("customers"), [(1, "a@x.example", "UA", datetime(2024, 3, 10, 2, 30))])
     assert_rows(store.read("daily_orders"), [(date(2024, 3, 11), 1, 3.0, 6.0)])
 
@@ -192,8 +221,10 @@ def test_a_small_delivery_is_merged_into_a_large_table(spark, odd, monkeypatch):
 
 
 def test_merging_a_delivery_again_changes_nothing(spark, odd, tmp_path):
-    store, raw = FolderStore(spark, str(tmp_path)), read_table(spark, odd, "raw_orders")
+    store, raw = LogStore(spark, str(tmp_path)), read_table(spark, odd, "raw_orders")
     shop_load.start_order_versions(raw.where(raw.loaded_on == EARLY), store)
     once = rows_of(shop_load.merge_delivery(raw.where(raw.loaded_on == LATE), store))
-    assert rows_of(shop_load.merge_delivery(raw.where(raw.loaded_on == LATE), store)) == once
     assert {row[0]: row[-1] for row in once if row[-1] != "kept"} == {102: "inserted", 106: "updated", 107: "inserted"}
+    twice = rows_of(shop_load.merge_delivery(raw.where(raw.loaded_on == LATE), store))
+    assert twice == [(*row[:-1], "kept") for row in once]
+    assert rows_of(store.read(shop_load.ORDER_VERSIONS)) == [row[:-1] for row in once]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,36 +24,46 @@ from tidemill.plans.shop_cleaning import (
 from tidemill.plans.shop_reports import order_lines, order_totals, sales_per_customer, sales_per_day, sales_per_product
 from tidemill.reporting import report, row_counts
 from tidemill.sources.csv import read_csv, write_csv
-from tidemill.sources.store import FolderStore, TableStore, Target, open_store, scratch_store
+from tidemill.sources.log_store import LogStore, scratch_log
+from tidemill.sources.store import TableStore, Target, open_store
 from tidemill.sources.tables import SCHEMAS, read_table
 from tidemill.workspace import cached, for_each, materialize, scratch_path
 
 REPORTS = {"customer_orders": sales_per_customer, "product_sales": sales_per_product, "daily_orders": sales_per_day}
 
+# The exports whose text fields may hold line breaks.
+TEXT_TABLES = ("customers", "orders", "products")
+
 ORDER_VERSIONS = "order_versions"
 DELIVERY_START = datetime.date(2024, 10, 1)
 
 
-def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """One raw table from the CSV files in ``<source>/raw_<table>``. Without ``line_no``, file order stands for it."""
-    name, holds_text = f"raw_{table}", table != "order_items"
-    layout = {"optional": ["loaded_on"], "position": "line_no", "multiline": holds_text, "keep_empty_text": True}
-    return read_csv(spark, f"{source}/{name}", SCHEMAS[name], **layout)
+def read_export(spark: SparkSession, source: str | Mapping[str, str], table: str, multiline: bool) -> DataFrame:
+    """One raw table from its CSV files. Without a column ``line_no``, file order stands for it."""
+    name = f"raw_{table}"
+    layout = {"optional": ["loaded_on"], "position": "line_no", "multiline": multiline, "keep_empty_text": True}
+    return read_csv(spark, f"{source}/{name}" if isinstance(source, str) else source[table], SCHEMAS[name], **layout)
 
 
 def load_shop(
-    spark: SparkSession, source: str, target: Target, options: CleaningOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    source: str | Mapping[str, str],
+    target: Target,
+    options: CleaningOptions = DEFAULT_OPTIONS,
+    multiline: Collection[str] = TEXT_TABLES,
 ) -> DataFrame:
     """Read four CSV exports, clean them, build three reports and replace these seven tables.
 
-    ``source`` holds the folders ``raw_customers``, ``raw_orders``, ``raw_products`` and ``raw_order_items``.
-    ``target`` is a folder or a ``jdbc:`` address. Violations per rule are logged, and the rows per stored table
-    are returned. The job can be repeated, also after a stop at any point.
+    ``source`` holds the folders ``raw_customers``, ``raw_orders``, ``raw_products`` and ``raw_order_items``, or maps
+    ``customers``, ``orders``, ``products`` and ``order_items`` to a file or folder each. A file of a table named in
+    ``multiline`` is read by one task; leave out the tables without line breaks in their fields, to have large files
+    split. ``target`` is a folder or a ``jdbc:`` address. Violations per rule are logged, and the rows per stored
+    table are returned. The job can be repeated, also after a stop at any point.
     """
     store = open_store(spark, target)
 
     def read_winners(table: str) -> DataFrame:
-        return materialize(choose_versions(read_export(spark, source, table), table, options))
+        return materialize(choose_versions(read_export(spark, source, table, table in multiline), table, options))
 
     winners = for_each(spark, TABLES, read_winners)
     shop = Shop(winners, scans=winners, options=options)
@@ -77,28 +88,29 @@ def _order_versions(raw_orders: DataFrame) -> DataFrame:
     return choose_versions(raw_orders.where(F.col("order_id").isNotNull()), "orders").drop("versions")
 
 
-def start_order_versions(raw_orders: DataFrame, store: FolderStore) -> None:
+def start_order_versions(raw_orders: DataFrame, store: LogStore) -> None:
     """Store the newest version of every order, as the table that deliveries are merged into."""
-    store.replace(ORDER_VERSIONS, _order_versions(raw_orders).withColumn("outcome", F.lit("kept")))
+    store.replace(ORDER_VERSIONS, _order_versions(raw_orders), key="order_id")
 
 
-def merge_delivery(delivery: DataFrame, store: FolderStore) -> DataFrame:
-    """Upsert raw orders into the stored newest versions and return the merged table.
+def merge_delivery(delivery: DataFrame, store: LogStore) -> DataFrame:
+    """Upsert raw orders into the stored newest versions. Returns the merged table with this delivery's ``outcome``.
 
     Only orders that are new (``inserted``) or have a winning version (``updated``) are written, in one atomic
-    step. A version never beats itself, so merging a delivery again changes nothing.
+    step; all others are ``kept``. A version never beats itself, so merging a delivery again changes nothing.
     """
     held = store.read(ORDER_VERSIONS).select("order_id", precedence("orders").alias("held"))
     is_new = F.col("held").isNull()
-    changes = (
+    changes = materialize(
         _order_versions(delivery)
         .join(only_needed(held, delivery, "order_id"), "order_id", "left")
         .where(is_new | (precedence("orders") > F.col("held")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
         .drop("held")
     )
-    store.upsert(ORDER_VERSIONS, changes, "order_id")
-    return store.read(ORDER_VERSIONS)
+    store.upsert(ORDER_VERSIONS, changes.drop("outcome"), "order_id")
+    merged = store.read(ORDER_VERSIONS).join(changes.select("order_id", "outcome"), "order_id", "left")
+    return merged.fillna("kept", "outcome")
 
 
 def order_etl(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
@@ -120,6 +132,6 @@ def order_lines_table(spark: SparkSession, folder: str, target: Target = None) -
 def orders_merge_delivery(spark: SparkSession, folder: str, start: datetime.date = DELIVERY_START) -> DataFrame:
     """Store the orders loaded before ``start``, merge the later ones in, and tell what happened to each order."""
     raw_orders = read_table(spark, folder, "raw_orders")
-    store = scratch_store(spark)
+    store = scratch_log(spark)
     start_order_versions(raw_orders.where(F.col("loaded_on") < start), store)
     return merge_delivery(raw_orders.where(F.col("loaded_on") >= start), store)

@@ -226,6 +226,27 @@ def customer_signups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the customers of each month of first purchase: how many buy in each later month, and for the last time."""
+    purchases = completed_orders(Shop.read(spark, folder, "customers", "orders")).dropna(subset="created_at")
+    months = purchases.groupBy("customer_id").agg(F.collect_set(F.trunc(order_date(), "month")).alias("months"))
+    span = months.select("months", F.array_min("months").alias("cohort_month"), F.array_max("months").alias("last"))
+    cohort = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        span.withColumn("month", F.explode("months"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), F.count_if(F.col("month") == F.col("last")).alias("last_seen"))
+        .select(
+            "cohort_month",
+            "months_since",
+            cohort.alias("cohort_customers"),
+            "active_customers",
+            (F.col("active_customers") / cohort).alias("retention"),
+            F.col("last_seen").alias("last_seen_customers"),
+        )
+    )
+
+
 def product_orders_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, straight from the raw items: its lines, and an estimate of how many orders it is in."""
     sketch = F.theta_sketch_agg("order_id", SKETCH_BITS)

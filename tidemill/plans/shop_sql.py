@@ -119,6 +119,19 @@ SELECT created_at::DATE AS signup_date, count(*) AS customers,
 FROM clean_customers GROUP BY 1
 """
 
+CUSTOMER_RETENTION = f"""{_CLEANED},
+purchases AS (
+    SELECT customer_id, date_trunc('month', created_at)::DATE AS bought_in,
+        min(bought_in) OVER (PARTITION BY customer_id) AS cohort_month,
+        max(bought_in) OVER (PARTITION BY customer_id) AS last_month
+    FROM clean_orders WHERE order_status = 'completed' AND created_at IS NOT NULL
+), cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers FROM purchases GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, bought_in)::INT AS months_since, cohort_customers,
+    count(DISTINCT customer_id) AS active_customers, active_customers / cohort_customers AS retention,
+    count(DISTINCT customer_id) FILTER (bought_in = last_month) AS last_seen_customers
+FROM purchases JOIN cohorts USING (cohort_month) GROUP BY 1, 2, 3
+"""
+
 ORDER_QUALITY_REPORT = f"""{_CLEANED},
 keyed_orders AS (SELECT * FROM order_versions WHERE order_id IS NOT NULL AND customer_id IS NOT NULL),
 keyed_items AS (
