@@ -1,16 +1,20 @@
 import random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, rows_of, settings, write_tables
 from tests.test_shop import ODD_SHOP
 from tidemill.operators import joins
 from tidemill.plans import shop_sql
 from tidemill.plans.shop_cleaning import Shop
-from tidemill.sources.store import FolderStore
+from tidemill.sources.log_store import LogStore
 from tidemill.streaming import shop
 from tidemill.streaming.replay import stream_folder
+from tidemill.streaming.totals import RunningTotals
+from tidemill.workspace import small_table
 
 QUERIES = [
     (shop.customers_stream_upsert, shop_sql.CUSTOMERS_WITH_VERSIONS),
@@ -37,7 +41,7 @@ JOBS = {
 }
 
 
-class StoppingStore(FolderStore):
+class StoppingStore(LogStore):
     """Fails in the second batch, just before or just after its last write."""
 
     def __init__(self, spark, root, after_write):
@@ -80,12 +84,47 @@ def test_arrival_order_and_restart_change_nothing(spark, tmp_path, table, revers
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 run(StoppingStore(spark, f"{tmp_path}/store", after_write))
         else:
-            run(FolderStore(spark, f"{tmp_path}/store"))
-    assert_matches_sql(read(FolderStore(spark, f"{tmp_path}/store")), folder, sql)
+            run(LogStore(spark, f"{tmp_path}/store"))
+    assert_matches_sql(read(LogStore(spark, f"{tmp_path}/store")), folder, sql)
 
 
 def test_a_stream_refuses_a_table_that_another_job_wrote(spark, tmp_path):
-    store = FolderStore(spark, f"{tmp_path}/store")
+    store = LogStore(spark, f"{tmp_path}/store")
     store.replace("customers", spark.range(1))
     with pytest.raises(FileExistsError):
         shop.maintain_customers(stream_folder(spark, str(tmp_path), "raw_customers", files_per_batch=1), store)
+
+
+def test_a_value_that_is_taken_away_leaves_no_trace(spark, tmp_path):
+    report = RunningTotals(LogStore(spark, str(tmp_path)), "t", "g", ("v",), "n")
+    passing = [1e300, INF, NAN, 123456.789, None, 5e-324]
+    for number, changes in enumerate(([(1, v) for v in (0.1, 1e-12, 0.0, *passing)], [(-1, v) for v in passing])):
+        report.update(small_table(spark, [(7, *change) for change in changes], "g int, sign bigint, v double"), number)
+    assert_rows(report.read(), [(7, 3, 0.1 + 1e-12)], 1e-16)
+
+
+def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_path):
+    class CountingStore(LogStore):
+        def read(self, name, before=None):
+            table = super().read(name, before)
+            rows_read.append(sum(pq.read_metadata(urlparse(file).path).num_rows for file in table.inputFiles()))
+            return table
+
+    rows_read, store = [], CountingStore(spark, f"{tmp_path}/store", compact_after=3)
+    folder = write_tables(tmp_path / "tables", **ODD_SHOP)
+    for batch in range(30):
+        # New items of one product, and an earlier line that displaces the very first item.
+        items = [(n, n, 100, 10, 1.0) for n in range(2048 * batch, 2048 * (batch + 1))]
+        write_tables(tmp_path / "inbox" / str(batch), raw_order_items=[*items, (-1 - batch, 0, 100, 11, float(batch))])
+    with settings(spark, shuffle_partitions=2):
+        stream = stream_folder(spark, f"{tmp_path}/inbox/*", "raw_order_items", files_per_batch=1)
+        query = shop.maintain_product_sales(stream, Shop.read(spark, folder), store)
+        query.awaitTermination()
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert len(states) == 30 and states[-1].numRowsTotal == 60 and max(state.numRowsUpdated for state in states) == 3
+    lookups = [state.customMetrics["rocksdbGetCount"] for state in states]
+    assert max(lookups[15:]) <= max(lookups[:5]) and max(rows_read) <= 16
+    assert rows_of(shop.product_totals(store).read().drop("product_name")) == [
+        (10, 61_439, 61_439.0, 61_439 * 2.5),
+        (11, 1, 29.0, 0.0),
+    ]

@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.operators.partitioning import FULL_TASK_BYTES, input_bytes
-from tidemill.sources.store import FolderStore
+from tidemill.sources.log_store import LogStore
 from tidemill.sources.tables import SCHEMAS, read_table, table_path
 from tidemill.workspace import hadoop_path, scratch_path, short_lived_tables
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
+# State lives in RocksDB on the executors' disks, not in their heaps, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_folder(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
@@ -38,7 +45,7 @@ def replay_table(spark: SparkSession, source: str, table: str, batches: int = 3)
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    store: FolderStore,
+    store: LogStore,
     table: str,
     trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
@@ -58,4 +65,13 @@ def start_batches(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    # A stream copies the session's settings as it starts. Those that the session has made itself are respected.
+    conf = stream.sparkSession.conf
+    lent = {name: value for name, value in STATE_SETTINGS.items() if conf.get(name, None) is None}
+    try:
+        for name, value in lent.items():
+            conf.set(name, value)
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    finally:
+        for name in lent:
+            conf.unset(name)

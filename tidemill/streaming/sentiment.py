@@ -12,12 +12,12 @@ from tidemill.models.stand_ins import word_count_sentiment
 from tidemill.operators.inference import Loader
 from tidemill.operators.metrics import confusion_matrix
 from tidemill.plans.sentiment import LABELS, score_snippets, snippets_of
-from tidemill.sources.store import FolderStore, scratch_store
+from tidemill.sources.log_store import LogStore, scratch_log
 from tidemill.streaming.replay import UNTIL_CAUGHT_UP, replay_table, start_batches
 
 
 def maintain_sentiment(
-    review_files: DataFrame, model: Loader, store: FolderStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
+    review_files: DataFrame, model: Loader, store: LogStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append every snippet to ``scored_snippets`` exactly once, and add its batch to ``confusion_matrix``."""
 
@@ -34,6 +34,6 @@ def maintain_sentiment(
 
 def sentiment_scoring_stream(spark: SparkSession, folder: str, model: Loader = word_count_sentiment) -> DataFrame:
     """Stream the review files through a ready-made model and return its confusion matrix."""
-    store = scratch_store(spark)
+    store = scratch_log(spark)
     maintain_sentiment(replay_table(spark, folder, "review_files"), model, store).awaitTermination()
     return store.read("confusion_matrix")

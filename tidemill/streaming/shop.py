@@ -6,32 +6,33 @@ Batch boundaries, arrival order and restarts do not change the results: they equ
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.operators.cleaning import apply_rules
-from tidemill.operators.joins import flag_parent, lookup_join, only_needed
-from tidemill.plans.shop_cleaning import COLUMNS, Shop, choose_versions, key_of, precedence, value_rules
+from tidemill.functions.temporal import parse_timestamp
+from tidemill.operators.cleaning import apply_rules, earliest
+from tidemill.operators.joins import lookup_join, only_needed
+from tidemill.plans.shop_cleaning import COLUMNS, Shop, choose_versions, value_rules
 from tidemill.plans.shop_reports import completed_orders, is_completed, order_date, order_totals
-from tidemill.sources.store import FolderStore, scratch_store
+from tidemill.sources.log_store import LogStore, scratch_log
 from tidemill.streaming.replay import UNTIL_CAUGHT_UP, replay_table, start_batches
 from tidemill.streaming.totals import RunningTotals
+from tidemill.streaming.versions import lead_changes
 from tidemill.workspace import concurrently, materialize
 
-
-def _leading_versions(raw: DataFrame, table: str) -> DataFrame:
-    """The winning version of every id, with its values repaired. Null foreign keys stay: they can still win."""
-    keyed = raw.where(F.col(key_of(table)).isNotNull())
-    return apply_rules(choose_versions(keyed, table), value_rules(table))
+# The time of an order without one: later than any other.
+UNDATED = (1 << 63) - 1
 
 
 def maintain_customers(
-    raw_customers: DataFrame, store: FolderStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
+    raw_customers: DataFrame, store: LogStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the cleaned table ``customers`` current. Spark's state holds each customer's winning version."""
-    changed = _leading_versions(raw_customers, "customers").select(*COLUMNS["customers"], "versions")
+    winners = choose_versions(raw_customers.where(F.col("customer_id").isNotNull()), "customers")
+    changed = apply_rules(winners, value_rules("customers")).select(*COLUMNS["customers"], "versions")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The state is saved only if the batch is computed in full, even when its write is a repeat.
@@ -40,99 +41,74 @@ def maintain_customers(
     return start_batches(changed, upsert, store, "customers", trigger)
 
 
-def daily_totals(store: FolderStore) -> RunningTotals:
+def _maintain_report(
+    changes: DataFrame,
+    lookups: Mapping[str, DataFrame],
+    report: RunningTotals,
+    values: Mapping[str, Column],
+    trigger: Mapping[str, object],
+) -> StreamingQuery:
+    """Join each batch of signed changes to the standing ``lookups``, by their keys, and apply it to the report."""
+    stored = concurrently(report.store.spark, *(partial(materialize, lookup) for lookup in lookups.values()))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        joined = arrived = materialize(batch.withColumn("change", F.monotonically_increasing_id()))
+        for key, lookup in zip(lookups, stored, strict=True):
+            joined = lookup_join(joined, only_needed(lookup, arrived, key), key, row_id="change", probe=arrived)
+        report.update(joined.withColumns(dict(values)), batch_id)
+
+    return start_batches(changes, update, report.store, report.name, trigger)
+
+
+def daily_totals(store: LogStore) -> RunningTotals:
     """The stored daily sales report."""
-    return RunningTotals(
-        store,
-        "daily_orders",
-        key="order_id",
-        version="line_no",
-        precedence=precedence("orders"),
-        group="order_date",
-        sums=("total_products", "total_revenue"),
-        count="total_orders",
-    )
+    return RunningTotals(store, "daily_orders", "order_date", ("total_products", "total_revenue"), "total_orders")
 
 
 def maintain_daily_orders(
-    raw_orders: DataFrame, shop: Shop, store: FolderStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
+    raw_orders: DataFrame, shop: Shop, store: LogStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep :func:`daily_totals` current. The customers, products and items of ``shop`` stand still."""
-    totals = materialize(order_totals(shop)).withColumn("has_items", F.lit(True))
-    report = daily_totals(store)
+    timed = raw_orders.withColumn("created_at", parse_timestamp(F.col("created_at")))
+    orders = apply_rules(timed, value_rules("orders")).withColumn("order_date", F.when(is_completed(), order_date()))
+    seconds = F.timestamp_diff("SECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), "created_at")
+    newest = F.coalesce(seconds, F.lit(UNDATED)), F.col("line_no")
+    changes = lead_changes(orders, "order_id", newest, ["order_id", "customer_id", "order_date"])
+    lookups = {"order_id": order_totals(shop), "customer_id": shop.scans["customers"].select("customer_id").distinct()}
+    values = {"total_products": F.col("quantity"), "total_revenue": F.col("revenue")}
+    return _maintain_report(changes.dropna(), lookups, daily_totals(store), values, trigger)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        orders = materialize(_leading_versions(batch, "orders"))
-        customers = only_needed(shop.scans["customers"].select("customer_id"), orders, "customer_id")
-        known = flag_parent(orders, customers, "customer_id", "has_customer", row_id="order_id")
-        counts = is_completed() & F.col("has_customer") & F.col("has_items")
-        arrived = known.join(only_needed(totals, orders, "order_id"), "order_id", "left").select(
-            "order_id",
-            "line_no",
-            "created_at",
-            F.when(counts, order_date()).alias("order_date"),
-            F.col("quantity").alias("total_products"),
-            F.col("revenue").alias("total_revenue"),
-        )
-        report.update(arrived, batch_id)
-
-    return start_batches(raw_orders, update, store, "daily_orders", trigger)
-
-
-def product_totals(store: FolderStore) -> RunningTotals:
+
+def product_totals(store: LogStore) -> RunningTotals:
     """The stored product sales report."""
-    return RunningTotals(
-        store,
-        "product_sales",
-        key="order_item_id",
-        version="line_no",
-        precedence=precedence("order_items"),
-        group="product_id",
-        sums=("total_quantity_sold", "total_revenue"),
-        count="items",
-        labels=("product_name",),
-    )
+    sums = "total_quantity_sold", "total_revenue"
+    return RunningTotals(store, "product_sales", "product_id", sums, "items", labels=("product_name",))
 
 
 def maintain_product_sales(
-    raw_items: DataFrame, shop: Shop, store: FolderStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
+    raw_items: DataFrame, shop: Shop, store: LogStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep :func:`product_totals` current. The customers, orders and products of ``shop`` stand still."""
-    sales, products = concurrently(
-        store.spark,
-        lambda: materialize(completed_orders(shop).select("order_id", F.lit(True).alias("is_sale"))),
-        lambda: materialize(shop.cleaned("products").drop("category").dropna(subset="product_name")),
-    )
-    report = product_totals(store)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        items = materialize(_leading_versions(batch, "order_items"))
-        joined = items
-        for key, lookup in (("order_id", sales), ("product_id", products)):
-            joined = lookup_join(joined, only_needed(lookup, items, key), key, "left", row_id="line_no", probe=items)
-        arrived = joined.select(
-            "order_item_id",
-            "line_no",
-            F.when(F.col("is_sale") & F.col("product_name").isNotNull(), F.col("product_id")).alias("product_id"),
-            "product_name",
-            F.col("quantity").alias("total_quantity_sold"),
-            (F.col("quantity") * F.col("price")).alias("total_revenue"),
-        )
-        report.update(arrived, batch_id)
-
-    return start_batches(raw_items, update, store, "product_sales", trigger)
+    items = apply_rules(raw_items, value_rules("order_items"))
+    changes = lead_changes(items, "order_item_id", [earliest("line_no")], ["order_id", "product_id", "quantity"])
+    lookups = {
+        "order_id": completed_orders(shop).select("order_id"),
+        "product_id": shop.cleaned("products").drop("category").dropna(subset="product_name"),
+    }
+    values = {"total_quantity_sold": F.col("quantity"), "total_revenue": F.col("quantity") * F.col("price")}
+    return _maintain_report(changes, lookups, product_totals(store), values, trigger)
 
 
 def customers_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw customers into the cleaned customer table and return it, with each id's number of rows."""
-    store = scratch_store(spark)
+    store = scratch_log(spark)
     maintain_customers(replay_table(spark, folder, "raw_customers"), store).awaitTermination()
     return store.read("customers")
 
 
 def daily_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream new, changed and late orders into the daily sales report and return it."""
-    store = scratch_store(spark)
+    store = scratch_log(spark)
     shop = Shop.read(spark, folder, "customers", "products", "order_items")
     maintain_daily_orders(replay_table(spark, folder, "raw_orders"), shop, store).awaitTermination()
     return daily_totals(store).read()
@@ -140,7 +116,7 @@ def daily_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream order items, repeats included, into the product sales report and return it."""
-    store = scratch_store(spark)
+    store = scratch_log(spark)
     shop = Shop.read(spark, folder, "customers", "orders", "products")
     maintain_product_sales(replay_table(spark, folder, "raw_order_items"), shop, store).awaitTermination()
     return product_totals(store).read().drop("items")

@@ -1,96 +1,74 @@
-"""Totals over the winning versions of streamed rows, kept current batch by batch."""
+"""Stored totals that rows can join and leave, kept current batch by batch."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.numeric import sum_or_zero
-from tidemill.operators.joins import lookup_join
-from tidemill.sources.store import FolderStore
+from tidemill.sources.log_store import LogStore
+
+DIGITS_PER_UNIT = 8
+SMALLEST_UNIT_DIGITS = -304
+
+
+def _exact_part(measure: str, value: Column) -> Column:
+    """The signed ``value`` as a decimal ``amount`` of a ``unit``: a power of 10**8, or the value if it is not finite.
+
+    Amounts of one unit add up exactly, so taking a value away again leaves no trace of it, however large it was.
+    """
+    is_finite = F.abs(value) < math.inf
+    digits = F.greatest(F.floor(F.log10(F.abs(value)) / DIGITS_PER_UNIT) * DIGITS_PER_UNIT, F.lit(SMALLEST_UNIT_DIGITS))
+    unit = F.when(is_finite, F.pow(F.lit(10.0), digits)).otherwise(value)
+    amount = F.when(is_finite, value / unit).when(~is_finite, 1.0) * F.col("sign")
+    return F.struct(F.lit(measure).alias("measure"), unit.alias("unit"), amount.cast("decimal(38, 17)").alias("amount"))
+
+
+def _total(measure: str) -> Column:
+    def add(total: Column, part: Column) -> Column:
+        return total + F.when(part["measure"] == measure, part["amount"] * part["unit"]).otherwise(0.0)
+
+    return F.aggregate("_parts", F.lit(0.0), add)
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A stored table of sums per ``group``, over rows of which a later version may displace an earlier one.
-
-    A ledger records every version that took the lead, and which one it displaced. A batch adds its figures to the
-    groups it touches. A group that loses a version is summed afresh from the ledger instead, because subtracting
-    floating-point numbers would leave a residue that depends on the batch boundaries. Other groups are not
-    rewritten, and no row is ever too late.
+    """A stored table with the number of rows (``count``) and the ``sums`` of each ``group``.
 
-    ``version`` identifies a row, and the highest ``precedence`` wins among the rows of a ``key``. A version with a
-    null ``group`` counts nowhere but still displaces older ones. ``labels`` are columns that depend on the group
-    alone. ``count`` names the column for the number of rows in a group.
+    A batch brings signed changes, and only the groups that it touches are rewritten. No earlier row is ever read
+    again. The sums are kept exactly beside their rounded values, so they do not depend on the batch boundaries.
+    ``labels`` are columns that depend on the group alone.
     """
 
-    store: FolderStore
+    store: LogStore
     name: str
-    key: str
-    version: str
-    precedence: Column
     group: str
     sums: Sequence[str]
     count: str
     labels: Sequence[str] = ()
 
-    def update(self, arrived: DataFrame, batch_id: int) -> None:
-        """Take in one batch, reduced to one version per key. Repeating a batch id changes nothing."""
-        entries = self.store.append(self._ledger, self._new_leaders(arrived, batch_id), batch_id)
-        figures = self._figures(entries)
+    def update(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the rows whose ``sign`` is 1 and take away those whose is -1. Repeating a batch id changes nothing."""
+        keys = [self.group, *self.labels]
+        values = {self.count: F.lit(1.0)} | {name: F.col(name) for name in self.sums}
+        exact = F.array(*(_exact_part(name, value) for name, value in values.items()))
+        parts = changes.select(*keys, F.inline(exact), F.lit(True).alias("touched"))
         if self.store.exists(self.name, before=batch_id):
             held = self.store.read(self.name, before=batch_id)
-            figures = figures.unionByName(held.join(entries.select(self.group).distinct(), self.group, "left_semi"))
-            shrunk = entries.select(F.col("displaced_group").alias(self.group)).dropna().distinct()
-            grown = lookup_join(self._total(figures), shrunk, self.group, "left_anti", row_id=self.group, probe=held)
-            figures = grown.unionByName(self._recount(shrunk, held))
-        self.store.upsert(self.name, self._total(figures), self.group, batch_id)
+            parts = parts.unionByName(held.select(*keys, F.inline("_parts"), F.lit(False).alias("touched")))
+        touched, part = F.bool_or("touched").alias("touched"), F.struct("measure", "unit", "amount")
+        groups = (
+            parts.groupBy(*keys, "measure", "unit")
+            .agg(F.sum("amount").alias("amount"), touched)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.when(F.col("amount") != 0, part))).alias("_parts"), touched)
+        )
+        totals = _total(self.count).cast("bigint").alias(self.count), *(_total(name).alias(name) for name in self.sums)
+        self.store.upsert(self.name, groups.where("touched").select(*keys, *totals, "_parts"), self.group, batch_id)
 
     def read(self) -> DataFrame:
         """The current totals of the groups that have rows."""
-        return self.store.read(self.name).where(F.col(self.count) > 0)
-
-    @property
-    def _ledger(self) -> str:
-        return f"{self.name}_ledger"
-
-    def _new_leaders(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The arrived versions that beat all earlier ones of their key, each with the one it displaces."""
-        started = self.store.exists(self._ledger, before=batch_id)
-        ledger = self.store.read(self._ledger, before=batch_id) if started else arrived.limit(0)
-        leaders = (
-            ledger.join(arrived.select(self.key), self.key, "left_semi")
-            .groupBy(self.key)
-            .agg(
-                F.max(self.precedence).alias("held"),
-                F.max_by(self.version, self.precedence).alias("displaced_version"),
-                F.max_by(self.group, self.precedence).alias("displaced_group"),
-            )
-        )
-        takes_lead = F.col("held").isNull() | (self.precedence > F.col("held"))
-        return arrived.join(leaders, self.key, "left").where(takes_lead).drop("held")
-
-    def _recount(self, groups: DataFrame, held: DataFrame) -> DataFrame:
-        """The figures of every version that still counts in ``groups``, and a zero for groups left empty."""
-        ledger = self.store.read(self._ledger)
-        displaced = ledger.where(F.col("displaced_group").isNotNull()).select(
-            F.col("displaced_version").alias(self.version)
-        )
-        members = lookup_join(ledger, groups, self.group, "left_semi", row_id=self.version)
-        emptied = held.join(groups, self.group, "left_semi").select(self.group, *self.labels)
-        figures = self._figures(members.join(displaced, self.version, "left_anti"))
-        return figures.unionByName(emptied.withColumn(self.count, F.lit(0)), allowMissingColumns=True)
-
-    def _figures(self, versions: DataFrame) -> DataFrame:
-        counted = versions.where(F.col(self.group).isNotNull())
-        return counted.select(self.group, *self.labels, F.lit(1).cast("bigint").alias(self.count), *self.sums)
-
-    def _total(self, figures: DataFrame) -> DataFrame:
-        return figures.groupBy(self.group).agg(
-            *(F.max(name).alias(name) for name in self.labels),
-            F.sum(self.count).alias(self.count),
-            *(sum_or_zero(name).alias(name) for name in self.sums),
-        )
+        return self.store.read(self.name).where(F.col(self.count) > 0).drop("_parts")

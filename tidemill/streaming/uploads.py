@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemill.models.stand_ins import digest_detector
 from tidemill.operators.inference import Loader
-from tidemill.operators.partitioning import spread
 from tidemill.plans.uploads import annotations_of, inspect_uploads, unreadable, write_filtered_archives
 from tidemill.sources.files import name_for_id
-from tidemill.sources.store import FolderStore, scratch_store
+from tidemill.sources.log_store import LogStore, scratch_log
 from tidemill.streaming.replay import UNTIL_CAUGHT_UP, replay_table, start_batches
-from tidemill.workspace import concurrently
+from tidemill.workspace import concurrently, materialize
 
 COUNTS = ("uploads", "bad_archives", "entries", "kept")
+ADDRESS = ("_metadata.file_path", "_metadata.row_index")
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# The addresses of a batch with more new uploads than this (64 MB) are joined by a shuffle.
+MAX_BROADCAST_UPLOADS = 4_000_000
 
 
 def _daily_counts(inspected: DataFrame) -> DataFrame:
@@ -27,24 +33,34 @@ def _daily_counts(inspected: DataFrame) -> DataFrame:
     return inspected.groupBy("sent_on").agg(*counts)
 
 
+def _fetch(addresses: DataFrame, schema: StructType) -> DataFrame:
+    """Read the uploads that stand at the given ``file`` and ``row``, opening no other file."""
+    spark = addresses.sparkSession
+    uris = (row["file"] for row in addresses.select("file").distinct().collect())
+    paths = [GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths).select("*", F.xxhash64("upload_id", *ADDRESS).alias("address"))
+    wanted = addresses.select(F.xxhash64(*addresses.columns).alias("address"))
+    return rows.join(F.broadcast(wanted) if addresses.count() <= MAX_BROADCAST_UPLOADS else wanted, "address", "semi")
+
+
 def maintain_person_filter(
-    uploads: DataFrame, detector: Loader, store: FolderStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
+    uploads: DataFrame, detector: Loader, store: LogStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Write ``archives/id-<upload>.zip`` for every readable upload, and keep ``daily_uploads`` current.
 
-    ``annotations`` and ``unreadable`` grow with each batch. Every id is remembered in ``seen_uploads``, so a retry
-    is recognised however late it comes, before the detector spends time on it.
+    ``uploads`` is a stream of Parquet files. ``annotations`` and ``unreadable`` grow with each batch. Spark's state
+    remembers every id, so a retry is recognised however late it comes. Only ids and addresses take part in that; the
+    archives of the new uploads are then read where they lie.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(addresses: DataFrame, batch_id: int) -> None:
         sent_on = F.col("sent_at").cast("date").alias("sent_on")
-        arrived = batch.select("upload_id", sent_on, "zip_bytes").dropDuplicates(["upload_id"])
-        resumes = store.exists("seen_uploads", before=batch_id)
-        if resumes:
-            arrived = arrived.join(store.read("seen_uploads", before=batch_id), "upload_id", "left_anti")
-        inspected = inspect_uploads(spread(arrived, "upload_id"), detector)
+        arrived = _fetch(materialize(addresses), uploads.schema).select("upload_id", sent_on, "zip_bytes")
+        inspected = inspect_uploads(arrived, detector)
         totals = _daily_counts(inspected)
-        if resumes:
+        if store.exists("daily_uploads", before=batch_id):
             both = totals.unionByName(store.read("daily_uploads", before=batch_id))
             totals = both.groupBy("sent_on").agg(*(F.sum(name).alias(name) for name in COUNTS))
         archive_name = name_for_id(F.col("upload_id"), ".zip")
@@ -53,15 +69,15 @@ def maintain_person_filter(
             lambda: write_filtered_archives(inspected, archive_name, f"{store.root}/archives"),
             lambda: store.append("annotations", annotations_of(inspected), batch_id),
             lambda: store.append("unreadable", unreadable(inspected), batch_id),
-            lambda: store.append("seen_uploads", inspected.where("entry_no = 0").select("upload_id"), batch_id),
             lambda: store.replace("daily_uploads", totals, batch_id),
         )
 
-    return start_batches(uploads, process, store, "annotations", trigger)
+    first_seen = uploads.select("upload_id", *ADDRESS).toDF("upload_id", "file", "row").dropDuplicates(["upload_id"])
+    return start_batches(first_seen, process, store, "annotations", trigger)
 
 
 def person_filter_stream(spark: SparkSession, folder: str, detector: Loader = digest_detector) -> DataFrame:
     """Stream the uploads through the person filter and return, per day, what came in and what was kept."""
-    store = scratch_store(spark)
+    store = scratch_log(spark)
     maintain_person_filter(replay_table(spark, folder, "image_uploads"), detector, store).awaitTermination()
     return store.read("daily_uploads")
