@@ -1,5 +1,6 @@
 import hashlib
 import io
+import os
 import struct
 import warnings
 import zipfile
@@ -13,7 +14,8 @@ import pytest
 from tests.support import physical_plan, read_rows, rows_of, stop_after_write, write_tables
 from tidemill.models.stand_ins import digest_detector
 from tidemill.plans import uploads
-from tidemill.sources.pictures import BOX_COLOUR, encode_jpeg
+from tidemill.sources.log_store import LogStore
+from tidemill.sources.pictures import BOX_COLOUR, pillow_painter
 from tidemill.sources.store import FolderStore
 from tidemill.streaming.replay import stream_folder
 from tidemill.streaming.uploads import maintain_person_filter, person_filter_stream
@@ -185,53 +187,57 @@ def test_filter_writes_the_same_outputs_when_run_again(spark, odd, tmp_path):
         assert_outputs(FolderStore(spark, f"{tmp_path}/out put"), tmp_path / "out put", odd)
 
 
+def test_every_file_is_accounted_for_and_a_rerun_leaves_no_stale_archive(spark, tmp_path):
+    def run():
+        summary = uploads.run_person_filter(spark, f"{tmp_path}/inbox", f"{tmp_path}/out", digest_detector)
+        return sorted(row[1] for row in rows_of(summary)), sorted(os.listdir(tmp_path / "out" / "archives"))
+
+    (tmp_path / "inbox").mkdir()
+    names = [".y.zip", "B.ZIP", "_x.zip", "a.zip"]
+    for name in [*names, "notes.txt"]:
+        (tmp_path / "inbox" / name).write_bytes(zipped(*PICTURES))
+    (tmp_path / "inbox" / "empty.zip").touch()
+    assert run() == (["bad_archive", *["ok"] * 4], names)
+    (tmp_path / "inbox" / "a.zip").write_bytes(b"spoilt")
+    assert run() == ([*["bad_archive"] * 2, *["ok"] * 3], names[:3])
+
+
 def test_stream_totals(spark, small):
     assert rows_of(person_filter_stream(spark, small)) == daily_totals(small)
 
 
 def test_stream_survives_a_stop_and_late_retries(spark, odd, tmp_path):
-    store = FolderStore(spark, f"{tmp_path}/store")
-    for number, rows in enumerate((ODD_UPLOADS[:1] * 2, ODD_UPLOADS[:4], ODD_UPLOADS)):
-        write_tables(tmp_path / "inbox" / str(number), image_uploads=rows)
+    store = LogStore(spark, f"{tmp_path}/store")
+    for number, rows in enumerate((ODD_UPLOADS[:1] * 2, ODD_UPLOADS[:4], ODD_UPLOADS, ODD_UPLOADS[:2])):
+        write_tables(tmp_path / "inbox" / f"day [{number}] 100%", image_uploads=rows)
         stream = stream_folder(spark, f"{tmp_path}/inbox/*", "image_uploads", files_per_batch=1)
-        with stop_after_write(store, "seen_uploads", when=number == 1):
+        with stop_after_write(store, "unreadable", when=number == 1):
             maintain_person_filter(stream, digest_detector, store).awaitTermination()
     assert rows_of(store.read("daily_uploads")) == daily_totals(odd)
     assert_outputs(store, tmp_path / "store", odd)
 
 
-def decoded(spark, tmp_path, jpeg):
-    (tmp_path / "picture.jpg").write_bytes(jpeg)
-    image = spark.read.format("image").load(f"{tmp_path}/picture.jpg").first()["image"]
-    return np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], 3)[..., ::-1].astype(int)
-
-
-def test_jpeg_survives_an_independent_decoder(spark, tmp_path):
-    pixels = np.random.default_rng(6).integers(0, 256, (21, 45, 3), dtype=np.uint8)
-    pixels[:8, :24], pixels[8:16, :8] = (0, 0, 255), 255 * (np.indices((8, 8)).sum(axis=0) % 2)[..., None]
-    assert np.abs(decoded(spark, tmp_path, encode_jpeg(pixels)) - pixels).mean() < 4
-
-
-def test_rendering_draws_the_box_and_keeps_the_name(spark, tmp_path):
-    def load():
-        return lambda images: [[(0, 0.9, 20.0, 30.0, 50.0, 44.0), (1, 0.9, 2.0, 2.0, 8.0, 8.0)]] * len(images)
-
-    archive = zipped(("a.png", png(np.full((48, 70, 3), (200, 40, 10), np.uint8))), PICTURES[0])
-    folder = write_tables(tmp_path / "tables", image_uploads=[(1, None, None, archive), *ODD_UPLOADS[2:6]])
-    (*first, data), (*second, empty) = rows_of(uploads.render_annotated_images(spark, folder, detector=load))
-    assert (first, second, unzipped(empty)) == ([1, 1, 1], [6, 0, 0], [])
-    ((name, jpeg),) = unzipped(data)
-    pixels = decoded(spark, tmp_path, jpeg)
-    assert name == "a.png" and pixels.shape == (48, 70, 3)
-    assert np.abs(pixels[[30, 44, 37, 37], [35, 35, 20, 50]] - BOX_COLOUR).max() < 25
-    assert np.abs(pixels[[37, 2], [35, 5]] - (200, 40, 10)).max() < 25 and pixels[20:25, 20:64, 1].max() > 120
-
-
-def test_rendering_covers_every_kept_image(spark, tiny):
+def test_the_callers_painter_renders_every_kept_image_that_it_can(spark, tiny, tmp_path):
     def load():
-        return lambda pictures: [b"%d marks" % len(picture["marks"]) for picture in pictures]
-
-    names = {upload: [name for name, _ in kept(rows)] for upload, rows in entries(tiny).items() if rows is not None}
-    for painter, sign in ((None, b"\xff\xd8\xff"), (load, b" marks")):
-        rows = rows_of(uploads.render_annotated_images(spark, tiny, painter=painter))
-        assert {row[0]: [name for name, data in unzipped(row[3]) if sign in data] for row in rows} == names
+        def paint(content, marks):
+            return None if content.startswith(b"\x89PNG") else " ".join(mark["caption"] for mark in marks).encode()
+
+        return lambda pictures: [paint(**picture) for picture in pictures]
+
+    uploads.person_filter_archives(spark, tiny, target=str(tmp_path), painter=load)
+    readable = {upload: kept(rows) for upload, rows in entries(tiny).items() if rows is not None}
+    for upload, images in readable.items():
+        captions = ((name, [f"person {box[2]:.2f}" for box in people(data, "image")], data) for name, data in images)
+        painted = [(name, " ".join(texts).encode()) for name, texts, data in captions if data[0] == 0xFF]
+        assert unzipped((tmp_path / "archives" / f"id-{upload}.zip").read_bytes()) == painted
+    undecodable = FolderStore(spark, str(tmp_path)).read("unreadable").where("status = 'image'").count()
+    assert undecodable == sum(data[0] == 0x89 for images in readable.values() for _, data in images) > 0
+
+
+def test_pillow_draws_the_box():
+    image = pytest.importorskip("PIL.Image")
+    mark = {"x1": 20, "y1": 30, "x2": 50, "y2": 44, "caption": "person 0.90", "anchor_x": 20, "anchor_y": 25}
+    contents = png(np.zeros((48, 70, 3), np.uint8)), PICTURES[0][1]
+    jpeg, broken = pillow_painter()([{"content": content, "marks": [mark]} for content in contents])
+    pixels = np.asarray(image.open(io.BytesIO(jpeg)))
+    assert broken is None and pixels.shape == (48, 70, 3) and pixels[44, 35].argmax() == np.argmax(BOX_COLOUR)

@@ -11,8 +11,7 @@ from tidemill.operators.cleaning import drop_copies
 from tidemill.operators.inference import Loader, apply_model
 from tidemill.operators.partitioning import spread
 from tidemill.sources.archives import pack, unpack
-from tidemill.sources.files import empty_files, id_from_name, name_for_id, read_files, write_files
-from tidemill.sources.pictures import paint_pictures
+from tidemill.sources.files import name_for_id, read_every_file, write_files
 from tidemill.sources.store import FolderStore
 from tidemill.sources.tables import read_table
 from tidemill.workspace import concurrently, materialize, scratch_path
@@ -93,18 +92,34 @@ def write_filtered_archives(inspected: DataFrame, name: Column, folder: str) ->
     return write_files(wanted.groupBy(name.alias("name")).agg(pack().alias("content")), folder)
 
 
-def run_person_filter(spark: SparkSession, source: str, target: str, detector: Loader) -> DataFrame:
+def with_marks_painted(inspected: DataFrame, painter: Loader) -> DataFrame:
+    """Replace each kept image by a JPEG with its marks drawn in. One that cannot be decoded is set aside instead.
+
+    ``painter`` turns a list of ``{"content": bytes, "marks": [...]}`` into JPEG bytes, or ``None`` where it cannot.
+    """
+    picture = F.when(F.col("kept"), F.struct("content", "marks"))
+    painted = inspected.withColumn("content", apply_model(painter, picture, "binary", 1))
+    failed = F.col("kept") & F.col("content").isNull()
+    problem = F.when(failed, "the picture cannot be decoded").otherwise(F.col("problem"))
+    return materialize(painted.withColumns({"kept": F.col("kept") & ~failed, "problem": problem}))
+
+
+def run_person_filter(
+    spark: SparkSession, source: str, target: str, detector: Loader, painter: Loader | None = None
+) -> DataFrame:
     """Filter a folder of ZIP files for pictures of people, and return what became of each archive.
 
     ``target`` receives the folder ``archives``, with one filtered ZIP under the name of each readable input, and the
-    tables ``annotations`` and ``unreadable``. Running the job again replaces them.
+    tables ``annotations`` and ``unreadable``. Running the job again replaces each of the three as a whole. Pictures
+    are packed unchanged or, given a ``painter``, with their boxes and captions drawn in.
     """
-    files = read_files(spark, source, "*.zip").unionByName(empty_files(spark, source, ".zip"), allowMissingColumns=True)
-    uploads = files.select(id_from_name(F.col("name")), "name", "content").toDF("upload_id", "name", "zip_bytes")
+    uploads = read_every_file(spark, source, ".zip").toDF("upload_id", "name", "zip_bytes")
     inspected, store = inspect_uploads(uploads, detector), FolderStore(spark, target)
+    if painter is not None:
+        inspected = with_marks_painted(inspected, painter)
     concurrently(
         spark,
-        lambda: write_filtered_archives(inspected, F.col("name"), f"{store.root}/archives"),
+        lambda: store.publish("archives", lambda folder: write_filtered_archives(inspected, F.col("name"), folder)),
         lambda: store.replace("annotations", annotations_of(inspected)),
         lambda: store.replace("unreadable", unreadable(inspected)),
     )
@@ -117,29 +132,6 @@ def run_person_filter(spark: SparkSession, source: str, target: str, detector: L
     )
 
 
-def annotated_archives(inspected: DataFrame, painter: Loader | None = None) -> DataFrame:
-    """Per readable upload, a ZIP of its kept images as JPEGs with their marks drawn in, under their own names.
-
-    ``painter`` turns a list of ``{"content": bytes, "marks": [...]}`` into JPEG bytes, or ``None`` for a picture that
-    it cannot decode. Without one a minimal built-in painter is used.
-    """
-    kept = inspected.where("kept").select("upload_id", "entry_no", "entry_name", "content", "marks")
-    if painter is None:
-        painted = paint_pictures(kept)
-    else:
-        painted = kept.withColumn("content", apply_model(painter, F.struct("content", "marks"), "binary", 1))
-    readable = inspected.where(F.col("status") == "ok").select("upload_id")
-    return (
-        painted.unionByName(readable, allowMissingColumns=True)
-        .groupBy("upload_id")
-        .agg(
-            F.count("content").cast("int").alias("rendered"),
-            (F.count("entry_no") - F.count("content")).cast("int").alias("undecodable"),
-            pack().alias("zip_bytes"),
-        )
-    )
-
-
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload once: a retried one repeats its whole row."""
     uploads = drop_copies(read_table(spark, folder, "image_uploads"), "upload_id")
@@ -168,16 +160,13 @@ def person_annotations(spark: SparkSession, folder: str, detector: Loader = dige
 
 
 def person_filter_archives(
-    spark: SparkSession, folder: str, detector: Loader = digest_detector, target: str | None = None
+    spark: SparkSession,
+    folder: str,
+    detector: Loader = digest_detector,
+    target: str | None = None,
+    painter: Loader | None = None,
 ) -> DataFrame:
     """The whole person filter, run on the stored uploads written out as ZIP files."""
     uploads, files = _uploads(spark, folder), scratch_path(spark, "uploads")
     write_files(uploads.select(name_for_id(F.col("upload_id"), ".zip"), "zip_bytes").toDF("name", "content"), files)
-    return run_person_filter(spark, files, target or scratch_path(spark, "person-filter"), detector)
-
-
-def render_annotated_images(
-    spark: SparkSession, folder: str, detector: Loader = digest_detector, painter: Loader | None = None
-) -> DataFrame:
-    """Per readable upload, a ZIP of the pictures with a person, each with its boxes and captions drawn in."""
-    return annotated_archives(inspect_uploads(_uploads(spark, folder), detector), painter)
+    return run_person_filter(spark, files, target or scratch_path(spark, "person-filter"), detector, painter)

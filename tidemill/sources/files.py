@@ -7,23 +7,20 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemill.operators.partitioning import task_count
-from tidemill.workspace import hadoop_path
+from tidemill.operators.partitioning import FULL_TASK_BYTES, cores, task_count
+from tidemill.workspace import hadoop_path, small_table
+
+BYTES_PER_BATCH = 32 << 20
 
 
 def name_for_id(file_id: Column, ending: Column | str) -> Column:
-    """The file name ``id-<number><ending>``, from which :func:`id_from_name` recovers the number."""
+    """The file name ``id-<number><ending>``, from which :func:`read_every_file` recovers the number."""
     return F.concat(F.lit("id-"), file_id.cast("string"), F.lit(ending))
 
 
-def id_from_name(name: Column) -> Column:
-    """The number in a file name of the form ``id-<number>.<ending>``; a hash of any other name."""
-    return F.coalesce(F.regexp_extract(name, r"\Aid-(-?\d+)\.\w+\z", 1).try_cast("bigint"), F.xxhash64(name))
-
-
 def _uri(spark: SparkSession, folder: str) -> str:
     """An existing folder's full address behind any mount table, for tasks that reach it without Hadoop."""
     file_system, path = hadoop_path(spark, folder)
@@ -44,17 +41,37 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return files.select(F.substring_index("path", "/", -1).alias("name"), "content").coalesce(task_count(files))
 
 
-def empty_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """The names of the zero-length files that :func:`read_files` passes over."""
-    uri = _uri(spark, folder)
+def read_every_file(spark: SparkSession, folder: str, *endings: str) -> DataFrame:
+    """Rows ``(id, name, content)`` for all files in ``folder`` with one of the lower-case ``endings``, in any case.
 
-    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(uri)
-        listing = file_system.get_file_info(fs.FileSelector(root))
-        names = [info.base_name for info in listing if info.size == 0 and info.base_name.endswith(ending)]
-        yield pa.record_batch({"name": pa.array(names, pa.string())})
+    Spark's own reader passes over empty files and names that start with ``_`` or a dot. Here the folder is listed once
+    and the tasks open every name. ``id`` is the number in a name ``id-<number>.<ending>`` if no other file has that
+    number, and else a hash of the name.
+    """
+    uri = _uri(spark, folder)
+    file_system, root = _open_folder(uri)
+    listing = file_system.get_file_info(fs.FileSelector(root))
+    wanted = [info for info in listing if info.is_file and info.base_name.lower().endswith(endings)]
 
-    return spark.range(1, numPartitions=1).mapInArrow(find, "name string")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, _ = _open_folder(uri)
+        for batch in batches:
+            contents, size = [], 0
+            for end, name in enumerate(batch["name"].to_pylist(), start=1):
+                with source.open_input_file(f"{root}/{name}") as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+                if size > BYTES_PER_BATCH or end == batch.num_rows:
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    number = F.regexp_extract("name", r"\Aid-(-?\d+)\.\w+\z", 1).try_cast("bigint")
+    proposed = F.coalesce(number, F.xxhash64("name"))
+    file_id = F.when(F.count("*").over(Window.partitionBy(proposed)) == 1, proposed).otherwise(F.xxhash64("name"))
+    names = small_table(spark, ((info.base_name,) for info in wanted), "name string")
+    tasks = max(cores(spark), sum(info.size for info in wanted) // FULL_TASK_BYTES)
+    dealt = names.select(file_id.alias("id"), "name").repartition(tasks, "name")
+    return dealt.mapInArrow(read, "id bigint, name string, content binary")
 
 
 def write_files(files: DataFrame, folder: str) -> int:

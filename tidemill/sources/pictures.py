@@ -1,130 +1,28 @@
-"""Decode pictures, draw boxes on them and encode them as JPEG, where no imaging package is installed.
-
-Decoding is left to Spark's image source. Drawing and encoding are the bare minimum; a job that has Pillow or OpenCV
-should pass its own painter instead, which is faster and needs no intermediate files.
-"""
+"""A painter for annotated pictures, built on Pillow, which the executors must have if it is used."""
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tidemill.operators.joins import lookup_join
-from tidemill.operators.partitioning import spread, task_count
-from tidemill.sources.files import write_files
-from tidemill.workspace import materialize, scratch_path
+import io
+from collections.abc import Callable, Sequence
 
 # Red, green and blue of a box and of its caption, and the width of the box's line.
 BOX_COLOUR, CAPTION_COLOUR, LINE_WIDTH = (0, 0, 255), (0, 155, 255), 2
 
-# The characters of a caption, three dots wide and five high: one octal digit per row.
-GLYPHS = {
-    "0": "75557", "1": "26227", "2": "71747", "3": "71717", "4": "55711", "5": "74717",
-    "6": "74757", "7": "71111", "8": "75757", "9": "75717", ".": "00002", "e": "25743",
-    "n": "06555", "o": "02552", "p": "06564", "r": "03444", "s": "34216",
-}
-
-_FREQUENCIES = np.arange(8)
-_COSINES = np.cos(np.outer(_FREQUENCIES, 2 * _FREQUENCIES + 1) * np.pi / 16) / 2
-_COSINES[0] /= np.sqrt(2)
-_ZIGZAG = sorted(range(64), key=lambda at: (at // 8 + at % 8, at // 8 if (at // 8 + at % 8) % 2 else at % 8))
-_STEPS = (2 + np.add.outer(_FREQUENCIES, _FREQUENCIES)).ravel()[_ZIGZAG]
-# Every run length and size gets an 8-bit code, its place in this list. Sizes of the mean get 4-bit codes.
-_RUN_SYMBOLS = [0x00, 0xF0, *(run << 4 | size for run in range(16) for size in range(1, 11))]
-_RUN_CODES = {symbol: f"{code:08b}" for code, symbol in enumerate(_RUN_SYMBOLS)}
-
-
-def _fill(pixels: np.ndarray, x: int, y: int, width: int, height: int, colour: Sequence[int]) -> None:
-    pixels[max(y, 0) : max(y + height, 0), max(x, 0) : max(x + width, 0)] = colour
-
-
-def draw(pixels: np.ndarray, mark: dict) -> None:
-    """Draw a box and, standing on its anchor, a caption. Whatever falls outside the picture is cut off."""
-    left, top, right, bottom = (mark[name] - LINE_WIDTH // 2 for name in ("x1", "y1", "x2", "y2"))
-    for x, y in ((left, top), (right, bottom)):
-        _fill(pixels, left, y, right - left + LINE_WIDTH, LINE_WIDTH, BOX_COLOUR)
-        _fill(pixels, x, top, LINE_WIDTH, bottom - top + LINE_WIDTH, BOX_COLOUR)
-    dot = 1 + min(pixels.shape[:2]) // 256
-    for place, character in enumerate(mark["caption"]):
-        for row, digit in enumerate(GLYPHS.get(character, "")):
-            for column in (at for at in range(3) if int(digit) & (4 >> at)):
-                x, y = mark["anchor_x"] + (4 * place + column) * dot, mark["anchor_y"] + (row - 5) * dot
-                _fill(pixels, x, y, dot, dot, CAPTION_COLOUR)
-
-
-def _amplitude(value: int) -> str:
-    size = abs(value).bit_length()
-    return f"{value if value > 0 else value + (1 << size) - 1:0{size}b}" if value else ""
-
-
-def _segment(marker: int, body: bytes) -> bytes:
-    return struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body
-
-
-def encode_jpeg(pixels: np.ndarray) -> bytes:
-    """An RGB picture as a baseline JPEG (ITU-T T.81) without subsampling."""
-    height, width, _ = pixels.shape
-    red, green, blue = np.pad(pixels, ((0, -height % 8), (0, -width % 8), (0, 0)), "edge").transpose(2, 0, 1)
-    luma = 0.299 * red + 0.587 * green + 0.114 * blue
-    planes = np.stack([luma - 128, (blue - luma) / 1.772, (red - luma) / 1.402])
-    blocks = planes.reshape(3, len(luma) // 8, 8, -1, 8).transpose(1, 3, 0, 2, 4)
-    levels = np.rint((_COSINES @ blocks @ _COSINES.T).reshape(-1, 3, 64)[..., _ZIGZAG] / _STEPS).astype(int)
-    levels[..., 0] = np.diff(levels[..., 0], axis=0, prepend=0)
-
-    bits = []
-    for mean, *details in levels.reshape(-1, 64).tolist():
-        bits += [f"{abs(mean).bit_length():04b}", _amplitude(mean)]
-        run = 0
-        for value in details if any(details) else (0,):
-            if value:
-                symbol = (run % 16) << 4 | abs(value).bit_length()
-                bits += [_RUN_CODES[0xF0] * (run // 16), _RUN_CODES[symbol], _amplitude(value)]
-            run = 0 if value else run + 1
-        bits.append(_RUN_CODES[0x00] if run else "")
-    text = "".join(bits)
-    scan = int(text + "1" * (-len(text) % 8), 2).to_bytes(-(-len(text) // 8), "big")
-
-    def code_table(kind: int, code_length: int, symbols: Sequence[int]) -> bytes:
-        return bytes([kind, *(len(symbols) * (length == code_length) for length in range(1, 17)), *symbols])
-
-    headers = (
-        _segment(0xDB, bytes([0, *_STEPS])),
-        _segment(0xC0, struct.pack(">BHHB", 8, height, width, 3) + bytes([1, 0x11, 0, 2, 0x11, 0, 3, 0x11, 0])),
-        _segment(0xC4, code_table(0x00, 4, range(12)) + code_table(0x10, 8, _RUN_SYMBOLS)),
-        _segment(0xDA, bytes([3, 1, 0, 2, 0, 3, 0, 0, 63, 0])),
-    )
-    return b"".join([b"\xff\xd8", *headers, scan.replace(b"\xff", b"\xff\x00"), b"\xff\xd9"])
-
-
-def _paint(image: dict | None, marks: list[dict]) -> bytes | None:
-    if not image or image["height"] <= 0:
-        return None
-    channels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-    pixels = channels[..., [0, 0, 0] if channels.shape[2] < 3 else [2, 1, 0]]
-    for mark in marks:
-        draw(pixels, mark)
-    return encode_jpeg(pixels)
-
 
-def paint_pictures(pictures: DataFrame) -> DataFrame:
-    """Replace ``content`` by a JPEG with the row's ``marks`` drawn on it; by null if it cannot be decoded."""
-    spark, folder = pictures.sparkSession, scratch_path(pictures.sparkSession, "pictures")
-    named = pictures.withColumn("name", F.sha2("content", 256))
-    if not write_files(named.dropDuplicates(["name"]), folder):
-        return pictures
-    files = spark.read.format("image").load(folder)
-    decoded = files.select(F.substring_index("image.origin", "/", -1).alias("name"), "image")
+def pillow_painter() -> Callable[[Sequence[dict]], list[bytes | None]]:
+    """A loader: each picture as a JPEG with its boxes and captions drawn in; ``None`` if it cannot be decoded."""
+    from PIL import Image, ImageDraw
 
-    @F.arrow_udf("binary")
-    def paint(images: pa.Array, marks: pa.Array) -> pa.Array:
-        return pa.array([_paint(i.as_py(), m.as_py()) for i, m in zip(images, marks, strict=True)], pa.binary())
+    def paint(content: bytes, marks: Sequence[dict]) -> bytes | None:
+        try:
+            image = Image.open(io.BytesIO(content)).convert("RGB")
+        except (OSError, ValueError, SyntaxError, Image.DecompressionBombError):
+            return None
+        pen, jpeg = ImageDraw.Draw(image), io.BytesIO()
+        for mark in marks:
+            pen.rectangle([mark[corner] for corner in ("x1", "y1", "x2", "y2")], outline=BOX_COLOUR, width=LINE_WIDTH)
+            pen.text((mark["anchor_x"], mark["anchor_y"]), mark["caption"], fill=CAPTION_COLOUR, anchor="ls")
+        image.save(jpeg, "JPEG")
+        return jpeg.getvalue()
 
-    stored = materialize(decoded.coalesce(task_count(files)))
-    wanted = named.drop("content")
-    joined = lookup_join(spread(wanted, *wanted.columns), stored, "name", "left", row_id=F.struct(*wanted.columns))
-    return joined.withColumn("content", paint("image", "marks")).select(pictures.columns)
+    return lambda pictures: [paint(**picture) for picture in pictures]
