@@ -1,9 +1,8 @@
 import numpy as np
 import pytest
 
-from tests.support import INF, NAN, assert_matches_sql, read_rows, rows_of, write_tables
+from tests.support import INF, NAN, another_cluster, assert_matches_sql, read_rows, rows_of, write_tables
 from tidemill.models import forest
-from tidemill.models.trees import TreeModel
 from tidemill.plans import passengers, passengers_sql
 from tidemill.sources.store import FolderStore
 from tidemill.sources.tables import read_table
@@ -87,23 +86,37 @@ def test_sex_matters_most(spark, small):
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0 and shares["sex"] >= 0.25
 
 
-def test_forest_from_counts_agrees_with_forest_from_rows(xor, monkeypatch):
+def test_forest_learns_an_interaction_alike_on_any_cluster(spark, xor):
     features, train, test = ["a", "b", "noise", "constant"], xor.where("fold = 0"), xor.where("fold = 1")
-    from_counts = forest.fit_forest(train, features, "y", trees=600, max_depth=8, seed=0)
-    monkeypatch.setattr(forest, "MAX_CELLS", 10)
-    from_rows = forest.fit_forest(train, features, "y", trees=600, max_depth=8, seed=0)
-    assert isinstance(from_counts, forest.CellForest) and isinstance(from_rows, TreeModel)
-    assert from_counts.importances == pytest.approx(from_rows.importances, abs=0.05)
-    assert from_counts.importances[3] == 0
-    for model in (from_counts, from_rows):
-        assert model.score(test).where("prediction = y").count() >= 950
-
-
-def test_grid_read_off_one_forest_equals_separate_forests(xor, monkeypatch):
-    def scores(sizes, depths):
-        return rows_of(forest.cross_validate_forests(xor, ["a", "b", "noise"], "y", sizes, depths, seed=0))
-
-    grid = scores([3, 60], [1, 6])
-    assert grid == [row for size in (3, 60) for depth in (1, 6) for row in scores([size], [depth])]
-    monkeypatch.setattr(forest, "MAX_CELLS", 10)
-    np.testing.assert_allclose(scores([60], [6]), grid[-2:], atol=0.05)
+    model = forest.fit_forest(train, "noise", features, "y", trees=60, max_depth=8, seed=0)
+    assert min(model.importances[:2]) > 3 * model.importances[2] and model.importances[3] == 0
+    assert model.score(test).where("prediction = y").count() >= 950
+    with another_cluster(spark):
+        again = forest.fit_forest(train.repartition(5), "noise", features, "y", trees=60, max_depth=8, seed=0)
+    assert again.importances == model.importances
+
+
+def test_grid_read_off_one_forest_agrees_with_separate_forests(xor):
+    features = ["a", "b", "noise"]
+    grid = rows_of(forest.cross_validate_forests(xor, "noise", features, "y", [60, 1], [1, 6], seed=0))
+    assert [row[:4] for row in grid] == [(n, depth, fold, 1000) for n in (1, 60) for depth in (1, 6) for fold in (0, 1)]
+    for trees, depth, fold, n, accuracy in grid[4:]:
+        model = forest.fit_forest(xor.where(xor.fold != fold), "noise", features, "y", trees, depth, seed=1)
+        right = model.score(xor.where(xor.fold == fold)).where("prediction = y").count()
+        assert accuracy == pytest.approx(right / n, abs=0.1 if depth == 1 else 0.03)
+
+
+def test_the_winner_of_the_search_is_refitted_and_predicts(spark, small, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    rows = rows_of(passengers.survival_model_selection(spark, small, sizes=[2, 15], depths=[1, 5], target=store))
+    candidates = rows_of(store.read("forest_candidates").select("trees", "max_depth", "mean_accuracy"))
+    best = min(candidates, key=lambda row: (-row[2], row[1], row[0]))
+    assert len(candidates) == 4 and {row[3:6] for row in rows} == {best} and best[2] >= 0.75
+    assert rows_of(store.read("survival_predictions")) == [(row[0], row[2], *row[6:]) for row in rows if not row[1]]
+    refitted = passengers.survival_prediction(spark, small, trees=best[0], max_depth=best[1])
+    assert [(*row[:3], *row[6:]) for row in rows] == rows_of(refitted)
+
+
+def test_one_fold_selects_nothing(spark, tmp_path):
+    folder = write_tables(tmp_path, passengers=[ODD_PASSENGERS[0], ODD_PASSENGERS[6]])
+    assert passengers.survival_model_selection(spark, folder).count() == 0

@@ -1,257 +1,145 @@
-"""Random forests on a few features, grown from a table of counts.
-
-Like MLlib, a forest here sees each feature as one of 32 quantile bins and draws bootstrap weights from a Poisson
-distribution. All rows in one combination of bins (a *cell*) then look alike, and their total weight is itself a
-Poisson draw, so the counts of either label per cell carry everything a tree can learn. One aggregation reduces a
-table of any size to those counts, and the trees are grown from them side by side, one batch per task. Every row
-counts and none is sampled away. Where there are too many cells, MLlib trains on the rows instead.
-"""
+"""Random forests for a 0/1 label, and cross-validation of their size and depth. MLlib grows every tree."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.arrays import constant_array
-from tidemill.functions.numeric import add_all
-from tidemill.models.logistic import with_decision
+from tidemill.models.blocks import Block, add_up, map_blocks
 from tidemill.models.trees import TreeModel, fit_trees
-from tidemill.operators.joins import lookup_join
-from tidemill.operators.metrics import accuracy
-from tidemill.operators.partitioning import cores
-from tidemill.operators.quantiles import quantiles
-from tidemill.workspace import arrow_schema, materialize, small_table
-
-BIN_BITS = 5
-BINS = 1 << BIN_BITS
-# The largest table of counts that is sent to the tasks: 14 MB.
-MAX_CELLS = 500_000
-TREES_PER_TASK = 50
+from tidemill.operators.partitioning import fixed_layout
+from tidemill.workspace import cached, concurrently, scratch_path, small_table
 
-VOTES = "fold int, last_tree int, max_depth int, cell bigint, n bigint, ones bigint, votes double"
 FOLD_SCORES = "trees int, max_depth int, fold int, n bigint, accuracy double"
-
-# Per node: the feature it tests, the highest bin that goes left, its left child, and its share of label 1.
-# The right child follows the left one. A leaf sends every bin left, to itself.
-Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-
-
-def _cell_of(train: DataFrame, features: Sequence[str]) -> Column:
-    """A row's bins packed into one number. Bin edges are exact quantiles of the training rows."""
-    edges = quantiles(train, features, [at / BINS for at in range(1, BINS)])
-
-    def bin_of(name: str) -> Column:
-        distinct = constant_array(sorted(set(edges[name]) - {None}))
-        return F.array_size(F.filter(distinct, lambda edge: edge < F.col(name))).cast("bigint")
-
-    return add_all(F.shiftleft(bin_of(name), BIN_BITS * at) for at, name in enumerate(features))
-
-
-def _unpack(cells: np.ndarray, features: int) -> np.ndarray:
-    return ((cells[:, None] >> (BIN_BITS * np.arange(features))) & (BINS - 1)).astype(np.uint8)
-
-
-def _count_cells(train: DataFrame, features: Sequence[str], label: str, fold: Column) -> tuple[Column, dict] | None:
-    """The cell expression and the label counts per cell and fold; ``None`` if there are over ``MAX_CELLS``."""
-    if BIN_BITS * len(features) > 63:
-        return None
-    cell = _cell_of(train, features)
-    grouped = train.groupBy(cell.alias("cell"), fold.alias("fold"))
-    table = grouped.agg(F.count("*").alias("n"), F.sum(label).alias("ones")).limit(MAX_CELLS + 1).toArrow()
-    if table.num_rows > MAX_CELLS:
-        return None
-    table = table.sort_by([("cell", "ascending"), ("fold", "ascending")])
-    return cell, {name: table[name].to_numpy() for name in table.column_names}
-
-
-def _best_splits(
-    bins: np.ndarray, n: np.ndarray, ones: np.ndarray, node: np.ndarray, nodes: int, random: np.random.Generator
-) -> tuple[np.ndarray, ...]:
-    """For every node of a level: the best feature and threshold, their gain in Gini purity, and the share of 1s."""
-    # Each node tries a random few of the features that still vary within it.
-    tried = math.isqrt(bins.shape[1])
-    some_row = np.zeros(nodes, dtype=np.int64)
-    some_row[node] = np.arange(len(node))
-    rows, varying = np.nonzero(bins != bins[some_row[node]])
-    is_constant = np.ones((nodes, bins.shape[1]))
-    is_constant[node[rows], varying] = 0
-    candidates = np.argsort(is_constant + random.random(is_constant.shape), axis=1)[:, :tried]
-
-    slots = (node[:, None] * tried + np.arange(tried)) * BINS + np.take_along_axis(bins, candidates[node], axis=1)
-    left_n, left_ones = (
-        np.bincount(slots.ravel(), np.repeat(weights, tried), nodes * tried * BINS).reshape(nodes, -1, BINS).cumsum(2)
-        for weights in (n, ones)
-    )
-    all_n, all_ones = left_n[:, :1, -1:], left_ones[:, :1, -1:]
-    gain = (left_ones * all_n - all_ones * left_n) ** 2 / np.maximum(left_n * (all_n - left_n) * all_n, 1)
-    choice, threshold = np.divmod(gain.reshape(nodes, -1).argmax(axis=1), BINS)
-    each = np.arange(nodes)
-    return candidates[each, choice], threshold, gain[each, choice, threshold], (all_ones / all_n).ravel()
-
-
-def _grow(bins: np.ndarray, n: np.ndarray, ones: np.ndarray, max_depth: int, seed: list) -> tuple[Tree, np.ndarray]:
-    """One tree on a bootstrap sample, grown a level at a time, and each feature's total gain."""
-    random = np.random.default_rng(seed)
-    drawn_ones = random.poisson(ones)
-    drawn = drawn_ones + random.poisson(n - ones)
-    if drawn.any():
-        bins, n, ones = bins[drawn > 0], drawn[drawn > 0], drawn_ones[drawn > 0]
-    node, nodes, first = np.zeros(len(n), dtype=np.int64), 1, 0
-    levels, gains = [], np.zeros(bins.shape[1])
-    while nodes:
-        feature, threshold, gain, share = _best_splits(bins, n, ones, node, nodes, random)
-        splits = (gain > 0) & (len(levels) < max_depth)
-        gains += np.bincount(feature, gain * splits, len(gains))
-        left = 2 * (np.cumsum(splits) - 1)
-        child = first + np.where(splits, nodes + left, np.arange(nodes))
-        levels.append((feature, np.where(splits, threshold, BINS), child, share))
-
-        goes_on = splits[node]
-        bins, n, ones, node = bins[goes_on], n[goes_on], ones[goes_on], node[goes_on]
-        node = left[node] + (bins[np.arange(len(node)), feature[node]] > threshold[node])
-        first, nodes = first + nodes, 2 * int(splits.sum())
-    return tuple(np.concatenate(column) for column in zip(*levels, strict=True)), gains
-
-
-def _walk(tree: Tree, bins: np.ndarray, depths: Sequence[int]) -> np.ndarray:
-    """The tree's probability for every row of ``bins`` when cut off at each of the ascending ``depths``."""
-    feature, threshold, child, share = tree
-    node, rows, shares = np.zeros(len(bins), dtype=np.int64), np.arange(len(bins)), []
-    for above, depth in pairwise([0, *depths]):
-        for _ in range(above, depth):
-            node = child[node] + (bins[rows, feature[node]] > threshold[node])
-        shares.append(share[node])
-    return np.array(shares)
+# A growing tree takes ten times the memory of its finished nodes.
+TREES_PER_FIT = 125
 
 
 @dataclass(frozen=True)
-class CellForest:
-    """A forest over binned features."""
-
-    cell: Column
-    trees: Sequence[Tree]
-    max_depth: int
-    importances: list[float]
+class ForestNodes:
+    """The nodes of a fitted forest, for the one thing that MLlib cannot do: predict with trees cut off at a depth.
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add the ``probability`` of class 1 and the ``prediction``. The trees see each distinct cell once."""
-        spark = df.sparkSession
-        trees, features, depths = spark.sparkContext.broadcast(self.trees), len(self.importances), [self.max_depth]
-
-        @F.arrow_udf("double")
-        def vote(cells: pa.Array) -> pa.Array:
-            bins = _unpack(cells.to_numpy(), features)
-            return pa.array(sum(_walk(tree, bins, depths)[0] for tree in trees.value) / len(trees.value))
+    A leaf is its own ``left`` and ``right`` child, and ``share`` is a node's share of label 1.
+    """
 
-        rows = df.withColumn("_cell", self.cell)
-        cells = rows.select("_cell").distinct().repartition(cores(spark))
-        votes = materialize(cells.withColumn("probability", vote("_cell")))
-        scored = lookup_join(rows, votes, "_cell", row_id=F.struct(*df.columns))
-        return with_decision(scored.select(*df.columns, "probability"))
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    share: np.ndarray
+
+    def votes(self, root: int, x: np.ndarray, depths: Sequence[int]) -> Iterator[np.ndarray]:
+        """One tree's probability for every row of ``x``, at each of the ascending ``depths``."""
+        node, rows = np.full(len(x), root), np.arange(len(x))
+        for depth in range(depths[-1] + 1):
+            if depth in depths:
+                yield self.share[node]
+            node = np.where(x[rows, self.feature[node]] <= self.threshold[node], self.left[node], self.right[node])
+
+    def count_right(self, block: Block, sizes: Sequence[int], depths: Sequence[int]) -> np.ndarray:
+        """The rows that the first trees predict rightly, for each of the ascending ``sizes`` and ``depths``."""
+        votes, right = np.zeros((len(depths), len(block["y"]))), []
+        for size, root in enumerate(self.roots, start=1):
+            votes += list(self.votes(root, block["x"], depths))
+            if size in sizes:
+                right.append(((votes > size / 2) == block["y"]).sum(axis=1))
+        return np.array(right)
+
+
+def _saved_nodes(spark: SparkSession, forest: TreeModel) -> pa.Table:
+    """The table of nodes that MLlib saves with a model, tree by tree. Children are given by their distance."""
+    path = scratch_path(spark, "forest")
+    forest.model.save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
+        "treeID",
+        "id",
+        "if(leftChild < 0, 0, leftChild - id) AS to_left",
+        "if(rightChild < 0, 0, rightChild - id) AS to_right",
+        "greatest(split.featureIndex, 0) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS share",
+    )
+    return nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
 
 
-Forest = CellForest | TreeModel
+def _laid_out(train: DataFrame, rows: int, key: str) -> DataFrame:
+    # Every partition reports on every node, which for many deep trees costs more than a few thousand rows do.
+    return fixed_layout(train, rows, key, min_partitions=1)
 
 
-def _row_forest(train: DataFrame, features: Sequence[str], label: str, trees: int, depth: int, seed: int) -> TreeModel:
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=BINS, seed=seed)
+def _grow(train: DataFrame, features: Sequence[str], label: str, trees: int, max_depth: int, seed: int) -> TreeModel:
+    # Unless the rows remember their nodes, all trees so far are sent to the tasks again for every level.
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True)
     return fit_trees(forest, train, F.array(*features), label)
 
 
-def fit_forest(
+def _grow_nodes(
     train: DataFrame, features: Sequence[str], label: str, trees: int, max_depth: int, seed: int
-) -> Forest | None:
-    """A random forest for a 0/1 label on rows without null features; ``None`` without rows."""
-    counted = _count_cells(train, features, label, F.lit(0))
-    if counted is None:
-        return None if train.isEmpty() else _row_forest(train, features, label, trees, max_depth, seed)
-    cell, counts = counted
-    if not len(counts["n"]):
-        return None
-    context = train.sparkSession.sparkContext
-    shared = context.broadcast((_unpack(counts["cell"], len(features)), counts["n"], counts["ones"]))
-    numbers = context.range(trees, numSlices=min(trees, context.defaultParallelism))
-    grown = numbers.map(lambda number: _grow(*shared.value, max_depth, [seed, number])).collect()
-    shared.destroy()
-    shares = [gains / gains.sum() for _, gains in grown if gains.any()]
-    importances = np.mean(shares, axis=0) if shares else np.zeros(len(features))
-    return CellForest(cell, [tree for tree, _ in grown], max_depth, importances.tolist())
-
+) -> ForestNodes:
+    # MLlib adds the partition number to the seed, so the seeds of two fits must lie far apart.
+    fits = (
+        _grow(train, features, label, min(TREES_PER_FIT, trees - grown), max_depth, seed + (grown << 32))
+        for grown in range(0, trees, TREES_PER_FIT)
+    )
+    nodes = pa.concat_tables(_saved_nodes(train.sparkSession, fit) for fit in fits)
+    _, number, to_left, to_right, *tests = (column.to_numpy() for column in nodes.columns)
+    own = np.arange(len(number))
+    return ForestNodes(own[number == 0], own + to_left, own + to_right, *tests)
 
-def _fold_votes(
-    counts: dict, features: int, fold: int, trees: range, depths: Sequence[int], seed: int
-) -> Iterator[list]:
-    """Grow some trees without one fold, and give the columns of ``VOTES`` for its cells at each depth.
 
-    The votes are null if no other fold has rows.
-    """
-    held_out = counts["fold"] == fold
-    test, train = ([counts[name][rows] for name in ("cell", "n", "ones")] for rows in (held_out, ~held_out))
-    votes = np.full((len(depths), held_out.sum()), np.nan)
-    if not held_out.all():
-        cells, place = np.unique(train[0], return_inverse=True)
-        pooled = _unpack(cells, features), np.bincount(place, train[1]), np.bincount(place, train[2])
-        bins = _unpack(test[0], features)
-        votes = sum(_walk(_grow(*pooled, depths[-1], [seed, fold, number])[0], bins, depths) for number in trees)
-    for depth, column in zip(depths, votes, strict=True):
-        constants = [np.full(len(column), value, np.int32) for value in (fold, trees.stop, depth)]
-        yield [*constants, *test, pa.array(column, from_pandas=True)]
+def fit_forest(
+    train: DataFrame, key: str, features: Sequence[str], label: str, trees: int, max_depth: int, seed: int
+) -> TreeModel | None:
+    """A random forest on rows without null features, the same on any cluster; ``None`` without rows."""
+    rows = train.count()
+    if not rows:
+        return None
+    laid_out = _laid_out(train.select(key, *features, label), rows, key)
+    with cached(laid_out):
+        return _grow(laid_out, features, label, trees, max_depth, seed)
 
 
 def cross_validate_forests(
-    train: DataFrame, features: Sequence[str], label: str, sizes: Sequence[int], depths: Sequence[int], seed: int
+    train: DataFrame,
+    key: str,
+    features: Sequence[str],
+    label: str,
+    sizes: Sequence[int],
+    depths: Sequence[int],
+    seed: int,
 ) -> DataFrame:
     """The accuracy on each ``fold`` of ``train`` of every size and depth of forest, trained on the other folds.
 
     A smaller forest is the first trees of a larger one, and a shallower tree is the top of a deeper one. So only the
-    largest and deepest forest of each fold is grown, and the whole grid is read off it.
+    largest and deepest forest of each fold is grown, side by side on cached rows, and the grid is read off it. A lone
+    fold scores 0.
     """
-    spark = train.sparkSession
-    counted = _count_cells(train, features, label, F.col("fold"))
-    if counted is None:
-        return _cross_validate_rows(train, features, label, sizes, depths, seed)
-    counts, width, depths, schema = counted[1], len(features), sorted(depths), arrow_schema(VOTES)
-    shared = spark.sparkContext.broadcast(counts)
-    ends = sorted({*sizes, *range(0, max(sizes), TREES_PER_TASK)})
-    tasks = [(fold, range(*span)) for fold in np.unique(counts["fold"]).tolist() for span in pairwise(ends)]
+    spark, sizes, depths = train.sparkSession, sorted(set(sizes)), sorted(set(depths))
+    fold_sizes = dict(train.groupBy("fold").count().collect())
+    rows = _laid_out(train.select(key, *features, label, "fold"), sum(fold_sizes.values()), key)
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for task in batch["id"].to_pylist():
-                for columns in _fold_votes(shared.value, width, *tasks[task], depths, seed):
-                    yield pa.record_batch(columns, schema=schema)
+    def validate(fold: int, n: int) -> list[tuple]:
+        right, is_tested = np.zeros((len(sizes), len(depths))), F.col("fold") == fold
+        if len(fold_sizes) > 1:
+            forest = _grow_nodes(rows.where(~is_tested), features, label, sizes[-1], depths[-1], seed)
+            nodes = spark.sparkContext.broadcast(forest)
 
-    says_one = F.col("votes") / F.col("trees") > 0.5
-    correct = F.when(says_one, F.col("ones")).when(~says_one, F.col("n") - F.col("ones")).otherwise(0)
-    return (
-        spark.range(len(tasks), numPartitions=max(1, len(tasks)))
-        .mapInArrow(vote, VOTES)
-        .withColumn("trees", F.explode(F.lit(list(sizes))))
-        .where(F.col("last_tree") <= F.col("trees"))
-        .groupBy("trees", "max_depth", "fold", "cell", "n", "ones")
-        .agg(F.round(F.sum("votes"), 9).alias("votes"))
-        .groupBy("trees", "max_depth", "fold")
-        .agg(F.sum("n").alias("n"), (F.sum(correct) / F.sum("n")).alias("accuracy"))
-    )
+            def score(blocks: Iterator[Block]) -> Iterator[tuple]:
+                return ((nodes.value.count_right(block, sizes, depths),) for block in blocks)
 
+            (right,) = add_up(map_blocks(rows.where(is_tested).select(F.array(*features), label).toDF("x", "y"), score))
+            nodes.destroy()
+        return [(sizes[size], depths[depth], fold, n, count / n) for (size, depth), count in np.ndenumerate(right)]
 
-def _cross_validate_rows(
-    train: DataFrame, features: Sequence[str], label: str, sizes: Sequence[int], depths: Sequence[int], seed: int
-) -> DataFrame:
-    fold_sizes = dict(train.groupBy("fold").count().collect())
-    scores = []
-    for trees, depth, fold in product(sizes, depths, fold_sizes):
-        tested, share = F.col("fold") == fold, 0.0
-        if len(fold_sizes) > 1:
-            forest = _row_forest(train.where(~tested), features, label, trees, depth, seed)
-            share = accuracy(forest.score(train.where(tested)), label).first()["accuracy"]
-        scores.append((trees, depth, fold, fold_sizes[fold], share))
-    return small_table(train.sparkSession, scores, FOLD_SCORES)
+    with cached(rows):
+        scores = concurrently(spark, *(partial(validate, *fold) for fold in fold_sizes.items()))
+    return small_table(spark, [score for fold in scores for score in fold], FOLD_SCORES)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.arrays import has_nulls
-from tidemill.models.forest import Forest, cross_validate_forests, fit_forest
+from tidemill.models.forest import cross_validate_forests, fit_forest
+from tidemill.models.trees import TreeModel
 from tidemill.operators.features import encode, fit_codes, fit_medians, fit_min_max_scaling, impute
 from tidemill.operators.ordering import top_rows
 from tidemill.operators.profiling import column_profile, frequencies, label_rate, missing_values
@@ -26,7 +27,7 @@ FEATURES = ("pclass", "sex", "age", "family_size", "fare")
 OUTCOMES = (0, 1)
 SEED = 0
 
-# The forest that predicts, and the sizes and depths that tuning tries.
+# The forest that predicts by default, and the sizes and depths that tuning tries.
 TREES, MAX_DEPTH = 300, 10
 GRID_TREES = (20, 50, 200, 300, 500)
 GRID_DEPTHS = (3, 5, 10, 15, 20)
@@ -65,16 +66,18 @@ def _fitted_rows(prepared: DataFrame) -> DataFrame:
     return prepared.where("is_training").dropna(subset=FEATURES)
 
 
-def _fit(prepared: DataFrame) -> Forest | None:
-    return fit_forest(_fitted_rows(prepared), FEATURES, "survived", TREES, MAX_DEPTH, SEED)
+def _fit(prepared: DataFrame, trees: int, max_depth: int) -> TreeModel | None:
+    return fit_forest(_fitted_rows(prepared), "passenger_id", FEATURES, "survived", trees, max_depth, SEED)
 
 
-def _importances(spark: SparkSession, forest: Forest | None) -> DataFrame:
+def _importances(spark: SparkSession, forest: TreeModel | None) -> DataFrame:
     shares = forest.importances if forest else [0.0] * len(FEATURES)
     return small_table(spark, zip(FEATURES, shares, strict=True), "feature string, importance double")
 
 
-def predict_survival(passengers: DataFrame, store: TableStore) -> DataFrame:
+def predict_survival(
+    passengers: DataFrame, store: TableStore, trees: int = TREES, max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """Score every passenger, and store the scores of the unlabelled ones as ``survival_predictions``.
 
     A passenger with a feature that cannot be prepared, such as an unseen spelling of sex, is ``rejected`` and not
@@ -85,7 +88,7 @@ def predict_survival(passengers: DataFrame, store: TableStore) -> DataFrame:
     before = missing_values(passengers.withColumn("is_training", is_training()), passengers.columns, "is_training")
     forest, *_ = concurrently(
         spark,
-        lambda: _fit(prepared),
+        lambda: _fit(prepared, trees, max_depth),
         lambda: report("missing before preparation", before),
         lambda: report("missing after preparation", missing_values(prepared, FEATURES, "is_training")),
     )
@@ -106,28 +109,52 @@ def tune_forest(
     rows = materialize(_fitted_rows(prepare_features(passengers)))
     folded = assign_folds(rows, "passenger_id", "survived", OUTCOMES)
     grid = (
-        cross_validate_forests(folded, FEATURES, "survived", sizes, depths, SEED)
+        cross_validate_forests(folded, "passenger_id", FEATURES, "survived", sizes, depths, SEED)
         .groupBy("trees", "max_depth")
-        .agg(F.sum("n").alias("rows_scored"), F.round(F.avg("accuracy"), 12).alias("mean_accuracy"))
+        .agg(
+            F.count("*").alias("folds"),
+            F.sum("n").alias("rows_scored"),
+            F.round(F.avg("accuracy"), 12).alias("mean_accuracy"),
+        )
     )
     ranked = top_rows(grid, [F.desc("mean_accuracy"), "max_depth", "trees"], len(sizes) * len(depths))
     return ranked.withColumn("is_best", F.col("place") == 1).drop("place")
 
 
-def run_survival_prediction(spark: SparkSession, labelled: str, unlabelled: str, target: Target) -> DataFrame:
+def select_and_predict(
+    passengers: DataFrame, store: TableStore, sizes: Sequence[int] = GRID_TREES, depths: Sequence[int] = GRID_DEPTHS
+) -> DataFrame:
+    """Search the candidate forests, refit the best on all labelled rows, and score every passenger with it.
+
+    Stores each candidate's accuracy as ``forest_candidates``, and what :func:`predict_survival` stores. With fewer
+    than two folds to compare, nothing is chosen and there are no rows.
+    """
+    candidates = store.replace("forest_candidates", tune_forest(passengers, sizes, depths).where("folds > 1"))
+    best = candidates.where("is_best").select("trees", "max_depth", "mean_accuracy").first()
+    trees, max_depth, mean_accuracy = best or (min(sizes), min(depths), 0.0)
+    scores = predict_survival(passengers if best else passengers.limit(0), store, trees, max_depth)
+    winner = {"trees": F.lit(trees), "max_depth": F.lit(max_depth), "mean_accuracy": F.lit(mean_accuracy)}
+    return scores.withColumns(winner).select(*scores.columns[:3], *winner, *scores.columns[3:])
+
+
+def run_survival_prediction(
+    spark: SparkSession, labelled: str, unlabelled: str, target: Target, trees: int = TREES, max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """Predict survival from two CSV inputs, of which the unlabelled one has no ``survived`` column."""
     schema, unused = SCHEMAS["passengers"], ["ticket", "cabin", "embarked"]
     known = read_csv(spark, labelled, schema, optional=unused, keep_empty_text=True)
     unknown = read_csv(spark, unlabelled, schema, optional=["survived", *unused], keep_empty_text=True).drop("survived")
     passengers = materialize(known.unionByName(unknown, allowMissingColumns=True))
-    return predict_survival(passengers, open_store(spark, target))
+    return predict_survival(passengers, open_store(spark, target), trees, max_depth)
 
 
 def _passengers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "passengers")
 
 
-def survival_prediction(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
+def survival_prediction(
+    spark: SparkSession, folder: str, target: Target = None, trees: int = TREES, max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """The whole survival job, run on a CSV export of the labelled and of the unlabelled passengers."""
     passengers, exports = _passengers(spark, folder), scratch_path(spark, "passenger-exports")
     labelled, unlabelled = f"{exports}/labelled", f"{exports}/unlabelled"
@@ -136,7 +163,7 @@ def survival_prediction(spark: SparkSession, folder: str, target: Target = None)
         lambda: write_csv(passengers.where(is_training()), labelled),
         lambda: write_csv(passengers.where(~is_training()).drop("survived"), unlabelled),
     )
-    return run_survival_prediction(spark, labelled, unlabelled, target)
+    return run_survival_prediction(spark, labelled, unlabelled, target, trees, max_depth)
 
 
 def passenger_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,14 +171,28 @@ def passenger_features(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_features(_passengers(spark, folder)).drop("survived")
 
 
-def forest_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+def forest_grid_search(
+    spark: SparkSession, folder: str, sizes: Sequence[int] = GRID_TREES, depths: Sequence[int] = GRID_DEPTHS
+) -> DataFrame:
     """Cross-validate forests of 20 to 500 trees and depths of 3 to 20, and mark the best."""
-    return tune_forest(_passengers(spark, folder))
+    return tune_forest(_passengers(spark, folder), sizes, depths).drop("folds")
+
+
+def survival_model_selection(
+    spark: SparkSession,
+    folder: str,
+    sizes: Sequence[int] = GRID_TREES,
+    depths: Sequence[int] = GRID_DEPTHS,
+    target: Target = None,
+) -> DataFrame:
+    """The whole tuning job: every passenger scored by the forest that cross-validation finds best."""
+    return select_and_predict(_passengers(spark, folder), open_store(spark, target), sizes, depths)
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, trees: int = TREES, max_depth: int = MAX_DEPTH) -> DataFrame:
     """How much the survival forest relies on each feature: its share of the decrease in Gini impurity."""
-    return _importances(spark, _fit(materialize(_fitted_rows(prepare_features(_passengers(spark, folder))))))
+    rows = materialize(_fitted_rows(prepare_features(_passengers(spark, folder))))
+    return _importances(spark, _fit(rows, trees, max_depth))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
