@@ -5,8 +5,10 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import INF, NAN, assert_rows, held_out, read_rows, rows_of, write_tables
+from tests.support import INF, NAN, another_cluster, assert_rows, held_out, read_rows, rows_of, write_tables
 from tidemill.models.network import Perceptron
+from tidemill.models.optimisers import minimise
+from tidemill.models.training import CONVERGED
 from tidemill.plans import specimens
 from tidemill.plans.specimens import SIZES
 from tidemill.sources.store import FolderStore
@@ -128,11 +130,11 @@ def test_stratified_split_keeps_every_share(spark, folder):
     assert rows_of(specimens.stratified_split(spark, folder, seed=1)) != rows
 
 
-def test_tree_nodes_count_their_rows_exactly(spark, folder):
+def check_tree(folder, table):
     ids, x, y = usable(folder, "malignant", (0, 1), 30)
     train = ~np.isin(ids, list(held_out(ids.tolist(), 0)))
     x, y = x[train], y[train]
-    nodes, reaches = rows_of(specimens.decision_tree_nodes(spark, folder)), {1: np.full(len(y), True)}
+    nodes, reaches = rows_of(table), {1: np.full(len(y), True)}
     for node, feature, threshold, *summary in nodes:
         labels = y[reaches[node]]
         assert summary == pytest.approx([len(labels), labels.sum(), entropy(labels), int(labels.mean() > 0.5)])
@@ -148,6 +150,24 @@ def test_tree_nodes_count_their_rows_exactly(spark, folder):
     assert gain(reaches[2]) >= 0.9 * max(gain(column <= value) for column in x.T for value in np.unique(column))
 
 
+def test_tree_nodes_count_their_rows_exactly(spark, folder):
+    check_tree(folder, specimens.decision_tree_nodes(spark, folder))
+
+
+def test_a_rare_class_is_split_off_although_every_leaf_predicts_zero(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(1)
+    x = random.integers(-1, 2, (3000, 30)) * random.choice([-1.0, 1.0], (3000, 30))
+    y = random.random(3000) < np.where(x[:, 7] > 0, 0.24, 0.03)
+    folder = write_tables(tmp_path, specimens=[(at, x[at].tolist(), int(y[at])) for at in range(3000)])
+    nodes = specimens.decision_tree_nodes(spark, folder)
+    check_tree(folder, nodes)
+    assert rows_of(nodes)[0][1] == 7 and [node[6] for node in rows_of(nodes)] == [0] * 15
+    monkeypatch.setattr(specimens, "tree_estimators", dict)
+    store = FolderStore(spark, f"{tmp_path}/store")
+    specimens.tree_model_comparison(spark, folder, store)
+    assert rows_of(store.read("tree_nodes")) == rows_of(nodes)
+
+
 @pytest.mark.parametrize(
     "query", [specimens.specimen_perceptron, specimens.random_forest_scores, specimens.gradient_boosting_scores]
 )
@@ -160,13 +180,14 @@ def test_scores_are_accurate_on_held_out_rows(spark, small, query):
     assert len(np.unique(np.column_stack([x, chances]), axis=0)) == len(np.unique(x, axis=0))
 
 
-def test_forest_ignores_storage_order_and_held_out_rows(spark, tiny, tmp_path):
+def test_forest_ignores_the_cluster_the_storage_order_and_held_out_rows(spark, tiny, tmp_path):
     train = [row for row in rows_of(specimens.random_forest_scores(spark, tiny)) if row[1] == "train"]
     rows = read_rows(tiny, "specimens")[::-1]
     for row in rows:
         if row["malignant"] in (0, 1) and row["specimen_id"] not in {kept[0] for kept in train}:
             row["malignant"] = 1 - row["malignant"]
-    changed = rows_of(specimens.random_forest_scores(spark, write_tables(tmp_path, specimens=rows)))
+    with another_cluster(spark):
+        changed = rows_of(specimens.random_forest_scores(spark, write_tables(tmp_path, specimens=rows)))
     assert [row for row in changed if row[1] == "train"] == train
 
 
@@ -185,3 +206,14 @@ def test_network_gradient_equals_finite_differences():
     nudges = 1e-6 * np.eye(len(parameters))
     up, down = ([network.loss_and_gradient(parameters + sign * n, x, y)[0] for n in nudges] for sign in (1, -1))
     np.testing.assert_allclose(network.loss_and_gradient(parameters, x, y)[1], np.subtract(up, down) / 2e-6, atol=1e-6)
+
+
+def test_slow_but_steady_progress_is_not_taken_for_convergence():
+    bends = np.logspace(-3, 0, 40)
+
+    def objective(point):
+        return 100 + (bends * point**2).sum() / 2, bends * point
+
+    best, iterations = minimise(objective, np.ones(40), max_iterations=1000, tolerance=CONVERGED)
+    assert objective(best)[0] - 100 < 1e-5 and iterations < 1000
+    assert minimise(objective, np.ones(40), max_iterations=20, tolerance=CONVERGED)[1] == 20

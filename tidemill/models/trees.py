@@ -1,9 +1,7 @@
-"""Decision trees, forests and boosted trees for a 0/1 label, trained by MLlib."""
+"""Forests and boosted trees for a 0/1 label, trained by MLlib."""
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -12,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.models.logistic import with_decision
-from tidemill.workspace import run_folder, small_table
-
-NODES = "node_id int, feature_index int, threshold double, n bigint, positives bigint, entropy double, prediction int"
+from tidemill.workspace import run_folder
 
 # Declaring both classes spares MLlib a pass, and keeps both probabilities where training lacks one.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -40,42 +36,8 @@ class TreeModel:
 
 
 def fit_trees(estimator: Estimator, train: DataFrame, features: Column, label: str) -> TreeModel:
-    """Fit one of MLlib's tree classifiers on rows that must not be empty."""
+    """Fit one of MLlib's tree classifiers on rows that are not empty and have a fixed layout."""
     # Boosting cuts its growing lineage with checkpoints, but only if the context has a folder for them.
     run_folder(train.sparkSession)
     labels = F.col(label).cast("double").alias("label", metadata=BINARY_LABEL)
     return TreeModel(estimator.fit(train.select(array_to_vector(features).alias("features"), labels)), features)
-
-
-def _splits(node, node_id: int = 1) -> dict[int, tuple[int, float]]:
-    if node.numDescendants() == 0:
-        return {}
-    own = {node_id: (node.split().featureIndex(), node.split().threshold())}
-    return own | _splits(node.leftChild(), 2 * node_id) | _splits(node.rightChild(), 2 * node_id + 1)
-
-
-def _node_summary(n: int, positives: int) -> tuple[int, int, float, int]:
-    entropy = sum(count / n * math.log2(n / count) for count in (positives, n - positives) if count)
-    return n, positives, entropy, int(2 * positives > n)
-
-
-def node_table(tree: TreeModel, rows: DataFrame, label: str) -> DataFrame:
-    """A single tree as one row per node, with exact counts of the ``rows`` that reach it.
-
-    The root is node 1. Rows at node ``k`` go to ``2k`` if their feature is at most the threshold, else to ``2k + 1``.
-    """
-    splits = _splits(tree.model._call_java("rootNode"))
-
-    def leaf_below(node: int) -> Column:
-        if node not in splits:
-            return F.lit(node)
-        feature, threshold = splits[node]
-        return F.when(tree.features[feature] <= threshold, leaf_below(2 * node)).otherwise(leaf_below(2 * node + 1))
-
-    reached, positive = Counter(), Counter()
-    for leaf, n, positives in rows.groupBy(leaf_below(1).alias("leaf")).agg(F.count("*"), F.sum(label)).collect():
-        for node in (leaf >> up for up in range(leaf.bit_length())):
-            reached[node] += n
-            positive[node] += positives
-    nodes = [(node, *splits.get(node, (None, None)), *_node_summary(n, positive[node])) for node, n in reached.items()]
-    return small_table(rows.sparkSession, sorted(nodes), NODES)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +15,11 @@ from tidemill.functions.numeric import all_finite
 from tidemill.models.logistic import fit_logistic, fit_logistic_folds, with_decision
 from tidemill.models.moments import moments_of
 from tidemill.models.network import Perceptron
-from tidemill.models.training import class_probabilities, train_full_batch
-from tidemill.models.trees import NODES, fit_trees, node_table
+from tidemill.models.shallow_tree import NODES, ShallowTree, fit_shallow_tree
+from tidemill.models.training import CONVERGED, class_probabilities, train_full_batch
+from tidemill.models.trees import TreeModel, fit_trees
 from tidemill.operators.metrics import accuracy, binary_metrics, confusion_matrix, with_class_totals
-from tidemill.operators.partitioning import spread
+from tidemill.operators.partitioning import fixed_layout, spread
 from tidemill.operators.sampling import Split, assign_folds, split_rows, split_stratified
 from tidemill.reporting import log, report
 from tidemill.sources.store import TableStore, Target, open_store
@@ -34,14 +35,14 @@ OVERLAPPING_TISSUES = (1, 2)
 DIAGNOSIS_SEED = 2026
 TISSUE_SEED = 42
 MODEL_SEED = 0
+TREE_DEPTH = 3
 
 SCORES = "specimen_id bigint, split string, malignant int, probability double, prediction int"
 
 
 def tree_estimators(seed: int = MODEL_SEED) -> dict[str, Estimator]:
-    """The four tree models of the study. Both boosters are first-order; the second is held back by its low rate."""
+    """The three ensembles of the study. Both boosters are first-order; the second is held back by its low rate."""
     return {
-        "tree": DecisionTreeClassifier(impurity="entropy", maxDepth=3, maxBins=128, seed=seed),
         "forest": RandomForestClassifier(
             numTrees=50, maxDepth=5, minInstancesPerNode=4, featureSubsetStrategy="10", seed=seed
         ),
@@ -69,7 +70,13 @@ def _specimens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training(split: Split) -> DataFrame:
-    return spread(split.train, "specimen_id")
+    return fixed_layout(split.train, split.train_size, "specimen_id")
+
+
+def _fit_tree_model(split: Split, name: str) -> ShallowTree | TreeModel:
+    if name == "tree":
+        return fit_shallow_tree(_training(split), F.col("features"), "malignant", TREE_DEPTH)
+    return fit_trees(tree_estimators()[name], _training(split), F.col("features"), "malignant")
 
 
 def _diagnosis_split(specimens: DataFrame) -> Split:
@@ -96,9 +103,8 @@ def compare_tree_models(specimens: DataFrame, store: TableStore) -> DataFrame:
     if not split.train_size:
         store.replace("tree_nodes", small_table(spark, [], NODES))
         return small_table(spark, [], "model string, split string, n bigint, correct bigint, accuracy double")
-    estimators, train, features = tree_estimators(), _training(split), F.col("features")
-    models = for_each(spark, estimators, lambda name: fit_trees(estimators[name], train, features, "malignant"))
-    store.replace("tree_nodes", node_table(models["tree"], split.train, "malignant"))
+    models = for_each(spark, ["tree", *tree_estimators()], lambda name: _fit_tree_model(split, name))
+    store.replace("tree_nodes", models["tree"].node_table(spark))
 
     def add_prediction(rows: DataFrame, name: str) -> DataFrame:
         return models[name].score(rows).drop("probability").withColumnRenamed("prediction", name)
@@ -129,7 +135,7 @@ def logistic_binary(spark: SparkSession, folder: str) -> DataFrame:
     log.info("rows per class: %s for training, %s held out", split.train_sizes, split.test_sizes)
     if not split.trains_on(DIAGNOSES):
         return small_table(spark, [], SCORES).drop("split")
-    model = fit_logistic(_training(split), features, "malignant", c=0.5, standardise=True)
+    model = fit_logistic(spread(split.train, "specimen_id"), features, "malignant", c=0.5, standardise=True)
     scored = split.test.select("specimen_id", "malignant", model.probability(features).alias("probability"))
     predictions = materialize(with_decision(scored))
     report("test metrics", binary_metrics(predictions, "malignant"))
@@ -140,7 +146,7 @@ def logistic_class_pair(spark: SparkSession, folder: str) -> DataFrame:
     """How well logistic regression tells tissue 1, the positive class, from the overlapping tissue 2."""
     rows, features = sized(_specimens(spark, folder), OVERLAPPING_TISSUES), F.col("features")
     split = split_rows(rows, ["specimen_id"], TISSUE_SEED)
-    model = fit_logistic(_training(split), features, "tissue", OVERLAPPING_TISSUES)
+    model = fit_logistic(spread(split.train, "specimen_id"), features, "tissue", OVERLAPPING_TISSUES)
     if model is None or len(model.classes) < len(OVERLAPPING_TISSUES):
         return binary_metrics(rows.withColumn("prediction", F.col("tissue")), "tissue").limit(0)
     return binary_metrics(split.test.withColumn("prediction", model.predict(features)), "tissue", positive=1)
@@ -149,7 +155,7 @@ def logistic_class_pair(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_multiclass(spark: SparkSession, folder: str) -> DataFrame:
     """The confusion matrix of softmax regression for the three tissues on held-out rows. Logs the accuracy."""
     split = split_rows(sized(_specimens(spark, folder), TISSUES), ["specimen_id"], TISSUE_SEED)
-    model = fit_logistic(_training(split), F.col("features"), "tissue", TISSUES)
+    model = fit_logistic(spread(split.train, "specimen_id"), F.col("features"), "tissue", TISSUES)
     if model is None:
         return small_table(spark, [], "tissue int, prediction int, n bigint, class_rows bigint")
     scored = split.test.withColumn("prediction", model.predict(F.col("features")))
@@ -197,7 +203,9 @@ def stratified_split(spark: SparkSession, folder: str, seed: int = DIAGNOSIS_SEE
     return split_stratified(_specimens(spark, folder).select("specimen_id", "tissue"), "specimen_id", "tissue", seed)
 
 
-def specimen_perceptron(spark: SparkSession, folder: str) -> DataFrame:
+def specimen_perceptron(
+    spark: SparkSession, folder: str, max_iterations: int = 325, tolerance: float = CONVERGED
+) -> DataFrame:
     """Score every diagnosed specimen with a penalised network of 100 hidden units. Logs its accuracy."""
     split = _diagnosis_split(_specimens(spark, folder))
     moments = moments_of(split.train, F.col("features"))
@@ -205,7 +213,8 @@ def specimen_perceptron(spark: SparkSession, folder: str) -> DataFrame:
         return small_table(spark, [], SCORES)
     inputs, network = standardise(F.col("features"), moments.mean, moments.scale), Perceptron((MEASUREMENTS, 100, 2))
     examples = _training(split).select(inputs.alias("x"), F.col("malignant").alias("y"))
-    parameters = train_full_batch(examples, network, penalty=2.5, max_iterations=325, seed=MODEL_SEED)
+    limits = {"max_iterations": max_iterations, "tolerance": tolerance}
+    parameters = train_full_batch(examples, network, penalty=2.5, seed=MODEL_SEED, **limits)
     probability = class_probabilities(spark, network, parameters, inputs)[1]
     return _reported_scores(with_decision(split.rows.withColumn("probability", probability)))
 
@@ -215,8 +224,7 @@ def decision_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
     split = _diagnosis_split(_specimens(spark, folder))
     if not split.train_size:
         return small_table(spark, [], NODES)
-    tree = fit_trees(tree_estimators()["tree"], _training(split), F.col("features"), "malignant")
-    return node_table(tree, split.train, "malignant")
+    return _fit_tree_model(split, "tree").node_table(spark)
 
 
 def random_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
