@@ -3,12 +3,14 @@
 While the vocabulary is small enough, its coefficients are sent to the tasks and each iteration is one pass without a
 shuffle. Beyond that the coefficients stay in a table and the same objective is minimised with joins, so no term is
 ever dropped or hashed away. Both searches scale every coefficient by its own curvature, which takes a fifth of the
-passes that MLlib's solver needs for rare and common terms side by side.
+passes that MLlib's solver needs for rare and common terms side by side. Both must pass the same test of convergence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,41 +20,86 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import STOP_WORDS
 from tidemill.models.blocks import Block, add_up, cached_blocks
 from tidemill.models.logistic import sigmoid, with_decision
-from tidemill.models.optimisers import minimise
+from tidemill.models.optimisers import ConvergenceError, descend_lbfgs
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordering import number_rows
 from tidemill.operators.partitioning import spread
-from tidemill.operators.sampling import TEST, TRAIN, Split
 from tidemill.operators.tfidf import fit_vocabulary, term_counts, term_weights
-from tidemill.workspace import materialize
+from tidemill.sources.store import TableStore
+from tidemill.workspace import discard, materialize, materialize_result, small_table, supersede
 
 # The most coefficients that are sent to the tasks: 16 MB.
 MAX_BROADCAST_TERMS = 1 << 21
 MIN_DOCUMENTS = 2
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-9
+# A fit has converged when the squared slopes, each divided by its coefficient's largest possible curvature, add up to
+# no more than this per document.
+TOLERANCE = 1e-11
 # Terms are features 1 and up. Feature 0 weighs 1 in every document and is not penalised.
 INTERCEPT = 0
 
 
-def classify_texts(
-    split: Split, keys: Sequence[str], text: str, label: str, stop_words: Collection[str] = STOP_WORDS
+@dataclass(frozen=True)
+class TextClassifier:
+    """A fitted model as one table ``(role, term, df, idf, coefficient)``, which any store can hold.
+
+    There is a row for each ``term`` of the vocabulary and each ``stop_word``, and one for the ``intercept``, whose
+    ``df`` is the number of training documents.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, keys: Sequence[str], text: str, label: str, stop_words: Collection[str] = STOP_WORDS
+    ) -> TextClassifier:
+        """Learn from all rows of ``train``, which must hold both labels."""
+        return cls(materialize_result(train.sparkSession, lambda: _model_table(train, keys, text, label, stop_words)))
+
+    @classmethod
+    def load(cls, store: TableStore, name: str) -> TextClassifier:
+        """The model that :meth:`save` stored. It needs none of the training data."""
+        return cls(store.read(name))
+
+    def save(self, store: TableStore, name: str) -> None:
+        """Replace the stored model in one step."""
+        store.replace(name, self.table)
+
+    def score(self, texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+        """Rows ``(keys..., known_terms, probability, prediction)``. Without known terms the intercept decides."""
+        settings = self.table.where(F.col("role") != "term").collect()
+        (intercept,) = (row["coefficient"] for row in settings if row["role"] == "intercept")
+        counts = term_counts(texts, keys, text, [row["term"] for row in settings if row["role"] == "stop_word"])
+        vocabulary = self.table.where(F.col("role") == "term").select("term", "idf", "coefficient")
+        known = lookup_join(counts, vocabulary, "term", row_id=F.struct(*keys))
+        weight = F.col("count") * F.col("idf")
+        margin = F.coalesce(F.sum(weight * F.col("coefficient")) / F.sqrt(F.sum(weight * weight)), F.lit(0.0))
+        every_text = known.unionByName(texts.select(*keys), allowMissingColumns=True).groupBy(*keys)
+        known_terms = F.count("term").cast("int").alias("known_terms")
+        return with_decision(every_text.agg(known_terms, sigmoid(margin + intercept).alias("probability")))
+
+
+def _model_table(
+    train: DataFrame, keys: Sequence[str], text: str, label: str, stop_words: Collection[str]
 ) -> DataFrame:
-    """Rows ``(keys..., label, probability, prediction)`` for the test rows. Training must hold both labels."""
-    row, is_training = [*keys, label, "split"], F.col("split") == TRAIN
-    counts = term_counts(split.rows, row, text, stop_words)
-    vocabulary = fit_vocabulary(counts.where(is_training), split.train_size, MIN_DOCUMENTS)
-    vocabulary = number_rows(vocabulary, ["term"], "feature", start=INTERCEPT + 1)
-    constant = split.rows.select(*row, F.lit(INTERCEPT).alias("feature"), F.lit(1.0).alias("weight"))
+    spark, row, documents = train.sparkSession, [*keys, label], train.count()
+    counts = term_counts(train, row, text, stop_words)
+    vocabulary = number_rows(fit_vocabulary(counts, documents, MIN_DOCUMENTS), ["term"], "feature", INTERCEPT + 1)
+    constant = train.select(*row, F.lit(INTERCEPT).alias("feature"), F.lit(1.0).alias("weight"))
     entries = materialize(term_weights(counts, row, vocabulary, ["feature"]).unionByName(constant))
-
     terms = vocabulary.count()
     if terms <= MAX_BROADCAST_TERMS:
-        coefficients = _fit_in_passes(entries.where(is_training), keys, label, terms + 1)
+        coefficients = _fit_in_passes(entries, keys, label, terms + 1, TOLERANCE * documents)
     else:
-        coefficients = _fit_with_joins(entries.where(is_training), keys, label)
-    margins = _products(entries.where(F.col("split") == TEST), [*keys, label], coefficients, ["coefficient"])
-    return with_decision(margins.select(*keys, label, sigmoid(F.col("coefficient")).alias("probability")))
+        coefficients = _fit_with_joins(entries, keys, label, TOLERANCE * documents)
+    if coefficients is None:
+        raise ConvergenceError(f"the text classifier has not converged within {MAX_ITERATIONS} iterations")
+
+    settings = [("intercept", None, documents, INTERCEPT), *(("stop_word", word, None, None) for word in stop_words)]
+    rows = vocabulary.withColumn("role", F.lit("term")).unionByName(
+        small_table(spark, settings, "role string, term string, df bigint, feature bigint"), allowMissingColumns=True
+    )
+    return rows.join(coefficients, "feature", "left").select("role", "term", "df", "idf", "coefficient")
 
 
 def _products(entries: DataFrame, keys: Sequence[str], per_feature: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,68 +108,77 @@ def _products(entries: DataFrame, keys: Sequence[str], per_feature: DataFrame, c
     return joined.groupBy(*keys).agg(*(F.sum(F.col("weight") * F.col(name)).alias(name) for name in columns))
 
 
-def _fit_in_passes(entries: DataFrame, keys: Sequence[str], label: str, features: int) -> DataFrame:
-    """Rows ``(feature, coefficient)``, by L-BFGS over cached sparse blocks."""
+def _fit_in_passes(
+    entries: DataFrame, keys: Sequence[str], label: str, features: int, converged: float
+) -> DataFrame | None:
+    """Rows ``(feature, coefficient)``, by L-BFGS over cached sparse blocks. A task keeps one gradient."""
     vector = F.map_from_entries(F.collect_list(F.struct("feature", "weight")))
     documents = spread(entries, *keys).groupBy(*keys, F.col(label).alias("y")).agg(vector.alias("x"))
     penalised = np.arange(features) != INTERCEPT
 
-    def curvature(block: Block) -> tuple:
-        _, feature, weight = block["x"]
-        return (np.bincount(feature, weight * weight / 4, features),)
+    def curvature(blocks: Iterator[Block]) -> Iterator[tuple]:
+        total = np.zeros(features)
+        for _, feature, weight in (block["x"] for block in blocks):
+            np.add.at(total, feature, weight * weight / 4)
+        yield (total,)
 
     with cached_blocks(documents.select("x", "y")) as blocks:
-        scale = (add_up(blocks.map(curvature))[0] + penalised) ** -0.5
+        scale = (add_up(blocks.mapPartitions(curvature))[0] + penalised) ** -0.5
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             coefficients = point * scale
             shared = blocks.context.broadcast(coefficients)
 
-            def measure(block: Block) -> tuple:
-                (row, feature, weight), y = block["x"], block["y"]
-                margins = np.bincount(row, weight * shared.value[feature])
-                softened = np.logaddexp(0, margins)
-                errors = np.exp(margins - softened) - y
-                return (softened - y * margins).sum(), np.bincount(feature, weight * errors[row], features)
+            def measure(own: Iterator[Block]) -> Iterator[tuple]:
+                loss, gradient = 0.0, np.zeros(features)
+                for (row, feature, weight), y in ((block["x"], block["y"]) for block in own):
+                    margins = np.bincount(row, weight * shared.value[feature])
+                    softened = np.logaddexp(0, margins)
+                    loss += (softened - y * margins).sum()
+                    np.add.at(gradient, feature, weight * (np.exp(margins - softened) - y)[row])
+                yield loss, gradient
 
-            loss, gradient = add_up(blocks.map(measure))
+            loss, gradient = add_up(blocks.mapPartitions(measure))
             shared.destroy()
             return loss + (penalised * coefficients**2).sum() / 2, (gradient + penalised * coefficients) * scale
 
-        best = minimise(objective, np.zeros(features), MAX_ITERATIONS, 100 * TOLERANCE)
-    table = pa.table({"feature": np.arange(features), "coefficient": best * scale})
-    return materialize(entries.sparkSession.createDataFrame(table))
+        for point, _, scaled_slopes in islice(descend_lbfgs(objective, np.zeros(features)), MAX_ITERATIONS):
+            if (scaled_slopes**2).sum() <= converged:
+                table = pa.table({"feature": np.arange(features), "coefficient": point * scale})
+                return materialize(entries.sparkSession.createDataFrame(table))
+    return None
 
 
-def _fit_with_joins(entries: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def _fit_with_joins(entries: DataFrame, keys: Sequence[str], label: str, converged: float) -> DataFrame | None:
     """Rows ``(feature, coefficient)``, by conjugate gradients (Polak and Ribière) whose vectors are all tables."""
     coefficient, direction, slope, weight = (F.col(name) for name in ("coefficient", "direction", "slope", "weight"))
     penalised, chance = (F.col("feature") != INTERCEPT).cast("double"), sigmoid(F.col("margin"))
     zeros = {name: F.lit(0.0) for name in ("coefficient", "direction", "last_slope")}
-    model = entries.select("feature").distinct().withColumns(zeros)
-    documents = entries.where(F.col("feature") == INTERCEPT).select(*keys, F.lit(0.0).alias("margin"))
-    first_size = last_size = None
+    model = stored = entries.select("feature").distinct().withColumns(zeros)
+    documents = along = entries.where(F.col("feature") == INTERCEPT).select(*keys, F.lit(0.0).alias("margin"))
+    last_size = None
     for _ in range(MAX_ITERATIONS):
         by_feature = entries.join(documents, list(keys)).groupBy("feature")
         sums = by_feature.agg(
             F.sum((chance - F.col(label)) * weight).alias("slope"),
             F.sum(chance * (1 - chance) * weight * weight).alias("bend"),
+            F.sum(weight * weight / 4).alias("largest_bend"),
         )
-        model = materialize(model.join(sums, "feature").withColumn("slope", slope + penalised * coefficient))
-        scaled = slope / (F.col("bend") + 1)
-        size, overlap = model.agg(F.sum(scaled * slope), F.sum(scaled * F.col("last_slope"))).first()
-        first_size = first_size or size
-        if size <= TOLERANCE * first_size:
-            break
+        stored = supersede(stored, model.join(sums, "feature").withColumn("slope", slope + penalised * coefficient))
+        discard(along)
+        scaled, unsettled = slope / (F.col("bend") + 1), slope * slope / (F.col("largest_bend") + penalised)
+        size, overlap, left = stored.agg(*map(F.sum, (scaled * slope, scaled * F.col("last_slope"), unsettled))).first()
+        if left <= converged:
+            return stored.select("feature", "coefficient")
         carried = max(0.0, (size - overlap) / last_size) if last_size else 0.0
-        model, last_size = model.withColumn("direction", carried * direction - scaled), size
+        model, last_size = stored.withColumn("direction", carried * direction - scaled), size
 
         along = materialize(_products(entries, [*keys, label], model, ["coefficient", "direction"]))
         penalty = model.agg(F.sum(penalised * coefficient * direction), F.sum(penalised * direction * direction))
         moved = coefficient + _best_step(along, label, *penalty.first()) * direction
         documents = along.select(*keys, moved.alias("margin"))
         model = model.select("feature", moved.alias("coefficient"), "direction", slope.alias("last_slope"))
-    return model.select("feature", "coefficient")
+    return None
 
 
 def _best_step(along: DataFrame, label: str, penalty_slope: float, penalty_bend: float) -> float:
