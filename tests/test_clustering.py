@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, read_rows, rows_of, write_tables
-from tidemill.clustering import complete_linkage, components, links, single_linkage
+from tidemill.clustering import complete_linkage, components, kmeans, links, merging, single_linkage
+from tidemill.models.optimisers import ConvergenceError
 from tidemill.plans import settlements, settlements_sql
 from tidemill.sources.store import FolderStore
 from tidemill.sources.tables import read_table
@@ -48,6 +49,7 @@ def small_tasks(monkeypatch, no_broadcast):
     monkeypatch.setattr(links, "MAX_COMPARISONS", 64)
     monkeypatch.setattr(single_linkage, "FEW_ISLANDS", 10)
     monkeypatch.setattr(single_linkage, "MAX_SORTED_LINKS", 60)
+    monkeypatch.setattr(complete_linkage, "CLUSTERS_PER_MATRIX", 40)
     monkeypatch.setattr(complete_linkage, "CLUSTERS_PER_TASK", 45)
     monkeypatch.setattr(complete_linkage, "CLUSTERS_PER_TILE", 40)
 
@@ -101,21 +103,47 @@ def test_exact_methods_equal_brute_force_when_split_among_many_tasks(spark, fold
 
 
 def test_whole_table_complete_linkage_in_tiles(spark, small, monkeypatch):
-    monkeypatch.setattr(complete_linkage, "CLUSTERS_PER_TASK", 200)
-    monkeypatch.setattr(complete_linkage, "CLUSTERS_PER_TILE", 150)
+    for name, value in {"CLUSTERS_PER_MATRIX": 150, "CLUSTERS_PER_TASK": 200, "CLUSTERS_PER_TILE": 150}.items():
+        monkeypatch.setattr(complete_linkage, name, value)
     ids, xy = points(small)
-    expected = zip(ids, ids[brute_force.complete_linkage(xy, 5)], strict=True)
-    assert rows_of(settlements.complete_linkage_exact(spark, small)) == list(expected)
+    found = complete_linkage.complete_linkage_of_all(settlements.located(read_table(spark, small, "house_tracts")), 5)
+    assert rows_of(found) == list(zip(ids, ids[brute_force.complete_linkage(xy, 5)], strict=True))
 
 
-def test_approximate_linkage_is_nearly_as_tight_as_exact(spark, folder):
+@pytest.mark.parametrize("layout", [*layouts(), "grid"])
+def test_linkage_without_a_matrix_equals_brute_force(layout):
+    xy = layouts().get(layout, np.indices((25, 25), float).reshape(2, -1).T)[:700]
+    xy = xy[np.isfinite(xy).all(axis=1)]
+    assert (merging.cut_without_matrix(xy, np.arange(len(xy)), 5) == brute_force.complete_linkage(xy, 5)).all()
+
+
+def test_a_regular_grid_is_clustered_exactly_without_a_large_matrix(spark, tmp_path, monkeypatch):
+    def bounded(first, second):
+        assert len(first) * len(second) <= 10_000
+        return unbounded(first, second)
+
+    # With ids in row order, the first merges on a 100 by 100 grid make its squares of four points.
+    xy, unbounded = np.indices((100, 100), float).reshape(2, -1).T, merging.distances_between
+    square = (xy // 2 @ (50, 1)).astype(int)
+    roots = merging.cut(merging.farthest_distances(xy[np.argsort(square, kind="stable")], np.arange(0, 10_000, 4)), 5)
+    folder = write_tables(tmp_path, house_tracts=[(at, 1, *point) for at, point in enumerate(xy.tolist())])
+    monkeypatch.setattr(merging, "distances_between", bounded)
+    found = [row[2] for row in rows_of(settlements.complete_linkage_by_survey(spark, folder))]
+    assert found == (roots // 50 * 200 + roots % 50 * 2)[square].tolist()
+
+
+def test_approximate_linkage_is_nearly_as_tight_as_exact(spark, folder, caplog):
     ids, xy = points(folder)
-    found_ids, labels = np.array(rows_of(settlements.complete_linkage_approx(spark, folder))).T
+    with caplog.at_level("INFO", logger="tidemill"):
+        found_ids, labels = np.array(rows_of(settlements.complete_linkage_approx(spark, folder))).T
     apart, exact = brute_force.distances(xy), brute_force.complete_linkage(xy, 5)
     assert (found_ids == ids).all() and len(set(labels)) == min(5, len(np.unique(xy + 0.0, axis=0)))
     assert all(ids[labels == label].min() == label for label in set(labels))
     assert (labels[:, None] == labels)[apart == 0].all()
     assert apart[labels[:, None] == labels].max() <= 1.5 * apart[exact[:, None] == exact].max()
+    for certified, _ in (record.args for record in caplog.records):
+        assert apart[labels[:, None] == labels].max() <= 1.000001 * certified * apart[exact[:, None] == exact].max()
+    assert caplog.records or len(np.unique(xy + 0.0, axis=0)) <= 5
 
 
 def test_components_of_long_chains_and_a_star(spark, monkeypatch):
@@ -178,6 +206,12 @@ def test_kmeans_settles(spark, folder):
     assert [row[:2] for row in rows] == list(zip(ids, assert_settled(xy, centroids)[0], strict=True))
 
 
+def test_unsettled_kmeans_is_refused(spark, folders, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 2)
+    with pytest.raises(ConvergenceError):
+        settlements.kmeans_fit(spark, folders["uniform"])
+
+
 def test_elbow_curve(spark, folder):
     _, xy = points(folder)
     rows = rows_of(settlements.elbow_curve(spark, folder))

@@ -1,8 +1,9 @@
-"""Complete linkage in the plane: exact within groups of any size, and a quick approximation for a whole table.
+"""Complete linkage in the plane: exact within groups, and a quick approximation for a whole table.
 
 The distance between two clusters is that of their farthest points. Merging never brings a cluster closer to a third,
 so two clusters that are each other's nearest will be merged sooner or later, and may be merged at once. That lets
-tiles of a large group work independently, as long as no cluster outside a tile could be nearer.
+tiles of a large group work independently, as long as no cluster outside a tile could be nearer. No task ever
+holds more than a fixed number of clusters.
 """
 
 from __future__ import annotations
@@ -22,17 +23,21 @@ from tidemill.clustering.merging import (
     centred_partitions,
     convex_hull,
     cut,
+    cut_without_matrix,
     farthest_distances,
     farthest_first,
     merge_below,
 )
 from tidemill.operators.joins import lookup_join
-from tidemill.operators.ordering import number_rows, number_within, top_rows_per_group
+from tidemill.operators.ordering import number_within, top_rows_per_group
 from tidemill.operators.partitioning import distribute
-from tidemill.workspace import materialize, small_table
+from tidemill.reporting import log
+from tidemill.workspace import discard, materialize, materialize_result, small_table, supersede
 
-# A task holds the distances among this many clusters: 32 MB.
-CLUSTERS_PER_TASK = 2000
+# A task holds the distances among at most this many clusters (32 MB), and the outlines of at most that many.
+CLUSTERS_PER_MATRIX = 2000
+CLUSTERS_PER_TASK = 50_000
+MAX_IDLE_PASSES = 12
 CLUSTERS_PER_TILE = 1000
 MAX_SUMMARY_CELLS = 3000
 # The golden angle: tile borders never repeat from one pass to the next.
@@ -49,7 +54,10 @@ def _outlines(clusters: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _finish_group(wanted: int, clusters: pa.Table) -> pa.Table:
     """Merge all of one group's clusters down to ``wanted``."""
     ids, points, starts = _outlines(clusters)
-    roots = cut(farthest_distances(points, starts), wanted)
+    if len(ids) <= CLUSTERS_PER_MATRIX:
+        roots = cut(farthest_distances(points, starts), wanted)
+    else:
+        roots = cut_without_matrix(points, starts, wanted)
     return pa.table({"group": clusters["group"], "node": ids, "component": ids[roots]})
 
 
@@ -58,7 +66,8 @@ def _merge_tile(wanted: int, angle: float, clusters: pa.Table) -> pa.Table:
     ids, points, starts = _outlines(clusters)
     turned = points @ np.array([[math.cos(angle), -math.sin(angle)], [math.sin(angle), math.cos(angle)]])
     # Every cluster of another tile has its first point outside the box around the first points of this one.
-    depth = np.minimum(turned - turned[starts].min(axis=0), turned[starts].max(axis=0) - turned).min(axis=1)
+    depths = np.hstack([turned - turned[starts].min(axis=0), turned[starts].max(axis=0) - turned])
+    depth = np.where(clusters["has_neighbour"][0].as_py(), depths, np.inf).min(axis=1)
     clearance = np.maximum.reduceat(depth, starts) - 1e-12 * np.abs(points).max()
     # Below the spacing of `wanted` points there are still that many clusters, so such merges precede the cut.
     spacing = farthest_first(points, wanted)[1]
@@ -80,14 +89,23 @@ def _as_clusters(points: DataFrame) -> DataFrame:
     return points.select("group", "id", F.array("x", "y").alias("outline"))
 
 
-def _tiles(clusters: DataFrame, capacity: int, angle: float) -> DataFrame:
-    """Cut each group into slabs, and those into tiles of at most ``capacity`` clusters, along turned axes."""
+def _tiles(clusters: DataFrame, angle: float) -> DataFrame:
+    """Cut each group into slabs, and those into tiles, along turned axes. A tile knows on which sides others lie."""
     x, y = F.get("outline", 0), F.get("outline", 1)
     across, along = x * math.cos(angle) + y * math.sin(angle), y * math.cos(angle) - x * math.sin(angle)
-    slab = F.floor(F.col("place") / (capacity * F.ceil(F.sqrt(F.col("group_rows") / capacity))))
-    slabs = number_within(clusters, "group", [across, "id"], "place").select(*clusters.columns, slab.alias("slab"))
-    placed = number_rows(slabs, ["group", "slab", along, "id"], "place")
-    return placed.withColumn("tile", F.floor(F.col("place") / capacity))
+    tile, tiles = F.floor(F.col("place") / CLUSTERS_PER_TILE), F.ceil(F.col("group_rows") / CLUSTERS_PER_TILE)
+    per_slab, slab = F.ceil(F.sqrt(tiles)), F.col("slab")
+    in_order = number_within(clusters, "group", [across, "id"], "place")
+    slabs = in_order.select(*clusters.columns, F.floor(tile / per_slab).alias("slab"))
+    slab_end = F.least((slab + 1) * per_slab, tiles)
+    has_neighbour = F.array(slab > 0, tile > slab * per_slab, slab_end < tiles, tile + 1 < slab_end)
+    placed = number_within(slabs, "group", ["slab", along, "id"], "place")
+    return placed.withColumns({"tile": tile, "has_neighbour": has_neighbour})
+
+
+def _merge_in_tiles(clusters: DataFrame, wanted: int, angle: float) -> DataFrame:
+    merge = partial(_merge_tile, wanted, angle)
+    return _per_group(_tiles(clusters, angle), ["group", "tile"], merge, "outline array<double>")
 
 
 def _merge_copies(points: DataFrame, wanted: int) -> DataFrame:
@@ -107,20 +125,20 @@ def _large_groups(points: DataFrame, wanted: int) -> DataFrame:
     """Merge tile by tile until every group fits one task, finish there, and trace the points back."""
     points = _merge_copies(points, wanted)
     clusters = _as_clusters(points.where(F.col("id") == F.col("component")))
-    passes, capacity, before = [], CLUSTERS_PER_TILE, math.inf
+    passes, sizes = [], []
     for angle in count(TURN, TURN):
-        largest = clusters.groupBy("group").count().agg(F.max("count")).first()[0]
-        # Merges that all lie near tile borders need larger tiles.
-        capacity, before = capacity * (2 if largest > 0.95 * before else 1), largest
-        if largest <= max(capacity, CLUSTERS_PER_TASK):
+        sizes.append(clusters.groupBy("group").count().agg(F.max("count")).first()[0])
+        if sizes[-1] <= CLUSTERS_PER_TASK:
             break
-        tiles, merge = _tiles(clusters, capacity, angle), partial(_merge_tile, wanted, angle)
-        passes.append(materialize(_per_group(tiles, ["group", "slab", "tile"], merge, "outline array<double>")))
+        if sizes.count(sizes[-1]) > MAX_IDLE_PASSES:
+            raise RuntimeError(f"a group is stuck at {sizes[-1]} clusters; use the approximate linkage for it")
+        passes.append(materialize_result(points.sparkSession, partial(_merge_in_tiles, clusters, wanted, angle)))
         clusters = passes[-1].dropna(subset="outline").select("group", F.col("node").alias("id"), "outline")
 
     final = materialize(_per_group(clusters, ["group"], partial(_finish_group, wanted)))
     for merged in reversed(passes):
-        final = materialize(rename_nodes(merged.select("node", "component"), "component", final, row_id="node"))
+        final = supersede(final, rename_nodes(merged.select("node", "component"), "component", final, row_id="node"))
+        discard(merged)
     return rename_nodes(points.select("group", "id", "component"), "component", final, row_id="id")
 
 
@@ -129,7 +147,7 @@ def complete_linkage(points: DataFrame, clusters: int) -> DataFrame:
 
     A cluster is named by its lowest id. Of equally close pairs, that with the lowest ids is merged first.
     """
-    large = materialize(points.groupBy("group").count().where(F.col("count") > CLUSTERS_PER_TASK).select("group"))
+    large = materialize(points.groupBy("group").count().where(F.col("count") > CLUSTERS_PER_MATRIX).select("group"))
     small = _as_clusters(lookup_join(points, large, "group", "left_anti", row_id="id"))
     labels = _per_group(small, ["group"], partial(_finish_group, clusters))
     if not large.isEmpty():
@@ -169,9 +187,12 @@ def _cluster_cells(cells: pa.Table, clusters: int, slack: float) -> np.ndarray:
 
     linked, samples = cut(spans.copy(), clusters), np.column_stack([cells["x"], cells["y"]])
     floor = max(farthest_first(samples, clusters + 1, start)[1] for start in range(0, len(samples), 8))
-    if diameter(linked) <= slack * floor:
-        return linked
-    return min(linked, *centred_partitions(samples, clusters), key=diameter)
+    if diameter(linked) > slack * floor:
+        linked = min(linked, *centred_partitions(samples, clusters), key=diameter)
+    ratio = diameter(linked) / floor
+    tell = log.info if ratio <= slack else log.warning
+    tell("the largest diameter is certified to be at most %.3f times the best possible; %s was asked for", ratio, slack)
+    return linked
 
 
 def approximate_complete_linkage(points: DataFrame, clusters: int, slack: float = 1.5) -> DataFrame:
@@ -179,6 +200,7 @@ def approximate_complete_linkage(points: DataFrame, clusters: int, slack: float
 
     No clustering can have a largest diameter below the spacing of ``clusters + 1`` points. If the result is not
     within ``slack`` times that, a search for a tighter partition is made, and the tighter of the two is returned.
+    The ratio that this certifies is logged, as a warning if it is above ``slack``.
     """
     cells, side = _summary_cells(points)
     ids = cells["id"].to_numpy()

@@ -7,6 +7,7 @@ chains are. Once few enough edges are left, one task finishes them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.hashing import seeded_hash
 from tidemill.operators.joins import lookup_join
-from tidemill.workspace import materialize
+from tidemill.workspace import discard, materialize, materialize_result, supersede
 
 # The most edges that one task is given: 4 MB.
 EDGES_PER_TASK = 250_000
@@ -58,18 +59,25 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", seeded_hash(seed, "offer")).alias("component"))
 
 
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    between = edges_between(edges, leaders)
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows ``(node, component)`` for every end of the edges ``(a, b)``. A component is named by its lowest node."""
     edges, contractions = materialize(edges.select("a", "b")), []
     while edges.count() > EDGES_PER_TASK:
         contractions.append(materialize(_leaders(edges, seed=len(contractions))))
-        between = edges_between(edges, contractions[-1])
-        edges = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        larger, edges = edges, materialize_result(edges.sparkSession, partial(_contracted, edges, contractions[-1]))
+        discard(larger)
 
-    components = materialize(edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
+    components = supersede(edges, edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
     if not contractions:
         return components
     for leaders in reversed(contractions):
-        components = materialize(rename_nodes(leaders, "component", components, row_id="node"))
-    lowest = components.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return materialize(rename_nodes(components, "component", materialize(lowest), row_id="node"))
+        components = supersede(components, rename_nodes(leaders, "component", components, row_id="node"))
+    lowest = materialize(components.groupBy("component").agg(F.min("node")).toDF("node", "component"))
+    components = supersede(components, rename_nodes(components, "component", lowest, row_id="node"))
+    discard(lowest, *contractions)
+    return components

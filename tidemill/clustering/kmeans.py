@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.hashing import seeded_hash
 from tidemill.functions.numeric import add_all
 from tidemill.models.blocks import Block, add_up, cached_blocks, merge_all
+from tidemill.models.optimisers import ConvergenceError
 from tidemill.operators.partitioning import spread
 
 # A run has settled when moving its centroids would lower its inertia by less than this share.
@@ -178,5 +179,7 @@ def fit_kmeans(blocks: RDD[Block], cluster_counts: Sequence[int], starts: int =
                 means[empty[0]] = _draw_far_points(blocks, [means[run.sizes > 0]], step)[0]
             if len(empty) or (run.inertia > 0 and (step == 0 or gain > SETTLED * run.inertia)):
                 pending[name] = means
+    if pending:
+        raise ConvergenceError(f"{len(pending)} k-means runs have not settled within {MAX_PASSES} passes")
     best = partial(min, key=lambda run: run.inertia)
     return {k: best(runs[k, at] for at in range(starts)) for k in counts}

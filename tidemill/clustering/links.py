@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemill.clustering.grid import bounding_box, cell_index, length, visit_neighbours, with_cell
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.partitioning import spread
-from tidemill.workspace import materialize
+from tidemill.workspace import discard, materialize
 
 # Two patches are compared point by point only if that takes no more than this.
 MAX_COMPARISONS = 512 * 512
@@ -69,8 +69,12 @@ def _contenders(pairs: DataFrame, limit: Column) -> DataFrame:
             _corner_distance().alias("known"),
         )
     )
-    best = bounded.groupBy("a", "b").agg(F.min("known").alias("best"))
-    return materialize(bounded.join(best, ["a", "b"]).where(F.col("gap") <= F.col("best")))
+    keyed = bounded.withColumn("owners", F.concat_ws(":", "a", "b"))
+    best = materialize(keyed.groupBy("owners").agg(F.min("known").alias("best")))
+    joined = lookup_join(keyed, best, "owners", row_id=F.struct(*bounded.columns))
+    contenders = materialize(joined.where(F.col("gap") <= F.col("best")).drop("owners"))
+    discard(bounded, best)
+    return contenders
 
 
 def _points_of(pairs: DataFrame, points: DataFrame, side: float) -> DataFrame:

@@ -66,6 +66,35 @@ def cut(distances: np.ndarray, clusters: int) -> np.ndarray:
     return lowest_connected(low[:merges], high[:merges], len(distances))
 
 
+def cut_without_matrix(points: np.ndarray, starts: np.ndarray, clusters: int) -> np.ndarray:
+    """What :func:`cut` gives, in memory linear in the points: by following chains of nearest neighbours."""
+    outlines, (x, y) = np.split(points, starts[1:]), points[starts].T.copy()
+
+    def nearest(own: int) -> tuple[int, float]:
+        # The distance between two first points is a floor for that of their clusters, and rules out most.
+        floors = np.sqrt((x - x[own]) ** 2 + (y - y[own]) ** 2)
+        floors[own] = np.nan
+        ceiling = distances_between(outlines[own], outlines[np.argmax(floors == np.fmin.reduce(floors))]).max()
+        others = np.flatnonzero(floors <= ceiling)
+        sizes = [len(outlines[other]) for other in others]
+        farthest = distances_between(outlines[own], np.concatenate([outlines[other] for other in others])).max(axis=0)
+        distances = np.maximum.reduceat(farthest, np.cumsum(sizes) - sizes)
+        return int(others[distances.argmin()]), distances.min()
+
+    chain, merges = [], []
+    while len(merges) < len(starts) - 1:
+        chain = chain or [0]
+        other, distance = nearest(chain[-1])
+        if chain[-2:-1] != [other]:
+            chain.append(other)
+            continue
+        low, high = sorted((chain.pop(), chain.pop()))
+        merges.append((distance, low, high))
+        outlines[low], x[high] = convex_hull(np.vstack([outlines[low], outlines[high]])), np.nan
+    made = np.array([merge[1:] for merge in sorted(merges)[: max(0, len(starts) - clusters)]], int).reshape(-1, 2)
+    return lowest_connected(*made.T, len(starts))
+
+
 def convex_hull(points: np.ndarray) -> np.ndarray:
     """The corners of the points' hull, which alone can be farthest from anything (Andrew's monotone chain)."""
     if len(points) <= 4:
