@@ -16,16 +16,16 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import STOP_WORDS
 from tidemill.operators.chunk_scores import SCORES, STEPS, TASK, score_chunks
 from tidemill.operators.joins import lookup_join
-from tidemill.operators.ordering import number_within, top_rows_per_group
+from tidemill.operators.ordering import number_rows, number_within, top_rows_per_group
 from tidemill.operators.partitioning import distribute, spread
 from tidemill.operators.tfidf import fit_vocabulary, term_counts, term_weights, unit_vectors
-from tidemill.workspace import concurrently, materialize
+from tidemill.workspace import materialize
 
 # The first chunk of a term is short, because every document of the term is compared with it.
 HEAD = 32
@@ -33,6 +33,8 @@ CHUNK = 512
 PROBES_PER_TASK = 4096
 # Up to this many queries are answered by one join with the corpus, without building an index.
 FEW_QUERIES = 500
+# The approximate search cuts a bucket into chunks of at most this many vectors, in the order of that many more draws.
+BUCKET_CHUNK, SORTING_DRAWS = 48, 2
 
 SLACK = 2 / STEPS
 
@@ -43,8 +45,7 @@ def _rounded_similarity() -> Column:
 
 def _counts_and_vocabulary(texts: DataFrame, stop_words: Collection[str]) -> tuple[DataFrame, DataFrame]:
     counts = term_counts(spread(texts, "id"), ["id"], "text", stop_words)
-    vocabulary = fit_vocabulary(counts, texts.count()).withColumn("number", F.monotonically_increasing_id())
-    return counts, materialize(vocabulary)
+    return counts, number_rows(fit_vocabulary(counts, texts.count()), ["term"], "number")
 
 
 def _vectors(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -63,16 +64,25 @@ def _vectors(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     )
 
 
+def _distinct_vectors(texts: DataFrame, stop_words: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows ``(id, doc)``, where ``doc`` is the lowest id with the same vector, and rows ``(doc, terms, weights)``."""
+    every = materialize(_vectors(texts, stop_words))
+    one_copy = (F.first(name).alias(name) for name in ("terms", "weights"))
+    vectors = materialize(spread(every.groupBy("fingerprint").agg(F.min("id").alias("doc"), *one_copy), "doc"))
+    members = lookup_join(every, vectors.select("fingerprint", "doc"), "fingerprint", row_id="id")
+    return materialize(members.select("id", "doc")), vectors.drop("fingerprint")
+
+
 def _chunk_of(rank: Column) -> Column:
     return F.floor((rank - HEAD) / CHUNK) + 1
 
 
 def _postings(vectors: DataFrame) -> DataFrame:
     """One row per vector and term, with its weight and reach, and its chunk and block among the term's rows."""
-    tail = F.slice("weights", F.col("at") + 1, F.size("weights"))
-    reach = F.sqrt(F.aggregate(tail, F.lit(0.0), lambda total, weight: total + weight * weight))
-    entries = vectors.select("doc", "weights", F.posexplode("terms").alias("at", "term"))
-    narrow = entries.withColumns({"weight": F.get("weights", "at"), "reach": reach}).drop("weights")
+    entries = vectors.select("doc", F.posexplode(F.arrays_zip("terms", "weights")))
+    entries = entries.select("doc", "pos", "col.*").toDF("doc", "at", "term", "weight")
+    tail = Window.partitionBy("doc").orderBy(F.desc("at"))
+    narrow = entries.withColumn("reach", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(tail)))
     ranked = number_within(narrow, "term", [F.desc("reach"), "doc"], "rank")
     return ranked.withColumns({"chunk": _chunk_of(F.col("rank")), "block": F.floor(F.col("rank") / PROBES_PER_TASK)})
 
@@ -93,6 +103,12 @@ def _head_tasks(postings: DataFrame, floor: Column) -> DataFrame:
     )
 
 
+def _scored(tails: DataFrame, k: int | None) -> DataFrame:
+    """Rows ``(doc, other, similarity)`` from the tasks in ``tails``, at most ``k`` per probe."""
+    ordered = distribute(tails, *TASK).sortWithinPartitions(*TASK, F.desc("indexed"), "doc")
+    return ordered.mapInArrow(partial(score_chunks, k), SCORES)
+
+
 def _best(scores: DataFrame, k: int) -> DataFrame:
     """Each vector's best ``k`` partners. Of the scores of one pair at several terms, the largest is the cosine."""
     pairs = scores.groupBy("doc", "other").agg(F.max("similarity").alias("similarity"))
@@ -110,24 +126,28 @@ class SimilarityIndex:
     @classmethod
     def build(cls, texts: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> SimilarityIndex:
         """Index rows ``(id, text)``."""
-        every = materialize(_vectors(texts, stop_words))
-        one_copy = (F.first(name).alias(name) for name in ("terms", "weights"))
-        vectors = materialize(spread(every.groupBy("fingerprint").agg(F.min("id").alias("doc"), *one_copy), "doc"))
-        members = lookup_join(every, vectors.select("fingerprint", "doc"), "fingerprint", row_id="id")
-        steps = partial(materialize, members.select("id", "doc")), partial(_postings, vectors)
-        return cls(*concurrently(texts.sparkSession, *steps), vectors.drop("fingerprint"))
+        members, vectors = _distinct_vectors(texts, stop_words)
+        return cls(members, _postings(vectors), vectors)
 
-    def pairs(self, threshold: float) -> DataFrame:
-        """Rows ``(id, other_id, similarity)`` with ``id < other_id``: every pair at or above a positive threshold."""
+    def links(self, threshold: float) -> DataFrame:
+        """Rows ``(doc, other, similarity)`` with ``doc <= other``: the groups whose members reach a positive threshold.
+
+        A group is linked with itself if two of its members would. Unlike :meth:`pairs`, this does not grow with the
+        square of the number of copies.
+        """
         floor = F.lit(threshold - SLACK)
         # Of two documents, the one later in the term's order finds the other.
         probes = self._probes(self.postings, floor).where(F.col("chunk") <= F.col("own_chunk"))
-        found = materialize(
+        return materialize(
             self._score(_head_tasks(self.postings, floor).unionByName(self._chunk_tasks(probes)), None)
             .groupBy(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other"))
             .agg(F.max("similarity").alias("similarity"))
             .where(_rounded_similarity() >= round(threshold * STEPS))
         )
+
+    def pairs(self, threshold: float) -> DataFrame:
+        """Rows ``(id, other_id, similarity)`` with ``id < other_id``: every pair at or above a positive threshold."""
+        found = self.links(threshold)
         firsts = lookup_join(self.members, found, "doc", row_id="id")
         both = lookup_join(firsts, self.members.toDF("other_id", "other"), "other", row_id="id")
         return both.where((F.col("doc") != F.col("other")) | (F.col("id") < F.col("other_id"))).select(
@@ -151,18 +171,7 @@ class SimilarityIndex:
         weakest = known.where(F.col("place") == k + 1).select("doc", "similarity")
         probes = self._probes(asking.join(weakest, "doc", "left"), F.coalesce("similarity", F.lit(0.0)) - SLACK)
         scores = known.drop("place").unionByName(self._score(self._chunk_tasks(probes), k + 1))
-        return self._per_member(askers, materialize(_best(scores, k + 1)), k)
-
-    def strong_neighbours(self, k: int, exact_from: float) -> DataFrame:
-        """A cheaper :meth:`neighbours` that misses none with a similarity of at least ``exact_from``.
-
-        It makes one sweep, in which common terms are hardly touched. Lists are filled up with what the first chunks
-        of a text's rarest terms offer. Every similarity returned is the true one.
-        """
-        floor = F.lit(exact_from - SLACK)
-        heads = _head_tasks(self.postings, F.when(F.col("at") < k, 0.0).when(F.col("reach") >= floor, floor))
-        scores = self._score(heads.unionByName(self._chunk_tasks(self._probes(self.postings, floor))), k + 1)
-        return self._per_member(self.members, materialize(self._rescored(materialize(_best(scores, k + 1)))), k)
+        return _per_member(self.members, askers, materialize(_best(scores, k + 1)), k)
 
     def _assured(self, asking: DataFrame, k: int) -> DataFrame:
         """Per vector, a score that ``k`` rows of one first chunk attain through that term's weights alone."""
@@ -204,39 +213,61 @@ class SimilarityIndex:
     def _score(self, tasks: DataFrame, k: int | None) -> DataFrame:
         """Attach the tails and score them: rows ``(doc, other, similarity)``, at most ``k`` per probe."""
         rest = {name: F.slice(name, F.col("at") + 2, F.size(name)) for name in ("terms", "weights")}
-        tails = tasks.join(self.vectors, "doc").withColumns({"weight": F.get("weights", "at"), **rest})
-        ordered = distribute(tails, *TASK).sortWithinPartitions(*TASK, F.desc("indexed"), "doc")
-        return ordered.mapInArrow(partial(score_chunks, k), SCORES)
-
-    def _rescored(self, pairs: DataFrame) -> DataFrame:
-        """The pairs with their whole cosine, for those that were not met at their rarest shared term."""
-        others = self.vectors.select("doc", "terms", "weights").toDF("other", "other_terms", "other_weights")
-        both = lookup_join(spread(pairs, "doc"), others, "other", row_id="doc").join(self.vectors, "doc")
-
-        def weight_of(term: Column, side: str) -> Column:
-            return F.element_at(f"{side}weights", F.array_position(f"{side}terms", term).cast("int"))
-
-        def add_product(total: Column, term: Column) -> Column:
-            return total + weight_of(term, "") * weight_of(term, "other_")
-
-        cosine = F.aggregate(F.array_intersect("terms", "other_terms"), F.lit(0.0), add_product)
-        return both.select("doc", "other", cosine.alias("similarity"))
-
-    def _per_member(self, askers: DataFrame, best: DataFrame, k: int) -> DataFrame:
-        """Turn the neighbours of vectors into those of texts. Only a vector's first few ids can ever be listed."""
-        leaders = top_rows_per_group(self.members, "doc", ["id"], k + 1).select("doc", "id").toDF("other", "other_id")
-        entry = F.struct((-_rounded_similarity()).alias("order"), "other_id", "similarity")
-        lists = (
-            lookup_join(best, leaders, "other", row_id="doc")
-            .groupBy("doc")
-            .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k + 1).alias("list"))
-        )
-        without_self = F.slice(F.filter("list", lambda each: each["other_id"] != F.col("id")), 1, k)
-        return (
-            lookup_join(askers, lists, "doc", row_id="id")
-            .select("id", F.posexplode(without_self))
-            .select("id", (F.col("pos") + 1).alias("place"), "col.other_id", "col.similarity")
-        )
+        return _scored(tasks.join(self.vectors, "doc").withColumns({"weight": F.get("weights", "at"), **rest}), k)
+
+
+def _per_member(members: DataFrame, askers: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Turn the neighbours of vectors into those of texts. Only a vector's first few ids can ever be listed."""
+    leaders = top_rows_per_group(members, "doc", ["id"], k + 1).select("doc", "id").toDF("other", "other_id")
+    entry = F.struct((-_rounded_similarity()).alias("order"), "other_id", "similarity")
+    lists = (
+        lookup_join(best, leaders, "other", row_id="doc")
+        .groupBy("doc")
+        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k + 1).alias("list"))
+    )
+    without_self = F.slice(F.filter("list", lambda each: each["other_id"] != F.col("id")), 1, k)
+    return (
+        lookup_join(askers, lists, "doc", row_id="id")
+        .select("id", F.posexplode(without_self))
+        .select("id", (F.col("pos") + 1).alias("place"), "col.other_id", "col.similarity")
+    )
+
+
+def _drawn_term(draw: Column) -> Column:
+    """One of a vector's terms, with a chance of its squared weight. Similar vectors tend to draw the same one."""
+
+    def ticket(term: Column, weight: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(draw, term), 11) + 0.5) / (1 << 53)
+        return F.struct((-F.log(uniform) / (weight * weight)).alias("time"), term.alias("term"))
+
+    return F.array_min(F.zip_with("terms", "weights", ticket))["term"]
+
+
+def approximate_neighbours(
+    texts: DataFrame, k: int, tables: int = 32, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
+    """:meth:`SimilarityIndex.neighbours` by locality-sensitive hashing, at a cost linear in the texts and their length.
+
+    In each of the ``tables`` a vector falls into the bucket of a drawn term (Moulton and Jiang, 2018). A crowded
+    bucket is sorted by further draws and cut into chunks, and a vector is scored against its own chunk only. Every
+    similarity returned is the true one, but a neighbour can be missed; more tables make that rarer.
+    """
+    members, vectors = _distinct_vectors(texts, stop_words)
+    draws = F.transform(F.sequence(F.lit(0), F.lit(tables + SORTING_DRAWS - 1)), _drawn_term)
+    placed = (
+        vectors.where(F.size("terms") > 0)
+        .select("doc", draws.alias("draws"))
+        .select("doc", "draws", F.posexplode_outer(F.slice("draws", 1, tables)).alias("table", "drawn"))
+        .select("doc", F.col("drawn") * tables + F.col("table"), F.slice("draws", F.col("table") + 2, SORTING_DRAWS))
+        .toDF("doc", "term", "further")
+    )
+    ranked = number_within(materialize(placed), "term", ["further", "doc"], "rank").where("group_rows > 1")
+    chunk = F.floor(F.col("rank") * F.ceil(F.col("group_rows") / BUCKET_CHUNK) / F.col("group_rows"))
+    whole_vectors = {"block": F.lit(0), "weight": F.lit(0.0), "floor": F.lit(0.0), "indexed": F.lit(True)}
+    tasks = ranked.select("term", chunk.alias("chunk"), "doc").withColumns(whole_vectors).join(vectors, "doc")
+    own_score = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+    with_itself = vectors.where(F.size("terms") > 0).select("doc", "doc", own_score)
+    return _per_member(members, members, materialize(_best(_scored(tasks, k + 1).union(with_itself), k + 1)), k)
 
 
 def neighbours_of(texts: DataFrame, queries: DataFrame, k: int, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:

@@ -15,9 +15,10 @@ from tidemill.operators.ordering import number_rows, top_rows
 from tidemill.operators.partitioning import spread
 from tidemill.operators.quantiles import quantiles
 from tidemill.operators.sampling import sample_rows
-from tidemill.operators.similarity import SimilarityIndex, neighbours_of
+from tidemill.operators.similarity import SimilarityIndex, approximate_neighbours, neighbours_of
 from tidemill.operators.tfidf import fit_vocabulary, term_counts, term_weights
 from tidemill.sources.csv import read_csv, write_csv
+from tidemill.sources.store import Target, open_store
 from tidemill.sources.tables import SCHEMAS, read_table
 from tidemill.workspace import materialize, scratch_path
 
@@ -98,19 +99,42 @@ def film_recommendations(
 
 
 def film_recommendations_approx(
-    spark: SparkSession, folder: str, length: int = 10, exact_from: float = 0.3
+    spark: SparkSession, folder: str, length: int = 10, tables: int = 32, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """A cheaper :func:`film_recommendations`: recall is complete from a similarity of 0.3, and best effort below."""
-    neighbours = SimilarityIndex.build(_plots(_films(spark, folder))).strong_neighbours(length, exact_from)
+    """:func:`film_recommendations` in linear time; it finds over 90% of the neighbours of similarity 0.3 or more."""
+    neighbours = approximate_neighbours(_plots(_films(spark, folder)), length, tables, stop_words)
     return neighbours.toDF("film_id", "place", "similar_film_id", "similarity")
 
 
-def film_similar_pairs(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+def film_similar_pairs(
+    spark: SparkSession, folder: str, threshold: float = 0.3, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """Every pair of films whose plots have a cosine similarity of at least ``threshold``."""
-    pairs = SimilarityIndex.build(_plots(_films(spark, folder))).pairs(threshold)
+    pairs = SimilarityIndex.build(_plots(_films(spark, folder)), stop_words).pairs(threshold)
     return pairs.toDF("film_id", "other_film_id", "similarity")
 
 
+def film_similar_groups(
+    spark: SparkSession,
+    folder: str,
+    threshold: float = 0.3,
+    stop_words: Collection[str] = STOP_WORDS,
+    target: Target = None,
+) -> DataFrame:
+    """:func:`film_similar_pairs` with copies of a plot as one group: a row per two groups, and the pairs it stands for.
+
+    A group is named by its lowest film. Each film's group is stored as ``plot_groups``.
+    """
+    index = SimilarityIndex.build(_plots(_films(spark, folder)), stop_words)
+    members = open_store(spark, target).replace("plot_groups", index.members.toDF("film_id", "group_id"))
+    sizes, links = materialize(members.groupBy("group_id").count()), index.links(threshold)
+    links = lookup_join(links, sizes.toDF("doc", "films"), "doc", row_id="other")
+    links = lookup_join(links, sizes.toDF("other", "other_films"), "other", row_id="doc")
+    pairs = F.expr("if(doc = other, films * (films - 1) DIV 2, films * other_films)")
+    counted = links.where(pairs > 0).select("doc", "other", "similarity", pairs)
+    return counted.toDF("group_id", "other_group_id", "similarity", "pairs")
+
+
 def title_recommendations(spark: SparkSession, folder: str, titles: Sequence[str] | None = None) -> DataFrame:
     """The 15 most similar films for each requested title, by default the titles of the top-20 chart."""
     films = _films(spark, folder)
