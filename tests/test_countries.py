@@ -85,6 +85,18 @@ def test_energy_lines_by_hand(spark, odd):
     )
 
 
+def test_study_answers_by_hand(spark, tmp_path):
+    # Country n has n million people, energy of 10 n per head, n citable documents per million and output 100 - n.
+    names = dict(enumerate(["Aa", "Bb", "Cc", "Dd", "Ee", "Ff", "Gg"], start=1))
+    reports = {
+        "energy": energy(*(f",,{name},{10 * n * n},{10 * n},1" for n, name in names.items())),
+        "gdp": gdp("Country Name,2006,2015", *(f"{name},{100 - 2 * n},100" for n, name in names.items())),
+        "ranking": ranking(*(f"{name},r,1,{n * n},10,{n % 4}" for n, name in names.items())),
+    }
+    folder = write_tables(tmp_path, country_reports=[(1, kind, text) for kind, text in reports.items()])
+    assert_rows(countries.country_study(spark, folder), [(1, 7, 12.0, "Cc", 0.3, "Ee", 1.0)])
+
+
 def test_year_columns_are_found_by_first_title(spark, odd):
     first = rows_of(countries.gdp_report_scan(spark, odd).where("edition_id = 1"))[0]
     assert first == (1, 1, "South Tavor", 3.0, *[None] * 8, 9.0)

@@ -15,6 +15,7 @@ QUERIES = [
     (housing.train_test_split, housing_sql.TRAIN_TEST_SPLIT),
     (housing.standard_scale, housing_sql.STANDARDISED_FEATURES),
     (housing.numeric_describe, housing_sql.NUMERIC_SUMMARY),
+    (housing.linear_cost_gradient, housing_sql.COST_AND_GRADIENT),
     (housing.value_correlations, housing_sql.VALUE_CORRELATIONS),
 ]
 
@@ -123,14 +124,26 @@ def test_approximate_quartiles_have_bounded_rank_error(spark, folder):
             assert values[first - 1] <= found <= values[last - 1] if n else found is None
 
 
-# The next three tests hold known gradients, predictions and descent results for seeded standard normal inputs.
+# The next four tests hold known gradients, predictions and descent results for seeded standard normal inputs.
 def test_known_cost_gradient(spark):
     random = np.random.RandomState(2020)
     x, y, intercept, weight = random.randn(10), random.randn(10), random.randn(), random.randn(1)
     rows = spark.createDataFrame(zip(x.tolist(), y.tolist(), strict=True), "x double, y double")
     cost = np.mean((x * weight + intercept - y) ** 2) / 2
     found = cost_and_gradient(rows, LinearModel(intercept, weight), ["x"], "y")
-    assert_rows(found, [(cost, 2.1904608819958713, -1.4328426209410612)])
+    assert_rows(found, [(cost, 2.1904608819958713, -1.4328426209410612, 10)])
+
+
+def test_cost_and_gradient_at_the_callers_parameters(spark, tmp_path):
+    random = np.random.RandomState(2020)
+    x, y, intercept, weight = random.randn(10), random.randn(10), random.randn(), random.randn()
+    tracts = [dict.fromkeys(FEATURES, 0.0) | {FEATURES[0]: a, TARGET: b} for a, b in zip(x, y, strict=True)]
+    folder = write_tables(tmp_path, house_tracts=tracts * 2)
+    found = {row[0]: row[1:] for row in rows_of(housing.linear_cost_gradient(spark, folder, intercept, [weight] * 13))}
+    assert found["intercept"] == pytest.approx((2.1904608819958713, 20))
+    assert found[FEATURES[0]] == pytest.approx((-1.4328426209410612, 20))
+    with pytest.raises(ValueError, match="13 features"):
+        housing.linear_cost_gradient(spark, folder, weights=[1.0])
 
 
 def test_known_predictions(spark):

@@ -89,10 +89,13 @@ def descend(
 
 
 def cost_and_gradient(df: DataFrame, model: LinearModel, features: Sequence[str], target: str) -> DataFrame:
-    """One row: the model's ``cost`` on these rows, and its slope along the ``intercept`` and each feature's weight."""
+    """One row: the model's ``cost`` on the ``n`` rows, and its slope along the ``intercept`` and each weight."""
+    if len(model.weights) != len(features):
+        raise ValueError(f"{len(features)} features need as many weights, not {len(model.weights)}")
     error = F.col("_error")
     return df.withColumn("_error", model.predict([F.col(name) for name in features]) - F.col(target)).agg(
         (F.avg(error * error) / 2).alias("cost"),
         F.avg(error).alias("intercept"),
         *(F.avg(error * F.col(name)).alias(name) for name in features),
+        F.count("*").alias("n"),
     )

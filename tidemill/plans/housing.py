@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.numeric import all_finite
-from tidemill.models.linear import descend, least_squares, regression_moments, standardised, standardised_columns
+from tidemill.models.linear import (
+    LinearModel,
+    cost_and_gradient,
+    descend,
+    least_squares,
+    regression_moments,
+    standardised,
+    standardised_columns,
+)
 from tidemill.operators.features import fit_standard_scaling
 from tidemill.operators.metrics import regression_scores
 from tidemill.operators.profiling import correlations, describe, describe_approx
@@ -35,6 +44,7 @@ FEATURES = (
 TARGET = "median_value"
 NUMERIC_COLUMNS = ("x", "y", *FEATURES, TARGET)
 SEED = 2018
+TRIAL_WEIGHTS = tuple(place / 100 for place in range(1, len(FEATURES) + 1))
 
 TERMS = "method string, term string, value double"
 
@@ -101,6 +111,15 @@ def linear_descent_history(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, steps, "step int, intercept double, weight double, cost double")
 
 
+def linear_cost_gradient(
+    spark: SparkSession, folder: str, intercept: float = 1.0, weights: Sequence[float] = TRIAL_WEIGHTS
+) -> DataFrame:
+    """Half the mean squared error of a given linear model on the complete tracts, and its slope along each term."""
+    complete = _tracts(spark, folder).where(all_finite([*FEATURES, TARGET]))
+    figures = cost_and_gradient(complete, LinearModel(intercept, np.array(weights, float)), FEATURES, TARGET)
+    return figures.where("n > 0").unpivot("n", None, "term", "value").select("term", "value", "n")
+
+
 def linear_batch_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Fit least squares on the complete tracts and estimate every tract whose features are known."""
     tracts, complete = _tracts(spark, folder), all_finite([*FEATURES, TARGET])

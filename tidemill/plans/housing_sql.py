@@ -1,6 +1,6 @@
 """The tract queries that SQL can state, in DuckDB SQL."""
 
-from tidemill.plans.housing import FEATURES, NUMERIC_COLUMNS
+from tidemill.plans.housing import FEATURES, NUMERIC_COLUMNS, TARGET, TRIAL_WEIGHTS
 
 _SPLIT = """
 WITH tracts AS (
@@ -40,3 +40,12 @@ VALUE_CORRELATIONS = " UNION ALL ".join(
     """
     for name in FEATURES
 )
+
+_ERRORS = f"""
+SELECT *, 1 + {" + ".join(map("{} * {}".format, FEATURES, TRIAL_WEIGHTS))} - {TARGET} AS error
+FROM house_tracts WHERE {" AND ".join(f"isfinite({name})" for name in (*FEATURES, TARGET))}
+"""
+COST_AND_GRADIENT = f"WITH errors AS ({_ERRORS}) " + " UNION ALL ".join(
+    f"SELECT '{term}' AS term, avg(error * {factor}) AS value, count(*) AS n FROM errors HAVING n > 0"
+    for term, factor in {"cost": "error / 2", "intercept": 1, **{name: name for name in FEATURES}}.items()
+)
