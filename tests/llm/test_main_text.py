@@ -16,6 +16,7 @@ RANT = " ".join(prose(9, 300))
 MENU = "<ul>" + '<li><a href="/x">Section</a>' * 8 + "</ul>"
 ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 WANTED = f"Title\n{ONE}\nShort.\n{TWO}"
+HOSTILE = ["<div>", "<a b='", "<!--", "<b><div></b>", "<i>x</u>", "<form><main>", "<script "]
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
     f"<aside><p>{THREE}</aside></main><footer>{THREE}</footer>",
@@ -23,10 +24,16 @@ LAYOUTS = {
     f'<div class="comments"><p>{RANT}</p></div><div id=footer>Legal</div>',
     "nameless divisions": f"<div><div>{MENU}</div><div><p>Sign in</p></div></div><div><div>{ARTICLE}</div></div>"
     f"<div><div><p>{THREE[:150]}</p></div></div><div><div><p>Imprint</p></div></div>",
-    "table": f"<table><tr><td>{MENU}<td>{ARTICLE}</table>",
+    "meaningless names": f'<div class="k1">{THREE}</div><div class="k2">{ARTICLE}</div><div class="k3"><p>{THREE}</div>'
+    + f'<div class="k4"><b>Reader</b><p>{RANT}</p></div>' * 3,
+    "wrapped paragraphs": f"<div><h1>Title</h1><div><p>{ONE}</div><div><p>Short.</div><div><p>{TWO}</div></div>"
+    f"<div><p>{THREE}</div>",
+    "bare divisions": f"<div><div>Title</div><div>{ONE}</div><div>Short.</div>{TWO}</div><div><p>Imprint</div>",
+    "interrupted": f"<div><h1>Title</h1><p>{ONE}<div><div><p>Photo</div></div><p>Short.<p>{TWO}</div>",
+    "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>{THREE}<tr><td>Imprint</table>",
     "furniture within": f'<article><header><h1>Title</h1>By a writer</header><p>{ONE}<div class="ad">{THREE}</div>'
     f"<p>Short.<form><p>Join us<button>Go</button></form><p>{TWO}<p hidden>Unseen<article>{RANT}</article></article>",
-    "misleading wrappers": f'<body class="sidebar"><form><div class="page-with-sidebar nav-open"><main>{ARTICLE}</main>',
+    "misleading wrappers": f'<body class="sidebar"><form><div class="with-sidebar nav-open"><main>{ARTICLE}</main>',
     "code and comments": f'<title>Tab</title><script>a = "</p><p>{RANT}"</script><!-- <p>{RANT} -->'
     f'<STYLE>p {{}}</STYLE><div title="a > b">{ARTICLE}</div>',
     "teasers": f'<div>{ARTICLE}</div><article><h3><a href="/n">Next</a></h3><p>Read on.</p></article>',
@@ -43,12 +50,13 @@ def test_the_article_is_found_in_every_layout(layout):
     [
         ("<p> a &amp;amp;\n\t&lt;b&gt;&#233;&#x1F600;&nbsp;z </p>", "a &amp; <b>é😀 z"),
         ("<p>un<b>bro</b>ken <a href=x>link</a> text<br>next", "unbroken link text\nnext"),
+        ("<p>Data<table><tr><th>a<td><b>1</b><td><i>2</i></table><ul><li>end</ul>", "Data\na\n1\n2\nend"),
         ("1 < 2 and no markup", "1 < 2 and no markup"),
         (f"<nav>{MENU}</nav><article></article><footer>{ONE}</footer>", ""),
         ("<p>kept<script>never closed", "kept"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_references_spaces_and_broken_markup(page, text):
     assert LineBlocks().main_text(page) == text
@@ -71,7 +79,7 @@ def test_any_string_gives_trimmed_lines(pieces):
     assert all(line == line.strip() != "" for line in LineBlocks().main_text(" ".join(pieces)).splitlines())
 
 
-@pytest.mark.parametrize("repeated", ["<div>", "<a b='", "<!--", "<b><div></b>", "<i>x</u>", "<form><main>", "<script "])
+@pytest.mark.parametrize("repeated", HOSTILE)
 def test_hostile_pages_take_linear_time(repeated):
     assert LineBlocks().main_text(f"<article>{ARTICLE}</article>" + repeated * 100_000) == WANTED
 

@@ -28,11 +28,11 @@ LONG_NUMBER_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Elements by the part that they play in a layout.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("div section table center".split())
+CONTAINERS = frozenset("center div section td".split())
 CONTENT = {"main": 1, "article": 2}
 BLOCKS = frozenset(
     "address article aside blockquote body br caption dd details dialog dl dt fieldset figcaption figure footer form "
-    "header hgroup hr legend li main menu nav ol p pre summary tbody td tfoot th thead tr ul".split()
+    "header hgroup hr legend li main menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 ).union(HEADINGS, CONTAINERS)
 FURNITURE = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template video".split()
@@ -58,30 +58,39 @@ FURNITURE_WORDS = frozenset(
 STATE_WORDS = frozenset("category has no tag with without".split())
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Element:
-    """An open element. ``furniture`` is the innermost element around it, or itself, that is taken for furniture."""
+    """An element of the page.
+
+    ``container``, ``content`` and ``furniture`` are the innermost element, this one included, that lays out the page,
+    that is marked as its content, and that is taken for furniture. ``depth`` counts the containers. Text ``is_bare``
+    if no other block stands between it and its container.
+    """
 
     name: str
+    attributes: str = ""
     parent: Element | None = None
+    container: Element | None = None
+    content: Element | None = None
     furniture: Element | None = None
+    depth: int = 0
+    prominence: int = 0
     acquitted: bool = False
     skipped: bool = False
+    is_bare: bool = False
     in_link: bool = False
     in_heading: bool = False
-    depth: int = 0
-    content: Element | None = None
-    prominence: int = 0
+    in_title: bool = False
+    holds_title: bool = False
 
 
 @dataclass(slots=True)
 class Line:
-    """A block's text, its characters outside links, and the containers closed and opened since the last line."""
+    """A block's text, its characters outside links, and the containers closed and opened since the line before it."""
 
     text: str
     plain_length: int
     element: Element
-    depth: int
     shallowest: int
     distance: int = 0
 
@@ -121,8 +130,7 @@ class _Scanner:
 
     def end_line(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            depth = self.holder.depth - (self.holder.name in CONTAINERS)
-            self.lines.append(Line(text, len(text) - self.link_length, self.holder, depth, self.shallowest))
+            self.lines.append(Line(text, len(text) - self.link_length, self.holder, self.shallowest))
             self.shallowest = self.holder.depth
         self.pieces, self.link_length = [], 0
 
@@ -150,19 +158,24 @@ class _Scanner:
             self.end(self.element.name)
         if name in EMPTY or name in ("html", "head", "body") or name != "a" and attributes.endswith("/"):
             return
-        self.element = self._child(name, *_read_attributes(attributes))
+        self.element = self._child(name, attributes)
         self.open_names[name] += 1
+        if name == "h1" and self.element.container:
+            self.element.container.holds_title = True
         if name in ("main", "h1"):
             self._acquit_wrappers()
 
-    def _child(self, name: str, hidden: bool, named: bool) -> Element:
-        parent = self.element
-        child = Element(name, parent, parent.furniture, content=parent.content)
+    def _child(self, name: str, attributes: str) -> Element:
+        parent, (hidden, named) = self.element, _read_attributes(attributes)
+        child = Element(name, attributes, parent, parent.container, parent.content, parent.furniture, parent.depth)
         child.skipped = parent.skipped or hidden or name in FURNITURE or named and name not in BLOCKS
+        child.is_bare = name in CONTAINERS if name in BLOCKS else parent.is_bare
         child.in_link = parent.in_link or name == "a"
         child.in_heading = parent.in_heading or name in HEADINGS
-        child.depth = parent.depth + (name in CONTAINERS)
+        child.in_title = parent.in_title or name == "h1"
         child.prominence = max(parent.prominence, CONTENT.get(name, 0))
+        if name in CONTAINERS:
+            child.container, child.depth = child, parent.depth + 1
         if name in CONTENT:
             child.content = child
         is_reply = name == "article" and self.open_names["article"]
@@ -180,6 +193,20 @@ class _Scanner:
             suspect = suspect.parent.furniture
 
 
+def _distance(before: Element, after: Element, shared_depth: int) -> int:
+    """How many containers close and open between two lines. Blocks side by side, or wrapped alike, are not apart."""
+    closed, opened = before.depth - shared_depth, after.depth - shared_depth
+    if closed <= before.is_bare and opened <= after.is_bare:
+        return 0
+    if closed == opened == 1:
+        one, other = before.container, after.container
+        around = one.parent.container
+        is_telling = one.attributes or one.name == "section" or around and around.holds_title
+        if is_telling and (one.name, one.attributes) == (other.name, other.attributes):
+            return 0
+    return closed + opened
+
+
 def page_lines(html: str) -> list[Line]:
     """The displayed blocks of a page that are not furniture, in order, with references decoded and spaces folded."""
     scanner, done = _Scanner(), 0
@@ -195,11 +222,11 @@ def page_lines(html: str) -> list[Line]:
     scanner.text(html[done:])
     scanner.end_line()
 
-    kept, depth, shallowest = [], 0, 0
+    kept, shallowest = [], 0
     for line in scanner.lines:
         shallowest = min(shallowest, line.shallowest)
         if line.element.furniture is None or line.element.furniture.acquitted:
-            line.distance = depth + line.depth - 2 * min(shallowest, line.depth)
-            depth = shallowest = line.depth
+            line.distance = _distance(kept[-1].element, line.element, shallowest) if kept else 0
+            shallowest = line.element.depth
             kept.append(line)
     return kept

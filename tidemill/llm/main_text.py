@@ -16,20 +16,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemill.llm.frames import column
-from tidemill.llm.html_lines import Line, page_lines
+from tidemill.llm.html_lines import Element, Line, page_lines
 from tidemill.llm.texts import map_texts, strings
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """The lines between one dive and the next, and the highest block sum among them."""
+
+    peak: int
+    lines: Sequence[Line]
+
+    @property
+    def length(self) -> int:
+        return sum(line.plain_length for line in self.lines)
+
+    @property
+    def has_title(self) -> bool:
+        return any(line.element.in_title for line in self.lines)
+
+    @property
+    def home(self) -> tuple[Element | None, Element | None]:
+        """Where on the page its longest line stands."""
+        element = max(self.lines, key=lambda line: line.plain_length).element
+        return element.content, element.container
+
+
 @dataclass(frozen=True)
 class LineBlocks:
     """The settings of the extraction.
 
     ``window`` lines form a block. A block surges at ``surge`` characters or, on a page that has no such block, at
-    the page's highest sum. A surging stretch is kept if it has ``min_share`` of the text of the largest one. Lines
-    with more than ``max_link_share`` of their text in links count as blank, unless they are headings.
+    the page's highest sum. The article is the surging stretch in which text follows the page's title, or else every
+    one with ``min_share`` of the text of the largest, together with the stretches that resume it in the same place.
+    Lines with more than ``max_link_share`` of their text in links count as blank, unless they are headings.
     """
 
-    window: int = 3
+    window: int = 2
     surge: int = 120
     min_share: float = 0.5
     max_link_share: float = 0.75
@@ -55,33 +78,34 @@ class LineBlocks:
             content, distance = line.element.content, 0
         return layout
 
-    def _stretches(self, layout: Sequence[Line | None]) -> Iterator[tuple[int, list[Line]]]:
-        """The lines between one dive and the next, with the highest block sum among them."""
+    def _stretches(self, layout: Sequence[Line | None]) -> Iterator[Stretch]:
         padded = [*[None] * self.window, *layout, *[None] * self.window]
         before = list(accumulate((max(line.plain_length, 1) if line else 0 for line in padded), initial=0))
         sums = [end - start for start, end in zip(before, before[self.window :], strict=False)]
         for has_text, blocks in groupby(zip(sums, padded, strict=False), key=lambda block: block[0] > 0):
             if has_text:
                 heights, lines = zip(*blocks, strict=True)
-                yield max(heights), [line for line in lines if line]
+                yield Stretch(max(heights), [line for line in lines if line])
+
+    def _standing(self, stretch: Stretch) -> int:
+        """A stretch that the page marks as its content comes first, provided that it surges or has the title."""
+        return stretch.lines[0].element.prominence if stretch.peak >= self.surge or stretch.has_title else 0
+
+    def _leading(self, stretches: Sequence[Stretch]) -> list[Stretch]:
+        highest = max(map(self._standing, stretches))
+        foremost = [stretch for stretch in stretches if self._standing(stretch) == highest]
+        surge = min(self.surge, max(stretch.peak for stretch in foremost))
+        surging = [stretch for stretch in foremost if stretch.peak >= surge]
+        # A title with little text after it may only introduce an article that stands apart.
+        contenders = [stretch for stretch in surging if stretch.has_title and stretch.length >= 3 * surge] or surging
+        enough = self.min_share * max(stretch.length for stretch in contenders)
+        return [stretch for stretch in contenders if stretch.length >= enough]
 
     def main_text(self, html: str) -> str:
         """The article of one page, a block per line."""
         stretches = list(self._stretches(self._laid_out(page_lines(html))))
-        if not stretches:
-            return ""
-        standings = [self._standing(peak, lines) for peak, lines in stretches]
-        highest = max(standings)
-        stretches = [stretch for stretch, standing in zip(stretches, standings, strict=True) if standing == highest]
-        surge = min(self.surge, max(peak for peak, _ in stretches))
-        surging = [(sum(line.plain_length for line in lines), lines) for peak, lines in stretches if peak >= surge]
-        enough = self.min_share * max(length for length, _ in surging)
-        return "\n".join(line.text for length, lines in surging if length >= enough for line in lines)
-
-    def _standing(self, peak: int, lines: Sequence[Line]) -> int:
-        """A stretch that the page marks as its content comes first, provided that it surges or has the title."""
-        is_credible = peak >= self.surge or any(line.element.name == "h1" for line in lines)
-        return lines[0].element.prominence if is_credible else 0
+        homes = {stretch.home for stretch in self._leading(stretches)} if stretches else ()
+        return "\n".join(line.text for stretch in stretches if stretch.home in homes for line in stretch.lines)
 
     def main_texts(self, pages: pa.Array) -> pa.Array:
         return pa.array(map(self.main_text, strings(pages)), pa.string())
