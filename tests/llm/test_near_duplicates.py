@@ -14,7 +14,7 @@ from tests.llm.support import (
     write_corpus,
 )
 from tests.support import rows_of, settings
-from tidemill.llm import confirmation, shingles
+from tidemill.llm import confirmation, near_duplicates, shingles
 from tidemill.llm.lsh_forest import LEAF_SIZE, Forest, find_candidates
 from tidemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tidemill.llm.queries import duplicate_classes
@@ -61,6 +61,19 @@ def test_pairs_grow_with_the_crowd_and_not_with_its_square(spark):
     assert 2000 <= pairs.count() <= 2000 * forest.trees * (LEAF_SIZE - 1)
 
 
+def test_pages_of_one_template_are_ruled_out_without_comparing_them(spark, monkeypatch):
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return confirmation.confirmed_classes(members, *arguments)
+
+    # Any two of these have a similarity of 0.75.
+    compared, template = [], prose(1, 124)
+    monkeypatch.setattr(near_duplicates, "confirmed_classes", counting)
+    pages = [(n, " ".join([*template, *(f"own{n}x{at}" for at in range(20))])) for n in range(3000)]
+    classes = near_duplicate_classes(documents(spark, [*pages, (3000, f"{pages[7][1]} more")]))
+    assert rows_of(classes.where("not kept")) == [(3000, 141, 7, False)] and compared[0] < 30
+
+
 def test_odd_rows_by_hand(spark):
     long_text = prose(5, 300_000)
     texts = [None, "", " \t\n", None, "Ab  C", "aB\x0bc", "É c", "é c", "ab c d", "x " * 9, "X " * 5]

@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets are folded into one, so a group of copies costs no more than its first member.
 2. The forest proposes candidate pairs (``lsh_forest``).
 3. Where it had to split a crowded region, not every two members were paired. Members with too many shingles of their
-   own to reach the threshold are ruled out exactly, which clears the crowds that a shared passage makes; the rest of
-   the region stays together.
+   own to reach the threshold are ruled out exactly, which clears the crowds that a shared passage or template makes;
+   the rest of the region stays together.
 4. Candidates form families, within which links are confirmed on the full sets (``confirmation``).
 
 So no class joins documents without a chain of true links. A pair exactly on the threshold is overlooked with a
@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.clustering.components import connected_components, rename_nodes
@@ -32,6 +32,7 @@ from tidemill.workspace import discard, materialize, materialize_result
 
 # Below this, the number of trees that a forest needs runs into the hundreds.
 MIN_THRESHOLD = 0.5
+ROUNDING = 1e-6
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -42,33 +43,38 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return copies.where("id != original").groupBy("id").agg(F.min("original").alias("original"))
 
 
-def _mostly_shared(crowd: DataFrame, forest: Forest) -> DataFrame:
-    """The ids among ``(id, text)`` that share enough shingles with the other rows for a link to be possible."""
+def _shared_counts(crowd: DataFrame, sizes: DataFrame, forest: Forest) -> DataFrame:
+    """Rows ``(id, size, shared)`` for the rows ``(id, text)``: how many of its shingles another row has too."""
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 sets = shingle_sets(batch["text"][part], forest.shingle_words)
-                sizes = np.array([len(own) for own in sets])
                 shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-                owner = np.repeat(np.arange(len(sets)), sizes)[first]
-                values = shingles.view(np.int64), holders, batch["id"][part].take(owner), sizes[owner]
-                yield pa.record_batch(list(values), ["shingle", "holders", "id", "size"])
+                ids = np.repeat(batch["id"][part].to_numpy(), [len(own) for own in sets])
+                yield pa.record_batch({"shingle": shingles.view(np.int64), "holders": holders, "id": ids[first]})
 
-    shingles = crowd.mapInArrow(postings, "shingle bigint, holders bigint, id bigint, size bigint").groupBy("shingle")
-    held = shingles.agg(F.sum("holders").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
-    private = held.where("holders = 1").groupBy("id", "size").count()
-    loners = private.where(F.col("count") > (1 - forest.threshold) * F.col("size") + 1e-6)
-    return crowd.select("id").join(loners, "id", "left_anti")
+    shingles = crowd.mapInArrow(postings, "shingle bigint, holders bigint, id bigint").groupBy("shingle")
+    private = shingles.agg(F.sum("holders").alias("holders"), F.min("id").alias("id")).where("holders = 1")
+    counted = sizes.join(crowd.select("id"), "id", "left_semi").join(private.groupBy("id").count(), "id", "left")
+    return counted.selectExpr("id", "size", "n_shingles - coalesce(count, 0) AS shared")
 
 
-def _ties_within_regions(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Edges ``(a, b)`` that hold together those ``members`` of each split region that may have a link in it."""
-    crowd = texts.join(broadcast_if_few(materialize(members.select("id").distinct())), "id", "left_semi")
-    linkable = materialize(_mostly_shared(crowd, forest))
-    members = materialize(members.join(broadcast_if_few(linkable), "id", "left_semi"))
-    firsts = materialize(members.groupBy("region").agg(F.min("id").alias("a")))
-    return lookup_join(members, firsts, "region", row_id="id").select("a", F.col("id").alias("b")).where("a < b")
+def _family_edges(pairs: DataFrame, crowded: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs``, and edges that hold each split region together, without those that the ``counts`` rule out."""
+
+    def may_link(shared: Column, size: str, other_size: str) -> Column:
+        return shared * (1 + threshold) + ROUNDING >= threshold * (F.col(size) + F.col(other_size))
+
+    for end in ("a", "b"):
+        pairs = pairs.join(counts.toDF(end, f"{end}_size", f"{end}_shared"), end, "left")
+    pairs = pairs.where(F.coalesce(may_link(F.least("a_shared", "b_shared"), "a_size", "b_size"), F.lit(True)))
+
+    members = materialize(crowded.join(counts.where(F.col("shared") + ROUNDING >= threshold * F.col("size")), "id"))
+    smallest = members.groupBy("region").agg(F.min(F.struct("size", "id")).alias("smallest"))
+    ties = lookup_join(members, materialize(smallest), "region", row_id="id")
+    ties = ties.where(may_link(F.col("shared"), "size", "smallest.size")).select("smallest.id", "id")
+    return pairs.select("a", "b").union(ties).where("a != b").distinct()
 
 
 def _classify(rows: DataFrame, forest: Forest) -> DataFrame:
@@ -78,11 +84,14 @@ def _classify(rows: DataFrame, forest: Forest) -> DataFrame:
     pairs, crowded = find_candidates(linkable.join(broadcast_if_few(copies), "id", "left_anti"), forest)
     pairs = materialize(pairs)
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded.select("id")).distinct()
-    texts = materialize(rows.join(broadcast_if_few(materialize(involved)), "id", "left_semi"))
-    families = connected_components(pairs.union(_ties_within_regions(crowded, texts, forest)).distinct())
-    sizes = linkable.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
-    members = materialize(families.toDF("id", "family").join(sizes, "id"))
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowded, allowMissingColumns=True)
+    involved = materialize(involved.groupBy("id").agg((F.count("region") > 0).alias("crowded")))
+    texts = materialize(rows.join(broadcast_if_few(involved), "id", "left_semi"))
+    sizes = linkable.groupBy("id").agg(F.min("n_shingles").alias("size"), F.sum("n_shingles").alias("n_shingles"))
+    crowd = texts.join(broadcast_if_few(involved.where("crowded")), "id", "left_semi")
+    counts = materialize(_shared_counts(crowd, sizes, forest))
+    families = connected_components(_family_edges(pairs, crowded, counts, forest.threshold))
+    members = materialize(families.toDF("id", "family").join(sizes.drop("size"), "id"))
     exact = ExactCheck(forest.shingle_words, Fraction(forest.threshold).limit_denominator(1_000_000))
     classes = confirmed_classes(members, texts, exact)
 
