@@ -7,6 +7,8 @@ docstrings say what becomes of null, empty and repeated rows; an empty table pas
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,9 @@ from tidemill.llm.language import LanguageProfiles, keep_identified
 from tidemill.llm.mixing import mix_documents
 from tidemill.llm.near_duplicates import drop_near_duplicates
 from tidemill.llm.queries import SHARDS, cycling_weights
-from tidemill.llm.sharding import assign_shards
+from tidemill.llm.sharding import assign_shards, write_shards
 from tidemill.llm.tables import read_corpus_table
+from tidemill.session import build_session
 from tidemill.workspace import discard, materialize_result
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir))
         discard(earlier)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and store the shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets a subfolder per shard")
+    arguments = parser.parse_args(argv)
+    write_shards(run(build_session(), arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

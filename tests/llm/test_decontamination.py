@@ -38,8 +38,8 @@ def test_the_index_finds_what_a_scan_finds(symbols, sample_rate):
     phrases = [symbols[start : start + 1 + start % 4][::step] for start in range(len(symbols)) for step in (1, -1)]
     padded = np.array([phrase + [PADDING] * (4 - len(phrase)) for phrase in phrases])
     found = sorted(zip(*FMIndex(np.array(symbols), sample_rate).occurrences(padded), strict=True))
-    starts = range(len(symbols))
-    assert found == [(n, at) for n, phrase in enumerate(phrases) for at in starts if text[at : at + len(phrase)] == phrase]
+    tries = ((n, phrase, at) for n, phrase in enumerate(phrases) for at in range(len(symbols)))
+    assert found == [(n, at) for n, phrase, at in tries if text[at : at + len(phrase)] == phrase]
 
 
 def test_sample_documents_match_sql_without_a_shuffle(spark, small):

@@ -38,7 +38,7 @@ def test_targets_equal_repeated_resharing():
 def test_every_block_goes_to_exactly_one_shard_however_the_work_is_cut():
     tree = SplittingTree(np.array([500, 0, 1, 96, 403]), shards=13, seed=4)
     blocks = dealt(tree, range(13))
-    assert [row[:2] for row in blocks] == [(source, n) for source, quota in enumerate(tree.quotas) for n in range(quota)]
+    assert [row[:2] for row in blocks] == [(source, at) for source, n in enumerate(tree.quotas) for at in range(n)]
     assert set(Counter(row[2] for row in blocks).values()) == {76, 77}
     assert dealt(tree, range(9, 13), range(1), range(1, 9)) == blocks
 

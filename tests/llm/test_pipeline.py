@@ -30,9 +30,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert_clashing_columns_kept(docs)
 
 
-def test_sample_documents_come_through_unchanged(spark, tiny):
+def test_sample_documents_come_through_unchanged(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([tiny, f"{tmp_path}/shards"])
     texts = {doc["doc_id"]: doc["text"] for doc in read_rows(tiny, "documents")}
-    rows = corpus_pipeline.run(spark, tiny).collect()
+    rows = spark.read.parquet(f"{tmp_path}/shards").collect()
     assert len({(row["shard"], row["slot"]) for row in rows}) == len(rows) > len(texts) / 2
     assert all(row["text"] == texts[row["doc_id"]] for row in rows)
     assert len({row["text"] for row in rows}) == len({row["doc_id"] for row in rows})

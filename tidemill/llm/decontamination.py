@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.arrays import boundaries, distinct, expand
+from tidemill.llm.arrays import distinct, expand
 from tidemill.llm.fm_index import PADDING, FMIndex
 from tidemill.llm.frames import column, spare_names
 from tidemill.llm.texts import PLAIN_WORD, Words, map_texts, replace_spans

@@ -72,10 +72,12 @@ WITH texts AS MATERIALIZED (
     SELECT item_id, least(len(words), 10) AS width, unnest({_runs(10)}) AS phrase
     FROM (SELECT item_id, {_words(PLAIN_WORD)} AS words FROM benchmark)
 ), places AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest(list_transform(range(1, len(words) - width + 2), lambda i: array_to_string(words[i : i + width - 1], ' ')))
-            AS phrase
-    FROM texts JOIN (SELECT DISTINCT width FROM phrases) ON width <= len(words)
+    SELECT doc_id, place, array_to_string(following[1:width], ' ') AS phrase
+    FROM (
+        SELECT doc_id, place,
+            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS following
+        FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts)
+    ) JOIN (SELECT DISTINCT width FROM phrases) ON width <= len(following)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
     FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM places JOIN phrases USING (phrase))
