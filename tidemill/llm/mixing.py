@@ -189,6 +189,7 @@ def plan_mix(
     blocks = shards.mapInArrow(tree.deal, "source_no bigint, block bigint, shard bigint")
 
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "epoch", "id"), "source_no", "start")
+    # The optimiser sizes the blocks by the shard numbers that they are made from, and would broadcast them.
     draws = _draw_streams(documents, block_words, seed).join(blocks.hint("merge"), ["source_no", "block"])
     draws = draws.withColumn("position", F.row_number().over(shuffled) - 1)
     return Mix(

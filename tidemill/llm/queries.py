@@ -23,7 +23,7 @@ from tidemill.llm.url_filter import judge_urls
 from tidemill.llm.voronoi_search import quantise, top_inner_products
 from tidemill.workspace import small_table
 
-# The crawl's rules as (verdict, host, path), and the gambling and spam sites that are blocked where no rule fits.
+# The crawl's rules as (verdict, host, path), and the unwanted sites that are blocked where no rule fits.
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -31,7 +31,14 @@ URL_RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-BLOCKED_SITES = ("casino-win.example.com", "cheap-pills.example.com", "free-bets.example.com")
+BLOCKED_SITES = (
+    "ads-track.example.com",
+    "adult-x.example.net",
+    "casino-win.example.com",
+    "cheap-pills.example.com",
+    "free-bets.example.com",
+    "spam-farm.example.com",
+)
 SHARDS = 24
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WEIGHT_CYCLE = (5, 2, 1)
