@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Narrow rows that may be broadcast: about 64 MB as a hash table.
-MAX_BROADCAST_ROWS = 1_000_000
+# Narrow rows that may be broadcast: up to 64 MB as a hash table.
+MAX_BROADCAST_ROWS = 400_000
 
 
 def spare_names(df: DataFrame, *wanted: str) -> list[str]:
