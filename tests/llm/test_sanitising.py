@@ -53,10 +53,8 @@ def plain_spans(texts, policy):
         free.append(set(range(len(own))).difference(*covered.values()))
         with_term.update({word[0] for word in own})
         with_entity.update({entity[:2] for entity in covered})
-        near = ((entity, n) for entity, inside in covered.items() for n in free[-1] if any(
-            abs(n - at) <= policy.context_words for at in inside
-        ))
-        with_both.update({(entity[:2], own[n][0]) for entity, n in near})
+        gaps = ((entity, n, abs(n - at)) for entity, inside in covered.items() for at in inside for n in free[-1])
+        with_both.update({(entity[:2], own[n][0]) for entity, n, gap in gaps if gap <= policy.context_words})
     disclosure = Counter()
     for (entity, term), n in with_both.items():
         if n >= policy.min_support:
@@ -66,7 +64,8 @@ def plain_spans(texts, policy):
     def spans(text, own, free):
         risky = (own[n] for n in free if disclosure[own[n][0]] >= policy.generalise_from)
         terms = [("removed" if disclosure[w[0]] >= policy.remove_from else "generalised", *w.span()) for w in risky]
-        return sorted(plain_identifiers(text) + terms, key=lambda span: span[1])
+        identifiers = plain_identifiers(text)
+        return sorted(identifiers + terms, key=lambda span: span[1]) if identifiers or policy.everywhere else []
 
     return list(map(spans, texts, words, free))
 
@@ -120,7 +119,8 @@ def test_texts_are_rewritten_also_in_odd_rows(spark):
         *[(7, f"😀 {common}")] * 60,
     ]
     docs = with_clashing_columns(documents(spark, rows))
-    result = sanitise(docs, Policy(protected_words=("Gout",), generalise_from=0.8, broader={"zorvane": "a medicine"}))
+    policy = Policy(("Gout",), generalise_from=0.8, broader={"zorvane": "a medicine"}, everywhere=True)
+    result = sanitise(docs, policy)
     assert rows_of(result.select("doc_id", "text")) == [
         *[(None, "call [CARD]")] * 2,
         (1, "😀 Ask  at [EMAIL] or call [PHONE]."),

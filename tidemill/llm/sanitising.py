@@ -5,7 +5,7 @@ protected entities are the identifiers found in the corpus, and any words that t
 carries ``IC(c) = -log p(c)`` of information, and a term ``t`` gives away ``PMI(c, t) = log p(c, t) / (p(c) p(t))`` of
 it. Probabilities are shares of all documents; ``c`` and ``t`` co-occur where the term stands within a few words of
 the entity. A term's *disclosure* is the largest share ``PMI / IC`` that it gives away of any entity. Terms that reach
-the thresholds are generalised or removed wherever they occur, also in texts that lack the entity.
+the thresholds are generalised or removed.
 
 The corpus is scanned three times: for the entities, for the frequencies of the terms near them, and for the places
 of the disclosing terms. Bloom filters of bounded size keep other words out of the shuffles; exact joins decide.
@@ -49,7 +49,8 @@ class Policy:
     ``protected_words`` are entities besides the identifiers. Terms within ``context_words`` of an entity co-occur
     with it, and count if they do so in ``min_support`` documents. A term is generalised from a disclosure of
     ``generalise_from`` and removed from ``remove_from``. ``broader`` maps lower-case terms to what they are
-    generalised to; a term without an entry becomes ``[NUMBER]``, ``[NAME]`` or ``[WORD]``.
+    generalised to; a term without an entry becomes ``[NUMBER]``, ``[NAME]`` or ``[WORD]``. Documents that mention no
+    entity are left alone, unless disclosing terms are to be hidden ``everywhere``.
     """
 
     protected_words: tuple[str, ...] = ()
@@ -58,6 +59,7 @@ class Policy:
     generalise_from: float = 0.95
     remove_from: float = 1.0
     broader: Mapping[str, str] = field(default_factory=dict)
+    everywhere: bool = False
 
     def __post_init__(self):
         if not 0 < self.generalise_from <= self.remove_from:
@@ -172,6 +174,8 @@ def _sensitive_spans(rows: DataFrame, policy: Policy) -> DataFrame:
     terms = lookup_join(places, disclosing, "term", row_id="row").drop("term")
     spans = mentions.select("row", F.inline("spans")).unionByName(terms)
     gathered = spans.groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("spans"))
+    if not policy.everywhere:
+        gathered = gathered.where(F.exists("spans", lambda span: span["kind"].isin(*KINDS, PROTECTED)))
     return gathered.withColumn("spans", F.arrow_udf(_tidy, SPANS_TYPE)("spans"))
 
 
