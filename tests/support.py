@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -37,9 +38,9 @@ def read_rows(folder, name):
 
 def run_sql(folder, sql):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        if os.path.exists(table_path(folder, name)):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(folder, name)}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection.sql(sql).to_arrow_table()
 
 
