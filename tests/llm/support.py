@@ -1,11 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
-import os
 import random
 
-import duckdb
-
-from tests.support import assert_rows, rows_of
 from tidemill.llm.tables import COLUMNS
 from tidemill.sources.tables import table_path
 from tidemill.workspace import small_table
@@ -45,17 +41,6 @@ def write_corpus(spark, folder, **tables):
     return str(folder)
 
 
-def assert_matches_sql(df, folder, sql):
-    connection = duckdb.connect()
-    for name in COLUMNS:
-        if os.path.exists(path := table_path(folder, name)):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-    actual, expected = df.toArrow(), connection.sql(sql).to_arrow_table()
-    assert actual.column_names == expected.column_names and actual.schema.types == expected.schema.types
-    assert_rows(actual, rows_of(expected))
-
-
 def prose(seed, length, vocabulary=50_000):
     """A list of random words."""
     numbers = random.Random(seed)

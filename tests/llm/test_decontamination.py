@@ -2,16 +2,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import (
-    assert_clashing_columns_kept,
-    assert_matches_sql,
-    documents,
-    prose,
-    table,
-    with_clashing_columns,
-    write_corpus,
-)
-from tests.support import physical_plan, rows_of
+from tests.llm.support import assert_clashing_columns_kept, documents, prose, table, with_clashing_columns, write_corpus
+from tests.support import assert_matches_sql, physical_plan, rows_of
 from tidemill.llm import decontamination
 from tidemill.llm.decontamination import cut_overlaps, drop_contaminated, find_overlaps
 from tidemill.llm.fm_index import PADDING, FMIndex, suffix_array

@@ -5,15 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import (
-    assert_clashing_columns_kept,
-    assert_matches_sql,
-    documents,
-    prose,
-    with_clashing_columns,
-    write_corpus,
-)
-from tests.support import rows_of, settings
+from tests.llm.support import assert_clashing_columns_kept, documents, prose, with_clashing_columns, write_corpus
+from tests.support import assert_matches_sql, rows_of, settings
 from tidemill.llm import confirmation, near_duplicates, shingles
 from tidemill.llm.lsh_forest import LEAF_SIZE, Forest, find_candidates
 from tidemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes

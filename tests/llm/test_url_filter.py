@@ -2,14 +2,8 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.llm.support import (
-    assert_clashing_columns_kept,
-    assert_matches_sql,
-    table,
-    with_clashing_columns,
-    write_corpus,
-)
-from tests.support import physical_plan, rows_of
+from tests.llm.support import assert_clashing_columns_kept, table, with_clashing_columns, write_corpus
+from tests.support import assert_matches_sql, physical_plan, rows_of
 from tidemill.llm import url_filter
 from tidemill.llm.bloom import BloomCascade
 from tidemill.llm.queries import url_verdicts

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_matches_sql, with_clashing_columns, write_corpus
-from tests.support import INF, NAN, assert_rows, rows_of
+from tests.llm.support import with_clashing_columns, write_corpus
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, rows_of
 from tidemill.llm import voronoi_search
 from tidemill.llm.queries import nearest_embeddings
 from tidemill.llm.queries_sql import NEAREST_EMBEDDINGS
