@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,12 @@ DEFAULTS = {
     # Recording a Python call site for every expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A task reaches its Python worker sooner through a Unix socket. A cluster's container folders are too long to name one.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tidemill").config(map={**DEFAULTS, **(settings or {})})
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tidemill").config(map={**DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
