@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tests.support import INF, NAN, another_cluster, assert_matches_sql, read_rows, rows_of, write_tables
 from tidemill.models import forest
@@ -96,6 +97,17 @@ def test_forest_learns_an_interaction_alike_on_any_cluster(spark, xor):
     assert again.importances == model.importances
 
 
+@pytest.mark.parametrize("trees", [1, 11])
+def test_groves_vote_as_one_forest_of_different_trees(xor, trees):
+    features = ["a", "b", "noise"]
+    model = forest.fit_forest(xor, "noise", features, "y", trees, max_depth=4, seed=0)
+    singles = [tree for grove in model.groves for tree in grove.model.trees]
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in singles}) == trees
+    for *values, chance in rows_of(model.score(xor.limit(5)).select(*features, "probability")):
+        votes = [tree.predictProbability(Vectors.dense(values))[1] for tree in singles]
+        assert chance == pytest.approx(np.mean(votes))
+
+
 def test_grid_read_off_one_forest_agrees_with_separate_forests(xor):
     features = ["a", "b", "noise"]
     grid = rows_of(forest.cross_validate_forests(xor, "noise", features, "y", [60, 1], [1, 6], seed=0))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.models.blocks import Block, add_up, map_blocks
+from tidemill.models.logistic import with_decision
 from tidemill.models.trees import TreeModel, fit_trees
 from tidemill.operators.partitioning import fixed_layout
 from tidemill.workspace import cached, concurrently, scratch_path, small_table
@@ -20,6 +21,30 @@ from tidemill.workspace import cached, concurrently, scratch_path, small_table
 FOLD_SCORES = "trees int, max_depth int, fold int, n bigint, accuracy double"
 # A growing tree takes ten times the memory of its finished nodes.
 TREES_PER_FIT = 125
+# MLlib divides its work by rows only. Trees are independent, so a forest is grown as this many fits side by side.
+GROVES = 8
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Fitted groves, and the share of the forest's trees that each holds."""
+
+    groves: Sequence[TreeModel]
+    shares: Sequence[float]
+
+    @property
+    def importances(self) -> list[float]:
+        """Each feature's share of the decrease in impurity, averaged over the trees."""
+        mean = np.dot(self.shares, [grove.importances for grove in self.groves])
+        return (mean / (mean.sum() or 1)).tolist()
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add the ``probability`` of class 1, which is the mean over all trees, and the ``prediction``."""
+        voted = df.withColumn("_votes", F.lit(0.0))
+        for grove, share in zip(self.groves, self.shares, strict=True):
+            votes = F.col("_votes") + share * F.col("probability")
+            voted = grove.score(voted).select(*df.columns, votes.alias("_votes"))
+        return with_decision(voted.select(*df.columns, F.least("_votes", F.lit(1.0)).alias("probability")))
 
 
 @dataclass(frozen=True)
@@ -76,18 +101,22 @@ def _laid_out(train: DataFrame, rows: int, key: str) -> DataFrame:
     return fixed_layout(train, rows, key, min_partitions=1)
 
 
-def _grow(train: DataFrame, features: Sequence[str], label: str, trees: int, max_depth: int, seed: int) -> TreeModel:
+def _grow(
+    train: DataFrame, features: Sequence[str], label: str, trees: range, max_depth: int, seed: int
+) -> TreeModel:
+    """The ``trees`` of these numbers in the forest of this ``seed``."""
+    # MLlib adds the partition number to the seed, so the seeds of two fits must lie far apart.
+    settings = {"numTrees": len(trees), "maxDepth": max_depth, "seed": seed + (trees.start << 32)}
     # Unless the rows remember their nodes, all trees so far are sent to the tasks again for every level.
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True)
+    forest = RandomForestClassifier(**settings, featureSubsetStrategy="sqrt", cacheNodeIds=True)
     return fit_trees(forest, train, F.array(*features), label)
 
 
 def _grow_nodes(
     train: DataFrame, features: Sequence[str], label: str, trees: int, max_depth: int, seed: int
 ) -> ForestNodes:
-    # MLlib adds the partition number to the seed, so the seeds of two fits must lie far apart.
     fits = (
-        _grow(train, features, label, min(TREES_PER_FIT, trees - grown), max_depth, seed + (grown << 32))
+        _grow(train, features, label, range(trees)[grown : grown + TREES_PER_FIT], max_depth, seed)
         for grown in range(0, trees, TREES_PER_FIT)
     )
     nodes = pa.concat_tables(_saved_nodes(train.sparkSession, fit) for fit in fits)
@@ -98,14 +127,16 @@ def _grow_nodes(
 
 def fit_forest(
     train: DataFrame, key: str, features: Sequence[str], label: str, trees: int, max_depth: int, seed: int
-) -> TreeModel | None:
+) -> Forest | None:
     """A random forest on rows without null features, the same on any cluster; ``None`` without rows."""
     rows = train.count()
     if not rows:
         return None
     laid_out = _laid_out(train.select(key, *features, label), rows, key)
+    numbers = [range(first, trees, GROVES) for first in range(min(max(trees, 1), GROVES))]
+    fits = (partial(_grow, laid_out, features, label, own, max_depth, seed) for own in numbers)
     with cached(laid_out):
-        return _grow(laid_out, features, label, trees, max_depth, seed)
+        return Forest(concurrently(train.sparkSession, *fits), [len(own) / trees for own in numbers])
 
 
 def cross_validate_forests(

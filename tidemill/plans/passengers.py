@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.arrays import has_nulls
-from tidemill.models.forest import cross_validate_forests, fit_forest
-from tidemill.models.trees import TreeModel
+from tidemill.models.forest import Forest, cross_validate_forests, fit_forest
 from tidemill.operators.features import encode, fit_codes, fit_medians, fit_min_max_scaling, impute
 from tidemill.operators.ordering import top_rows
 from tidemill.operators.profiling import column_profile, frequencies, label_rate, missing_values
@@ -66,11 +65,11 @@ def _fitted_rows(prepared: DataFrame) -> DataFrame:
     return prepared.where("is_training").dropna(subset=FEATURES)
 
 
-def _fit(prepared: DataFrame, trees: int, max_depth: int) -> TreeModel | None:
+def _fit(prepared: DataFrame, trees: int, max_depth: int) -> Forest | None:
     return fit_forest(_fitted_rows(prepared), "passenger_id", FEATURES, "survived", trees, max_depth, SEED)
 
 
-def _importances(spark: SparkSession, forest: TreeModel | None) -> DataFrame:
+def _importances(spark: SparkSession, forest: Forest | None) -> DataFrame:
     shares = forest.importances if forest else [0.0] * len(FEATURES)
     return small_table(spark, zip(FEATURES, shares, strict=True), "feature string, importance double")
 
