@@ -7,12 +7,12 @@ import pytest
 
 from tests.llm.support import assert_clashing_columns_kept, documents, prose, with_clashing_columns, write_corpus
 from tests.support import assert_matches_sql, rows_of, settings
-from tidemill.llm import confirmation, near_duplicates, shingles
+from tidemill.llm import confirmation, families, near_duplicates, shingles
 from tidemill.llm.lsh_forest import LEAF_SIZE, Forest, find_candidates
 from tidemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tidemill.llm.queries import duplicate_classes
 from tidemill.llm.queries_sql import DUPLICATE_CLASSES
-from tidemill.workspace import materialize
+from tidemill.workspace import materialize, small_table
 
 
 def edited(words, edits, seed):
@@ -67,6 +67,38 @@ def test_pages_of_one_template_are_ruled_out_without_comparing_them(spark, monke
     assert rows_of(classes.where("not kept")) == [(3000, 141, 7, False)] and compared[0] < 30
 
 
+def test_large_families_are_settled_without_comparing_their_blocks_with_each_other(spark, monkeypatch):
+    def counting(dealt, check):
+        dealt_rows.append(dealt.count())
+        return links_in_tiles(dealt, check)
+
+    dealt_rows, links_in_tiles = [], confirmation._links_in_tiles
+    monkeypatch.setattr(confirmation, "_links_in_tiles", counting)
+    monkeypatch.setattr(confirmation, "BLOCK_SHINGLES", 60_000)
+    # Pages of one template in three versions each; then copies that are near their original but not each other.
+    template, original = prose(1, 124), prose(2, 200)
+    texts = [[*template, *(f"own{n // 3}x{at}" for at in range(20)), f"visit{n}"] for n in range(1500)]
+    texts += [[*original, *(f"added{n}x{at}" for at in range(40))] for n in range(1500)] + [original]
+    classes = near_duplicate_classes(documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)]))
+    assert [row[2] for row in rows_of(classes)] == [n - n % 3 for n in range(1500)] + [1500] * 1501
+    assert sum(dealt_rows) <= 2 * len(texts)
+
+
+@pytest.mark.parametrize("rare_holders", [2, 32])
+def test_splitting_a_family_parts_no_linked_texts(spark, monkeypatch, rare_holders):
+    monkeypatch.setattr(confirmation, "BLOCK_SHINGLES", 30_000)
+    monkeypatch.setattr(families, "RARE_HOLDERS", rare_holders)
+    sets = {key: set(zip(*(text.split()[n:] for n in range(4)), strict=False)) for key, text in crowds()}
+    sized = [(0, key, len(own), len(own)) for key, own in sets.items()]
+    members = small_table(spark, sized, "family bigint, id bigint, size bigint, n_shingles bigint")
+    split = families.split_large_families(members, small_table(spark, crowds(), "id bigint, text string"), 4, 0.8)
+    family = dict(rows_of(split.select("id", "family")))
+    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert all(family[a] == family[b] for a, b in links)
+    # Each of the fifty pairs on the threshold is a family, unless it holds one of the five much copied texts.
+    assert len(set(family.values())) > 45
+
+
 def test_odd_rows_by_hand(spark):
     long_text = prose(5, 300_000)
     texts = [None, "", " \t\n", None, "Ab  C", "aB\x0bc", "É c", "é c", "ab c d", "x " * 9, "X " * 5]

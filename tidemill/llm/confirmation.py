@@ -2,6 +2,7 @@
 
 A text travels to the tile of its family once, not once per pair, and a tile reports a spanning link per document,
 not its pairs. A family too large for a tile is dealt into tiles twice over, which joins most of it into one class.
+Its most typical member, the hub, visits every tile, since edited copies may resemble their original and not each other.
 Only the documents left outside that class are then compared with the whole family, tile by tile.
 """
 
@@ -32,7 +33,7 @@ SHINGLES_PER_DOCUMENT = 1 << 10
 LINKS_PER_BATCH = 1 << 16
 
 
-def _blocks(included: Column) -> Column:
+def blocks_needed(included: Column) -> Column:
     """An aggregate: how many blocks the ``included`` documents need."""
     weight = F.when(included, F.col("n_shingles") + SHINGLES_PER_DOCUMENT).otherwise(0)
     return F.ceil(F.sum(weight) / BLOCK_SHINGLES)
@@ -80,12 +81,23 @@ class ExactCheck:
             yield pa.record_batch(list(np.hstack(links)), ["a", "b"])
 
 
-def _links_in_tiles(members: DataFrame, tiles: Column, texts: DataFrame, check: ExactCheck) -> DataFrame:
+def _deal(members: DataFrame, tiles: Column, texts: DataFrame) -> DataFrame:
+    """Rows ``(family, tile, id, text)``: every member in each of its ``tiles``."""
     dealt = texts.join(broadcast_if_few(materialize(members)), "id")
-    dealt = dealt.select("family", F.explode(tiles).alias("tile"), "id", "text")
+    return dealt.select("family", F.explode(tiles).alias("tile"), "id", "text")
+
+
+def _visits(hubs: DataFrame, members: DataFrame, tiles: Column, texts: DataFrame) -> DataFrame:
+    """Rows ``(family, tile, id, text)``: each of the ``hubs`` ``(family, id)`` in all ``tiles`` of its family."""
+    places = members.select("family", F.explode(tiles).alias("tile")).distinct()
+    return lookup_join(places, materialize(texts.join(broadcast_if_few(hubs), "id")), "family", row_id="tile")
+
+
+def _links_in_tiles(dealt: DataFrame, check: ExactCheck) -> DataFrame:
     in_order = distribute(dealt, "family", "tile").sortWithinPartitions("family", "tile", "id")
     return materialize(in_order.mapInArrow(check.solve_tiles, "a bigint, b bigint"))
 
+
 def _links_of_outsiders(members: DataFrame, classes: DataFrame, texts: DataFrame, check: ExactCheck) -> DataFrame:
     """Compare the documents outside each family's largest class with one another and with that class."""
     members = members.join(classes.toDF("id", "class"), "id", "left")
@@ -94,7 +106,8 @@ def _links_of_outsiders(members: DataFrame, classes: DataFrame, texts: DataFrame
     largest = sizes.groupBy("family").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
     members = lookup_join(members, materialize(largest), "family", row_id="id")
     is_inside = F.col("class") == F.col("largest")
-    blocks = members.groupBy("family").agg(_blocks(~is_inside).alias("outer"), _blocks(is_inside).alias("inner"))
+    outer, inner = blocks_needed(~is_inside).alias("outer"), blocks_needed(is_inside).alias("inner")
+    blocks = members.groupBy("family").agg(outer, inner)
     members = lookup_join(members, materialize(blocks.where(F.col("outer") > 0)), "family", row_id="id")
 
     # Outer blocks are numbered first. Each meets every other block; inner blocks need not meet one another.
@@ -102,19 +115,24 @@ def _links_of_outsiders(members: DataFrame, classes: DataFrame, texts: DataFrame
     partners = F.when(is_inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
     others = F.array_remove(F.sequence(F.lit(0), partners - 1), own)
     tiles = F.transform(others, lambda other: _tile(F.least(own, other), F.greatest(own, other)))
-    return _links_in_tiles(members, tiles, texts, check)
+    return _links_in_tiles(_deal(members, tiles, texts), check)
+
 
 def confirmed_classes(members: DataFrame, texts: DataFrame, check: ExactCheck) -> DataFrame:
-    """Rows ``(node, component)`` for the ``members`` ``(family, id, n_shingles)`` that have a link in their family.
+    """Rows ``(node, component)`` for the ``members`` that have a link in their family.
 
+    ``members`` has ``family``, ``id``, ``n_shingles`` and ``surplus``, which is highest for a large family's hub.
     ``texts`` has ``(id, text)`` for all members.
     """
-    families = materialize(members.groupBy("family").agg(_blocks(F.lit(True)).alias("blocks")))
-    members = lookup_join(members, families, "family", row_id="id")
+    hub = F.max(F.struct("surplus", "id"))["id"].alias("id")
+    families = materialize(members.groupBy("family").agg(blocks_needed(F.lit(True)).alias("blocks"), hub))
+    members = lookup_join(members.select("family", "id", "n_shingles"), families.drop("id"), "family", row_id="id")
     deals = F.array(*(_tile(F.lit(deal), _block("blocks", deal)) for deal in (0, 1)))
     tiles = F.when(F.col("blocks") > 1, deals).otherwise(F.slice(deals, 1, 1))
-    classes = connected_components(_links_in_tiles(members, tiles, texts, check))
-    if families.where("blocks > 1").isEmpty():
-        return classes
-    further = _links_of_outsiders(members.where("blocks > 1"), classes, texts, check)
+    dealt, hubs = _deal(members, tiles, texts), families.where("blocks > 1").drop("blocks")
+    if hubs.isEmpty():
+        return connected_components(_links_in_tiles(dealt, check))
+    large = members.where("blocks > 1")
+    classes = connected_components(_links_in_tiles(dealt.unionByName(_visits(hubs, large, tiles, texts)), check))
+    further = _links_of_outsiders(large, classes, texts, check)
     return connected_components(further.union(classes.select("component", "node")))

@@ -5,7 +5,8 @@
 3. Where it had to split a crowded region, not every two members were paired. Members with too many shingles of their
    own to reach the threshold are ruled out exactly, which clears the crowds that a shared passage or template makes;
    the rest of the region stays together.
-4. Candidates form families, within which links are confirmed on the full sets (``confirmation``).
+4. Candidates form families. Large ones are split where counting shows that no link can cross (``families``).
+5. Within a family, links are confirmed on the full sets (``confirmation``).
 
 So no class joins documents without a chain of true links. A pair exactly on the threshold is overlooked with a
 chance below one in 100,000, however many other documents resemble it.
@@ -18,11 +19,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.clustering.components import connected_components, rename_nodes
 from tidemill.llm.confirmation import ExactCheck, confirmed_classes
+from tidemill.llm.families import ROUNDING, may_link, split_large_families
 from tidemill.llm.frames import broadcast_if_few, column
 from tidemill.llm.lsh_forest import Forest, find_candidates
 from tidemill.llm.shingles import shingle_sets
@@ -32,7 +34,6 @@ from tidemill.workspace import discard, materialize, materialize_result
 
 # Below this, the number of trees that a forest needs runs into the hundreds.
 MIN_THRESHOLD = 0.5
-ROUNDING = 1e-6
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -62,18 +63,15 @@ def _shared_counts(crowd: DataFrame, sizes: DataFrame, forest: Forest) -> DataFr
 
 def _family_edges(pairs: DataFrame, crowded: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs``, and edges that hold each split region together, without those that the ``counts`` rule out."""
-
-    def may_link(shared: Column, size: str, other_size: str) -> Column:
-        return shared * (1 + threshold) + ROUNDING >= threshold * (F.col(size) + F.col(other_size))
-
     for end in ("a", "b"):
         pairs = pairs.join(counts.toDF(end, f"{end}_size", f"{end}_shared"), end, "left")
-    pairs = pairs.where(F.coalesce(may_link(F.least("a_shared", "b_shared"), "a_size", "b_size"), F.lit(True)))
+    possible = may_link(F.least("a_shared", "b_shared"), "a_size", "b_size", threshold)
+    pairs = pairs.where(F.coalesce(possible, F.lit(True)))
 
     members = materialize(crowded.join(counts.where(F.col("shared") + ROUNDING >= threshold * F.col("size")), "id"))
     smallest = members.groupBy("region").agg(F.min(F.struct("size", "id")).alias("smallest"))
     ties = lookup_join(members, materialize(smallest), "region", row_id="id")
-    ties = ties.where(may_link(F.col("shared"), "size", "smallest.size")).select("smallest.id", "id")
+    ties = ties.where(may_link(F.col("shared"), "size", "smallest.size", threshold)).select("smallest.id", "id")
     return pairs.select("a", "b").union(ties).where("a != b").distinct()
 
 
@@ -91,7 +89,8 @@ def _classify(rows: DataFrame, forest: Forest) -> DataFrame:
     crowd = texts.join(broadcast_if_few(involved.where("crowded")), "id", "left_semi")
     counts = materialize(_shared_counts(crowd, sizes, forest))
     families = connected_components(_family_edges(pairs, crowded, counts, forest.threshold))
-    members = materialize(families.toDF("id", "family").join(sizes.drop("size"), "id"))
+    members = materialize(families.toDF("id", "family").join(sizes, "id"))
+    members = split_large_families(members, texts, forest.shingle_words, forest.threshold)
     exact = ExactCheck(forest.shingle_words, Fraction(forest.threshold).limit_denominator(1_000_000))
     classes = confirmed_classes(members, texts, exact)
 
