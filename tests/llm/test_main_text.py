@@ -37,6 +37,15 @@ LAYOUTS = {
     "code and comments": f'<title>Tab</title><script>a = "</p><p>{RANT}"</script><!-- <p>{RANT} -->'
     f'<STYLE>p {{}}</STYLE><div title="a > b">{ARTICLE}</div>',
     "teasers": f'<div>{ARTICLE}</div><article><h3><a href="/n">Next</a></h3><p>Read on.</p></article>',
+    "title in a named header": '<div class="header"><h1>Site</h1></div><div class="post"><div class="post-header">'
+    f'<h1>Title</h1>By a writer</div><div class="post-body"><p>{ONE}<p>Short.<p>{TWO}</div></div>',
+    "wrapper named as furniture": f'<div class="layout-sidebar"><div>{ARTICLE}</div><div class="sidebar">{THREE}</div>',
+    "linked paragraph": f'<article><h1>Title</h1><p>{ONE}<p><a href="/x">Short.</a><p>{TWO}{MENU}</article>',
+    "unlike sections": f'<main><h1>Title</h1><section id="a"><p>{ONE}</section><section id="b"><p>Short.</section>'
+    f'<section id="c"><p>{TWO}</section></main>',
+    "comments under a heading": f"<article>{ARTICLE}<section><h2>2 Comments</h2><div><p>{RANT}</div></section>",
+    "comments as articles": f"<div>{ARTICLE}</div><div>" + f"<article><p>{RANT}</article>" * 2,
+    "main by role": f'<div><p>{RANT}</div><div role="main"><h2>Title</h2><p>{ONE}<p>Short.<p>{TWO}</div>',
 }
 
 
@@ -45,6 +54,18 @@ def test_the_article_is_found_in_every_layout(layout):
     assert LineBlocks().main_text(LAYOUTS[layout]) == WANTED
 
 
+def test_a_short_article_is_not_outweighed_by_a_notice_before_it_or_comments_after_it():
+    comments = f'<div class="k4"><p>{RANT}</div>' * 2
+    page = f'<div class="k1"><p>{RANT}</div><div class="k2"><h1>Title</h1><p>{ONE}</div><div>{comments}</div>'
+    assert LineBlocks().main_text(page) == f"Title\n{ONE}"
+
+
+@pytest.mark.parametrize("part", ["<p>{}", "<section><p>{}</section>", '<div class="story-text"><p>{}</div>'])
+def test_an_introduction_stays_with_the_article_that_stands_apart(part):
+    page = f'<div class="k1"><h1>Title</h1><p>{ONE}</div><div>{part.format(RANT) * 2}</div><div><p>{TWO}</div>'
+    assert LineBlocks().main_text(page) == f"Title\n{ONE}\n{RANT}\n{RANT}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -55,8 +76,9 @@ def test_the_article_is_found_in_every_layout(layout):
         (f"<nav>{MENU}</nav><article></article><footer>{ONE}</footer>", ""),
         ("<p>kept<script>never closed", "kept"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_references_spaces_and_broken_markup(page, text):
     assert LineBlocks().main_text(page) == text

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from html import unescape
 
@@ -24,6 +25,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 LONG_NUMBER_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# More text than the motto under a site's name has.
+MIN_WRAPPED_LENGTH = 300
 
 # Elements by the part that they play in a layout.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +59,13 @@ FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 STATE_WORDS = frozenset("category has no tag with without".split())
+# Words by which pages name their article, and headings that announce furniture.
+STORY_WORDS = frozenset("article entry post story".split())
+FURNITURE_HEADING = re.compile(
+    r"([0-9]+ |readers?'? |user )?(comments?|replies|responses)( \([0-9]+\))?|leave a (comment|reply)"
+    r"|(related|popular|recent|more) (articles|posts|stories)|you (may|might) also like|advertisement",
+    re.IGNORECASE,
+)
 
 
 @dataclass(slots=True, eq=False, repr=False)
@@ -64,7 +74,8 @@ class Element:
 
     ``container``, ``content`` and ``furniture`` are the innermost element, this one included, that lays out the page,
     that is marked as its content, and that is taken for furniture. ``depth`` counts the containers. Text ``is_bare``
-    if no other block stands between it and its container.
+    if no other block stands between it and its container. Furniture that only ``is_header`` keeps its headings if it
+    lies ``in_story``, that is, within what the page marks or names as its article.
     """
 
     name: str
@@ -78,6 +89,8 @@ class Element:
     acquitted: bool = False
     skipped: bool = False
     is_bare: bool = False
+    is_header: bool = False
+    in_story: bool = False
     in_link: bool = False
     in_heading: bool = False
     in_title: bool = False
@@ -95,18 +108,21 @@ class Line:
     distance: int = 0
 
 
-def _read_attributes(attributes: str) -> tuple[bool, bool]:
-    """Whether the attributes hide their element, and whether they name it as furniture."""
-    hidden = named = False
+def _read_attributes(attributes: str) -> tuple[bool, set[str], str]:
+    """Whether the attributes hide their element, the words by which they name it, and its role."""
+    hidden, words, role = False, set(), ""
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
             for label in value.split():
                 parts = [part.lower() for part in NAME_PART.findall(label)]
-                named |= not FURNITURE_WORDS.isdisjoint(parts) and STATE_WORDS.isdisjoint(parts)
+                if STATE_WORDS.isdisjoint(parts):
+                    words.update(parts)
+            if name == "role":
+                role = value.strip("\"'").lower()
         elif name == "hidden" or name == "style" and INVISIBLE_STYLE.search(value):
             hidden = True
-    return hidden, named
+    return hidden, words, role
 
 
 class _Scanner:
@@ -130,10 +146,23 @@ class _Scanner:
 
     def end_line(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            self.lines.append(Line(text, len(text) - self.link_length, self.holder, self.shallowest))
-            self.shallowest = self.holder.depth
+            if self._announces_furniture(text):
+                self._skip_container()
+            else:
+                self.lines.append(Line(text, len(text) - self.link_length, self.holder, self.shallowest))
+                self.shallowest = self.holder.depth
         self.pieces, self.link_length = [], 0
 
+    def _announces_furniture(self, text: str) -> bool:
+        """Whether a line is a heading such as "12 comments" at the top of a container of its own."""
+        is_subheading = self.holder.in_heading and not self.holder.in_title
+        return is_subheading and self.shallowest < self.holder.depth and bool(FURNITURE_HEADING.fullmatch(text))
+
+    def _skip_container(self) -> None:
+        element, outside = self.holder, self.holder.container.parent
+        while element is not outside and not element.skipped:
+            element.skipped, element = True, element.parent
+
     def end(self, name: str) -> None:
         if name in BLOCKS:
             self.end_line()
@@ -166,22 +195,26 @@ class _Scanner:
             self._acquit_wrappers()
 
     def _child(self, name: str, attributes: str) -> Element:
-        parent, (hidden, named) = self.element, _read_attributes(attributes)
+        parent, (hidden, words, role) = self.element, _read_attributes(attributes)
+        # In a code listing, a name such as "comment" only colours the syntax.
+        named = set() if self.open_names["pre"] or self.open_names["code"] else words & FURNITURE_WORDS
+        prominence = CONTENT.get(name) or CONTENT.get(role, 0)
         child = Element(name, attributes, parent, parent.container, parent.content, parent.furniture, parent.depth)
-        child.skipped = parent.skipped or hidden or name in FURNITURE or named and name not in BLOCKS
+        child.skipped = parent.skipped or hidden or name in FURNITURE or bool(named) and name not in BLOCKS
         child.is_bare = name in CONTAINERS if name in BLOCKS else parent.is_bare
         child.in_link = parent.in_link or name == "a"
         child.in_heading = parent.in_heading or name in HEADINGS
         child.in_title = parent.in_title or name == "h1"
-        child.prominence = max(parent.prominence, CONTENT.get(name, 0))
+        child.prominence = max(parent.prominence, prominence)
+        child.in_story = parent.in_story or prominence > 0 or not STORY_WORDS.isdisjoint(words)
         if name in CONTAINERS:
             child.container, child.depth = child, parent.depth + 1
-        if name in CONTENT:
+        if prominence:
             child.content = child
         is_reply = name == "article" and self.open_names["article"]
         if named and name not in HEADINGS or is_reply or name in ("form", "header"):
-            child.furniture = child
-        if name in HEADINGS and parent.prominence and parent.furniture and parent.furniture.name == "header":
+            child.furniture, child.is_header = child, name == "header" or named == {"header"}
+        if name in HEADINGS and parent.in_story and parent.furniture and parent.furniture.is_header:
             child.furniture = parent.furniture.parent.furniture
         return child
 
@@ -194,12 +227,19 @@ class _Scanner:
 
 
 def _distance(before: Element, after: Element, shared_depth: int) -> int:
-    """How many containers close and open between two lines. Blocks side by side, or wrapped alike, are not apart."""
+    """How many containers close and open between two lines.
+
+    Blocks side by side or wrapped alike are not apart, nor are an article's title and what follows it.
+    """
     closed, opened = before.depth - shared_depth, after.depth - shared_depth
     if closed <= before.is_bare and opened <= after.is_bare:
         return 0
+    if before.in_title and before.in_story and after.in_story:
+        return 0
     if closed == opened == 1:
         one, other = before.container, after.container
+        if one.name == other.name == "section" and one.parent.content and one.parent is other.parent:
+            return 0
         around = one.parent.container
         is_telling = one.attributes or one.name == "section" or around and around.holds_title
         if is_telling and (one.name, one.attributes) == (other.name, other.attributes):
@@ -207,6 +247,18 @@ def _distance(before: Element, after: Element, shared_depth: int) -> int:
     return closed + opened
 
 
+def _acquit_title_holder(lines: Sequence[Line]) -> None:
+    """Furniture that holds a page's only title and most of its text wraps the article, whatever it is called."""
+    holders = {line.element.furniture for line in lines if line.element.in_title}
+    if len(holders) != 1 or (suspect := holders.pop()) is None or suspect.is_header:
+        return
+    inside, outside = (
+        [line.plain_length for line in lines if line.element.furniture is place and not line.element.in_heading]
+        for place in (suspect, None)
+    )
+    suspect.acquitted |= sum(inside) >= max(MIN_WRAPPED_LENGTH, 3 * sum(outside))
+
+
 def page_lines(html: str) -> list[Line]:
     """The displayed blocks of a page that are not furniture, in order, with references decoded and spaces folded."""
     scanner, done = _Scanner(), 0
@@ -221,6 +273,7 @@ def page_lines(html: str) -> list[Line]:
             scanner.start(name.lower(), attributes)
     scanner.text(html[done:])
     scanner.end_line()
+    _acquit_title_holder(scanner.lines)
 
     kept, shallowest = [], 0
     for line in scanner.lines:

@@ -8,15 +8,16 @@ an article stay with it, while scattered captions and labels never surge.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, dropwhile, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemill.llm.frames import column
-from tidemill.llm.html_lines import Element, Line, page_lines
+from tidemill.llm.html_lines import CONTENT, Element, Line, page_lines
 from tidemill.llm.texts import map_texts, strings
 
 
@@ -35,6 +36,14 @@ class Stretch:
     def has_title(self) -> bool:
         return any(line.element.in_title for line in self.lines)
 
+    @property
+    def is_listing(self) -> bool:
+        """Whether all its text stands in repeated divisions outside a named article, as comments and teasers do."""
+        boxes = {line.element.container for line in self.lines}
+        if self.has_title or not all(box and box.name == "div" and not box.in_story for box in boxes):
+            return False
+        return min(Counter(box.attributes for box in boxes).values()) > 1
+
     @property
     def home(self) -> tuple[Element | None, Element | None]:
         """Where on the page its longest line stands."""
@@ -47,9 +56,10 @@ class LineBlocks:
     """The settings of the extraction.
 
     ``window`` lines form a block. A block surges at ``surge`` characters or, on a page that has no such block, at
-    the page's highest sum. The article is the surging stretch in which text follows the page's title, or else every
-    one with ``min_share`` of the text of the largest, together with the stretches that resume it in the same place.
-    Lines with more than ``max_link_share`` of their text in links count as blank, unless they are headings.
+    the page's highest sum. The article is the surging stretch in which text follows the page's title. If that is
+    short or missing, so is every later one with ``min_share`` of the text of the largest. Stretches that resume the
+    article in the same place belong to it. Lines with more than ``max_link_share`` of their text in links count as
+    blank, unless they are headings or stand alone between two lines of their container.
     """
 
     window: int = 2
@@ -61,13 +71,25 @@ class LineBlocks:
         if self.window < 1:
             raise ValueError("a block needs at least one line")
 
+    def _is_link(self, line: Line) -> bool:
+        return line.plain_length < (1 - self.max_link_share) * len(line.text) and not line.element.in_heading
+
+    def _is_menu_entry(self, lines: Sequence[Line], at: int) -> bool:
+        if not self._is_link(lines[at]):
+            return False
+        container = lines[at].element.container, lines[at].element.content
+        beside = (lines[at - 1], lines[at + 1]) if 0 < at < len(lines) - 1 and any(container) else ()
+        return not beside or any(
+            self._is_link(line) or (line.element.container, line.element.content) != container for line in beside
+        )
+
     def _laid_out(self, lines: Sequence[Line]) -> list[Line | None]:
         """The lines, with ``None`` for blank ones. The edge of an article is a whole blank block; its inside never."""
         layout: list[Line | None] = []
         content, distance = None, 0
-        for line in lines:
+        for at, line in enumerate(lines):
             distance += line.distance
-            if line.plain_length < (1 - self.max_link_share) * len(line.text) and not line.element.in_heading:
+            if self._is_menu_entry(lines, at):
                 distance = max(distance, 1)
                 continue
             if line.element.content is not content:
@@ -87,8 +109,14 @@ class LineBlocks:
                 heights, lines = zip(*blocks, strict=True)
                 yield Stretch(max(heights), [line for line in lines if line])
 
+    def _is_whole_article(self, stretch: Stretch) -> bool:
+        """A title with little text after it may only introduce an article that stands apart."""
+        return stretch.has_title and stretch.length >= 3 * self.surge
+
     def _standing(self, stretch: Stretch) -> int:
         """A stretch that the page marks as its content comes first, provided that it surges or has the title."""
+        if self._is_whole_article(stretch):
+            return max(CONTENT.values())
         return stretch.lines[0].element.prominence if stretch.peak >= self.surge or stretch.has_title else 0
 
     def _leading(self, stretches: Sequence[Stretch]) -> list[Stretch]:
@@ -96,10 +124,15 @@ class LineBlocks:
         foremost = [stretch for stretch in stretches if self._standing(stretch) == highest]
         surge = min(self.surge, max(stretch.peak for stretch in foremost))
         surging = [stretch for stretch in foremost if stretch.peak >= surge]
-        # A title with little text after it may only introduce an article that stands apart.
-        contenders = [stretch for stretch in surging if stretch.has_title and stretch.length >= 3 * surge] or surging
-        enough = self.min_share * max(stretch.length for stretch in contenders)
-        return [stretch for stretch in contenders if stretch.length >= enough]
+        if whole := [stretch for stretch in surging if self._is_whole_article(stretch)]:
+            return self._largest(whole)
+        if from_title := list(dropwhile(lambda stretch: not stretch.has_title, surging)):
+            return [from_title[0], *self._largest([stretch for stretch in from_title if not stretch.is_listing])]
+        return self._largest(surging)
+
+    def _largest(self, stretches: Sequence[Stretch]) -> list[Stretch]:
+        enough = self.min_share * max(stretch.length for stretch in stretches)
+        return [stretch for stretch in stretches if stretch.length >= enough]
 
     def main_text(self, html: str) -> str:
         """The article of one page, a block per line."""
