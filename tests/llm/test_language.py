@@ -32,9 +32,11 @@ def plain_profile(text, dimensions):
     return profile
 
 
-def test_profiles_equal_binding_and_bundling_one_trigram_at_a_time(monkeypatch):
+@pytest.mark.parametrize("rare_share", [0, 0.2, 100])
+def test_profiles_equal_binding_and_bundling_one_trigram_at_a_time(monkeypatch, rare_share):
     monkeypatch.setattr(language, "TRIGRAMS_PER_STEP", 7)
-    texts = [row[1] for row in LESSONS] + ["", "İß 😀 a", "ab" * 500]
+    monkeypatch.setattr(language, "RARE_SHARE", rare_share)
+    texts = [row[1] for row in LESSONS] + ["", "İß 😀 a", "ab" * 500, "z" * 90_000]
     np.testing.assert_array_equal(bundle(pa.array(texts), 128), [plain_profile(text, 128) for text in texts])
 
 

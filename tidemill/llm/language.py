@@ -28,6 +28,10 @@ from tidemill.llm.texts import map_texts, slices, strings
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 TRIGRAMS_PER_STEP = 1024
+# A trigram that fewer than this share of the profiles hold is cheaper to add to each than to multiply with all.
+RARE_SHARE = 0.1
+# How many vectors of +1 and -1 can be summed in signed bytes.
+VECTORS_PER_BYTE = 127
 # Unrelated vectors have cosines around 0 with deviation 1 / sqrt(dimensions); a match must be this many above.
 CHANCE_DEVIATIONS = 3
 
@@ -66,14 +70,27 @@ def bundle(texts: pa.Array, dimensions: int, groups: np.ndarray | None = None) -
 
     third = letter_vectors(alphabet, dimensions)
     first, second = np.roll(third, 2, axis=1), np.roll(third, 1, axis=1)
+
+    def bind(some: np.ndarray) -> np.ndarray:
+        return first[some // size**2] * second[some // size % size] * third[some % size]
+
     profiles = np.zeros((groups.max() + 1, dimensions))
+    is_rare = np.bincount(trigram_no, weights) < RARE_SHARE * len(profiles)
+    rare = np.flatnonzero(is_rare[trigram_no])
+    rare = np.repeat(rare, weights[rare].astype(int))
+    rare = rare[np.argsort(rows[rare])]
+    for profile, own in zip(profiles, np.split(rare, rows[rare].searchsorted(range(1, len(profiles)))), strict=True):
+        for start in range(0, len(own), VECTORS_PER_BYTE):
+            profile += bind(keys[own[start : start + VECTORS_PER_BYTE]] >> shift).sum(axis=0, dtype=np.int8)
+
+    rows, weights, trigram_no = (values[~is_rare[trigram_no]] for values in (rows, weights, trigram_no))
+    trigrams, trigram_no = trigrams[~is_rare], np.cumsum(~is_rare)[trigram_no] - 1
     for start in range(0, len(trigrams), TRIGRAMS_PER_STEP):
         step = trigrams[start : start + TRIGRAMS_PER_STEP]
-        bound = first[step // size**2] * second[step // size % size] * third[step % size]
         part = slice(*np.searchsorted(trigram_no, [start, start + len(step)]))
         cells = rows[part] * len(step) + trigram_no[part] - start
         table = np.bincount(cells, weights[part], len(profiles) * len(step)).reshape(len(profiles), -1)
-        profiles += table.astype(np.float32) @ bound.astype(np.float32)
+        profiles += table.astype(np.float32) @ bind(step).astype(np.float32)
     return profiles
 
 
