@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import assert_clashing_columns_kept, documents, with_clashing_columns
-from tests.support import assert_rows, read_rows, rows_of, settings
+from tests.support import assert_rows, physical_plan, read_rows, rows_of, settings
 from tidemill.llm.mixing import SplittingTree, capped_targets, mix_documents, plan_mix
 from tidemill.llm.queries import cycling_weights, source_mix
 
@@ -80,6 +80,18 @@ def test_shards_are_even_mixed_and_shuffled(spark):
     assert Counter((source, n) for (_, source), n in times.items()) == {("hot", 1): 1000, ("rare", 2): 500}
 
 
+@pytest.mark.parametrize(("share", "seed"), [(0.3, 1), (1.7, 2)])
+def test_rows_are_repeated_as_drawn_without_shuffling_texts(spark, no_broadcast, share, seed):
+    sources = ["hot", "hot", "hot", None, "", "rare", "hot", None]
+    rows = [(n - 200 if n % 97 else None, "a " * (n % 23) + " ", None, sources[n % 8]) for n in range(500)]
+    docs = documents(spark, [*rows, *rows[:40], (-199, None, None, "hot"), (900, "a b c", None, "unweighted")])
+    weights = {"hot": 1, None: 2, "": 1, "rare": 5}
+    placed = mix_documents(docs, weights, share=share, seed=seed)
+    repeated = mix_documents(docs, weights, share=share, seed=seed, output=None)
+    assert "Exchange hashpartitioning" not in physical_plan(repeated)
+    assert rows_of(repeated) == rows_of(placed.drop("draw")) != []
+
+
 def test_odd_rows_by_hand(spark):
     rows = [(1, "a " * 1_000_000, None, "é"), (2, "a\x0bb", None, None), (3, None, None, "Z"), (4, "", None, None)]
     docs = with_clashing_columns(documents(spark, [*rows, *[(None, "one", None, "")] * 2]))

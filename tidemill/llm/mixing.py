@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import expand
@@ -128,10 +128,15 @@ def _source_sizes(sizes: DataFrame) -> tuple[list[str | None], list[int]]:
     return [row[0] for row in totals], [row[1] for row in totals]
 
 
+def _stream_order(key: Column, seed: int) -> tuple[Column, Column]:
+    """What a source's stream is sorted by."""
+    return F.xxhash64(F.lit(seed), key), key
+
+
 def _draw_streams(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Read each source's stream up to its ``quota`` of words. A draw belongs to the block of its first word."""
     runs = RUNS_PER_TASK * shuffle_width(documents.sparkSession)
-    order = F.xxhash64(F.lit(seed), "id"), F.col("id")
+    order = _stream_order(F.col("id"), seed)
     streams = total_before(documents.where("size > 0"), "source_no", *order, F.col("size"), "start", runs=runs)
     return (
         streams.where("start < quota")
@@ -198,24 +203,49 @@ def plan_mix(
     )
 
 
+def _repeat_in_place(docs: DataFrame, draws: DataFrame, seed: int, id_col: str, source_col: str) -> DataFrame:
+    """Each row as often as it is drawn. A source's draws are a head of its stream, so the last one tells them all."""
+
+    def place(key: Column) -> Column:
+        shuffle_key, tie = _stream_order(key, seed)
+        return F.struct(shuffle_key.alias("shuffle_key"), tie.alias("tie"))
+
+    source, last, copy = spare_names(docs, "source", "last", "copy")
+    last_draws = draws.groupBy("source").agg(F.max(F.struct("epoch", place(F.col("id")).alias("place"))))
+    # One row for each of at most MAX_SOURCES sources.
+    last_draws = F.broadcast(materialize(last_draws.toDF(source, last)))
+    times = F.col(last)["epoch"].cast("int") + (place(column(id_col)) <= F.col(last)["place"]).cast("int")
+    return (
+        docs.join(last_draws, column(source_col).eqNullSafe(F.col(source)))
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), times)))
+        .drop(source, last, copy)
+    )
+
+
 def mix_documents(
     docs: DataFrame,
     weights: Weights,
     *,
     output: str | None = "draw",
+    seed: int = 0,
     id_col: str = "doc_id",
+    text_col: str = "text",
     source_col: str = "source",
     **options,
 ) -> DataFrame:
     """The mix itself: a row of ``docs`` per draw, with a struct ``(epoch, shard, position)`` as ``output``, if named.
 
+    Without ``output`` the rows are the same, and no text is shuffled however large the corpus is.
+
     Documents stay whole: the one that completes a target is kept if at least half of it is needed. A column called
     ``output`` is replaced and all others pass. ``options`` and the handling of odd rows are those of :func:`plan_mix`.
     """
+    mix = plan_mix(docs, weights, seed=seed, id_col=id_col, text_col=text_col, source_col=source_col, **options)
+    draws, with_words = mix.draws.where("2 * words >= size"), docs.where(column(text_col).rlike(SPACED_WORD))
+    if not output:
+        return _repeat_in_place(with_words, draws, seed, id_col, source_col)
     key, draw = spare_names(docs, "key", "draw")
-    draws = plan_mix(docs, weights, id_col=id_col, source_col=source_col, **options).draws.where("2 * words >= size")
     place = F.struct("epoch", "shard", "position")
     draws = materialize(draws.select(F.struct("id", "source").alias(key), place.alias(draw)))
-    keyed = docs.withColumn(key, F.struct(column(id_col).alias("id"), column(source_col).alias("source")))
-    mixed = keyed.join(broadcast_if_few(draws), key)
-    return (mixed.withColumn(output, F.col(draw)) if output else mixed).drop(key, draw)
+    keyed = with_words.withColumn(key, F.struct(column(id_col).alias("id"), column(source_col).alias("source")))
+    return keyed.join(broadcast_if_few(draws), key).withColumn(output, F.col(draw)).drop(key, draw)
