@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Narrow rows that may be broadcast: up to 64 MB as a hash table.
@@ -18,10 +18,14 @@ def spare_names(df: DataFrame, *wanted: str) -> list[str]:
     return [prefix + name for name in wanted]
 
 
+def is_few(spark: SparkSession, rows: int) -> bool:
+    """Whether this many narrow rows may be broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold() >= 0 and rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has few enough, to spare the corpus a shuffle."""
-    allowed = stored.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
-    return F.broadcast(stored) if allowed and stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if is_few(stored.sparkSession, stored.count()) else stored
 
 
 def total_before(

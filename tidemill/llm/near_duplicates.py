@@ -26,6 +26,7 @@ from tidemill.clustering.components import connected_components, rename_nodes
 from tidemill.llm.confirmation import ExactCheck, confirmed_classes
 from tidemill.llm.families import ROUNDING, may_link, split_large_families
 from tidemill.llm.frames import broadcast_if_few, column
+from tidemill.llm.id_lists import listed_rows, unlisted_rows
 from tidemill.llm.lsh_forest import Forest, find_candidates
 from tidemill.llm.shingles import shingle_sets
 from tidemill.llm.texts import slices
@@ -84,9 +85,9 @@ def _classify(rows: DataFrame, forest: Forest) -> DataFrame:
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowded, allowMissingColumns=True)
     involved = materialize(involved.groupBy("id").agg((F.count("region") > 0).alias("crowded")))
-    texts = materialize(rows.join(broadcast_if_few(involved), "id", "left_semi"))
+    texts = materialize(listed_rows(rows, "id", involved.select("id")))
     sizes = linkable.groupBy("id").agg(F.min("n_shingles").alias("size"), F.sum("n_shingles").alias("n_shingles"))
-    crowd = texts.join(broadcast_if_few(involved.where("crowded")), "id", "left_semi")
+    crowd = listed_rows(texts, "id", involved.where("crowded").select("id"))
     counts = materialize(_shared_counts(crowd, sizes, forest))
     families = connected_components(_family_edges(pairs, crowded, counts, forest.threshold))
     members = materialize(families.toDF("id", "family").join(sizes, "id"))
@@ -129,11 +130,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options)
     classes = near_duplicate_classes(docs, id_col=id_col, **options).toDF("id", "size", "component", "kept")
     by_id = classes.dropna(subset="id").groupBy("id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(by_id.where("not kept or rows > 1"))
-    dropped, repeated = (
-        materialize(ids.select(F.col("id").alias(id_col))) for ids in (affected, affected.where("kept"))
-    )
+    dropped, repeated = (materialize(ids.select("id")) for ids in (affected, affected.where("kept")))
     discard(affected)
-    kept = docs.join(broadcast_if_few(dropped), id_col, "left_anti")
-    if not repeated.isEmpty():
-        kept = kept.union(docs.join(broadcast_if_few(repeated), id_col, "left_semi").dropDuplicates([id_col]))
-    return kept.select(*map(column, docs.columns))
+    kept = unlisted_rows(docs, id_col, dropped)
+    return kept if repeated.isEmpty() else kept.union(listed_rows(docs, id_col, repeated).dropDuplicates([id_col]))
