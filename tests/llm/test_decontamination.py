@@ -1,11 +1,14 @@
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import assert_clashing_columns_kept, documents, prose, table, with_clashing_columns, write_corpus
 from tests.support import assert_matches_sql, physical_plan, rows_of
 from tidemill.llm import decontamination
-from tidemill.llm.decontamination import cut_overlaps, drop_contaminated, find_overlaps
+from tidemill.llm.decontamination import Windows, cut_overlaps, drop_contaminated, find_overlaps
 from tidemill.llm.fm_index import PADDING, FMIndex, suffix_array
 from tidemill.llm.queries import benchmark_overlap
 from tidemill.llm.queries_sql import BENCHMARK_OVERLAP
@@ -20,6 +23,7 @@ ODD_DOCS = [
     (5, None),
     (6, ""),
 ]
+LETTER_TEXTS = st.lists(st.text("ab", max_size=40), min_size=1, max_size=6)
 
 
 @settings(database=None, deadline=None, derandomize=True)
@@ -29,11 +33,27 @@ def test_the_index_finds_what_a_scan_finds(symbols, sample_rate):
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
     phrases = [symbols[start : start + 1 + start % 4][::step] for start in range(len(symbols)) for step in (1, -1)]
     padded = np.array([phrase + [PADDING] * (4 - len(phrase)) for phrase in phrases])
-    found = sorted(zip(*FMIndex(np.array(symbols), sample_rate).occurrences(padded), strict=True))
+    index = FMIndex(np.array(symbols), sample_rate)
+    found = sorted(zip(*index.occurrences(*index.search(padded)), strict=True))
     tries = ((n, phrase, at) for n, phrase in enumerate(phrases) for at in range(len(symbols)))
     assert found == [(n, at) for n, phrase, at in tries if text[at : at + len(phrase)] == phrase]
 
 
+@settings(database=None, deadline=None, derandomize=True, max_examples=300)
+@given(LETTER_TEXTS, LETTER_TEXTS, st.integers(1, 11), st.integers(1, 9))
+def test_searching_by_runs_misses_no_window(texts, items, width, runs_per_step):
+    benchmark = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
+    with patch.object(decontamination, "RUNS_PER_STEP", runs_per_step):
+        found = Windows.of(benchmark, width).find(pa.array([" ".join(text) for text in texts])).to_pylist()
+    starts = ((n, at) for n, item in enumerate(items) for at in range(max(len(item) - width + 1, bool(item))))
+    windows = [(n, items[n][at : at + width]) for n, at in starts]
+    for text, result in zip(texts, found, strict=True):
+        hits = [(n, at, len(part)) for n, part in windows for at in range(len(text)) if text.startswith(part, at)]
+        covered = [word for span in result["spans"] for word in range(span["first_word"], span["end_word"])]
+        assert covered == sorted({at + step for _, at, length in hits for step in range(length)})
+        assert result["item_ids"] == sorted({n for n, _, _ in hits})
+
+
 def test_sample_documents_match_sql_without_a_shuffle(spark, small):
     overlap = benchmark_overlap(spark, small)
     assert_matches_sql(overlap, small, BENCHMARK_OVERLAP)

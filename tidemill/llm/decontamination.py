@@ -4,6 +4,9 @@ A task cuts the documents that it scans into shards and indexes each shard's wor
 is searched backwards through the index, its occurrences are located from the sampled suffix positions, and
 occurrences that overlap or touch are merged into removal spans. Words are compared in full, never by hash, and the
 corpus is not shuffled.
+
+Consecutive windows of an item are searched as a *run*. Their *core*, the words that all of them hold, goes first; a
+shard that lacks it, as nearly every shard does, lacks the whole run.
 """
 
 from __future__ import annotations
@@ -17,15 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.arrays import distinct, expand
+from tidemill.llm.arrays import boundaries, distinct, expand
 from tidemill.llm.fm_index import PADDING, FMIndex
 from tidemill.llm.frames import column, spare_names
 from tidemill.llm.texts import PLAIN_WORD, Words, map_texts, replace_spans
 from tidemill.workspace import materialize, supersede
 
+# The smallest shard. Every shard faces the whole benchmark, so a large one gets shards of a quarter of its size.
 SHARD_BYTES = 1 << 20
 # The benchmark text that is broadcast at once. A larger benchmark is searched part by part.
-BENCHMARK_PART_BYTES = 4 << 20
+BENCHMARK_PART_BYTES = 32 << 20
+RUNS_PER_STEP = 1 << 15
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 DOCUMENT_END, FIRST_WORD = 1, 2
 SPAN_FIELDS = ("first_word", "end_word", "start", "end")
@@ -34,60 +41,90 @@ SPANS_TYPE = f"array<struct<{', '.join(f'{field}: bigint' for field in SPAN_FIEL
 
 @dataclass(frozen=True)
 class Windows:
-    """The different word windows of some benchmark items. ``items[first_item[w]:first_item[w + 1]]`` hold window w."""
+    """The word windows of some benchmark items, in four bytes a word.
+
+    Item ``i`` is ``words[first_word[i]:first_word[i + 1]]``, as numbers into ``vocabulary``. Its runs, of
+    ``run_length`` windows each but for the last, are numbered from ``first_run[i]``.
+    """
 
+    width: int
+    run_length: int
     vocabulary: pa.Array
-    phrases: np.ndarray
-    first_item: np.ndarray
-    items: np.ndarray
+    words: np.ndarray
+    first_word: np.ndarray
+    first_run: np.ndarray
     item_ids: pa.Array
 
     @classmethod
     def of(cls, benchmark: pa.Table, width: int) -> Windows:
         words = Words.split(benchmark["text"].combine_chunks(), PLAIN_WORD)
-        encoded, counts = words.encoded(), words.counts()
-        numbers = encoded.indices.to_numpy()
-        item, offset = expand(np.maximum(counts - width + 1, counts > 0))
-        phrases = np.full((len(item), width), PADDING, np.int32)
-        for place in range(width):
-            reaches = counts[item] > place
-            phrases[reaches, place] = numbers[(words.first[item] + offset + place)[reaches]]
-        phrases, window = np.unique(phrases, axis=0, return_inverse=True)
-        window, item = np.divmod(distinct(window.ravel() * len(counts) + item), max(len(counts), 1))
-        first_item = np.searchsorted(window, np.arange(len(phrases) + 1))
-        return cls(encoded.dictionary, phrases, first_item, item, benchmark["item_id"].combine_chunks())
-
-    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index a shard. For every occurrence of a window: the window, the text, and the shard's word it starts at."""
+        encoded, counts, run_length = words.encoded(), words.counts(), width // 2 + 1
+        runs = -(-np.maximum(counts - width + 1, counts > 0) // run_length)
+        numbers, item_ids = encoded.indices.to_numpy(), benchmark["item_id"].combine_chunks()
+        return cls(width, run_length, encoded.dictionary, numbers, words.first, boundaries(runs), item_ids)
+
+    def _matches(self, index: FMIndex, in_shard: np.ndarray) -> np.ndarray:
+        """Four rows, with a column for each window that occurs: its range in the index, its length and its item."""
+
+        def search(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            places = np.arange(lengths.max(initial=0))
+            symbols = in_shard[self.words.take(starts[:, None] + places, mode="clip")]
+            phrases = np.where(places < lengths[:, None], symbols, PADDING)
+            possible = np.flatnonzero(phrases.all(axis=1))
+            low, high = index.search(phrases[possible])
+            return possible[low < high], low[low < high], high[low < high]
+
+        found = [np.zeros((4, 0), np.int64)]
+        for done in range(0, self.first_run[-1], RUNS_PER_STEP):
+            runs = np.arange(done, min(done + RUNS_PER_STEP, self.first_run[-1]))
+            item = np.searchsorted(self.first_run, runs, "right") - 1
+            start = self.first_word[item] + (runs - self.first_run[item]) * self.run_length
+            words_left = self.first_word[item + 1] - start
+            length = np.minimum(words_left, self.width)
+            core = np.minimum(length, self.width - self.run_length + 1)
+            with_core, _, _ = search(start + length - core, core)
+
+            owner, shift = expand(np.minimum(words_left - length + 1, self.run_length)[with_core])
+            run = with_core[owner]
+            occurring, low, high = search(start[run] + shift, length[run])
+            found.append(np.stack([low, high, length[run[occurring]], item[run[occurring]]]))
+        return np.hstack(found)
+
+    def find(self, shard: pa.Array) -> pa.Array:
+        """Index a shard, and give the number of words, the merged spans and the item ids of each of its texts."""
+        words = Words.split(shard, PLAIN_WORD)
         encoded = words.encoded()
         text_starts = words.first + np.arange(len(words.first))
         symbols = np.full(text_starts[-1], DOCUMENT_END, np.int32)
         symbols[np.arange(len(encoded)) + words.owners()] = encoded.indices.to_numpy() + FIRST_WORD
+        index = FMIndex(symbols)
 
-        # A word that the shard lacks becomes 0, and the last entry keeps padding as it is.
+        # A word that the shard lacks becomes 0.
         in_shard = pc.index_in(self.vocabulary, encoded.dictionary).fill_null(-FIRST_WORD).to_numpy() + FIRST_WORD
-        phrases = np.append(in_shard, np.int32(PADDING))[self.phrases]
-        possible = np.flatnonzero(phrases.all(axis=1))
-        phrase, position = FMIndex(symbols).occurrences(phrases[possible])
+        low, high, length, item = self._matches(index, in_shard)
+        # Equal windows have equal ranges and lengths, so one that many items hold is located once.
+        _, different, held = np.unique(low * (self.width + 1) + length, return_index=True, return_inverse=True)
+        window, position = index.occurrences(low[different], high[different])
         text = np.searchsorted(text_starts, position, "right") - 1
-        return possible[phrase], text, position - text
-
-    def find(self, shard: pa.Array) -> pa.Array:
-        """The number of words, the merged spans and the item ids of each text of a shard."""
-        words = Words.split(shard, PLAIN_WORD)
-        window, text, first_word = self._occurrences(words)
-        end_word = first_word + (self.phrases[window] != PADDING).sum(axis=1)
-        spans, items = _removal_spans(words, text, first_word, end_word), self._items_per_text(len(shard), text, window)
+        first_word = position - text
+        spans = _removal_spans(words, text, first_word, first_word + length[different][window])
+        items = self._items_per_text(len(shard), (window, text), (held, item))
         return pa.StructArray.from_arrays([words.counts(), spans, items], ["n_words", "spans", "item_ids"])
 
-    def _items_per_text(self, texts: int, text: np.ndarray, window: np.ndarray) -> pa.Array:
-        window, text = np.divmod(distinct(window * texts + text), texts)
-        pair, place = expand(self.first_item[window + 1] - self.first_item[window])
-        width = max(len(self.item_ids), 1)
-        text, item = np.divmod(distinct(text[pair] * width + self.items[self.first_item[window[pair]] + place]), width)
+    def _items_per_text(self, texts: int, in_texts: Pairs, in_items: Pairs) -> pa.Array:
+        """Join pairs ``(window, text)`` with pairs ``(window, item)``, and list the item ids of each text."""
+        (window, text), (held, item) = _distinct_pairs(*in_texts), _distinct_pairs(*in_items)
+        first = np.searchsorted(held, window)
+        pair, place = expand(np.searchsorted(held, window, "right") - first)
+        text, item = _distinct_pairs(text[pair], item[first[pair] + place])
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(texts + 1)), self.item_ids.take(item))
 
 
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> Pairs:
+    base = second.max(initial=0) + 1
+    return np.divmod(distinct(first * base + second), base)
+
+
 def _removal_spans(words: Words, text: np.ndarray, first_word: np.ndarray, end_word: np.ndarray) -> pa.Array:
     """Merge the occurrences that overlap or touch within a text, and list the spans of each text."""
     order = np.argsort(first_word)
@@ -116,9 +153,10 @@ def _combined(earlier: Column, latest: Column) -> Column:
 
 
 def _search(text: Column, items: DataFrame, window: int) -> Column:
-    windows = items.sparkSession.sparkContext.broadcast(Windows.of(items.toArrow(), window))
+    part = items.toArrow()
+    windows = items.sparkSession.sparkContext.broadcast(Windows.of(part, window))
     result_type = f"n_words bigint, spans {SPANS_TYPE}, item_ids array<{dict(items.dtypes)['item_id']}>"
-    return map_texts(text, lambda shard: windows.value.find(shard), result_type, SHARD_BYTES)
+    return map_texts(text, lambda shard: windows.value.find(shard), result_type, max(SHARD_BYTES, part.nbytes // 4))
 
 
 def find_overlaps(

@@ -101,8 +101,7 @@ class FMIndex:
             waiting, rows, steps = waiting[~arrived], self.preceding.descend(rows[~arrived]), steps + 1
         return positions
 
-    def occurrences(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of every phrase, as the phrase's row and the position where it starts."""
-        low, high = self.search(phrases)
+    def occurrences(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every occurrence in the ranges that :meth:`search` gave, as its range and the position where it starts."""
         phrase, place = expand(high - low)
         return phrase, self.locate(low[phrase] + place)
