@@ -29,16 +29,27 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 
 
 def total_before(
-    df: DataFrame, group: str, shuffle_key: Column, tie: Column, weight: Column, output: str, *, runs: int
+    df: DataFrame,
+    group: str,
+    shuffle_key: Column,
+    tie: Column,
+    weight: Column,
+    output: str,
+    *,
+    runs: int,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``output``: the ``weight`` of all earlier rows of the ``group``, in the order of ``(shuffle_key, tie)``.
 
     ``shuffle_key`` is a 64-bit hash and ``group`` is never null. The leading bits of the key cut every group into at
     least ``runs`` runs that are summed apart, so no group meets in one task. The result does not depend on ``runs``.
+    The weight of the whole group is added as ``total``, if that is named.
     """
     run, earlier_runs = spare_names(df, "run", "earlier_runs")
     rows = df.withColumn(run, F.shiftright(shuffle_key, 64 - max(1, (runs - 1).bit_length())))
     weights = rows.groupBy(group, run).agg(F.sum(weight).alias(earlier_runs))
+    if total:
+        weights = weights.withColumn(total, F.sum(earlier_runs).over(Window.partitionBy(group)))
     so_far = F.sum(earlier_runs).over(Window.partitionBy(group).orderBy(run))
     starts = weights.withColumn(earlier_runs, so_far - F.col(earlier_runs))
     in_run = Window.partitionBy(group, run).orderBy(shuffle_key, tie).rowsBetween(Window.unboundedPreceding, 0)

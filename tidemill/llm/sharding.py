@@ -57,22 +57,36 @@ def shard_of(df: DataFrame, key: str, shards: int) -> Column:
     return jump_hash(column(key) if is_integer else F.xxhash64(column(key)), shards)
 
 
-def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", row_id: str | None = None) -> DataFrame:
+def _dealt(place: Column, rows: Column, piles: int) -> Column:
+    """Where a row comes to lie if ``rows`` are dealt onto ``piles`` in turn, and the piles are laid end to end."""
+    pile, in_pile = place % piles, F.call_function("div", place, F.lit(piles))
+    return pile * F.call_function("div", rows, F.lit(piles)) + F.least(pile, rows % piles) + in_pile
+
+
+def assign_shards(
+    df: DataFrame, shards: int, key: str = "doc_id", row_id: str | None = None, *, repeats: int = 1
+) -> DataFrame:
     """Add ``shard``, decided by ``key`` and the shard count alone, and ``slot``, which numbers a shard's rows from 0.
 
     Slots follow a hash of ``row_id`` (by default the key), so a shard reads in a shuffled order that is the same on
     any cluster. Name a ``row_id`` if many rows share a key: they are then numbered by many tasks.
 
-    Every row is kept. Null keys share one shard, repeated rows get consecutive slots, an empty table stays empty,
-    and existing ``shard`` and ``slot`` columns are replaced.
+    Repeated rows get consecutive slots. For a mix that holds a row up to ``repeats`` times, give that number: the
+    copies then lie evenly apart in their shard, so that training does not meet them in one batch.
+
+    Every row is kept. Null keys share one shard, an empty table stays empty, and existing ``shard`` and ``slot``
+    columns are replaced.
     """
-    shard, slot = spare_names(df, "shard", "slot")
+    if repeats < 1:
+        raise ValueError("repeats must be positive")
+    shard, slot, rows = spare_names(df, "shard", "slot", "rows")
     identity = column(row_id or key)
     runs = math.ceil(RUNS_PER_TASK * shuffle_width(df.sparkSession) / max(shards, 1))
     placed = df.withColumn(shard, shard_of(df, key, shards))
-    numbered = total_before(placed, shard, F.xxhash64(identity), identity, F.lit(1), slot, runs=runs)
+    numbered = total_before(placed, shard, F.xxhash64(identity), identity, F.lit(1), slot, runs=runs, total=rows)
     others = [column(name) for name in df.drop("shard", "slot").columns]
-    return numbered.select(*others, F.col(shard).alias("shard"), F.col(slot).alias("slot"))
+    place = _dealt(F.col(slot), F.col(rows), repeats) if repeats > 1 else F.col(slot)
+    return numbered.select(*others, F.col(shard).alias("shard"), place.alias("slot"))
 
 
 def moved_rows(df: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
