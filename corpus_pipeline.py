@@ -23,6 +23,8 @@ from tidemill.llm.tables import read_corpus_table
 from tidemill.session import build_session
 from tidemill.workspace import discard, materialize_result
 
+MAX_EPOCHS = 3
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, drop those that are in none, and fill in missing labels."""
@@ -41,12 +43,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring every source to its weight by leaving documents out or repeating them, three times at most."""
-    return mix_documents(docs, cycling_weights, output=None, share=1.0, max_epochs=3)
+    return mix_documents(docs, cycling_weights, output=None, share=1.0, max_epochs=MAX_EPOCHS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``shard`` and ``slot``."""
-    return assign_shards(docs, SHARDS)
+    """Give every row its ``shard`` and ``slot``, with the repeats of a document far apart."""
+    return assign_shards(docs, SHARDS, repeats=MAX_EPOCHS)
 
 
 STAGES = [
