@@ -3,6 +3,8 @@
 import hashlib
 import math
 import os
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -130,3 +132,20 @@ def another_cluster(spark):
     other = {"shuffle_partitions": 23, "files_maxPartitionBytes": "8k", "execution_arrow_maxRecordsPerBatch": 50}
     with settings(spark, **other), patch.multiple(partitioning, FULL_TASK_BYTES=1, cores=lambda _: 3):
         yield
+
+
+@contextmanager
+def traffic(spark):
+    """Once the block has ended, the bytes that its jobs ``collected``, ``shuffled`` and ``written``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals.update(collected=stage.resultSize(), shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
