@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import INF, NAN, assert_matches_sql, assert_rows, rows_of, run_sql, write_tables
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, rows_of, run_sql, traffic, write_tables
 from tidemill.operators import joins
 from tidemill.plans import shop_cleaning, shop_load, shop_reports, shop_sql
 from tidemill.plans.shop_cleaning import TABLES, CleaningOptions, Shop
@@ -228,3 +228,12 @@ def test_merging_a_delivery_again_changes_nothing(spark, odd, tmp_path):
     twice = rows_of(shop_load.merge_delivery(raw.where(raw.loaded_on == LATE), store))
     assert twice == [(*row[:-1], "kept") for row in once]
     assert rows_of(store.read(shop_load.ORDER_VERSIONS)) == [row[:-1] for row in once]
+
+
+def test_the_whole_load_writes_less_than_a_plain_export_of_its_items(spark, tmp_path):
+    items = [(10**12 + at, 10**12 + at, 100, 10, 1.0) for at in range(50_000)]
+    folder = write_tables(tmp_path, **ODD_SHOP | {"raw_order_items": items})
+    with traffic(spark) as sent:
+        loaded = shop_load.order_etl(spark, folder)
+    assert_matches_sql(loaded, folder, shop_sql.ROWS_LOADED)
+    assert 0 < sent["written"] < sum(len(",".join(map(str, item))) for item in items)

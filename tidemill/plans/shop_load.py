@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import only_needed
-from tidemill.operators.partitioning import spread
+from tidemill.operators.partitioning import cores, spread
 from tidemill.plans.shop_cleaning import (
     DEFAULT_OPTIONS,
     TABLES,
@@ -63,7 +63,8 @@ def load_shop(
     store = open_store(spark, target)
 
     def read_winners(table: str) -> DataFrame:
-        return materialize(choose_versions(read_export(spark, source, table, table in multiline), table, options))
+        raw = read_export(spark, source, table, table in multiline)
+        return materialize(choose_versions(raw, table, options).drop("line_no"))
 
     winners = for_each(spark, TABLES, read_winners)
     shop = Shop(winners, scans=winners, options=options)
@@ -114,11 +115,13 @@ def merge_delivery(delivery: DataFrame, store: LogStore) -> DataFrame:
 
 
 def order_etl(spark: SparkSession, folder: str, target: Target = None) -> DataFrame:
-    """The full shop load, run on a CSV export of the four raw tables: rows per stored table."""
+    """The full shop load, run on a compressed CSV export of the four raw tables: rows per stored table."""
     exports = scratch_path(spark, "shop-exports")
 
     def export(name: str) -> None:
-        write_csv(spread(read_table(spark, folder, name), "line_no"), f"{exports}/{name}")
+        raw = read_table(spark, folder, name)
+        keeps_cores_busy = 2 * raw.rdd.getNumPartitions() >= cores(spark)
+        write_csv(raw if keeps_cores_busy else spread(raw, "line_no"), f"{exports}/{name}", compression="gzip")
 
     for_each(spark, [f"raw_{table}" for table in TABLES], export)
     return load_shop(spark, exports, target)

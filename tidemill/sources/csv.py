@@ -24,9 +24,9 @@ DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def write_csv(df: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write ``df`` to a new folder. Null is an empty field and empty text is ``""``."""
-    df.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    df.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, compression=compression)
 
 
 def read_csv(
