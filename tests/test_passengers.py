@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from tests.support import INF, NAN, another_cluster, assert_matches_sql, read_rows, rows_of, write_tables
-from tidemill.models import forest
+from tests.support import INF, NAN, another_cluster, assert_matches_sql, read_rows, rows_of, traffic, write_tables
+from tidemill.models import forest, forest_grid
 from tidemill.plans import passengers, passengers_sql
 from tidemill.sources.store import FolderStore
 from tidemill.sources.tables import read_table
@@ -118,6 +118,31 @@ def test_grid_read_off_one_forest_agrees_with_separate_forests(xor):
         assert accuracy == pytest.approx(right / n, abs=0.1 if depth == 1 else 0.03)
 
 
+def test_deep_candidates_are_scored_without_collecting_their_nodes(spark):
+    noise = spark.range(4000).selectExpr("id", "hash(id, 1) a", "hash(id, 2) b", "hash(id, 3) & 1 y", "id % 2 fold")
+    with traffic(spark) as sent:
+        grid = rows_of(forest.cross_validate_forests(noise, "id", ["a", "b"], "y", [40], [20], seed=0))
+    assert [row[4] for row in grid] == pytest.approx([0.5, 0.5], abs=0.05) and 0 < sent["collected"] < 1_500_000
+
+
+def test_grid_is_the_same_whether_spark_or_a_task_splits_a_node(spark, xor, monkeypatch):
+    def grid(rows):
+        return rows_of(forest.cross_validate_forests(rows, "noise", ["a", "b", "noise"], "y", [1, 5], [0, 2, 4], 0))
+
+    monkeypatch.setattr(forest_grid, "CELLS_PER_BLOCK", 500)
+    by_tasks = grid(xor)
+    monkeypatch.setattr(forest_grid, "CELLS_PER_BRANCH", 30)
+    with another_cluster(spark):
+        assert grid(xor.repartition(5)) == by_tasks
+
+
+def test_grid_by_hand(spark):
+    # The label is "a and b", for a quarter of the rows: only two levels can tell it.
+    rows = spark.range(1600).selectExpr("id", "id % 2 a", "id DIV 2 % 2 b", "int(id % 4 = 3) y", "id DIV 800 fold")
+    grid = rows_of(forest.cross_validate_forests(rows, "id", ["a", "b"], "y", [3], [0, 2, 9], seed=0))
+    assert [row[4] for row in grid] == [0.75, 0.75, 1.0, 1.0, 1.0, 1.0]
+
+
 def test_the_winner_of_the_search_is_refitted_and_predicts(spark, small, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     rows = rows_of(passengers.survival_model_selection(spark, small, sizes=[2, 15], depths=[1, 5], target=store))

@@ -1,28 +1,27 @@
-"""Random forests for a 0/1 label, and cross-validation of their size and depth. MLlib grows every tree."""
+"""Random forests for a 0/1 label, grown by MLlib, and cross-validation of their size and depth."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.models.blocks import Block, add_up, map_blocks
+from tidemill.models.forest_grid import Grid, bin_edges, count_cells
 from tidemill.models.logistic import with_decision
 from tidemill.models.trees import TreeModel, fit_trees
 from tidemill.operators.partitioning import fixed_layout
-from tidemill.workspace import cached, concurrently, scratch_path, small_table
+from tidemill.workspace import cached, concurrently, small_table
 
 FOLD_SCORES = "trees int, max_depth int, fold int, n bigint, accuracy double"
-# A growing tree takes ten times the memory of its finished nodes.
-TREES_PER_FIT = 125
 # MLlib divides its work by rows only. Trees are independent, so a forest is grown as this many fits side by side.
 GROVES = 8
+# MLlib grows no deeper tree, so no deeper one is a candidate.
+DEEPEST = 30
 
 
 @dataclass(frozen=True)
@@ -47,55 +46,6 @@ class Forest:
         return with_decision(voted.select(*df.columns, F.least("_votes", F.lit(1.0)).alias("probability")))
 
 
-@dataclass(frozen=True)
-class ForestNodes:
-    """The nodes of a fitted forest, for the one thing that MLlib cannot do: predict with trees cut off at a depth.
-
-    A leaf is its own ``left`` and ``right`` child, and ``share`` is a node's share of label 1.
-    """
-
-    roots: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    share: np.ndarray
-
-    def votes(self, root: int, x: np.ndarray, depths: Sequence[int]) -> Iterator[np.ndarray]:
-        """One tree's probability for every row of ``x``, at each of the ascending ``depths``."""
-        node, rows = np.full(len(x), root), np.arange(len(x))
-        for depth in range(depths[-1] + 1):
-            if depth in depths:
-                yield self.share[node]
-            node = np.where(x[rows, self.feature[node]] <= self.threshold[node], self.left[node], self.right[node])
-
-    def count_right(self, block: Block, sizes: Sequence[int], depths: Sequence[int]) -> np.ndarray:
-        """The rows that the first trees predict rightly, for each of the ascending ``sizes`` and ``depths``."""
-        votes, right = np.zeros((len(depths), len(block["y"]))), []
-        for size, root in enumerate(self.roots, start=1):
-            votes += list(self.votes(root, block["x"], depths))
-            if size in sizes:
-                right.append(((votes > size / 2) == block["y"]).sum(axis=1))
-        return np.array(right)
-
-
-def _saved_nodes(spark: SparkSession, forest: TreeModel) -> pa.Table:
-    """The table of nodes that MLlib saves with a model, tree by tree. Children are given by their distance."""
-    path = scratch_path(spark, "forest")
-    forest.model.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = saved.selectExpr(
-        "treeID",
-        "id",
-        "if(leftChild < 0, 0, leftChild - id) AS to_left",
-        "if(rightChild < 0, 0, rightChild - id) AS to_right",
-        "greatest(split.featureIndex, 0) AS feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS share",
-    )
-    return nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-
-
 def _laid_out(train: DataFrame, rows: int, key: str) -> DataFrame:
     # Every partition reports on every node, which for many deep trees costs more than a few thousand rows do.
     return fixed_layout(train, rows, key, min_partitions=1)
@@ -112,19 +62,6 @@ def _grow(
     return fit_trees(forest, train, F.array(*features), label)
 
 
-def _grow_nodes(
-    train: DataFrame, features: Sequence[str], label: str, trees: int, max_depth: int, seed: int
-) -> ForestNodes:
-    fits = (
-        _grow(train, features, label, range(trees)[grown : grown + TREES_PER_FIT], max_depth, seed)
-        for grown in range(0, trees, TREES_PER_FIT)
-    )
-    nodes = pa.concat_tables(_saved_nodes(train.sparkSession, fit) for fit in fits)
-    _, number, to_left, to_right, *tests = (column.to_numpy() for column in nodes.columns)
-    own = np.arange(len(number))
-    return ForestNodes(own[number == 0], own + to_left, own + to_right, *tests)
-
-
 def fit_forest(
     train: DataFrame, key: str, features: Sequence[str], label: str, trees: int, max_depth: int, seed: int
 ) -> Forest | None:
@@ -151,26 +88,23 @@ def cross_validate_forests(
     """The accuracy on each ``fold`` of ``train`` of every size and depth of forest, trained on the other folds.
 
     A smaller forest is the first trees of a larger one, and a shallower tree is the top of a deeper one. So only the
-    largest and deepest forest of each fold is grown, side by side on cached rows, and the grid is read off it. A lone
-    fold scores 0.
+    largest and deepest forest of each fold is grown, and the grid is read off it; see
+    :mod:`tidemill.models.forest_grid`. The folds share the features' bins, which no label influences. A lone fold
+    scores 0. Rows are only counted, so neither their order nor their ``key`` affects the result.
     """
     spark, sizes, depths = train.sparkSession, sorted(set(sizes)), sorted(set(depths))
-    fold_sizes = dict(train.groupBy("fold").count().collect())
-    rows = _laid_out(train.select(key, *features, label, "fold"), sum(fold_sizes.values()), key)
-
-    def validate(fold: int, n: int) -> list[tuple]:
-        right, is_tested = np.zeros((len(sizes), len(depths))), F.col("fold") == fold
-        if len(fold_sizes) > 1:
-            forest = _grow_nodes(rows.where(~is_tested), features, label, sizes[-1], depths[-1], seed)
-            nodes = spark.sparkContext.broadcast(forest)
-
-            def score(blocks: Iterator[Block]) -> Iterator[tuple]:
-                return ((nodes.value.count_right(block, sizes, depths),) for block in blocks)
-
-            (right,) = add_up(map_blocks(rows.where(is_tested).select(F.array(*features), label).toDF("x", "y"), score))
-            nodes.destroy()
-        return [(sizes[size], depths[depth], fold, n, count / n) for (size, depth), count in np.ndenumerate(right)]
-
-    with cached(rows):
-        scores = concurrently(spark, *(partial(validate, *fold) for fold in fold_sizes.items()))
-    return small_table(spark, [score for fold in scores for score in fold], FOLD_SCORES)
+    if sizes[0] < 1 or depths[0] < 0 or depths[-1] > DEEPEST:
+        raise ValueError(f"a forest needs at least one tree, and a depth from 0 to {DEEPEST}")
+    fold_sizes = dict(sorted(train.groupBy("fold").count().collect()))
+    right = [np.zeros((len(sizes), len(depths)))] * len(fold_sizes)
+    if len(fold_sizes) > 1:
+        edges = bin_edges(train, features)
+        cells, widths = count_cells(train, edges, label, list(fold_sizes)), [len(own) + 1 for own in edges.values()]
+        grids = (Grid(sizes, depths, widths, fold, seed) for fold in range(len(fold_sizes)))
+        right = concurrently(spark, *(partial(grid.count_right, cells) for grid in grids))
+    scores = [
+        (sizes[size], depths[depth], fold, n, count / n)
+        for (fold, n), counts in zip(fold_sizes.items(), right, strict=True)
+        for (size, depth), count in np.ndenumerate(counts)
+    ]
+    return small_table(spark, scores, FOLD_SCORES)
