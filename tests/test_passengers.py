@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -154,6 +156,13 @@ def test_the_winner_of_the_search_is_refitted_and_predicts(spark, small, tmp_pat
     assert [(*row[:3], *row[6:]) for row in rows] == rows_of(refitted)
 
 
+def test_search_and_refit_share_one_preparation(spark, tmp_path):
+    rows = [(at, at % 2, 3, ("male", "female")[at % 2], 20.0, 0, 0, 7.0) for at in range(4)]
+    with patch.object(passengers, "prepare_features", wraps=passengers.prepare_features) as prepare:
+        scores = passengers.survival_model_selection(spark, write_tables(tmp_path, passengers=rows), [2], [1])
+    assert scores.count() == 4 and prepare.call_count == 1
+
+
 def test_one_fold_selects_nothing(spark, tmp_path):
     folder = write_tables(tmp_path, passengers=[ODD_PASSENGERS[0], ODD_PASSENGERS[6]])
     assert passengers.survival_model_selection(spark, folder).count() == 0

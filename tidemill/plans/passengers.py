@@ -82,8 +82,11 @@ def predict_survival(
     A passenger with a feature that cannot be prepared, such as an unseen spelling of sex, is ``rejected`` and not
     scored. Missing values before and after preparation, and the feature importances, are logged.
     """
+    return _predict(passengers, materialize(prepare_features(passengers)), store, trees, max_depth)
+
+
+def _predict(passengers: DataFrame, prepared: DataFrame, store: TableStore, trees: int, max_depth: int) -> DataFrame:
     spark = passengers.sparkSession
-    prepared = materialize(prepare_features(passengers))
     before = missing_values(passengers.withColumn("is_training", is_training()), passengers.columns, "is_training")
     forest, *_ = concurrently(
         spark,
@@ -105,7 +108,10 @@ def tune_forest(
     passengers: DataFrame, sizes: Sequence[int] = GRID_TREES, depths: Sequence[int] = GRID_DEPTHS
 ) -> DataFrame:
     """Mean accuracy over five stratified folds for each size and depth. Of equals, the simplest forest is best."""
-    rows = materialize(_fitted_rows(prepare_features(passengers)))
+    return _tune(materialize(_fitted_rows(prepare_features(passengers))), sizes, depths)
+
+
+def _tune(rows: DataFrame, sizes: Sequence[int], depths: Sequence[int]) -> DataFrame:
     folded = assign_folds(rows, "passenger_id", "survived", OUTCOMES)
     grid = (
         cross_validate_forests(folded, "passenger_id", FEATURES, "survived", sizes, depths, SEED)
@@ -128,10 +134,13 @@ def select_and_predict(
     Stores each candidate's accuracy as ``forest_candidates``, and what :func:`predict_survival` stores. With fewer
     than two folds to compare, nothing is chosen and there are no rows.
     """
-    candidates = store.replace("forest_candidates", tune_forest(passengers, sizes, depths).where("folds > 1"))
+    prepared = materialize(prepare_features(passengers))
+    candidates = store.replace("forest_candidates", _tune(_fitted_rows(prepared), sizes, depths).where("folds > 1"))
     best = candidates.where("is_best").select("trees", "max_depth", "mean_accuracy").first()
     trees, max_depth, mean_accuracy = best or (min(sizes), min(depths), 0.0)
-    scores = predict_survival(passengers if best else passengers.limit(0), store, trees, max_depth)
+    if not best:
+        passengers, prepared = passengers.limit(0), prepared.limit(0)
+    scores = _predict(passengers, prepared, store, trees, max_depth)
     winner = {"trees": F.lit(trees), "max_depth": F.lit(max_depth), "mean_accuracy": F.lit(mean_accuracy)}
     return scores.withColumns(winner).select(*scores.columns[:3], *winner, *scores.columns[3:])
 
