@@ -1,11 +1,14 @@
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.support import INF, NAN, assert_matches_sql, assert_rows, read_rows, rows_of, run_sql, write_tables
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, read_rows, rows_of, run_sql, traffic, write_tables
 from tidemill.operators import chunk_scores, similarity
+from tidemill.operators.packed_vectors import Rarities, pack
 from tidemill.plans import films, films_sql
 
 SEARCHES = [
@@ -81,6 +84,37 @@ def test_approximate_search_finds_the_strong_neighbours_with_their_true_similari
     assert len(strong & {(row[0], row[2]) for row in rows}) >= 0.95 * len(strong) > 0
 
 
+def test_packed_vectors_and_their_tails_unpack_exactly():
+    terms, counts = [[], [0, 63, 64, 2**40], [], [70_000], []], [[], [1, 2, 2**31 - 1, 1], [], [64], []]
+    packed = pack(*(pa.array(each, pa.list_(pa.int64())) for each in (terms, counts)))
+    rarities = Rarities(np.array([0, 64]), np.array([1.1, 2.3]))
+    entries = rarities.unpack(pa.record_batch({"packed": packed, "norm": [7.0] * 5}).slice(1))
+    assert entries.offsets.tolist() == [0, 4, 4, 5, 5] and entries.terms.tolist() == [2**40, 64, 63, 0, 70_000]
+    assert entries.weights.tolist() == [2.3 / 7, (2**31 - 1) * 2.3 / 7, 2 * 1.1 / 7, 1.1 / 7, 64 * 2.3 / 7]
+    tail = rarities.unpack(pa.record_batch({"packed": [packed[1].as_py()[: entries.tails[1]]], "norm": [7.0]}))
+    assert tail.terms.tolist() == [64, 63, 0] and tail.weights.tolist() == entries.weights[1:4].tolist()
+
+
+@pytest.fixture(scope="module")
+def long_plots(tmp_path_factory):
+    """200 plots of 100 words each."""
+    random = np.random.default_rng(0)
+    rows = [(at, "", " ".join(f"w{n}" for n in random.choice(1500, 100, replace=False))) for at in range(200)]
+    return write_tables(tmp_path_factory.mktemp("plots"), films=rows)
+
+
+def shuffled_per_word(spark, query, long_plots):
+    """With many partitions, as on a cluster, where compression cannot fold the repeats of a vector."""
+    wide = patch.object(similarity, "distribute", lambda rows, *keys: rows.repartition(48, *keys))
+    with wide, traffic(spark) as sent:
+        query(spark, long_plots).collect()
+    return sent["shuffled"] / (200 * 100)
+
+
+def test_exact_search_shuffles_short_tails(spark, long_plots):
+    assert 0 < shuffled_per_word(spark, films.film_recommendations, long_plots) < 450
+
+
 def test_groups_stand_for_exactly_the_similar_pairs(spark, odd, tmp_path):
     links = rows_of(films.film_similar_groups(spark, odd, target=str(tmp_path)))
     group = dict(rows_of(spark.read.parquet(f"{tmp_path}/plot_groups")))

@@ -1,6 +1,6 @@
 """What one task of :mod:`tidemill.operators.similarity` computes: dot products of tails within bounded chunks.
 
-A row is a document's tail at one term: that term's ``weight``, and the rest in ``terms`` and ``weights``. It belongs
+A row is a document's ``packed`` tail at one term, or its ``whole`` vector, and that vector's ``norm``. It belongs
 to the chunk if it is ``indexed``, and asks for partners if it has a ``floor``. Rows arrive sorted by ``TASK``, the
 chunk's rows first and in the order of their ``doc``. Many small tasks are scored in one sweep.
 """
@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from tidemill.operators.packed_vectors import Entries, Rarities
+
 TASK = ("term", "chunk", "block")
 SCORES = "doc bigint, other bigint, similarity double"
 SCORES_AT_ONCE = 1 << 17
@@ -26,15 +28,17 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class _Tails:
-    """The rest of all tails, with an index from ``(task, term)`` to the entries of the chunks."""
+    """Every tail's ``leading`` weight, and the rest with an index from ``(task, term)`` to the chunks' entries."""
 
-    def __init__(self, rows: pa.RecordBatch, task: np.ndarray, indexed: np.ndarray):
-        self.sizes = rows["terms"].value_lengths().to_numpy()
+    def __init__(self, entries: Entries, whole: bool, task: np.ndarray, indexed: np.ndarray):
+        leads = [] if whole else entries.offsets[:-1]
+        self.leading = np.zeros(len(task)) if whole else entries.weights[leads]
+        self.sizes = np.diff(entries.offsets) - (not whole)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.weights = rows["weights"].flatten().to_numpy()
+        self.weights = np.delete(entries.weights, leads)
         self.row = np.repeat(np.arange(len(task)), self.sizes)
-        terms = rows["terms"].flatten().dictionary_encode().indices.to_numpy()
-        self.key = pa.array(task[self.row] * len(terms) + terms).dictionary_encode().indices.to_numpy()
+        terms = np.delete(entries.terms, leads)
+        self.key = pa.array(terms * len(task) + task[self.row]).dictionary_encode().indices.to_numpy()
         in_chunks = np.flatnonzero(indexed[self.row])
         self.by_key = in_chunks[np.argsort(self.key[in_chunks])]
         self.matches = np.bincount(self.key[in_chunks], minlength=len(self.key))
@@ -49,11 +53,12 @@ class _Tails:
         return np.repeat(place, hits), self.row[theirs], np.repeat(self.weights[own], hits) * self.weights[theirs]
 
 
-def _score(k: int | None, rows: pa.RecordBatch, task: np.ndarray) -> Iterator[pa.RecordBatch]:
-    doc, weight, floor, indexed = (
-        rows[name].to_numpy(zero_copy_only=False) for name in ("doc", "weight", "floor", "indexed")
-    )
-    tails = _Tails(rows, task, indexed)
+def _score(
+    k: int | None, rarities: Rarities, whole: bool, rows: pa.RecordBatch, task: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    doc, floor, indexed = (rows[name].to_numpy(zero_copy_only=False) for name in ("doc", "floor", "indexed"))
+    tails = _Tails(rarities.unpack(rows), whole, task, indexed)
+    weight = tails.leading
     first, width = np.searchsorted(task, task), np.bincount(task, indexed).astype(int)[task]
     waiting = np.flatnonzero(~np.isnan(floor))
     waiting = waiting[np.argsort(-width[waiting], kind="stable")]
@@ -74,16 +79,18 @@ def _score(k: int | None, rows: pa.RecordBatch, task: np.ndarray) -> Iterator[pa
         yield pa.record_batch({"doc": askers, "other": doc[partners[keep]], "similarity": scores[keep]})
 
 
-def score_chunks(k: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def score_chunks(
+    k: int | None, rarities: Rarities, whole: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The scores that attain their probe's floor, at most ``k`` per probe and the lowest ``doc`` first on ties."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
         changes = np.logical_or.reduce([np.diff(rows[name].to_numpy()) != 0 for name in TASK])
         task = np.append(0, np.cumsum(changes))
-        whole = int(np.searchsorted(task, task[-1]))
-        if whole:
-            yield from _score(k, rows.slice(0, whole), task[:whole])
-        unfinished = [rows.slice(whole)]
+        complete = int(np.searchsorted(task, task[-1]))
+        if complete:
+            yield from _score(k, rarities, whole, rows.slice(0, complete), task[:complete])
+        unfinished = [rows.slice(complete)]
     for rows in unfinished:
-        yield from _score(k, rows, np.zeros(rows.num_rows, dtype=int))
+        yield from _score(k, rarities, whole, rows, np.zeros(rows.num_rows, dtype=int))

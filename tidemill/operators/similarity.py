@@ -7,22 +7,26 @@ are small, so most of its pairs can be ruled out unseen.
 
 Each term's documents are sorted by reach and cut into chunks. A document is compared only with the chunks whose
 bound attains the score it needs, inside a task of bounded size that emits just the pairs that qualify. No term and
-no document is dropped for being common. Documents with the same vector are searched as one.
+no document is dropped for being common. Documents with the same vector are searched as one. Vectors and tails are
+shuffled in the form of :mod:`tidemill.operators.packed_vectors`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import STOP_WORDS
 from tidemill.operators.chunk_scores import SCORES, STEPS, TASK, score_chunks
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordering import number_rows, number_within, top_rows_per_group
+from tidemill.operators.packed_vectors import Rarities, pack
 from tidemill.operators.partitioning import distribute, spread
 from tidemill.operators.tfidf import fit_vocabulary, term_counts, term_weights, unit_vectors
 from tidemill.workspace import materialize
@@ -37,6 +41,10 @@ FEW_QUERIES = 500
 BUCKET_CHUNK, SORTING_DRAWS = 48, 2
 
 SLACK = 2 / STEPS
+# A posting's weight and reach only bound scores, so they are kept short: rounded outwards to this many steps.
+BOUND_STEPS = 1 << 12
+# Squared weights are summed as whole numbers of this many steps, which a running sum over many vectors keeps exact.
+SQUARE_STEPS = 1 << 40
 
 
 def _rounded_similarity() -> Column:
@@ -45,44 +53,71 @@ def _rounded_similarity() -> Column:
 
 def _counts_and_vocabulary(texts: DataFrame, stop_words: Collection[str]) -> tuple[DataFrame, DataFrame]:
     counts = term_counts(spread(texts, "id"), ["id"], "text", stop_words)
-    return counts, number_rows(fit_vocabulary(counts, texts.count()), ["term"], "number")
+    return counts, number_rows(fit_vocabulary(counts, texts.count()), [F.desc("df"), F.desc("term")], "number")
 
 
-def _vectors(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Each text's ``terms`` and ``weights``, rarest first, and a 128-bit ``fingerprint`` of both.
+def _vectors(counts: DataFrame, vocabulary: DataFrame, **derived: Column) -> DataFrame:
+    """Each text's ``packed`` vector and ``norm``, and a 128-bit ``fingerprint`` of its terms and weights.
 
     A term that no other text has counts in the vector's length and is then left out, so texts that differ only in
-    such terms are copies too.
+    such terms are copies too. The ``derived`` columns can read the other terms' ``weight``, and their values in
+    the vocabulary, as arrays.
     """
-    counts, vocabulary = _counts_and_vocabulary(texts, stop_words)
-    halves = (F.xxhash64(F.lit(half), "terms", "weights") for half in (0, 1))
-    return (
-        unit_vectors(counts, ["id"], vocabulary, ["df", "number"])
-        .select("id", F.filter("vector", lambda entry: entry["df"] > 1).alias("shared"))
-        .select("id", F.col("shared.number").alias("terms"), F.col("shared.weight").alias("weights"))
-        .withColumn("fingerprint", F.concat_ws(":", *halves))
+
+    def add_square(total: Column, entry: Column) -> Column:
+        return total + (entry["count"] * entry["idf"]) * (entry["count"] * entry["idf"])
+
+    rarest_first = vocabulary.select((-F.col("number")).alias("order"), *vocabulary.drop("number").columns)
+    fields = [*rarest_first.drop("term").columns, "count"]
+    vectors = (
+        unit_vectors(counts, ["id"], rarest_first, fields)
+        .withColumn("shared", F.filter("vector", lambda entry: entry["df"] > 1))
+        .withColumns({name: F.col("shared")[name] for name in (*fields, "weight")})
+    )
+    numbers = F.reverse(F.transform("order", lambda order: -order))
+    halves = (F.xxhash64(F.lit(half), "order", "weight") for half in (0, 1))
+    return vectors.select(
+        "id",
+        F.concat_ws(":", *halves).alias("fingerprint"),
+        F.arrow_udf(pack, "binary")(numbers, F.reverse("count")).alias("packed"),
+        F.sqrt(F.aggregate("vector", F.lit(0.0), add_square)).alias("norm"),
+        *(column.alias(name) for name, column in derived.items()),
     )
 
 
-def _distinct_vectors(texts: DataFrame, stop_words: Collection[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows ``(id, doc)``, where ``doc`` is the lowest id with the same vector, and rows ``(doc, terms, weights)``."""
-    every = materialize(_vectors(texts, stop_words))
-    one_copy = (F.first(name).alias(name) for name in ("terms", "weights"))
-    vectors = materialize(spread(every.groupBy("fingerprint").agg(F.min("id").alias("doc"), *one_copy), "doc"))
-    members = lookup_join(every, vectors.select("fingerprint", "doc"), "fingerprint", row_id="id")
-    return materialize(members.select("id", "doc")), vectors.drop("fingerprint")
+def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows ``(id, doc)``, where ``doc`` is the lowest id with the same vector, and the vector of each ``doc``."""
+    every = materialize(vectors)
+    one_copy = F.first(F.struct(*every.drop("id", "fingerprint").columns)).alias("copy")
+    groups = every.groupBy("fingerprint").agg(F.min("id").alias("doc"), one_copy)
+    distinct = materialize(spread(groups.select("fingerprint", "doc", "copy.*"), "doc"))
+    members = lookup_join(every, distinct.select("fingerprint", "doc"), "fingerprint", row_id="id")
+    return materialize(members.select("id", "doc")), distinct.drop("fingerprint")
 
 
 def _chunk_of(rank: Column) -> Column:
     return F.floor((rank - HEAD) / CHUNK) + 1
 
 
-def _postings(vectors: DataFrame) -> DataFrame:
-    """One row per vector and term, with its weight and reach, and its chunk and block among the term's rows."""
-    entries = vectors.select("doc", F.posexplode(F.arrays_zip("terms", "weights")))
-    entries = entries.select("doc", "pos", "col.*").toDF("doc", "at", "term", "weight")
-    tail = Window.partitionBy("doc").orderBy(F.desc("at"))
-    narrow = entries.withColumn("reach", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(tail)))
+def _entries(rarities: Rarities, vectors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in vectors:
+        offsets, terms, weights, tails = rarities.unpack(rows)
+        squares = np.append(0, np.cumsum(np.ceil(weights * weights * SQUARE_STEPS).astype(np.int64)))
+        reaches = np.sqrt((np.repeat(squares[offsets[1:]], np.diff(offsets)) - squares[:-1]) / SQUARE_STEPS)
+        columns = {
+            "doc": np.repeat(rows["doc"].to_numpy(), np.diff(offsets)).astype(np.int64),
+            "tail": tails.astype(np.int32),
+            "term": terms,
+            "weight": np.floor(weights * BOUND_STEPS).astype(np.float32) / BOUND_STEPS,
+            "reach": np.ceil(reaches * BOUND_STEPS).astype(np.float32) / BOUND_STEPS,
+        }
+        yield pa.record_batch(columns)
+
+
+def _postings(vectors: DataFrame, rarities: Rarities) -> DataFrame:
+    """One row per vector and term: its tail's bytes, its weight and reach, and its chunk and block in the term."""
+    columns = "doc bigint, tail int, term bigint, weight float, reach float"
+    narrow = vectors.mapInArrow(partial(_entries, rarities), columns)
     ranked = number_within(narrow, "term", [F.desc("reach"), "doc"], "rank")
     return ranked.withColumns({"chunk": _chunk_of(F.col("rank")), "block": F.floor(F.col("rank") / PROBES_PER_TASK)})
 
@@ -97,16 +132,17 @@ def _head_tasks(postings: DataFrame, floor: Column) -> DataFrame:
         F.lit(0).alias("chunk"),
         F.col("sent_to").alias("block"),
         "doc",
-        "at",
+        "tail",
         F.when(F.col("sent_to") == F.col("block"), floor).alias("floor"),
         is_head.alias("indexed"),
     )
 
 
-def _scored(tails: DataFrame, k: int | None) -> DataFrame:
-    """Rows ``(doc, other, similarity)`` from the tasks in ``tails``, at most ``k`` per probe."""
-    ordered = distribute(tails, *TASK).sortWithinPartitions(*TASK, F.desc("indexed"), "doc")
-    return ordered.mapInArrow(partial(score_chunks, k), SCORES)
+def _scored(tails: DataFrame, k: int | None, rarities: Rarities, *, whole: bool = False) -> DataFrame:
+    """Rows ``(doc, other, similarity)`` from tasks of ``tails``, or of ``whole`` vectors; at most ``k`` per probe."""
+    sent = tails.select(*TASK, "indexed", "doc", "floor", "norm", "packed")
+    ordered = distribute(sent, *TASK).sortWithinPartitions(*TASK, F.desc("indexed"), "doc")
+    return ordered.mapInArrow(partial(score_chunks, k, rarities, whole), SCORES)
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
@@ -122,12 +158,14 @@ class SimilarityIndex:
     members: DataFrame
     postings: DataFrame
     vectors: DataFrame
+    rarities: Rarities
 
     @classmethod
     def build(cls, texts: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> SimilarityIndex:
         """Index rows ``(id, text)``."""
-        members, vectors = _distinct_vectors(texts, stop_words)
-        return cls(members, _postings(vectors), vectors)
+        counts, vocabulary = _counts_and_vocabulary(texts, stop_words)
+        (members, vectors), rarities = _distinct_vectors(_vectors(counts, vocabulary)), Rarities.of(vocabulary)
+        return cls(members, _postings(vectors, rarities), vectors, rarities)
 
     def links(self, threshold: float) -> DataFrame:
         """Rows ``(doc, other, similarity)`` with ``doc <= other``: the groups whose members reach a positive threshold.
@@ -205,15 +243,15 @@ class SimilarityIndex:
 
     def _chunk_tasks(self, probes: DataFrame) -> DataFrame:
         """The probes, together with the rows of the chunks that they ask."""
-        asking = materialize(probes.select(*TASK, "doc", "at", "floor", F.lit(False).alias("indexed")))
+        asking = materialize(probes.select(*TASK, "doc", "tail", "floor", F.lit(False).alias("indexed")))
         asked = self.postings.drop("block").join(asking.select(*TASK).distinct(), ["term", "chunk"])
-        chunks = asked.select(*TASK, "doc", "at", F.lit(True).alias("indexed"))
+        chunks = asked.select(*TASK, "doc", "tail", F.lit(True).alias("indexed"))
         return asking.unionByName(chunks, allowMissingColumns=True)
 
     def _score(self, tasks: DataFrame, k: int | None) -> DataFrame:
         """Attach the tails and score them: rows ``(doc, other, similarity)``, at most ``k`` per probe."""
-        rest = {name: F.slice(name, F.col("at") + 2, F.size(name)) for name in ("terms", "weights")}
-        return _scored(tasks.join(self.vectors, "doc").withColumns({"weight": F.get("weights", "at"), **rest}), k)
+        tails = tasks.join(self.vectors, "doc").withColumn("packed", F.substring("packed", 1, F.col("tail")))
+        return _scored(tails, k, self.rarities)
 
 
 def _per_member(members: DataFrame, askers: DataFrame, best: DataFrame, k: int) -> DataFrame:
@@ -240,7 +278,7 @@ def _drawn_term(draw: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(draw, term), 11) + 0.5) / (1 << 53)
         return F.struct((-F.log(uniform) / (weight * weight)).alias("time"), term.alias("term"))
 
-    return F.array_min(F.zip_with("terms", "weights", ticket))["term"]
+    return F.array_min(F.zip_with("place", "weight", ticket))["term"]
 
 
 def approximate_neighbours(
@@ -252,22 +290,24 @@ def approximate_neighbours(
     bucket is sorted by further draws and cut into chunks, and a vector is scored against its own chunk only. Every
     similarity returned is the true one, but a neighbour can be missed; more tables make that rarer.
     """
-    members, vectors = _distinct_vectors(texts, stop_words)
+    counts, vocabulary = _counts_and_vocabulary(texts, stop_words)
+    # Draws go by a term's place in the alphabet, which says nothing about how common it is.
+    vocabulary = number_rows(vocabulary, ["term"], "place")
+    own_score = F.aggregate("weight", F.lit(0.0), lambda total, weight: total + weight * weight)
     draws = F.transform(F.sequence(F.lit(0), F.lit(tables + SORTING_DRAWS - 1)), _drawn_term)
+    members, vectors = _distinct_vectors(_vectors(counts, vocabulary, draws=draws, own_score=own_score))
+    vectors = vectors.where(F.col("own_score") > 0)
     placed = (
-        vectors.where(F.size("terms") > 0)
-        .select("doc", draws.alias("draws"))
-        .select("doc", "draws", F.posexplode_outer(F.slice("draws", 1, tables)).alias("table", "drawn"))
+        vectors.select("doc", "draws", F.posexplode_outer(F.slice("draws", 1, tables)).alias("table", "drawn"))
         .select("doc", F.col("drawn") * tables + F.col("table"), F.slice("draws", F.col("table") + 2, SORTING_DRAWS))
         .toDF("doc", "term", "further")
     )
     ranked = number_within(materialize(placed), "term", ["further", "doc"], "rank").where("group_rows > 1")
     chunk = F.floor(F.col("rank") * F.ceil(F.col("group_rows") / BUCKET_CHUNK) / F.col("group_rows"))
-    whole_vectors = {"block": F.lit(0), "weight": F.lit(0.0), "floor": F.lit(0.0), "indexed": F.lit(True)}
+    whole_vectors = {"block": F.lit(0), "floor": F.lit(0.0), "indexed": F.lit(True)}
     tasks = ranked.select("term", chunk.alias("chunk"), "doc").withColumns(whole_vectors).join(vectors, "doc")
-    own_score = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
-    with_itself = vectors.where(F.size("terms") > 0).select("doc", "doc", own_score)
-    return _per_member(members, members, materialize(_best(_scored(tasks, k + 1).union(with_itself), k + 1)), k)
+    scores = _scored(tasks, k + 1, Rarities.of(vocabulary), whole=True).union(vectors.select("doc", "doc", "own_score"))
+    return _per_member(members, members, materialize(_best(scores, k + 1)), k)
 
 
 def neighbours_of(texts: DataFrame, queries: DataFrame, k: int, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
