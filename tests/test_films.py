@@ -115,6 +115,10 @@ def test_exact_search_shuffles_short_tails(spark, long_plots):
     assert 0 < shuffled_per_word(spark, films.film_recommendations, long_plots) < 450
 
 
+def test_approximate_search_shuffles_short_vectors(spark, long_plots):
+    assert 0 < shuffled_per_word(spark, films.film_recommendations_approx, long_plots) < 250
+
+
 def test_groups_stand_for_exactly_the_similar_pairs(spark, odd, tmp_path):
     links = rows_of(films.film_similar_groups(spark, odd, target=str(tmp_path)))
     group = dict(rows_of(spark.read.parquet(f"{tmp_path}/plot_groups")))

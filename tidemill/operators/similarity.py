@@ -307,7 +307,8 @@ def approximate_neighbours(
     whole_vectors = {"block": F.lit(0), "floor": F.lit(0.0), "indexed": F.lit(True)}
     tasks = ranked.select("term", chunk.alias("chunk"), "doc").withColumns(whole_vectors).join(vectors, "doc")
     scores = _scored(tasks, k + 1, Rarities.of(vocabulary), whole=True).union(vectors.select("doc", "doc", "own_score"))
-    return _per_member(members, members, materialize(_best(scores, k + 1)), k)
+    # A vector has at most a short list per table, so a single shuffle can serve both steps of the ranking.
+    return _per_member(members, members, materialize(_best(scores.repartition("doc"), k + 1)), k)
 
 
 def neighbours_of(texts: DataFrame, queries: DataFrame, k: int, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
