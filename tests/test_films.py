@@ -123,6 +123,10 @@ def test_pair_search_shuffles_short_tails(spark, long_plots):
     assert 0 < shuffled_per_word(spark, films.film_similar_pairs, long_plots) < 300
 
 
+def test_group_search_shuffles_short_tails(spark, long_plots):
+    assert 0 < shuffled_per_word(spark, films.film_similar_groups, long_plots) < 300
+
+
 def test_groups_stand_for_exactly_the_similar_pairs(spark, odd, tmp_path):
     links = rows_of(films.film_similar_groups(spark, odd, target=str(tmp_path)))
     group = dict(rows_of(spark.read.parquet(f"{tmp_path}/plot_groups")))
