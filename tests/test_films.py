@@ -116,7 +116,7 @@ def test_exact_search_shuffles_short_tails(spark, long_plots):
 
 
 def test_approximate_search_shuffles_short_vectors(spark, long_plots):
-    assert 0 < shuffled_per_word(spark, films.film_recommendations_approx, long_plots) < 250
+    assert 0 < shuffled_per_word(spark, films.film_recommendations_approx, long_plots) < 160
 
 
 def test_pair_search_shuffles_short_tails(spark, long_plots):
