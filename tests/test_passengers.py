@@ -110,6 +110,17 @@ def test_groves_vote_as_one_forest_of_different_trees(xor, trees):
         assert chance == pytest.approx(np.mean(votes))
 
 
+def test_a_large_table_is_fitted_without_a_node_per_row_and_tree_alike_on_any_cluster(spark):
+    def fit(rows):
+        return forest.fit_forest(rows, "id", ["a", "noise"], "y", trees=2, max_depth=3, seed=0)
+
+    rows = spark.range(100_001).selectExpr("id", "id % 10 a", "hash(id) noise", "int(id % 10 > 6 OR id % 37 = 0) y")
+    model = fit(rows)
+    assert model.importances[0] > 0.99 and not any(grove.model.getCacheNodeIds() for grove in model.groves)
+    with another_cluster(spark):
+        assert fit(rows.repartition(5)).importances == model.importances
+
+
 def test_grid_read_off_one_forest_agrees_with_separate_forests(xor):
     features = ["a", "b", "noise"]
     grid = rows_of(forest.cross_validate_forests(xor, "noise", features, "y", [60, 1], [1, 6], seed=0))

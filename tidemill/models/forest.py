@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemill.models.forest_grid import Grid, bin_edges, count_cells
 from tidemill.models.logistic import with_decision
 from tidemill.models.trees import TreeModel, fit_trees
-from tidemill.operators.partitioning import fixed_layout
+from tidemill.operators.partitioning import LAYOUT_ROWS, fixed_layout
 from tidemill.workspace import cached, concurrently, small_table
 
 FOLD_SCORES = "trees int, max_depth int, fold int, n bigint, accuracy double"
@@ -22,6 +23,10 @@ FOLD_SCORES = "trees int, max_depth int, fold int, n bigint, accuracy double"
 GROVES = 8
 # MLlib grows no deeper tree, so no deeper one is a candidate.
 DEEPEST = 30
+# Every partition reports on every node of every tree, so a large table is cut into few, long partitions.
+ROWS_PER_PARTITION, MIN_PARTITIONS = 500_000, 3
+# Trees up to this depth are small enough to be sent to the tasks again for every level.
+SHALLOW = 10
 
 
 @dataclass(frozen=True)
@@ -46,19 +51,27 @@ class Forest:
         return with_decision(voted.select(*df.columns, F.least("_votes", F.lit(1.0)).alias("probability")))
 
 
-def _laid_out(train: DataFrame, rows: int, key: str) -> DataFrame:
-    # Every partition reports on every node, which for many deep trees costs more than a few thousand rows do.
-    return fixed_layout(train, rows, key, min_partitions=1)
+def _laid_out(train: DataFrame, rows: int, key: str, features: Sequence[str]) -> DataFrame:
+    """Places that follow from the rows alone.
+
+    In a large table, rows with like features lie together. They reach the same nodes, whose counts then stay in the
+    processor's cache.
+    """
+    if rows <= LAYOUT_ROWS:
+        return fixed_layout(train, rows, key, min_partitions=1)
+    partitions = MIN_PARTITIONS * math.ceil(rows / (MIN_PARTITIONS * ROWS_PER_PARTITION))
+    return train.repartition(partitions, key).sortWithinPartitions(*features, key)
 
 
 def _grow(
-    train: DataFrame, features: Sequence[str], label: str, trees: range, max_depth: int, seed: int
+    train: DataFrame, rows: int, features: Sequence[str], label: str, trees: range, max_depth: int, seed: int
 ) -> TreeModel:
     """The ``trees`` of these numbers in the forest of this ``seed``."""
     # MLlib adds the partition number to the seed, so the seeds of two fits must lie far apart.
     settings = {"numTrees": len(trees), "maxDepth": max_depth, "seed": seed + (trees.start << 32)}
-    # Unless the rows remember their nodes, all trees so far are sent to the tasks again for every level.
-    forest = RandomForestClassifier(**settings, featureSubsetStrategy="sqrt", cacheNodeIds=True)
+    # Either every row remembers its node in every tree, or the trees are sent for every level. The model is the same.
+    remember = rows <= LAYOUT_ROWS or max_depth > SHALLOW
+    forest = RandomForestClassifier(**settings, featureSubsetStrategy="sqrt", cacheNodeIds=remember)
     return fit_trees(forest, train, F.array(*features), label)
 
 
@@ -69,9 +82,9 @@ def fit_forest(
     rows = train.count()
     if not rows:
         return None
-    laid_out = _laid_out(train.select(key, *features, label), rows, key)
+    laid_out = _laid_out(train.select(key, *features, label), rows, key, features)
     numbers = [range(first, trees, GROVES) for first in range(min(max(trees, 1), GROVES))]
-    fits = (partial(_grow, laid_out, features, label, own, max_depth, seed) for own in numbers)
+    fits = (partial(_grow, laid_out, rows, features, label, own, max_depth, seed) for own in numbers)
     with cached(laid_out):
         return Forest(concurrently(train.sparkSession, *fits), [len(own) / trees for own in numbers])
 
