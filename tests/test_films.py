@@ -127,6 +127,33 @@ def test_group_search_shuffles_short_tails(spark, long_plots):
     assert 0 < shuffled_per_word(spark, films.film_similar_groups, long_plots) < 300
 
 
+@pytest.fixture(scope="module")
+def shared_words(tmp_path_factory):
+    """1,500 plots of 12 words each, out of only 60."""
+    random = np.random.default_rng(0)
+    rows = [(at, "", " ".join(f"w{n}" for n in random.choice(60, 12, replace=False))) for at in range(1500)]
+    return write_tables(tmp_path_factory.mktemp("plots"), films=rows)
+
+
+def test_pair_search_does_not_shuffle_a_tail_for_each_chunk_it_meets(spark, shared_words):
+    with patch.multiple(similarity, HEAD=2, CHUNK=7), traffic(spark) as sent:
+        pairs = films.film_similar_pairs(spark, shared_words, threshold=0.65)
+    plots = [film["overview"] for film in read_rows(shared_words, "films")]
+    weights = brute_force.tfidf(plots, plots)[1]
+    cosines = np.triu(weights @ weights.T, 1)
+    assert_rows(pairs, [(a, b, cosines[a, b]) for a, b in np.argwhere(cosines >= 0.65).tolist()])
+    assert cosines.max() >= 0.65 and 0 < sent["shuffled"] + sent["written"] < 100 * 1500 * 12
+
+
+def test_pair_search_stays_exact_when_terms_span_many_tiles(spark, odd, small_chunks, monkeypatch):
+    monkeypatch.setattr(similarity, "PIECE_BYTES", 800)
+    assert_matches_sql(films.film_similar_pairs(spark, odd), odd, films_sql.SIMILAR_PAIRS)
+
+
+def test_plots_without_a_shared_word_make_no_pair(spark, tmp_path):
+    assert films.film_similar_pairs(spark, write_tables(tmp_path, films=[(1, "", "fox"), (2, "", "hen")])).count() == 0
+
+
 def test_groups_stand_for_exactly_the_similar_pairs(spark, odd, tmp_path):
     links = rows_of(films.film_similar_groups(spark, odd, target=str(tmp_path)))
     group = dict(rows_of(spark.read.parquet(f"{tmp_path}/plot_groups")))

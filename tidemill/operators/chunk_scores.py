@@ -3,11 +3,13 @@
 A row is a document's ``packed`` tail at one term, or its ``whole`` vector, and that vector's ``norm``. It belongs
 to the chunk if it is ``indexed``, and asks for partners if it has a ``floor``. Rows arrive sorted by ``TASK``, the
 chunk's rows first and in the order of their ``doc``. Many small tasks are scored in one sweep.
+
+A search with one floor for all sends tiles instead, which are cut into such chunks here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,10 @@ import pyarrow as pa
 from tidemill.operators.packed_vectors import Entries, Rarities
 
 TASK = ("term", "chunk", "block")
+TILE = ("term", "low", "high")
 SCORES = "doc bigint, other bigint, similarity double"
 SCORES_AT_ONCE = 1 << 17
+ROWS_AT_ONCE = 1 << 13
 
 # Similarities are compared after rounding to nine decimals, so that the order of additions cannot decide a tie.
 STEPS = 1e9
@@ -79,18 +83,65 @@ def _score(
         yield pa.record_batch({"doc": askers, "other": doc[partners[keep]], "similarity": scores[keep]})
 
 
-def score_chunks(
-    k: int | None, rarities: Rarities, whole: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The scores that attain their probe's floor, at most ``k`` per probe and the lowest ``doc`` first on ties."""
+def _complete_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted rows in batches that cut no group of equal ``keys``, with the number of each row's group."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        changes = np.logical_or.reduce([np.diff(rows[name].to_numpy()) != 0 for name in TASK])
-        task = np.append(0, np.cumsum(changes))
-        complete = int(np.searchsorted(task, task[-1]))
+        changes = np.logical_or.reduce([np.diff(rows[name].to_numpy()) != 0 for name in keys])
+        group = np.append(0, np.cumsum(changes))
+        complete = int(np.searchsorted(group, group[-1]))
         if complete:
-            yield from _score(k, rarities, whole, rows.slice(0, complete), task[:complete])
+            yield rows.slice(0, complete), group[:complete]
         unfinished = [rows.slice(complete)]
     for rows in unfinished:
-        yield from _score(k, rarities, whole, rows, np.zeros(rows.num_rows, dtype=int))
+        yield rows, np.zeros(rows.num_rows, dtype=int)
+
+
+def score_chunks(
+    k: int | None, rarities: Rarities, whole: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The scores that attain their probe's floor, at most ``k`` per probe and the lowest ``doc`` first on ties."""
+    for rows, task in _complete_groups(batches, TASK):
+        yield from _score(k, rarities, whole, rows, task)
+
+
+def _meetings(floor: float, chunk: int, rows: pa.RecordBatch, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and sizes of two ranges of rows per chunk: its own, and the later ones that it could give ``floor``."""
+    reach, piece, low, high = (rows[name].to_numpy() for name in ("reach", "piece", "low", "high"))
+    side = 2 * tile + (piece != low)
+    starts = np.flatnonzero((piece == low) & ((np.arange(len(side)) - np.searchsorted(side, side)) % chunk == 0))
+    side_ends, alone = np.searchsorted(side, side[starts], "right"), (low == high)[starts]
+    needed = np.clip(floor / reach[starts].astype(float), 0, 1)
+    # Reaches fall within a side and stay below 2, so one ascending sequence serves all sides.
+    ends = np.searchsorted(2.0 * side - reach, 2.0 * (side[starts] + ~alone) - needed, "right")
+    chunk_ends = np.clip(ends, starts, np.minimum(starts + chunk, side_ends))
+    later = np.where(alone, chunk_ends, side_ends)
+    asked = ends > np.where(alone, starts, side_ends)
+    return np.column_stack([starts, later])[asked], np.column_stack([chunk_ends - starts, ends - later])[asked]
+
+
+def score_tiles(
+    floor: float, chunk: int, rarities: Rarities, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The scores that attain ``floor`` between a term's pieces ``low`` and ``high``, or within one if they are equal.
+
+    Rows arrive sorted by ``TILE``, ``piece`` and falling ``reach``. Of two rows the later finds the other, and a
+    vector finds itself at its ``rarest`` term only.
+    """
+    for rows, tile in _complete_groups(batches, TILE):
+        doc, rarest = (rows[name].to_numpy(zero_copy_only=False) for name in ("doc", "rarest"))
+        floors = np.where(rows["piece"].to_numpy() == rows["high"].to_numpy(), floor, np.nan)
+        starts, sizes = _meetings(floor, chunk, rows, tile)
+        sweeps = np.cumsum(sizes.sum(axis=1)) // ROWS_AT_ONCE
+        for sweep in np.unique(sweeps):
+            lengths = sizes[sweeps == sweep].ravel()
+            at, part = _ranges(starts[sweeps == sweep].ravel(), lengths), np.repeat(np.arange(len(lengths)), lengths)
+            tails = {name: rows[name].take(at) for name in ("norm", "packed")}
+            tasks = pa.record_batch({"doc": at, "floor": floors[at], "indexed": part % 2 == 0, **tails})
+            for scores in _score(None, rarities, False, tasks, part // 2):
+                asker, other, similarity = (column.to_numpy() for column in scores.columns)
+                found = pa.record_batch({"doc": doc[asker], "other": doc[other], "similarity": similarity})
+                yield found.filter((asker > other) | ((asker == other) & rarest[asker]))

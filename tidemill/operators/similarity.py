@@ -9,13 +9,16 @@ Each term's documents are sorted by reach and cut into chunks. A document is com
 bound attains the score it needs, inside a task of bounded size that emits just the pairs that qualify. No term and
 no document is dropped for being common. Documents with the same vector are searched as one. Vectors and tails are
 shuffled in the form of :mod:`tidemill.operators.packed_vectors`.
+
+A search by threshold knows beforehand which tails are too short to count. It shuffles the others once, by term, and
+leaves the cutting into chunks to the task. Only a term too large for one task is sent in tiles of two pieces each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import STOP_WORDS
-from tidemill.operators.chunk_scores import SCORES, STEPS, TASK, score_chunks
+from tidemill.operators.chunk_scores import SCORES, STEPS, TASK, TILE, score_chunks, score_tiles
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordering import number_rows, number_within, top_rows_per_group
 from tidemill.operators.packed_vectors import Rarities, pack
@@ -35,6 +38,8 @@ from tidemill.workspace import materialize
 HEAD = 32
 CHUNK = 512
 PROBES_PER_TASK = 4096
+# A search by threshold cuts a term into pieces of about this size. A row takes that much beside its tail.
+PIECE_BYTES, ROW_BYTES = 4 << 20, 48
 # Up to this many queries are answered by one join with the corpus, without building an index.
 FEW_QUERIES = 500
 # The approximate search cuts a bucket into chunks of at most this many vectors, in the order of that many more draws.
@@ -99,17 +104,21 @@ def _chunk_of(rank: Column) -> Column:
     return F.floor((rank - HEAD) / CHUNK) + 1
 
 
+def _reaches(offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    squares = np.append(0, np.cumsum(np.ceil(weights * weights * SQUARE_STEPS).astype(np.int64)))
+    reaches = np.sqrt((np.repeat(squares[offsets[1:]], np.diff(offsets)) - squares[:-1]) / SQUARE_STEPS)
+    return np.ceil(reaches * BOUND_STEPS).astype(np.float32) / BOUND_STEPS
+
+
 def _entries(rarities: Rarities, vectors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in vectors:
         offsets, terms, weights, tails = rarities.unpack(rows)
-        squares = np.append(0, np.cumsum(np.ceil(weights * weights * SQUARE_STEPS).astype(np.int64)))
-        reaches = np.sqrt((np.repeat(squares[offsets[1:]], np.diff(offsets)) - squares[:-1]) / SQUARE_STEPS)
         columns = {
             "doc": np.repeat(rows["doc"].to_numpy(), np.diff(offsets)).astype(np.int64),
             "tail": tails.astype(np.int32),
             "term": terms,
             "weight": np.floor(weights * BOUND_STEPS).astype(np.float32) / BOUND_STEPS,
-            "reach": np.ceil(reaches * BOUND_STEPS).astype(np.float32) / BOUND_STEPS,
+            "reach": _reaches(offsets, weights),
         }
         yield pa.record_batch(columns)
 
@@ -122,6 +131,38 @@ def _postings(vectors: DataFrame, rarities: Rarities) -> DataFrame:
     return ranked.withColumns({"chunk": _chunk_of(F.col("rank")), "block": F.floor(F.col("rank") / PROBES_PER_TASK)})
 
 
+def _with_long_tails(rarities: Rarities, floor: float, vectors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in vectors:
+        offsets, terms, weights, tails = rarities.unpack(rows)
+        reaches = _reaches(offsets, weights)
+        long = np.flatnonzero(reaches.astype(float) >= floor)
+        entries = pa.StructArray.from_arrays([terms, tails.astype(np.int32), reaches], ["term", "tail", "reach"])
+        yield rows.append_column("long", pa.ListArray.from_arrays(np.searchsorted(long, offsets), entries.take(long)))
+
+
+def _tiles(vectors: DataFrame, rarities: Rarities, floor: float) -> DataFrame:
+    """The tails whose reach attains ``floor``, sorted into bounded tiles. Two tails of a term meet in one of them."""
+    columns = "doc bigint, norm double, packed binary, long array<struct<term: bigint, tail: int, reach: float>>"
+    tails = (
+        vectors.select(F.col("doc").cast("bigint"), "norm", "packed")
+        .mapInArrow(partial(_with_long_tails, rarities, floor), columns)
+        .select("doc", "norm", "packed", F.inline("long"))
+        .withColumn("rarest", F.col("tail") == F.length("packed"))
+        .withColumn("packed", F.substring("packed", 1, F.col("tail")))
+    )
+    pieces = F.ceil(F.sum(F.col("tail") + ROW_BYTES) / PIECE_BYTES).cast("int")
+    crowded = materialize(tails.groupBy("term").agg(pieces.alias("pieces")).where("pieces > 1"))
+    sent = (
+        lookup_join(tails, crowded, "term", "left", row_id="doc")
+        .fillna(1, "pieces")
+        .withColumn("piece", F.pmod(F.hash("doc", "term"), F.col("pieces")))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumns({"low": F.least("piece", "facing"), "high": F.greatest("piece", "facing")})
+        .select(*TILE, "piece", "reach", "doc", "rarest", "norm", "packed")
+    )
+    return distribute(sent, *TILE).sortWithinPartitions(*TILE, "piece", F.desc("reach"), "doc")
+
+
 def _head_tasks(postings: DataFrame, floor: Column) -> DataFrame:
     """Every posting with a ``floor`` asks its term's first chunk, which is repeated for each block of the term."""
     is_head, last_block = F.col("chunk") == 0, F.floor((F.col("group_rows") - 1) / PROBES_PER_TASK)
@@ -156,7 +197,6 @@ class SimilarityIndex:
     """The stored tables that searches run on. A ``doc`` is the lowest id among the ``members`` with one vector."""
 
     members: DataFrame
-    postings: DataFrame
     vectors: DataFrame
     rarities: Rarities
 
@@ -165,7 +205,12 @@ class SimilarityIndex:
         """Index rows ``(id, text)``."""
         counts, vocabulary = _counts_and_vocabulary(texts, stop_words)
         (members, vectors), rarities = _distinct_vectors(_vectors(counts, vocabulary)), Rarities.of(vocabulary)
-        return cls(members, _postings(vectors, rarities), vectors, rarities)
+        return cls(members, vectors, rarities)
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """Every term's ranked vectors. They are stored on first use, because only :meth:`neighbours` reads them."""
+        return _postings(self.vectors, self.rarities)
 
     def links(self, threshold: float) -> DataFrame:
         """Rows ``(doc, other, similarity)`` with ``doc <= other``: the groups whose members reach a positive threshold.
@@ -173,11 +218,10 @@ class SimilarityIndex:
         A group is linked with itself if two of its members would. Unlike :meth:`pairs`, this does not grow with the
         square of the number of copies.
         """
-        floor = F.lit(threshold - SLACK)
-        # Of two documents, the one later in the term's order finds the other.
-        probes = self._probes(self.postings, floor).where(F.col("chunk") <= F.col("own_chunk"))
+        floor = threshold - SLACK
         return materialize(
-            self._score(_head_tasks(self.postings, floor).unionByName(self._chunk_tasks(probes)), None)
+            _tiles(self.vectors, self.rarities, floor)
+            .mapInArrow(partial(score_tiles, floor, CHUNK, self.rarities), SCORES)
             .groupBy(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other"))
             .agg(F.max("similarity").alias("similarity"))
             .where(_rounded_similarity() >= round(threshold * STEPS))
@@ -233,7 +277,7 @@ class SimilarityIndex:
             F.least(chunk + run - 1, _chunk_of(F.col("group_rows") - 1)).alias("last"),
             F.col("reach").alias("longest"),
         )
-        crowded = postings.where(F.col("group_rows") > HEAD).withColumnRenamed("chunk", "own_chunk")
+        crowded = postings.where(F.col("group_rows") > HEAD).drop("chunk")
         return (
             lookup_join(crowded, materialize(runs), "term", row_id="doc", probe=self.postings)
             .withColumn("floor", floor)
