@@ -145,6 +145,15 @@ def test_pair_search_does_not_shuffle_a_tail_for_each_chunk_it_meets(spark, shar
     assert cosines.max() >= 0.65 and 0 < sent["shuffled"] + sent["written"] < 100 * 1500 * 12
 
 
+def test_group_search_does_not_shuffle_a_tail_for_each_chunk_it_meets(spark, shared_words):
+    with patch.multiple(similarity, HEAD=2, CHUNK=7), traffic(spark) as sent:
+        links = rows_of(films.film_similar_groups(spark, shared_words, threshold=0.65))
+    plots = [film["overview"] for film in read_rows(shared_words, "films")]
+    weights = brute_force.tfidf(plots, plots)[1]
+    assert sum(link[3] for link in links) == (np.triu(weights @ weights.T, 1) >= 0.65).sum() > 0
+    assert 0 < sent["shuffled"] + sent["written"] < 100 * 1500 * 12
+
+
 def test_pair_search_stays_exact_when_terms_span_many_tiles(spark, odd, small_chunks, monkeypatch):
     monkeypatch.setattr(similarity, "PIECE_BYTES", 800)
     assert_matches_sql(films.film_similar_pairs(spark, odd), odd, films_sql.SIMILAR_PAIRS)
