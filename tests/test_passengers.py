@@ -1,3 +1,4 @@
+import time
 from unittest.mock import patch
 
 import numpy as np
@@ -121,6 +122,29 @@ def test_a_large_table_is_fitted_without_a_node_per_row_and_tree_alike_on_any_cl
         assert fit(rows.repartition(5)).importances == model.importances
 
 
+def test_the_groves_of_a_large_table_take_turns(spark):
+    running, at_once = set(), []
+
+    def grow(train, rows, features, label, trees, max_depth, seed):
+        running.add(trees)
+        at_once.append(len(running))
+        time.sleep(0.3)
+        running.remove(trees)
+        return trees
+
+    rows = spark.range(spark.sparkContext.defaultParallelism * 10**6).selectExpr("id", "id % 7 a", "id % 2 y")
+    with patch.object(forest, "_grow", grow):
+        model = forest.fit_forest(rows, "id", ["a"], "y", trees=300, max_depth=10, seed=0)
+    assert max(at_once) == 2 and sorted(tree for grove in model.groves for tree in grove) == [*range(300)]
+
+
+def test_taking_turns_leaves_the_forest_as_it_is(xor, monkeypatch):
+    together = forest.fit_forest(xor, "noise", ["a", "b", "noise"], "y", trees=5, max_depth=3, seed=0)
+    monkeypatch.setattr(forest, "CACHED_ROWS_PER_CORE", 1)
+    in_turns = forest.fit_forest(xor, "noise", ["a", "b", "noise"], "y", trees=5, max_depth=3, seed=0)
+    assert in_turns.importances == together.importances
+
+
 def test_grid_read_off_one_forest_agrees_with_separate_forests(xor):
     features = ["a", "b", "noise"]
     grid = rows_of(forest.cross_validate_forests(xor, "noise", features, "y", [60, 1], [1, 6], seed=0))

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from tidemill.models.forest_grid import Grid, bin_edges, count_cells
 from tidemill.models.logistic import with_decision
 from tidemill.models.trees import TreeModel, fit_trees
-from tidemill.operators.partitioning import LAYOUT_ROWS, fixed_layout
+from tidemill.operators.partitioning import LAYOUT_ROWS, cores, fixed_layout
 from tidemill.workspace import cached, concurrently, small_table
 
 FOLD_SCORES = "trees int, max_depth int, fold int, n bigint, accuracy double"
 # MLlib divides its work by rows only. Trees are independent, so a forest is grown as this many fits side by side.
 GROVES = 8
+# Each running fit caches its own copy of the rows, and what memory cannot hold is read from disk at every level.
+# So fits take turns once they would hold more rows than this per core. Two always run, to fill each other's pauses.
+CACHED_ROWS_PER_CORE, MIN_FITS = 750_000, 2
 # MLlib grows no deeper tree, so no deeper one is a candidate.
 DEEPEST = 30
 # Every partition reports on every node of every tree, so a large table is cut into few, long partitions.
@@ -85,8 +88,9 @@ def fit_forest(
     laid_out = _laid_out(train.select(key, *features, label), rows, key, features)
     numbers = [range(first, trees, GROVES) for first in range(min(max(trees, 1), GROVES))]
     fits = (partial(_grow, laid_out, rows, features, label, own, max_depth, seed) for own in numbers)
+    at_once = max(MIN_FITS, cores(train.sparkSession) * CACHED_ROWS_PER_CORE // rows)
     with cached(laid_out):
-        return Forest(concurrently(train.sparkSession, *fits), [len(own) / trees for own in numbers])
+        return Forest(concurrently(train.sparkSession, *fits, at_once=at_once), [len(own) / trees for own in numbers])
 
 
 def cross_validate_forests(

@@ -164,9 +164,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_batches([to_batch(rows, arrow_schema(columns))]), columns)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions side by side, so one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+def concurrently(spark: SparkSession, *steps: Callable[[], T], at_once: int | None = None) -> list[T]:
+    """Run independent Spark actions, all or so many ``at_once``, so one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(at_once or max(1, len(steps))) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
