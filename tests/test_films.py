@@ -154,6 +154,35 @@ def test_group_search_does_not_shuffle_a_tail_for_each_chunk_it_meets(spark, sha
     assert 0 < sent["shuffled"] + sent["written"] < 100 * 1500 * 12
 
 
+def group_search_traffic(spark, folder, plots):
+    """The bytes shuffled and written for different plots, whose links are checked against brute force."""
+    folder = write_tables(folder, films=[(at, "", plot) for at, plot in enumerate(plots)])
+    with traffic(spark) as sent:
+        links = films.film_similar_groups(spark, folder).toArrow()
+    weights = brute_force.tfidf(plots, plots)[1]
+    cosines = np.triu(weights @ weights.T, 1)
+    assert_rows(links, [(a, b, cosines[a, b], 1) for a, b in np.argwhere(cosines >= 0.3).tolist()])
+    assert links.num_rows > 0
+    return sent["shuffled"] + sent["written"]
+
+
+def test_group_search_does_not_shuffle_near_copies_for_each_word_they_share(spark, tmp_path):
+    # Made up for the test: versions of one plot that differ in which words they repeat.
+    random = np.random.default_rng(0)
+    plots = [" ".join(f"w{n}" for n in [*range(60), *random.choice(60, 8)]) for _ in range(300)]
+    assert 0 < group_search_traffic(spark, tmp_path, plots) < 50 * 300 * 299 / 2
+
+
+def test_group_search_traffic_grows_no_faster_than_plots_with_frequent_words(spark, tmp_path, monkeypatch):
+    # Made up for the test: every plot has most of 40 frequent words, and a name that one other plot has too.
+    monkeypatch.setattr(similarity, "PIECE_BYTES", 2000)
+    random = np.random.default_rng(0)
+    frequent = [" ".join(f"w{n}" for n in random.choice(40, 30, replace=False)) for _ in range(1200)]
+    plots = [frequent[0], *(f"{words} name{at // 2} name{at // 2}" for at, words in enumerate(frequent))]
+    few, many = (group_search_traffic(spark, tmp_path / str(n), plots[:n]) for n in (300, 1200))
+    assert 0 < many < 4 * few
+
+
 def test_pair_search_stays_exact_when_terms_span_many_tiles(spark, odd, small_chunks, monkeypatch):
     monkeypatch.setattr(similarity, "PIECE_BYTES", 800)
     assert_matches_sql(films.film_similar_pairs(spark, odd), odd, films_sql.SIMILAR_PAIRS)

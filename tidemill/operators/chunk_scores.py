@@ -21,6 +21,8 @@ TILE = ("term", "low", "high")
 SCORES = "doc bigint, other bigint, similarity double"
 SCORES_AT_ONCE = 1 << 17
 ROWS_AT_ONCE = 1 << 13
+# The gap to a vector's next rarer term where it has none.
+RAREST = -1
 
 # Similarities are compared after rounding to nine decimals, so that the order of additions cannot decide a tie.
 STEPS = 1e9
@@ -128,11 +130,12 @@ def score_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """The scores that attain ``floor`` between a term's pieces ``low`` and ``high``, or within one if they are equal.
 
-    Rows arrive sorted by ``TILE``, ``piece`` and falling ``reach``. Of two rows the later finds the other, and a
-    vector finds itself at its ``rarest`` term only.
+    Rows arrive sorted by ``TILE``, ``piece`` and falling ``reach``. A row finds itself and earlier ones. Two rows
+    with the same ``gap`` to their next rarer term share that term too and score higher there, so they are left out
+    here. Near copies would otherwise be reported once for nearly every term.
     """
     for rows, tile in _complete_groups(batches, TILE):
-        doc, rarest = (rows[name].to_numpy(zero_copy_only=False) for name in ("doc", "rarest"))
+        doc, gap = (rows[name].to_numpy(zero_copy_only=False) for name in ("doc", "gap"))
         floors = np.where(rows["piece"].to_numpy() == rows["high"].to_numpy(), floor, np.nan)
         starts, sizes = _meetings(floor, chunk, rows, tile)
         sweeps = np.cumsum(sizes.sum(axis=1)) // ROWS_AT_ONCE
@@ -144,4 +147,4 @@ def score_tiles(
             for scores in _score(None, rarities, False, tasks, part // 2):
                 asker, other, similarity = (column.to_numpy() for column in scores.columns)
                 found = pa.record_batch({"doc": doc[asker], "other": doc[other], "similarity": similarity})
-                yield found.filter((asker > other) | ((asker == other) & rarest[asker]))
+                yield found.filter((asker >= other) & ((gap[asker] != gap[other]) | (gap[asker] == RAREST)))

@@ -12,6 +12,7 @@ shuffled in the form of :mod:`tidemill.operators.packed_vectors`.
 
 A search by threshold knows beforehand which tails are too short to count. It shuffles the others once, by term, and
 leaves the cutting into chunks to the task. Only a term too large for one task is sent in tiles of two pieces each.
+Tails that are too weak to give each other the threshold get pieces of their own, which face the strong pieces only.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import STOP_WORDS
-from tidemill.operators.chunk_scores import SCORES, STEPS, TASK, TILE, score_chunks, score_tiles
+from tidemill.operators.chunk_scores import RAREST, SCORES, STEPS, TASK, TILE, score_chunks, score_tiles
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.ordering import number_rows, number_within, top_rows_per_group
 from tidemill.operators.packed_vectors import Rarities, pack
@@ -93,11 +94,10 @@ def _vectors(counts: DataFrame, vocabulary: DataFrame, **derived: Column) -> Dat
 def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows ``(id, doc)``, where ``doc`` is the lowest id with the same vector, and the vector of each ``doc``."""
     every = materialize(vectors)
-    one_copy = F.first(F.struct(*every.drop("id", "fingerprint").columns)).alias("copy")
-    groups = every.groupBy("fingerprint").agg(F.min("id").alias("doc"), one_copy)
-    distinct = materialize(spread(groups.select("fingerprint", "doc", "copy.*"), "doc"))
-    members = lookup_join(every, distinct.select("fingerprint", "doc"), "fingerprint", row_id="id")
-    return materialize(members.select("id", "doc")), distinct.drop("fingerprint")
+    groups = every.groupBy("fingerprint").agg(F.min("id").alias("doc"), F.count("*").alias("copies"))
+    repeated = materialize(groups.where("copies > 1").drop("copies"))
+    members = lookup_join(every, repeated, "fingerprint", "left", row_id="id").withColumn("doc", F.nvl("doc", "id"))
+    return materialize(members.select("id", "doc")), materialize(members.where("id <=> doc").drop("id", "fingerprint"))
 
 
 def _chunk_of(rank: Column) -> Column:
@@ -136,29 +136,42 @@ def _with_long_tails(rarities: Rarities, floor: float, vectors: Iterator[pa.Reco
         offsets, terms, weights, tails = rarities.unpack(rows)
         reaches = _reaches(offsets, weights)
         long = np.flatnonzero(reaches.astype(float) >= floor)
-        entries = pa.StructArray.from_arrays([terms, tails.astype(np.int32), reaches], ["term", "tail", "reach"])
+        gaps = np.roll(terms, 1) - terms
+        gaps[offsets[offsets < len(terms)]] = RAREST
+        fields = {"term": terms, "tail": tails.astype(np.int32), "reach": reaches, "gap": gaps}
+        entries = pa.record_batch(fields).to_struct_array()
         yield rows.append_column("long", pa.ListArray.from_arrays(np.searchsorted(long, offsets), entries.take(long)))
 
 
 def _tiles(vectors: DataFrame, rarities: Rarities, floor: float) -> DataFrame:
-    """The tails whose reach attains ``floor``, sorted into bounded tiles. Two tails of a term meet in one of them."""
-    columns = "doc bigint, norm double, packed binary, long array<struct<term: bigint, tail: int, reach: float>>"
+    """The tails whose reach attains ``floor``, sorted into bounded tiles. Two that could score it meet in one tile."""
+    entry = "struct<term: bigint, tail: int, reach: float, gap: bigint>"
+    columns = f"doc bigint, norm double, packed binary, long array<{entry}>"
     tails = (
         vectors.select(F.col("doc").cast("bigint"), "norm", "packed")
         .mapInArrow(partial(_with_long_tails, rarities, floor), columns)
         .select("doc", "norm", "packed", F.inline("long"))
-        .withColumn("rarest", F.col("tail") == F.length("packed"))
         .withColumn("packed", F.substring("packed", 1, F.col("tail")))
     )
-    pieces = F.ceil(F.sum(F.col("tail") + ROW_BYTES) / PIECE_BYTES).cast("int")
-    crowded = materialize(tails.groupBy("term").agg(pieces.alias("pieces")).where("pieces > 1"))
+    is_strong, size = F.pow("reach", 2) >= floor, F.col("tail") + ROW_BYTES
+    sizes = {"strong": F.when(is_strong, size).otherwise(0), "weak": F.when(is_strong, 0).otherwise(size)}
+    strong, weak, draw = F.col("strong"), F.col("weak"), F.hash("doc", "term")
+    pieces = materialize(
+        tails.groupBy("term")
+        .agg(*(F.sum(each).alias(kind) for kind, each in sizes.items()))
+        .where(strong + weak > PIECE_BYTES)
+        .withColumns({kind: F.ceil(F.col(kind) / PIECE_BYTES).cast("int") for kind in sizes})
+    )
+    # A term that is not cut has all its tails in one piece, which counts as strong.
+    piece = F.when(is_strong | (weak == 0), F.pmod(draw, strong)).otherwise(strong + F.pmod(draw, weak))
     sent = (
-        lookup_join(tails, crowded, "term", "left", row_id="doc")
-        .fillna(1, "pieces")
-        .withColumn("piece", F.pmod(F.hash("doc", "term"), F.col("pieces")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        lookup_join(tails, pieces, "term", "left", row_id="doc")
+        .fillna({"strong": 1, "weak": 0})
+        .where(strong > 0)
+        .withColumn("piece", piece)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(is_strong, strong + weak).otherwise(strong) - 1)))
         .withColumns({"low": F.least("piece", "facing"), "high": F.greatest("piece", "facing")})
-        .select(*TILE, "piece", "reach", "doc", "rarest", "norm", "packed")
+        .select(*TILE, "piece", "reach", "doc", "gap", "norm", "packed")
     )
     return distribute(sent, *TILE).sortWithinPartitions(*TILE, "piece", F.desc("reach"), "doc")
 

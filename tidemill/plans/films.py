@@ -127,11 +127,12 @@ def film_similar_groups(
     """
     index = SimilarityIndex.build(_plots(_films(spark, folder)), stop_words)
     members = open_store(spark, target).replace("plot_groups", index.members.toDF("film_id", "group_id"))
-    sizes, links = materialize(members.groupBy("group_id").count()), index.links(threshold)
-    links = lookup_join(links, sizes.toDF("doc", "films"), "doc", row_id="other")
-    links = lookup_join(links, sizes.toDF("other", "other_films"), "other", row_id="doc")
+    # Most groups are one film. Without those the sizes are often few enough to be joined without shuffling the links.
+    sizes, found = materialize(members.groupBy("group_id").count().where("count > 1")), index.links(threshold)
+    links = lookup_join(found, sizes.toDF("doc", "films"), "doc", "left", row_id="other")
+    links = lookup_join(links, sizes.toDF("other", "other_films"), "other", "left", row_id="doc", probe=found)
     pairs = F.expr("if(doc = other, films * (films - 1) DIV 2, films * other_films)")
-    counted = links.where(pairs > 0).select("doc", "other", "similarity", pairs)
+    counted = links.fillna(1, ["films", "other_films"]).where(pairs > 0).select("doc", "other", "similarity", pairs)
     return counted.toDF("group_id", "other_group_id", "similarity", "pairs")
 
 
